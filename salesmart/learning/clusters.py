@@ -37,15 +37,17 @@ def _standardised(customer_mart: DataFrame) -> DataFrame:
     )
 
 
-def _nearest(centres: Centres) -> Column:
-    """The ``squared`` distance to the nearest centre and its ``name``; the first name wins ties."""
+def _nearest(centres: Centres) -> tuple[Column, Column]:
+    """The name of the nearest centre, the first in sort order among ties, and the distance."""
 
-    def candidate(name: str) -> Column:
+    def squared_distance(name: str) -> str:
         gaps = (f"({axis} - {at!r}D)" for axis, at in zip(AXES, centres[name], strict=True))
-        squared = F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps) + " AS squared")
-        return F.struct(squared, F.lit(name).alias("name"))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    return F.array_min(F.array(*map(candidate, centres)))
+    names = sorted(centres)
+    squares = F.expr(f"array({', '.join(map(squared_distance, names))})")
+    least = F.array_min(squares)
+    return F.element_at(F.lit(names), F.array_position(squares, least).cast("int")), F.sqrt(least)
 
 
 def _means(points: DataFrame, cluster: Column, earlier: Column) -> tuple[Centres, bool]:
@@ -76,13 +78,13 @@ def refine_segments(customer_mart: DataFrame, max_iterations: int = MAX_ITERATIO
         while moved and iterations < max_iterations:
             iterations += 1
             centres = {**centres, **means}
-            nearest = _nearest(centres)
-            means, moved = _means(points, nearest["name"], earlier=cluster)
-            cluster = nearest["name"]
+            earlier = cluster
+            cluster, distance = _nearest(centres)
+            means, moved = _means(points, cluster, earlier)
     finally:
         points.unpersist()
     return points.select(
         "customer_id",
         "rfm_segment",
-        *named(cluster=cluster, distance=F.sqrt(nearest["squared"]), rounds=F.lit(iterations)),
+        *named(cluster=cluster, distance=distance, rounds=F.lit(iterations)),
     )

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +13,7 @@ from salesmart.model import VERSION, Entity
 
 def meets(rules: Iterable[str]) -> Column:
     """Whether a row meets all the SQL conditions. Null, which filters drop, if undecided."""
-    return reduce(and_, map(F.expr, rules), F.lit(True))
+    return F.expr(" AND ".join(f"({rule})" for rule in rules) or "true")
 
 
 def breaks(rule: Column | str) -> Column:
@@ -38,20 +36,15 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
-def _as_silver(rows: DataFrame, entity: Entity) -> DataFrame:
-    derived = (formula().alias(name) for name, formula in entity.derived.items())
-    return rows.select(*entity.columns, *derived, VERSION)
-
-
 def valid_records(raw: DataFrame, entity: Entity) -> DataFrame:
     """All valid versions and copies among the raw records, with the entity's derived columns."""
-    return _as_silver(raw.where(meets(entity.rules.values())), entity)
+    derived = (formula().alias(name) for name, formula in entity.derived.items())
+    return raw.where(meets(entity.rules.values())).select(*entity.columns, *derived, VERSION)
 
 
 def current_records(raw: DataFrame, entity: Entity) -> DataFrame:
     """The newest valid record of each id. A newer invalid record leaves the valid one in place."""
-    valid = raw.where(meets(entity.rules.values()))
-    return _as_silver(latest_per_key(valid, [entity.key], [VERSION]), entity)
+    return latest_per_key(valid_records(raw, entity), [entity.key], [VERSION])
 
 
 def rejected_records(raw: DataFrame, entity: Entity) -> DataFrame:

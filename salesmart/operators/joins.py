@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+FORCE_SPLIT_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
-def _opaque(key: str) -> Column:
+
+def _copy_of(key: str) -> Column:
     """The key's own value, in a form that the planner doesn't take for the same column."""
     return F.greatest(key, key)
 
@@ -16,15 +18,18 @@ def _opaque(key: str) -> Column:
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join facts to a dimension that has one row per ``key``.
+    """Join facts to a dimension that has one row per ``key``, whatever share one key holds.
 
     Nothing is hinted: Spark broadcasts the dimension if it measures it to be small, and otherwise
-    splits the partition of a hot key over many tasks. It only splits when both sides were shuffled
-    for this very join and no later step relies on the join's partitioning. Neither holds next to a
-    deduplication or aggregation on the same key, so the join runs on a copy of the key.
+    splits the partition of a hot key over many tasks. But it only splits if both sides were
+    shuffled for this very join, and a dimension just deduplicated by its key is not. Nor does it,
+    unless the session forces it to, if the next aggregation relies on the join's partitioning.
+    Joining on copies of the key removes both obstacles.
     """
+    forced = facts.sparkSession.conf.get(FORCE_SPLIT_SETTING).lower() == "true"
+    fact_key = F.col if forced else _copy_of
     others = {name: f"_other_{name}" for name in ([key] if isinstance(key, str) else key)}
-    same = [_opaque(name) == _opaque(other) for name, other in others.items()]
+    same = [fact_key(name) == _copy_of(other) for name, other in others.items()]
     return facts.join(dimension.withColumnsRenamed(others), same, how).drop(*others.values())
 
 

@@ -7,9 +7,10 @@ and a small table of run sizes turns those numbers into global ones.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.frames import named, record
@@ -34,19 +35,12 @@ def _sorted_runs(rows: DataFrame, order_by: Ordering) -> DataFrame:
     )
 
 
-def _run_offsets(runs: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Per group and run, what turns the counter into an index from 0, and the group's size.
+def _spans(runs: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Per group and run, the number of rows and the first counter.
 
-    Groups are consecutive too, so there are fewer rows than runs and groups together.
+    Groups are consecutive too, so there are fewer spans than runs and groups together.
     """
-    group = Window.partitionBy(*within)
-    spans = runs.groupBy(*within, "_run").agg(*named(_rows=F.count("*"), _first=F.min("_counter")))
-    rows_before = F.sum("_rows").over(group.orderBy("_run")) - F.col("_rows")
-    return spans.select(
-        *within,
-        "_run",
-        *named(_offset=rows_before - F.col("_first"), _group_rows=F.sum("_rows").over(group)),
-    )
+    return runs.groupBy(*within, "_run").agg(*named(_rows=F.count("*"), _first=F.min("_counter")))
 
 
 def with_position(
@@ -54,7 +48,8 @@ def with_position(
 ) -> DataFrame:
     """Number the rows of each group from 1, like ``row_number``. The order must have no ties."""
     runs = _sorted_runs(rows, [*within, *order_by])
-    offsets = _run_offsets(runs, within)
+    rows_before = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_run")) - F.col("_rows")
+    offsets = _spans(runs, within).withColumn("_offset", rows_before - F.col("_first"))
     if not within:
         offsets = F.broadcast(offsets)  # One row per shuffle partition.
     return join_null_safe(runs, offsets, [*within, "_run"]).select(
@@ -62,36 +57,49 @@ def with_position(
     )
 
 
-def _tile(index: Column, size: Column, tiles: int) -> Column:
-    """The tile, from 1, of the row at ``index`` among ``size`` rows. Larger tiles come first."""
-    base, spare = F.call_function("div", size, F.lit(tiles)), size % tiles
-    starts = (base * tile + F.least(spare, F.lit(tile)) for tile in range(1, tiles))
-    return sum(((index >= start).cast("int") for start in starts), F.lit(1))
+def _tile_starts(spans: Sequence[range], tiles: int) -> Iterator[int]:
+    """The counter of the first row of each tile after the first. Larger tiles come first."""
+    size, spare = divmod(sum(map(len, spans)), tiles)
+    for tile in range(1, tiles):
+        index = tile * size + min(tile, spare)
+        for span in spans:
+            if index < len(span):
+                yield span[index]
+                break
+            index -= len(span)
 
 
 def with_tiles(rows: DataFrame, key: str, measures: Mapping[str, Column], tiles: int) -> DataFrame:
     """Add, under each measure's name, ``ntile(tiles)`` in ascending order of measure and key.
 
-    ``key`` is unique, and may be null in one row, which wins its ties. A row whose measure is null
-    takes no part in that measure's tiling. All measures share one distributed sort.
+    All measures share one distributed sort, from which only the rows that start a tile are
+    fetched. Every row is then compared with those, so ``rows`` itself is never shuffled, but it is
+    read more than once. ``key`` is unique and may be null in one row, which comes first among its
+    ties. A row whose measure is null takes no part in that measure's tiling.
     """
     points = F.array(
         *(record(_measure=F.lit(at), _value=value) for at, value in enumerate(measures.values()))
     )
-    runs = _sorted_runs(
-        rows.select(key, F.inline(points)).where(F.col("_value").isNotNull()),
-        ["_measure", "_value", key],
-    )
-    offsets = F.broadcast(_run_offsets(runs, ["_measure"]))  # At most partitions + measures rows.
-    tile = _tile(F.col("_counter") + F.col("_offset"), F.col("_group_rows"), tiles)
-    tiled = runs.join(offsets, ["_measure", "_run"]).select(key, "_measure", tile.alias("_tile"))
-    carried = [F.max(name).alias(name) for name in rows.columns if name != key]
-    scores = [
-        F.max(F.when(F.col("_measure") == at, F.col("_tile"))).alias(name)
-        for at, name in enumerate(measures)
-    ]
-    gathered = rows.unionByName(tiled, allowMissingColumns=True).groupBy(key)
-    return gathered.agg(*carried, *scores).select(*rows.columns, *measures)
+    order = ["_measure", "_value", key]
+    runs = _sorted_runs(rows.select(key, F.inline(points)).where("_value IS NOT NULL"), order)
+
+    spans = defaultdict(list)
+    for measure, _, count, first in sorted(_spans(runs, ["_measure"]).collect()):
+        spans[measure].append(range(first, first + count))
+    counters = [start for each in spans.values() for start in _tile_starts(each, tiles)]
+    starts = runs.where(F.col("_counter").isin(counters)).select(*order).collect()
+
+    def has_reached(value: Column, start: Row) -> Column:
+        _, start_value, start_key = start
+        if start_key is None:
+            return value >= start_value
+        return F.when(F.col(key) >= start_key, value >= start_value).otherwise(value > start_value)
+
+    def tile(at: int, value: Column) -> Column:
+        passed = (has_reached(value, start).cast("int") for start in starts if start[0] == at)
+        return sum(passed, F.when(value.isNotNull(), 1))
+
+    return rows.withColumns({name: tile(at, measures[name]) for at, name in enumerate(measures)})
 
 
 def with_running_totals(

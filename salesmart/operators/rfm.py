@@ -50,8 +50,8 @@ def customer_summary(order_totals: DataFrame) -> DataFrame:
 
 
 def _merits() -> dict[str, Column]:
-    """What each score ranks, turned so that more is better, in one common type."""
-    merits = (-F.col("recency_days"), F.col("frequency"), F.col("monetary"))
+    """What each score ranks, in one common type. More is better, and so is a later purchase."""
+    merits = (F.unix_date("last_order_date"), F.col("frequency"), F.col("monetary"))
     return {score: merit.cast(MONEY) for score, merit in zip(SCORES, merits, strict=True)}
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Mapping
+from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from salesmart import model
 from salesmart.model import Entity, Table
 from salesmart.operators import facts, marts, rfm
 from salesmart.operators.cleaning import current_records
+from salesmart.session import checkpoint, concurrently
 
 
 class TableSource(Protocol):
@@ -41,6 +42,19 @@ class Star:
             bronze or stored,
         )
 
+    def with_tables(self, tables: Mapping[Entity, DataFrame]) -> Star:
+        """The same star with some of its silver tables exchanged."""
+        return Star(
+            lambda entity: tables[entity] if entity in tables else self.silver(entity), self.bronze
+        )
+
+    def shared(self) -> Star:
+        """The same star with orders and lines validated once, for building several marts from."""
+        entities = (model.ORDERS, model.ORDER_ITEMS)
+        jobs = [partial(checkpoint, self.silver(entity)) for entity in entities]
+        validated = concurrently(self.orders.sparkSession, jobs)
+        return self.with_tables(dict(zip(entities, validated, strict=True)))
+
     @cached_property
     def customers(self) -> DataFrame:
         """The current valid record of each customer."""

@@ -26,7 +26,7 @@ def _effect(warehouse: Warehouse, entity: Entity, load: DataFrame) -> list[int]:
     """How many of the load's ids are new, newer than the stored record, and older than it."""
     if not warehouse.exists(entity.silver.name):
         return [load.count(), 0, 0]
-    versions = warehouse.read_matching(entity.silver, load).select(
+    versions = warehouse.read_near(entity.silver, load).select(
         entity.key, F.col(VERSION).alias("stored")
     )
     stored, arriving = F.col("stored"), F.col(VERSION)

@@ -6,7 +6,6 @@ Jobs that need an earlier state first build it from the records that arrived bef
 from __future__ import annotations
 
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,15 +46,10 @@ def _stored_mart(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return Warehouse.scratch(spark).replace(table, open_star(spark, data_dir).mart(table))
 
 
-def _serving(spark: SparkSession) -> ServingDatabase:
-    return ServingDatabase.from_session(spark, fallback_name=f"serving_{uuid4().hex}")
-
-
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch job, and report on every bronze, silver and gold table."""
-    warehouse = Warehouse.scratch(spark)
-    outcome = run_refresh(InputFolder(spark, data_dir), warehouse, _serving(spark))
-    return run_report(warehouse, outcome)
+    warehouse, serving = Warehouse.scratch(spark), ServingDatabase.from_session(spark)
+    return run_report(warehouse, run_refresh(InputFolder(spark, data_dir), warehouse, serving))
 
 
 def refresh_rerun_after_stop(
@@ -83,9 +77,9 @@ def refresh_rerun_after_stop(
 
 def gated_publish_after_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside rows with broken keys or prices, rebuild the marts, and publish if all is well."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse, serving = Warehouse.scratch(spark), ServingDatabase.from_session(spark)
     stages = ("silver", "quarantine", "gold", "gate", "publish")
-    outcome = run_refresh(InputFolder(spark, data_dir), warehouse, _serving(spark), stages)
+    outcome = run_refresh(InputFolder(spark, data_dir), warehouse, serving, stages)
     return stored_totals(warehouse).select(
         "table_name",
         "row_count",
@@ -98,7 +92,7 @@ def gated_publish_after_quarantine(spark: SparkSession, data_dir: str) -> DataFr
 def publish_marts(spark: SparkSession, data_dir: str, earlier: date = EARLIER_RUN) -> DataFrame:
     """Publish earlier marts, swap in the current ones, and total up the serving database."""
     warehouse, folder = Warehouse.scratch(spark), InputFolder(spark, data_dir)
-    serving, stages = _serving(spark), ("silver", "gold", "publish")
+    serving, stages = ServingDatabase.from_session(spark), ("silver", "gold", "publish")
     run_refresh(folder.before(earlier), warehouse, serving, stages)
     first = checkpoint(served_totals(serving).selectExpr("table_name", "row_count AS previous_rows"))
     run_refresh(folder.since(earlier), warehouse, serving, stages)

@@ -32,7 +32,7 @@ def quality_gate_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each raw table reached silver, and how many mart rows are suspect."""
-    star = open_star(spark, data_dir)
+    star = open_star(spark, data_dir).shared()
     return records.scorecard(star, star.product_mart, star.customer_mart)
 
 
@@ -51,7 +51,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which expected categories, segments and statuses are missing, and which others occur."""
-    star = open_star(spark, data_dir)
+    star = open_star(spark, data_dir).shared()
     domains = [
         (star.revenue_mart, "category", model.CATEGORIES, True),
         (star.customer_mart, "rfm_segment", model.SEGMENTS, False),
@@ -81,13 +81,13 @@ def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mart's revenue against the completed lines, accounting for every cent it drops."""
-    star = open_star(spark, data_dir)
+    star = open_star(spark, data_dir).shared()
     return integrity.revenue_bridge(star, star.all_marts())
 
 
 def rfm_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who completed an order yet are missing from the customer mart, and why."""
-    star = open_star(spark, data_dir)
+    star = open_star(spark, data_dir).shared()
     return integrity.coverage_gaps(star, star.customer_mart)
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.arithmetic import money_sum, or_zero, percent, rounded
+from salesmart.functions.arithmetic import money_sum, percent, rounded
 from salesmart.functions.parsing import json_type
 from salesmart.functions.retail import is_unprofitable
 from salesmart.model import ARRIVAL, ENTITIES, VERSION, Entity

@@ -36,14 +36,14 @@ def segment_summary(customer_mart: DataFrame) -> DataFrame:
     )
 
 
-def segment_profiles(summary: DataFrame) -> DataFrame:
+def segment_profiles(customer_mart: DataFrame) -> DataFrame:
     """The means of ``segment_summary`` on a common scale from 0 to 1, where more is better."""
 
     def against_greatest(name: str) -> Column:
         mean = F.col(name).cast("double")
         return F.try_divide(mean, over_labels(F.max(mean)))
 
-    return summary.select(
+    return segment_summary(customer_mart).select(
         "rfm_segment",
         *named(
             spend_index=against_greatest("avg_spend"),

@@ -27,25 +27,25 @@ QUARTER_ENDS = tuple(
 
 def kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline revenue, customer, store and product figures in one row."""
-    return dashboard.headline_figures(*open_star(spark, data_dir).all_marts().values())
+    return dashboard.headline_figures(*open_star(spark, data_dir).shared().all_marts().values())
 
 
 def chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers behind the trend, category, product, segment and store charts."""
-    return dashboard.chart_points(*open_star(spark, data_dir).all_marts().values())
+    return dashboard.chart_points(*open_star(spark, data_dir).shared().all_marts().values())
 
 
 def category_slice_kpis(
     spark: SparkSession, data_dir: str, selections: Mapping[str, Sequence[str]] = SAVED_SELECTIONS
 ) -> DataFrame:
     """The headline revenue and product figures under each selection of categories."""
-    star = open_star(spark, data_dir)
+    star = open_star(spark, data_dir).shared()
     return dashboard.figures_by_selection(star.revenue_mart, star.product_mart, selections)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories and regions that have sales and can therefore be filtered on."""
-    star = open_star(spark, data_dir)
+    star = open_star(spark, data_dir).shared()
     menus = {"category": star.product_mart, "region": star.store_mart}
     return union_all(dashboard.filter_values(mart, name) for name, mart in menus.items())
 
@@ -80,10 +80,9 @@ def store_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.leaderboard(open_star(spark, data_dir).store_mart)
 
 
-def top_stores_by_basket(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The stores with the highest average basket value."""
-    best = stores.best_stores(open_star(spark, data_dir).store_mart, "avg_basket_size", count)
-    return best.drop("city", "state", "unique_customers")
+def top_stores_by_basket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stores with the highest average basket value."""
+    return stores.largest_baskets(open_star(spark, data_dir).store_mart)
 
 
 def dominant_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +154,7 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments' mean spend, orders and recency on one scale."""
-    return customers.segment_profiles(segment_summary(spark, data_dir))
+    return customers.segment_profiles(open_star(spark, data_dir).customer_mart)
 
 
 def customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +172,7 @@ def segment_history(
 
 def segment_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer segment buys, by product category."""
-    star = open_star(spark, data_dir)
+    star = open_star(spark, data_dir).shared()
     return sales.category_mix_by_segment(star.lines, star.customer_mart, star.products)
 
 

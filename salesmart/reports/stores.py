@@ -32,6 +32,12 @@ def best_stores(store_mart: DataFrame, measure: str, count: int) -> DataFrame:
     return top(store_mart, _best_first(measure), count)
 
 
+def largest_baskets(store_mart: DataFrame, count: int = 10) -> DataFrame:
+    """The stores with the highest average basket value, however few orders they have."""
+    best = best_stores(store_mart, "avg_basket_size", count)
+    return best.drop("city", "state", "unique_customers")
+
+
 def dominant_region(store_mart: DataFrame, among: int = 15) -> DataFrame:
     """The region that holds the most of the ``among`` stores with the highest revenue."""
     return (

@@ -6,12 +6,14 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.session import is_local
 
-URL_SETTING = "spark.salesmart.serving.url"
+SETTINGS_PREFIX = "spark.salesmart.serving."
+URL_SETTING = f"{SETTINGS_PREFIX}url"
 BATCH_ROWS = 5_000
 STAGING_SUFFIX = "_staging"
 
@@ -36,17 +38,25 @@ class ServingDatabase:
         self.connections = connections
 
     @classmethod
-    def embedded(cls, spark: SparkSession, name: str) -> ServingDatabase:
-        """A Derby database inside the application's own process, for trials in local mode."""
+    def embedded(cls, spark: SparkSession) -> ServingDatabase:
+        """A new Derby database inside the application's own process, for trials in local mode."""
         system = getattr(spark._jvm, "java.lang.System")
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, f"jdbc:derby:memory:{name};create=true", connections=1)
+        return cls(spark, f"jdbc:derby:memory:serving_{uuid4().hex};create=true", connections=1)
 
     @classmethod
-    def from_session(cls, spark: SparkSession, fallback_name: str) -> ServingDatabase:
-        """The database that ``spark.salesmart.serving.url`` names, or else an embedded one."""
-        url = spark.conf.get(URL_SETTING, None)
-        return cls(spark, url) if url else cls.embedded(spark, fallback_name)
+    def from_session(cls, spark: SparkSession) -> ServingDatabase:
+        """The database that ``spark.salesmart.serving.url`` names, or else an embedded one.
+
+        Further settings with that prefix, such as ``user``, become connection properties.
+        """
+        properties = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
+        url = properties.pop("url", None)
+        return cls(spark, url, properties) if url else cls.embedded(spark)
 
     @property
     def _is_derby(self) -> bool:

@@ -13,7 +13,6 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 from salesmart.model import Table, schema_of
 from salesmart.operators.changes import change_feed, upserted, with_changes_applied
 from salesmart.operators.cleaning import breaks, latest_per_key, meets
-from salesmart.operators.joins import join_null_safe
 from salesmart.session import checkpoint, scratch_folder
 from salesmart.sources.filesystem import OwnFolder
 
@@ -118,8 +116,8 @@ class Warehouse:
         self.namespace = ".".join(map(quoted, namespace.split(".")))
         place = " LOCATION :location" if location else ""
         self.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}{place}", location=location)
-        self.location = unquote(spark.catalog.getDatabase(self.namespace).locationUri)
-        self._in_use: dict[tuple[str, int | str], OwnFolder] = {}
+        self.location = spark.catalog.getDatabase(self.namespace).locationUri
+        self._in_use: dict[tuple[str, str], OwnFolder | None] = {}
         self._superseded: dict[OwnFolder, float] = {}
 
     @classmethod
@@ -169,13 +167,12 @@ class Warehouse:
         """A table's rows. Unless the table is sliced, later writes don't alter the result."""
         return self.spark.table(self.qualified(name)).drop(SLICE)
 
-    def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows with one of these keys. Only slices that can hold them are scanned."""
-        stored = self.spark.table(self.qualified(table.name))
-        if slicing := self.describe(table.name).slicing:
-            stored = stored.where(F.col(SLICE).isin(slicing.touched(keys, table.key[0])))
-        wanted = keys.select(*table.key).distinct()
-        return join_null_safe(stored.drop(SLICE), wanted, table.key, "left_semi")
+    def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The part of a table that can hold these keys: their slices, or else all of it."""
+        slicing = self.describe(table.name).slicing
+        if slicing is None:
+            return self.read(table.name)
+        return self._read_slices(table.name, slicing.touched(keys, table.key[0]))
 
     def read_previous(self, name: str) -> DataFrame:
         """The rows that a table with change tracking had before its latest write."""
@@ -197,27 +194,29 @@ class Warehouse:
         Comments and other properties are kept while the columns stay the same. With other columns
         the table is registered anew, and is missing from the catalog between two statements.
         """
+        target, stored = self.qualified(table.name), self._own_table(table.name)
         folder = self._write(table.name, clustered(rows, _file_order(table), files))
-        target = self.qualified(table.name)
-        if self.exists(table.name) and self.spark.table(target).dtypes == rows.dtypes:
-            properties = _properties_of(table)
+        properties = _properties_of(table)
+        if stored and self.spark.table(target).dtypes == rows.dtypes:
             if table.track_changes:
-                properties[PREVIOUS_LOCATION] = self.describe(table.name).location
-                if outgoing := self._in_use.get((table.name, "current")):
-                    self._occupy(table.name, "previous", outgoing)
-            self.set_properties(table.name, properties)
+                properties[PREVIOUS_LOCATION] = stored.location
+                self._occupy(table.name, "previous", self._in_use.get((table.name, "current")))
+            if not properties.items() <= stored.properties.items():
+                self.set_properties(table.name, properties)
             self.sql(f"ALTER TABLE {target} SET LOCATION :folder", folder=folder.path)
         else:
-            self._register(table.name, rows, folder.path, _properties_of(table))
+            if stored:
+                self.sql(f"DROP TABLE {target}")  # The table is external, so its files stay.
+            self._register(table.name, rows, folder.path, properties)
         self._occupy(table.name, "current", folder)
         return self.read(table.name)
 
     def reorganise(self, name: str, files: int) -> None:
         """Rewrite a table's rows, unchanged, into at most so many clustered files."""
-        info = self.describe(name)
-        if info.slicing:
-            raise ValueError(f"{name} is sliced; merges already rewrite its slices whole")
-        folder = self._write(name, clustered(self.read(name), _file_order(info.table), files))
+        stored = self._own_table(name)
+        if stored is None or stored.slicing:
+            raise ValueError(f"{name} is missing or sliced; merges already rewrite slices whole")
+        folder = self._write(name, clustered(self.read(name), _file_order(stored.table), files))
         self.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION :folder", folder=folder.path)
         self._occupy(name, "current", folder)
 
@@ -281,29 +280,45 @@ class Warehouse:
         slicing: Slicing | None = None,
     ) -> None:
         """Store ``merged(stored)``, where ``stored`` has every row with a key of the source."""
-        exists = self.exists(table.name)
-        if exists:
-            slicing = self.describe(table.name).slicing
+        stored = self._own_table(table.name)
+        if stored:
+            slicing = stored.slicing
         if slicing is None:
-            self.replace(table, merged(self.read(table.name) if exists else source.limit(0)))
+            self.replace(table, merged(self.read(table.name) if stored else source.limit(0)))
             return
 
-        target = self.qualified(table.name)
         slices = slicing.touched(source, table.key[0])
-        if exists and not slices:
+        if stored and not slices:
             return
-        stored = self.spark.table(target).where(F.col(SLICE).isin(slices)) if exists else None
-        rows = merged(stored.drop(SLICE) if exists else source.limit(0))
+        rows = merged(self._read_slices(table.name, slices) if stored else source.limit(0))
         rows = rows.withColumn(SLICE, slicing.of(table.key[0]))
-        folder = self._write(table.name, clustered(rows, [SLICE, *(_file_order(table) or table.key)]))
-        if not exists:
+        order = [SLICE, *(_file_order(table) or table.key)]
+        folder = self._write(table.name, clustered(rows, order))
+        if not stored:
             properties = {**_properties_of(table), SLICING: f"{slicing.width},{slicing.count}"}
             self._register(table.name, rows, f"{self.location}/{table.name}", properties)
+        self._switch_slices(table.name, slices, folder)
+
+    def _own_table(self, name: str) -> TableInfo | None:
+        """The entry of a table about to be written, if any. Other writers' tables are refused."""
+        if not self.exists(name):
+            return None
+        stored = self.describe(name)
+        if CHANGE_TRACKING not in stored.properties:
+            raise ValueError(f"{name} is written by something else and can only be read here")
+        return stored
+
+    def _read_slices(self, name: str, slices: Sequence[int]) -> DataFrame:
+        return self.spark.table(self.qualified(name)).where(F.col(SLICE).isin(slices)).drop(SLICE)
+
+    def _switch_slices(self, name: str, slices: Sequence[int], folder: OwnFolder) -> None:
+        target = self.qualified(name)
+        existing = {row[0] for row in self.sql(f"SHOW PARTITIONS {target}").collect()}
         for number in slices:
-            part, path = f"PARTITION ({SLICE} = {number})", folder.subfolder(f"{SLICE}={number}")
-            self.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {part} LOCATION :path", path=path)
-            self.sql(f"ALTER TABLE {target} {part} SET LOCATION :path", path=path)
-            self._occupy(table.name, number, folder)
+            part = f"{SLICE}={number}"
+            change = f"PARTITION ({part}) SET" if part in existing else f"ADD PARTITION ({part})"
+            self.sql(f"ALTER TABLE {target} {change} LOCATION :path", path=folder.subfolder(part))
+            self._occupy(name, part, folder)
 
     def _write(self, name: str, rows: DataFrame) -> OwnFolder:
         written_at = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
@@ -315,22 +330,16 @@ class Warehouse:
     def _register(
         self, name: str, rows: DataFrame, location: str, properties: Mapping[str, str]
     ) -> None:
-        """Enter an external table in the catalog. Dropping one of those leaves its files alone."""
-        target = self.qualified(name)
-        if self.exists(name):
-            if CLUSTER_BY not in self.describe(name).properties:
-                raise ValueError(f"{name} was created elsewhere, with other columns")
-            self.sql(f"DROP TABLE {target}")
         partitioning = f"PARTITIONED BY ({SLICE})" if SLICE in rows.columns else ""
         pairs, values = _property_list(properties)
         self.sql(
-            f"CREATE TABLE {target} ({schema_of(dict(rows.dtypes))}) USING parquet {partitioning} "
-            f"LOCATION :location TBLPROPERTIES ({pairs})",
+            f"CREATE TABLE {self.qualified(name)} ({schema_of(dict(rows.dtypes))}) USING parquet "
+            f"{partitioning} LOCATION :location TBLPROPERTIES ({pairs})",
             location=location,
             **values,
         )
 
-    def _occupy(self, name: str, place: int | str, folder: OwnFolder) -> None:
+    def _occupy(self, name: str, place: str, folder: OwnFolder | None) -> None:
         """Note that a table's current or previous state, or a slice, now lies in ``folder``."""
         outgoing = self._in_use.get((name, place))
         self._in_use[name, place] = folder

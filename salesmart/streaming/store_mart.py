@@ -21,6 +21,7 @@ from salesmart.model import ORDER_ITEMS, ORDERS, STORE_MART, VERSION, Table
 from salesmart.operators.cleaning import valid_records
 from salesmart.operators.facts import is_completed
 from salesmart.operators.frames import named, union_all
+from salesmart.operators.joins import join_null_safe
 from salesmart.operators.marts import store_kpis_from_totals
 from salesmart.session import concurrently
 from salesmart.sources.warehouse import BY_ID_RANGE, Slicing, Warehouse
@@ -51,10 +52,10 @@ def _prepare_table(
     warehouse: Warehouse, table: Table, changes: DataFrame, *folds: Column
 ) -> DataFrame:
     """Fold changes into the rows they touch; store and return those rows before and after."""
+    before = []
     if warehouse.exists(table.name):
-        before = [warehouse.read_matching(table, changes).drop("batch")]
-    else:
-        before = []
+        nearby, keys = warehouse.read_near(table, changes), changes.select(*table.key).distinct()
+        before.append(join_null_safe(nearby.drop("batch"), keys, table.key, "left_semi"))
     after = union_all([*before, changes]).groupBy(*table.key).agg(*folds)
     signed = [after.withColumn("sign", F.lit(1))]
     signed += [rows.withColumn("sign", F.lit(-1)) for rows in before]
