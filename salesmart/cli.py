@@ -90,7 +90,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _sync(spark: SparkSession, args: Namespace) -> None:
     """Bring the replica of a mart up to date from the mart's changes."""
-    _emit(sync_replica(_warehouse(spark, args), MARTS[args.mart]).groupBy("synced_in").count(), args)
+    replica = sync_replica(_warehouse(spark, args), MARTS[args.mart])
+    _emit(replica.groupBy("synced_in").count(), args)
 
 
 def _maintain(spark: SparkSession, args: Namespace) -> None:
@@ -151,7 +152,7 @@ def build_parser() -> ArgumentParser:
         generate.add_argument(f"--{name}", type=int, default=getattr(InventedChain, name))
 
     refresh = command("refresh", _refresh)
-    refresh.add_argument("--input", help="folder of raw tables; by default the stored bronze tables")
+    refresh.add_argument("--input", help="folder of raw tables; by default the stored ones")
     refresh.add_argument("--stage", action="append", choices=STAGES, default=[])
 
     restate = command("restate", _restate)

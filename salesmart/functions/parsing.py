@@ -12,6 +12,9 @@ SPELLINGS = {
     "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
+# A quoted or a bare CSV field, with the comma that ends it.
+CSV_FIELD = '("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+
 
 def strict_cast(text: Column, data_type: str) -> Column:
     """The text as ``data_type``, or null if it is spelled otherwise or doesn't fit the type."""
@@ -26,6 +29,19 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV line, unquoted. Unlike ``from_csv``, no line makes this fail."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inside).otherwise(field)
+
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD))
+    return F.when(line.contains('"'), F.transform(with_quotes, unquoted)).otherwise(
+        F.split(line, ",")
+    )
+
+
 def json_type(value: Column) -> Column:
     """The JSON name for the type of a variant value."""
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)

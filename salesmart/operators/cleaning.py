@@ -36,10 +36,11 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
-def valid_records(raw: DataFrame, entity: Entity) -> DataFrame:
+def valid_records(raw: DataFrame, entity: Entity, *extra: Column) -> DataFrame:
     """All valid versions and copies among the raw records, with the entity's derived columns."""
     derived = (formula().alias(name) for name, formula in entity.derived.items())
-    return raw.where(meets(entity.rules.values())).select(*entity.columns, *derived, VERSION)
+    valid = raw.where(meets(entity.rules.values()))
+    return valid.select(*entity.columns, *derived, VERSION, *extra)
 
 
 def current_records(raw: DataFrame, entity: Entity) -> DataFrame:

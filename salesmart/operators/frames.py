@@ -42,6 +42,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def labels(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
+    """One row per value. Beside an aggregate, it gives a row to the groups that are empty."""
+    return literal_rows(spark, ([value] for value in values), f"{column} string")
+
+
 def is_selected(column: str, values: Sequence[str]) -> Column:
     """A viewer's filter: exactly these values, or every row when nothing is selected."""
     return F.col(column).isin(*values) if values else F.lit(True)

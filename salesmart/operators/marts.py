@@ -1,6 +1,6 @@
 """The revenue, store and product marts, and a recipe for further ones.
 
-References between tables are not enforced, so each mart drops the sales that its own dimensions
+Keys between tables are not enforced, so each mart drops the sales that its own dimensions
 lack, and their totals can differ. Descriptive columns are joined after aggregating, so that long
 names never travel with the facts.
 """

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.arithmetic import MONEY
 from salesmart.functions.retail import rfm_segment
+from salesmart.functions.sketches import approximate_quantiles
 from salesmart.operators.facts import is_basket
 from salesmart.operators.frames import named, record
 from salesmart.operators.ranking import with_tiles
@@ -18,9 +19,6 @@ from salesmart.session import checkpoint
 TILES = 5
 SCORES = ("r_score", "f_score", "m_score")
 
-# Approximate quintile boundaries are off by at most one part in this many customers.
-BOUNDARY_ACCURACY = 2_000
-
 
 def customer_summary(order_totals: DataFrame) -> DataFrame:
     """Last purchase, days since then, number of orders and spend of everyone who bought.
@@ -72,14 +70,14 @@ def exact_scores(summary: DataFrame) -> DataFrame:
     return _segmented(with_tiles(summary, "customer_id", _merits(), TILES))
 
 
-def approximate_scores(summary: DataFrame, accuracy: int = BOUNDARY_ACCURACY) -> DataFrame:
+def approximate_scores(summary: DataFrame) -> DataFrame:
     """Score and segment customers against sketched quintile boundaries, without sorting them.
 
     Equal values get equal scores, so quintiles differ in size where many customers tie.
     """
     merits = _merits()
     shares = [tile / TILES for tile in range(1, TILES)]
-    sketches = {name: F.percentile_approx(merit, shares, accuracy) for name, merit in merits.items()}
+    sketches = {name: approximate_quantiles(merit, shares) for name, merit in merits.items()}
     bounded = summary.withColumn("bounds", summary.agg(record(**sketches)).scalar())
 
     def score(name: str) -> Column:

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.model import ARRIVAL, VERSION, Entity, Table
-from salesmart.operators.cleaning import current_records, with_audit_columns
+from salesmart.operators.cleaning import latest_per_key, valid_records, with_audit_columns
 from salesmart.operators.frames import literal_rows
 from salesmart.quality.records import pass_counts
-from salesmart.session import checkpoint
+from salesmart.session import scratch_folder
 from salesmart.sources.warehouse import BY_ID_RANGE, Warehouse
 
+QUARTER = "load_quarter"
 LEDGER_SCHEMA = (
-    "load_quarter date, bronze_rows bigint, passed_rows bigint, "
+    f"{QUARTER} date, bronze_rows bigint, passed_rows bigint, "
     "inserted bigint, updated bigint, stale bigint, table_rows bigint"
 )
 LOAD_UNDER_WAY = "salesmart.load_under_way"
@@ -35,17 +37,13 @@ def _effect(warehouse: Warehouse, entity: Entity, load: DataFrame) -> list[int]:
 
 
 def _merge_load(
-    warehouse: Warehouse, entity: Entity, ledger: Table, quarter: date, raw: DataFrame
+    warehouse: Warehouse, entity: Entity, ledger: Table, quarter: date, load: DataFrame
 ) -> list[int]:
-    """Merge one quarter's arrivals, and return its effect.
+    """Merge one quarter's load, and return its effect.
 
     The effect can only be measured before the merge. It is noted on the ledger table first, so
     that a load which stopped halfway is finished under the figures that it started with.
     """
-    start = F.lit(quarter)
-    arrived = (F.col(ARRIVAL) >= start) & (F.col(ARRIVAL) < F.add_months(start, 3))
-    load = checkpoint(current_records(raw.where(arrived), entity))
-
     note = json.loads(warehouse.describe(ledger.name).properties.get(LOAD_UNDER_WAY, "{}"))
     if note.get("quarter") != quarter.isoformat():
         note = {"quarter": quarter.isoformat(), "effect": _effect(warehouse, entity, load)}
@@ -54,6 +52,20 @@ def _merge_load(
     return note["effect"]
 
 
+def _quarter_of_arrival() -> Column:
+    return F.trunc(F.col(ARRIVAL).cast("date"), "quarter").alias(QUARTER)
+
+
+def _reduced_loads(raw: DataFrame, entity: Entity, quarters: Sequence[date]) -> list[DataFrame]:
+    """Each quarter's newest valid record per id. One scan of the history prepares them all."""
+    valid = valid_records(raw, entity, _quarter_of_arrival()).where(F.col(QUARTER).isin(quarters))
+    loads = latest_per_key(valid, [entity.key, QUARTER], [VERSION])
+    folder = scratch_folder(raw.sparkSession, "loads")
+    loads.write.parquet(folder, mode="append", partitionBy=QUARTER)
+    stored = raw.sparkSession.read.schema(loads.schema).parquet(folder)
+    return [stored.where(F.col(QUARTER) == quarter).drop(QUARTER) for quarter in quarters]
+
+
 def backfill(
     warehouse: Warehouse, entity: Entity, raw: DataFrame, max_loads: int | None = None
 ) -> DataFrame:
@@ -61,18 +73,20 @@ def backfill(
 
     ``max_loads`` ends the run early, to fit a maintenance window; the next one carries on.
     """
-    ledger = Table(f"backfill_ledger_{entity.name}", key=("load_quarter",))
+    ledger = Table(f"backfill_ledger_{entity.name}", key=(QUARTER,))
     if not warehouse.exists(ledger.name):
         warehouse.replace(ledger, literal_rows(warehouse.spark, [], LEDGER_SCHEMA))
 
     # Both lists have one entry per calendar quarter.
     entries = warehouse.read(ledger.name).collect()
-    quarter_of_arrival = F.trunc(F.col(ARRIVAL).cast("date"), "quarter")
-    loads = sorted(raw.groupBy(quarter_of_arrival).agg(*pass_counts(entity)).collect())
-
-    finished = {entry.load_quarter for entry in entries}
-    for quarter, *counts in [load for load in loads if load[0] not in finished][:max_loads]:
-        effect = _merge_load(warehouse, entity, ledger, quarter, raw)
-        entries.append((quarter, *counts, *effect, warehouse.read(entity.silver.name).count()))
+    arrivals = sorted(raw.groupBy(_quarter_of_arrival()).agg(*pass_counts(entity)).collect())
+
+    finished = {entry[QUARTER] for entry in entries}
+    due = [counts for counts in arrivals if counts[QUARTER] not in finished][:max_loads]
+    loads = _reduced_loads(raw, entity, [counts[QUARTER] for counts in due])
+    for counts, load in zip(due, loads, strict=True):
+        effect = _merge_load(warehouse, entity, ledger, counts[QUARTER], load)
+        entries.append((*counts, *effect, warehouse.read(entity.silver.name).count()))
         warehouse.replace(ledger, literal_rows(warehouse.spark, entries, LEDGER_SCHEMA).coalesce(1))
+        warehouse.discard_superseded()
     return warehouse.read(ledger.name)

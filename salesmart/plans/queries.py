@@ -94,9 +94,10 @@ def publish_marts(spark: SparkSession, data_dir: str, earlier: date = EARLIER_RU
     warehouse, folder = Warehouse.scratch(spark), InputFolder(spark, data_dir)
     serving, stages = ServingDatabase.from_session(spark), ("silver", "gold", "publish")
     run_refresh(folder.before(earlier), warehouse, serving, stages)
-    first = checkpoint(served_totals(serving).selectExpr("table_name", "row_count AS previous_rows"))
+    first = checkpoint(served_totals(serving))
     run_refresh(folder.since(earlier), warehouse, serving, stages)
-    return first.join(served_totals(serving), "table_name", "right")
+    previous = first.select("table_name", F.col("row_count").alias("previous_rows"))
+    return previous.join(served_totals(serving), "table_name", "right")
 
 
 def nightly_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +160,9 @@ def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_silver(spark, data_dir, model.ORDER_ITEMS)
 
 
-def upsert_order_items(spark: SparkSession, data_dir: str, earlier: date = EARLIER_RUN) -> DataFrame:
+def upsert_order_items(
+    spark: SparkSession, data_dir: str, earlier: date = EARLIER_RUN
+) -> DataFrame:
     """Merge two successive loads of order lines, and say what the second did to each row."""
     warehouse, folder = Warehouse.scratch(spark), InputFolder(spark, data_dir)
     entity, stored = model.ORDER_ITEMS, Star.from_silver(warehouse)
@@ -190,7 +193,8 @@ def order_backfill_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_clustered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders by date and customer; give each date's orders and the files they lie in."""
-    stored = Warehouse.scratch(spark).replace(model.ORDERS.silver, open_star(spark, data_dir).orders)
+    orders = open_star(spark, data_dir).orders
+    stored = Warehouse.scratch(spark).replace(model.ORDERS.silver, orders)
     return (
         stored.withColumn("file", F.input_file_name())
         .groupBy("order_date")

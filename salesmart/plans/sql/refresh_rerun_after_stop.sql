@@ -29,10 +29,12 @@ WITH states (table_name, is_final, key, content) AS (
     SELECT 'silver_order_items', true, json_array(order_item_id), to_json(entry)
     FROM silver_order_items AS entry
     UNION ALL
-    SELECT 'gold_revenue_by_category_month', false, json_array(year, month, category), to_json(entry)
+    SELECT 'gold_revenue_by_category_month', false, json_array(year, month, category),
+           to_json(entry)
     FROM gold_revenue_by_category_month_before_20241001 AS entry
     UNION ALL
-    SELECT 'gold_revenue_by_category_month', true, json_array(year, month, category), to_json(entry)
+    SELECT 'gold_revenue_by_category_month', true, json_array(year, month, category),
+           to_json(entry)
     FROM gold_revenue_by_category_month AS entry
     UNION ALL
     SELECT 'gold_store_kpis', false, json_array(store_id), to_json(entry)

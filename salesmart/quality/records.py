@@ -13,7 +13,7 @@ from salesmart.functions.parsing import json_type
 from salesmart.functions.retail import is_unprofitable
 from salesmart.model import ARRIVAL, ENTITIES, VERSION, Entity
 from salesmart.operators.cleaning import breaks, meets
-from salesmart.operators.frames import literal_rows, named, side_by_side, union_all
+from salesmart.operators.frames import literal_rows, named, side_by_side
 from salesmart.operators.ranking import over_labels
 from salesmart.operators.star import Star
 from salesmart.sources.landing import with_json_object

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.arithmetic import or_zero, rounded, rounded_mean, rounded_ratio
 from salesmart.functions.retail import is_unprofitable
-from salesmart.operators.frames import is_selected, literal_rows, named, side_by_side, union_all
+from salesmart.operators.frames import is_selected, labels, named, side_by_side, union_all
 from salesmart.operators.ranking import label_position, top
 
 
@@ -90,7 +90,7 @@ def figures_by_selection(
     selection = F.explode(F.array_compact(F.array(*matches)))
     by = ["selection"]
     return side_by_side(
-        literal_rows(revenue_mart.sparkSession, [[name] for name in selections], "selection string"),
+        labels(revenue_mart.sparkSession, "selection", selections),
         revenue_kpis(revenue_mart.withColumn("selection", selection), by),
         product_kpis(product_mart.withColumn("selection", selection), by),
         by=by,

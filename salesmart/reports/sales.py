@@ -92,7 +92,7 @@ def best_sellers_per_store(
         *named(units_sold=F.sum("quantity"), gross_revenue=money_sum("line_total"))
     )
     catalog = products.select("product_id", F.col("name").alias("product_name"), "cost")
-    sales = checkpoint(per_pair.join(catalog, "product_id"))
+    sales = checkpoint(lookup(per_pair, catalog, "product_id"))
     store_revenue = (
         sales.groupBy("store_id")
         .agg(money_sum("gross_revenue").alias("store_revenue"))

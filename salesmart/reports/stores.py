@@ -6,14 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.arithmetic import money_sum, rounded_mean
+from salesmart.functions.sketches import approximate_quantiles, distinct_sketch
 from salesmart.operators.frames import named
 from salesmart.operators.ranking import label_position, top, with_position
 
-# A sketch of 2**15 registers counts distinct values with a standard error of 0.6%.
-SKETCH_BITS = 15
-
-# Approximate quantiles are off by at most one part in this many baskets.
-QUANTILE_ACCURACY = 1_000
 BASKET_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
@@ -75,7 +71,7 @@ def customer_reach(baskets: DataFrame, stores: DataFrame) -> DataFrame:
     once, into one sketch per store.
     """
     per_store = baskets.groupBy("store_id").agg(
-        *named(lines=F.sum("line_count"), customers=F.hll_sketch_agg("customer_id", SKETCH_BITS))
+        *named(lines=F.sum("line_count"), customers=distinct_sketch("customer_id"))
     )
     grain = (
         F.when(F.grouping("store_id") == 0, "store")
@@ -98,11 +94,10 @@ def customer_reach(baskets: DataFrame, stores: DataFrame) -> DataFrame:
 
 def basket_quantiles(baskets: DataFrame, stores: DataFrame) -> DataFrame:
     """Approximate quantiles and the exact maximum of each known store's basket values."""
-    shares = list(BASKET_QUANTILES.values())
     per_store = baskets.groupBy("store_id").agg(
         *named(
             total_orders=F.count("*"),
-            quantiles=F.percentile_approx("order_total", shares, QUANTILE_ACCURACY),
+            quantiles=approximate_quantiles("order_total", BASKET_QUANTILES.values()),
             max_basket=F.max("order_total"),
         )
     )

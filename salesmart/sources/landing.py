@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from salesmart.functions.parsing import is_blank, strict_cast
+from salesmart.functions.parsing import csv_fields, is_blank, strict_cast
 from salesmart.model import schema_of
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-STRICT_CSV = {"escape": '"', "columnNameOfCorruptRecord": "_misshapen"}
 
 
 def read_lines(
@@ -38,20 +37,23 @@ def read_lines(
     return lines.select(F.url_decode(encoded).alias("file_name"), F.col("value").alias("line_text"))
 
 
-def _parsed_once(lines: DataFrame, name: str, parse: Column) -> DataFrame:
-    """Add a parsed column through a generator, or each later filter would parse the line again."""
-    return lines.where(~is_blank(F.col("line_text"))).withColumn(name, F.explode(F.array(parse)))
+def _parsed_once(lines: DataFrame, parse: Column) -> DataFrame:
+    """Add ``fields`` through a generator, or each later filter would parse the line again."""
+    filled = lines.where(~is_blank(F.col("line_text")))
+    return filled.withColumn("fields", F.explode(F.array(parse)))
 
 
 def with_json_object(lines: DataFrame, data_type: str) -> DataFrame:
     """Add ``fields``: the line as a struct or map type, or null unless it is one JSON object.
 
     Spark ignores whatever follows the first value of a line. Reading the line as the first of two
-    array elements makes trailing text an error.
+    array elements makes trailing text an error, unless the line closes that array itself.
     """
-    pair = F.concat(F.lit("["), "line_text", F.lit(",null]"))
-    parsed = _parsed_once(lines, "fields", F.from_json(pair, f"array<{data_type}>", STRICT_JSON))
-    return parsed.withColumn("fields", F.when(F.size("fields") == 2, F.get("fields", 0)))
+    line = F.col("line_text")
+    alone, paired = (F.concat(F.lit("["), line, F.lit(end)) for end in ("]", ",null]"))
+    parsed = _parsed_once(lines, F.from_json(paired, f"array<{data_type}>", STRICT_JSON))
+    is_whole = (F.size("fields") == 2) & (~line.contains("]") | (F.json_array_length(alone) == 1))
+    return parsed.withColumn("fields", F.when(is_whole, F.get("fields", 0)))
 
 
 def _typed(parsed: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -74,12 +76,12 @@ def parse_csv_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
     Quotes inside a quoted field are doubled, nothing is trimmed, and an empty field is null.
     """
-    layout = schema_of(dict.fromkeys([*columns, "_misshapen"], "string"))
     records = lines.where(F.col("line_text") != ",".join(columns))
-    parsed = _parsed_once(records, "fields", F.from_csv("line_text", layout, STRICT_CSV))
-    fields = F.col("fields")
-    filled = F.struct(*(F.when(fields[name] != "", fields[name]).alias(name) for name in columns))
-    return _typed(parsed.withColumn("fields", F.when(fields["_misshapen"].isNull(), filled)), columns)
+    parsed = _parsed_once(records, csv_fields(F.col("line_text")))
+    texts = {name: F.get("fields", at) for at, name in enumerate(columns)}
+    fields = F.struct(*(F.when(text != "", text).alias(name) for name, text in texts.items()))
+    is_whole = F.size("fields") == len(columns)
+    return _typed(parsed.withColumn("fields", F.when(is_whole, fields)), columns)
 
 
 PARSERS = {"csv": parse_csv_lines, "json": parse_json_lines}

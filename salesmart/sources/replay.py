@@ -13,7 +13,9 @@ from salesmart.model import ARRIVAL
 WAVES = 3
 
 
-def in_waves(rows: DataFrame, position: Column | None = None, count: int = WAVES) -> list[DataFrame]:
+def in_waves(
+    rows: DataFrame, position: Column | None = None, count: int = WAVES
+) -> list[DataFrame]:
     """Split rows into ``count`` similar-sized waves; every row is in exactly one.
 
     Waves follow a numeric ``position``, by default the time at which a raw record first arrived.

@@ -152,7 +152,8 @@ class InventedChain:
     def _customers(self) -> DataFrame:
         ids, dice = self._ids(model.CUSTOMERS, self.customers)
         name = dice.compound("person", GIVEN_NAMES, [" "], STEMS, FAMILY_ENDINGS)
-        mailbox = F.concat(F.translate(F.lower(name), " ", "."), F.col("customer_id").cast("string"))
+        mailbox = F.concat_ws(".", F.translate(F.lower(name), " ", "."), "customer_id")
+        states = [code for codes in TERRITORY.values() for code in codes]
         return _as_raw(
             ids,
             model.CUSTOMERS,
@@ -160,7 +161,7 @@ class InventedChain:
             full_name=name,
             email=F.concat(mailbox, F.lit("@mail.example")),
             city=dice.compound("home town", STEMS, TOWN_ENDINGS),
-            state=dice.compound("home state", [code for each in TERRITORY.values() for code in each]),
+            state=dice.compound("home state", states),
             signup_date=dice.day("signup", date(2020, 1, 1), LAST_DAY),
             segment=dice.weighted("label", LABEL_WEIGHTS),
             age=dice.integer("age", 18, 75),

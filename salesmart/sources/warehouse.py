@@ -31,6 +31,7 @@ PREVIOUS_LOCATION = "salesmart.previous_location"
 SLICING = "salesmart.slicing"
 
 SLICE = "_slice"
+MIN_SLICE_WIDTH, MAX_SLICE_WIDTH = 2**22, 2**62
 
 
 def quoted(name: str) -> str:
@@ -64,7 +65,7 @@ class Slicing:
     of partitions. Each slice is switched on its own; a merge that stopped midway is repeated.
     """
 
-    width: int = 2**24
+    width: int | None = None
     count: int = 256
 
     def of(self, key: str) -> Column:
@@ -72,6 +73,15 @@ class Slicing:
         stretch = F.call_function("div", F.coalesce(key, F.lit(0)), F.lit(self.width))
         return F.pmod(stretch, F.lit(self.count)).cast("int")
 
+    def fitted(self, rows: DataFrame, key: str) -> Slicing:
+        """Settle an open width so that a table's first rows fill up to a quarter of the slices."""
+        if self.width:
+            return self
+        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+        span = 0 if lowest is None else highest - lowest
+        width = min(max(4 * span // self.count, MIN_SLICE_WIDTH), MAX_SLICE_WIDTH)
+        return Slicing(width, self.count)
+
     def touched(self, rows: DataFrame, key: str) -> list[int]:
         """The slices, at most ``count``, that hold the keys of these rows."""
         return [row[0] for row in rows.select(self.of(key)).distinct().collect()]
@@ -283,6 +293,8 @@ class Warehouse:
         stored = self._own_table(table.name)
         if stored:
             slicing = stored.slicing
+        elif slicing:
+            slicing = slicing.fitted(source, table.key[0])
         if slicing is None:
             self.replace(table, merged(self.read(table.name) if stored else source.limit(0)))
             return

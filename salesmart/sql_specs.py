@@ -30,8 +30,8 @@ def _text_of(name: str) -> str | None:
         return statements().get(name)
     base, suffix, *day = earlier.groups()
     if base in INPUT_SCHEMAS:
-        arrived = f"{ARRIVAL} < DATE '{'-'.join(day)}'" if ARRIVAL in INPUT_SCHEMAS[base] else "true"
-        return f"SELECT * FROM {base} WHERE {arrived}"
+        in_time = f" WHERE {ARRIVAL} < DATE '{'-'.join(day)}'"
+        return f"SELECT * FROM {base}" + (in_time if ARRIVAL in INPUT_SCHEMAS[base] else "")
 
     def at_that_day(source: re.Match[str]) -> str:
         shared = source[2] in statements() or source[2] in INPUT_SCHEMAS

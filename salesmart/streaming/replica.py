@@ -21,7 +21,9 @@ class StreamingReplica:
     what keeps an older change, arriving late, from bringing the row back.
     """
 
-    def __init__(self, warehouse: Warehouse, entity: Entity, slicing: Slicing = BY_ID_RANGE) -> None:
+    def __init__(
+        self, warehouse: Warehouse, entity: Entity, slicing: Slicing = BY_ID_RANGE
+    ) -> None:
         self.warehouse = warehouse
         self.slicing = slicing
         self.columns = [*entity.columns, "commit_version"]

@@ -117,8 +117,8 @@ def apply_batch(
     stop, that stored effect is committed again, which is harmless, instead of being added twice.
     """
     marker = _pending(STORE_STATE)
-    prepared = warehouse.exists(marker) and warehouse.describe(marker).properties.get(PREPARED_BATCH)
-    if prepared != str(batch):
+    notes = warehouse.describe(marker).properties if warehouse.exists(marker) else {}
+    if notes.get(PREPARED_BATCH) != str(batch):
         is_line = F.col("order_item_id").isNotNull()
         _prepare(
             warehouse,

@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -73,8 +74,10 @@ def write_tables(folder, tables):
 def run_spec(data_dir, name):
     """The result of a query's SQL statement, as an Arrow table."""
     with duckdb.connect() as connection:
-        for table in INPUT_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in INPUT_SCHEMAS:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(path.stem)
         return pa.table(connection.sql(standalone_sql(name)))
 
 

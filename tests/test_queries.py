@@ -115,7 +115,11 @@ def test_approximate_scores_are_within_a_percent_of_the_quintiles(result, spec):
     measures = ["customer_id", "recency_days", "frequency", "monetary"]
     assert_same_rows(result.select(measures), spec("customer_order_summary").select(measures))
     rows = result.to_pylist()
-    ranked = {"r_score": ("recency_days", -1), "f_score": ("frequency", 1), "m_score": ("monetary", 1)}
+    ranked = {
+        "r_score": ("recency_days", -1),
+        "f_score": ("frequency", 1),
+        "m_score": ("monetary", 1),
+    }
     for name, (measure, sign) in ranked.items():
         pairs = sorted((sign * row[measure], row[name]) for row in rows)
         merits, scores = [merit for merit, _ in pairs], [score for _, score in pairs]
@@ -138,7 +142,8 @@ def test_sketched_profile_is_near_the_exact_one(result, data_dirs, data):
         assert (row["row_count"], row["null_count"]) == (len(lines), len(lines) - len(values))
         assert_near_count(row["distinct_estimate"], values)
         if row["column_name"].endswith("_id") or not values:
-            assert {row[name] for name in ("min_value", "max_value", "q1", "median", "q3")} == {None}
+            figures = ("min_value", "max_value", "q1", "median", "q3")
+            assert all(row[name] is None for name in figures)
             continue
         numbers = list(map(float, values))
         assert (row["min_value"], row["max_value"]) == (min(numbers), max(numbers))
@@ -271,5 +276,5 @@ def test_invented_lines_fill_every_order_from_the_catalog(result, spec):
     prices = {row["product_id"]: row["price"] for row in spec("silver_products").to_pylist()}
     lines = result.to_pylist()
     assert sorted(line["order_item_id"] for line in lines) == list(range(1, len(lines) + 1))
-    assert {line["order_id"] for line in lines} == set(spec("silver_orders")["order_id"].to_pylist())
+    assert set(result["order_id"].to_pylist()) == set(spec("silver_orders")["order_id"].to_pylist())
     assert all(95 <= 100 * line["unit_price"] / prices[line["product_id"]] <= 100 for line in lines)
