@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system for a path, and its form of the path."""
+    handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return handle.getFileSystem(spark._jsc.hadoopConfiguration()), handle
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in a folder."""
+    files, handle = _locate(spark, folder)
+    return sorted(entry.getPath().getName() for entry in files.listStatus(handle))
+
+
 class OwnFolder:
     """A new, uniquely named folder below ``parent``: the only kind the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         self.path = f"{parent}/{label}-{uuid4().hex}"
-        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._handle = self._path_type(self.path)
-        self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._handle = _locate(spark, self.path)
         self._files.mkdirs(self._handle)
 
     def subfolder(self, name: str) -> str:
         """The path of a folder inside this one, which is made if it is missing."""
-        path = f"{self.path}/{name}"
-        self._files.mkdirs(self._path_type(path))
-        return path
+        self._files.mkdirs(self._handle.suffix(f"/{name}"))
+        return f"{self.path}/{name}"
 
     def remove(self) -> None:
         """Remove the folder with all that was written into it."""

@@ -13,6 +13,7 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from salesmart.model import Table, schema_of
 from salesmart.operators.changes import change_feed, upserted, with_changes_applied
 from salesmart.operators.cleaning import breaks, latest_per_key, meets
 from salesmart.session import checkpoint, scratch_folder
-from salesmart.sources.filesystem import OwnFolder
+from salesmart.sources.filesystem import OwnFolder, names_in
 
 KEY = "salesmart.key"
 CLUSTER_BY = "salesmart.cluster_by"
@@ -155,8 +156,7 @@ class Warehouse:
 
     def describe(self, name: str) -> TableInfo:
         """Read a table's catalog entry."""
-        [(text,)] = self.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").collect()
-        entry = json.loads(text)
+        entry = self._entry(self.qualified(name))
         statistics = entry.get("statistics", {})
         return TableInfo(
             name=name,
@@ -274,6 +274,17 @@ class Warehouse:
             raise ValueError(f"There is no table {table.name} to apply changes to")
         self._merge(table, changes, lambda stored: with_changes_applied(stored, changes, table.key))
 
+    def retired_folders(self, name: str) -> list[str]:
+        """A table's folders that its catalog entry no longer uses. Ask between writes only."""
+        info, target = self.describe(name), self.qualified(name)
+        used = [info.location, info.properties.get(PREVIOUS_LOCATION, "")]
+        if info.slicing:
+            parts = (f"{target} PARTITION ({part})" for part in self._partitions(name))
+            used += [self._entry(part)["location"] for part in parts]
+        steps = {step for location in used for step in location.split("/")}
+        home = f"{self.location}/{name}"
+        return [f"{home}/{folder}" for folder in names_in(self.spark, home) if folder not in steps]
+
     def discard_superseded(self, grace: timedelta = timedelta(hours=1)) -> None:
         """Remove the folders that this object wrote and then replaced at least ``grace`` ago."""
         deadline = time.monotonic() - grace.total_seconds()
@@ -311,6 +322,13 @@ class Warehouse:
             self._register(table.name, rows, f"{self.location}/{table.name}", properties)
         self._switch_slices(table.name, slices, folder)
 
+    def _entry(self, target: str) -> dict[str, Any]:
+        [(text,)] = self.sql(f"DESCRIBE EXTENDED {target} AS JSON").collect()
+        return json.loads(text)
+
+    def _partitions(self, name: str) -> set[str]:
+        return {row[0] for row in self.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()}
+
     def _own_table(self, name: str) -> TableInfo | None:
         """The entry of a table about to be written, if any. Other writers' tables are refused."""
         if not self.exists(name):
@@ -324,8 +342,7 @@ class Warehouse:
         return self.spark.table(self.qualified(name)).where(F.col(SLICE).isin(slices)).drop(SLICE)
 
     def _switch_slices(self, name: str, slices: Sequence[int], folder: OwnFolder) -> None:
-        target = self.qualified(name)
-        existing = {row[0] for row in self.sql(f"SHOW PARTITIONS {target}").collect()}
+        target, existing = self.qualified(name), self._partitions(name)
         for number in slices:
             part = f"{SLICE}={number}"
             change = f"PARTITION ({part}) SET" if part in existing else f"ADD PARTITION ({part})"

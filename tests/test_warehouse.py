@@ -134,6 +134,15 @@ def test_only_folders_written_by_the_same_object_are_discarded(spark, warehouse,
     assert rows_of(next_run.read("versioned")) == [(1, "c")]
 
 
+def test_retired_folders_are_those_that_no_state_or_slice_uses(spark, warehouse, notes):
+    for rows in (notes((1, "a")), notes((1, "b"), (11, "b")), notes((1, "c"))):
+        warehouse.replace(NOTES, rows)
+        warehouse.upsert_newer(VERSIONED, rows, ["text"], Slicing(10, 4))
+    for name in ("notes", "versioned"):
+        [retired] = warehouse.retired_folders(name)
+        assert rows_of(spark.read.parquet(retired).select("id", "text")) == [(1, "a")]
+
+
 def test_tables_of_other_writers_are_not_replaced(warehouse, notes):
     notes((1, "a")).write.saveAsTable(warehouse.qualified("notes"))
     with pytest.raises(ValueError, match="something else"):
