@@ -12,19 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart import model
 from salesmart.monitoring.drift import DRIFT_THRESHOLD
 from salesmart.monitoring.monitor import monitor_customer_mart
+from salesmart.operators.star import Star
 from salesmart.plans import governance
 from salesmart.plans.backfill import backfill
 from salesmart.plans.incremental import refresh_revenue_incrementally
 from salesmart.plans.maintenance import maintain
 from salesmart.plans.refresh import DEFAULT_STAGES, STAGES, run_refresh, run_report
 from salesmart.plans.replica import sync_replica
+from salesmart.plans.silver import landed_records, overwrite_records
+from salesmart.quality.audits import AUDITS
 from salesmart.reports.stored import FILTER_COLUMNS, REPORTS, stored_report
 from salesmart.session import build_session
 from salesmart.sources.folder import InputFolder
+from salesmart.sources.landing import PARSERS, read_numbered_lines
+from salesmart.sources.layout import BY_ID_RANGE
 from salesmart.sources.serving import URL_SETTING, ServingDatabase
 from salesmart.sources.synthetic import InventedChain
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.ingest import FORMATS, ingest_files
+from salesmart.streaming.ingest import FORMATS, ingest_files, keep_silver_current
+from salesmart.streaming.pass_rates import monitor_pass_rates, pass_rate_table
+from salesmart.streaming.replica import StreamingReplica
+from salesmart.streaming.runner import watch_records
+from salesmart.streaming.store_mart import keep_store_mart_current
 
 GATE_FAILED = 3
 
@@ -63,7 +72,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> int:
 
     warehouse = _warehouse(spark, args)
     source = InputFolder(spark, args.input) if args.input else warehouse
-    outcome = run_refresh(source, warehouse, ServingDatabase.from_session(spark), stages)
+    serving, slicing = ServingDatabase.from_session(spark), BY_ID_RANGE if args.sliced else None
+    outcome = run_refresh(source, warehouse, serving, stages, slicing=slicing)
     _emit(run_report(warehouse, outcome), args)
     return GATE_FAILED if outcome.failures else 0
 
@@ -88,6 +98,43 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     _emit(table.groupBy().count(), args)
 
 
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the last valid record of each id in a folder of text files into silver."""
+    entity = ENTITIES[args.entity]
+    records = landed_records(read_numbered_lines(spark, args.folder), entity, args.format)
+    overwrite_records(_warehouse(spark, args), entity, records, origin="landing")
+
+
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Take a folder's new Parquet files of raw records into silver, and show the days on alert."""
+    warehouse, entity = _warehouse(spark, args), ENTITIES[args.entity]
+    raw = watch_records(spark, args.folder, entity.bronze_schema)
+    keep_silver_current(warehouse, entity, raw)
+    monitor_pass_rates(warehouse, entity, raw)
+    if warehouse.exists(rates := pass_rate_table(entity).name):
+        _emit(warehouse.read(rates).where("alert"), args)
+
+
+def _follow_stores(spark: SparkSession, args: Namespace) -> None:
+    """Update the store mart from new Parquet files of raw orders and order lines."""
+    warehouse = _warehouse(spark, args)
+    keep_store_mart_current(
+        warehouse,
+        watch_records(spark, args.orders, model.ORDERS.bronze_schema),
+        watch_records(spark, args.items, model.ORDER_ITEMS.bronze_schema),
+        Star.from_silver(warehouse).stores,
+    )
+
+
+def _follow_customers(spark: SparkSession, args: Namespace) -> None:
+    """Apply new Parquet files of customer changes to the customer replica."""
+    warehouse = _warehouse(spark, args)
+    replica = StreamingReplica(warehouse, model.CUSTOMERS)
+    if not warehouse.exists(replica.view):
+        replica.start_from(Star.from_silver(warehouse).customers)
+    replica.follow(watch_records(spark, args.folder, model.INPUT_SCHEMAS[model.CUSTOMER_FEED]))
+
+
 def _sync(spark: SparkSession, args: Namespace) -> None:
     """Bring the replica of a mart up to date from the mart's changes."""
     replica = sync_replica(_warehouse(spark, args), MARTS[args.mart])
@@ -120,6 +167,12 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     _emit(stored_report(_warehouse(spark, args), args.name, filters), args)
 
 
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Look into the stored tables for what makes a check fail."""
+    raw = InputFolder(spark, args.input) if args.input else None
+    _emit(AUDITS[args.name](Star.from_gold(_warehouse(spark, args), raw)), args)
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, found, value = text.partition("=")
     if not found:
@@ -154,6 +207,7 @@ def build_parser() -> ArgumentParser:
     refresh = command("refresh", _refresh)
     refresh.add_argument("--input", help="folder of raw tables; by default the stored ones")
     refresh.add_argument("--stage", action="append", choices=STAGES, default=[])
+    refresh.add_argument("--sliced", action="store_true", help="lay silver out for small merges")
 
     restate = command("restate", _restate)
     restate.add_argument("--input", required=True, help="folder of raw tables")
@@ -169,6 +223,24 @@ def build_parser() -> ArgumentParser:
     ingest.add_argument("folder")
     ingest.add_argument("--format", required=True, choices=FORMATS)
 
+    merge = command("merge", _merge)
+    merge.add_argument("entity", choices=ENTITIES)
+    merge.add_argument("folder")
+    merge.add_argument("--format", required=True, choices=PARSERS)
+
+    follow = command("follow", _follow)
+    follow.add_argument("entity", choices=ENTITIES)
+    follow.add_argument("folder")
+
+    follow_stores = command("follow-stores", _follow_stores)
+    follow_stores.add_argument("--orders", required=True, metavar="FOLDER")
+    follow_stores.add_argument("--items", required=True, metavar="FOLDER")
+
+    audit = command("audit", _audit)
+    audit.add_argument("name", choices=AUDITS)
+    audit.add_argument("--input", help="folder of raw tables; by default the stored ones")
+
+    command("follow-customers", _follow_customers).add_argument("folder")
     command("sync", _sync).add_argument("mart", choices=MARTS)
     command("maintain", _maintain)
     command("monitor", _monitor).add_argument("--threshold", type=float, default=DRIFT_THRESHOLD)

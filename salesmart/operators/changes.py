@@ -75,18 +75,3 @@ def with_changes_applied(target: DataFrame, changes: DataFrame, key: Sequence[st
     untouched = join_null_safe(target, changes.select(*key), key, "left_anti")
     arriving = changes.where(F.col(CHANGE_TYPE).isin(INSERT, POSTIMAGE))
     return untouched.unionByName(arriving.drop(CHANGE_TYPE))
-
-
-def with_merge_action(
-    merged: DataFrame, target: DataFrame, source: DataFrame, key: str
-) -> DataFrame:
-    """Say of each merged row whether the upsert 'kept', 'inserted' or 'updated' it."""
-    in_target = target.select(key, F.lit(True).alias("_in_target"))
-    in_source = source.select(key, F.lit(True).alias("_in_source"))
-    action = (
-        F.when(F.col("_in_source").isNull(), "kept")
-        .when(F.col("_in_target").isNull(), "inserted")
-        .otherwise("updated")
-    )
-    marked = merged.join(in_target, key, "left").join(in_source, key, "left")
-    return marked.select(*merged.columns, action.alias("action"))

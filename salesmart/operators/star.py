@@ -42,6 +42,16 @@ class Star:
             bronze or stored,
         )
 
+    @classmethod
+    def from_gold(cls, stored: TableSource, bronze: TableSource | None = None) -> Star:
+        """Like ``from_silver``, but with the marts as stored instead of computed afresh."""
+        star = cls.from_silver(stored, bronze)
+        star.revenue_mart = stored.read(model.REVENUE_MART.name)
+        star.store_mart = stored.read(model.STORE_MART.name)
+        star.product_mart = stored.read(model.PRODUCT_MART.name)
+        star.customer_mart = stored.read(model.CUSTOMER_MART.name)
+        return star
+
     def with_tables(self, tables: Mapping[Entity, DataFrame]) -> Star:
         """The same star with some of its silver tables exchanged."""
         return Star(

@@ -14,7 +14,8 @@ from salesmart.operators.cleaning import latest_per_key, valid_records, with_aud
 from salesmart.operators.frames import literal_rows
 from salesmart.quality.records import pass_counts
 from salesmart.session import scratch_folder
-from salesmart.sources.warehouse import BY_ID_RANGE, Warehouse
+from salesmart.sources.layout import BY_ID_RANGE
+from salesmart.sources.warehouse import Warehouse
 
 QUARTER = "load_quarter"
 LEDGER_SCHEMA = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.model import Entity, Table
-from salesmart.operators.changes import change_counts, with_merge_action
+from salesmart.operators.changes import change_counts
 from salesmart.operators.facts import is_completed
 from salesmart.operators.frames import named, union_all
 from salesmart.operators.joins import lookup
@@ -26,10 +26,17 @@ from salesmart.plans.maintenance import maintain
 from salesmart.plans.publish import served_totals
 from salesmart.plans.refresh import run_refresh, run_report
 from salesmart.plans.replica import sync_replica
-from salesmart.plans.silver import landed_records, overwrite_records, pass_rates, refresh_silver
+from salesmart.plans.silver import (
+    landed_records,
+    overwrite_and_trace,
+    overwrite_records,
+    refresh_silver,
+)
+from salesmart.quality.records import pass_rates
 from salesmart.session import checkpoint, scratch_folder
 from salesmart.sources.folder import EARLIER_RUN, InputFolder, open_star
 from salesmart.sources.landing import read_lines
+from salesmart.sources.layout import BY_ID_RANGE
 from salesmart.sources.replay import deliver_lines
 from salesmart.sources.serving import ServingDatabase
 from salesmart.sources.warehouse import Warehouse
@@ -165,22 +172,17 @@ def upsert_order_items(
 ) -> DataFrame:
     """Merge two successive loads of order lines, and say what the second did to each row."""
     warehouse, folder = Warehouse.scratch(spark), InputFolder(spark, data_dir)
-    entity, stored = model.ORDER_ITEMS, Star.from_silver(warehouse)
-    overwrite_records(warehouse, entity, Star.from_bronze(folder.before(earlier)).items)
-    before, load = stored.silver(entity), Star.from_bronze(folder.since(earlier)).items
-    overwrite_records(warehouse, entity, load)
-    return with_merge_action(stored.silver(entity), before, load, entity.key)
+    first, second = map(Star.from_bronze, (folder.before(earlier), folder.since(earlier)))
+    overwrite_records(warehouse, model.ORDER_ITEMS, first.items)
+    return overwrite_and_trace(warehouse, model.ORDER_ITEMS, second.items)
 
 
 def merge_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed order files into the silver orders, and say what they did to each row."""
     warehouse, folder = Warehouse.scratch(spark), InputFolder(spark, data_dir)
-    entity = model.ORDERS
-    stored = refresh_silver(warehouse, folder, [entity])
-    before = stored.silver(entity)
-    load = landed_records(folder.read(model.LANDED_ORDERS), entity, "json")
-    overwrite_records(warehouse, entity, load, origin="landing")
-    return with_merge_action(stored.silver(entity).drop(model.VERSION), before, load, entity.key)
+    refresh_silver(warehouse, folder, [model.ORDERS], BY_ID_RANGE)
+    landed = landed_records(folder.read(model.LANDED_ORDERS), model.ORDERS, "json")
+    return overwrite_and_trace(warehouse, model.ORDERS, landed, "landing").drop(model.VERSION)
 
 
 def order_backfill_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +259,7 @@ def incremental_revenue_mart(
 ) -> DataFrame:
     """Update an earlier revenue mart from what arrived since, and show the restated cells."""
     warehouse, folder = Warehouse.scratch(spark), InputFolder(spark, data_dir)
-    star = refresh_silver(warehouse, folder.before(earlier), incremental.INPUTS)
+    star = refresh_silver(warehouse, folder.before(earlier), incremental.INPUTS, BY_ID_RANGE)
     before = warehouse.replace(model.REVENUE_MART, star.revenue_mart)
     incremental.refresh_revenue_incrementally(warehouse, folder.since(earlier))
     return incremental.restatements(before, warehouse.read(model.REVENUE_MART.name))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from salesmart.model import Table
 from salesmart.operators.changes import CHANGE_TYPE, change_feed
-from salesmart.sources.warehouse import PREVIOUS_LOCATION, Warehouse
+from salesmart.sources.layout import PREVIOUS_LOCATION
+from salesmart.sources.warehouse import Warehouse
 
 SYNC_NUMBER = "salesmart.sync_number"
 SYNCED_TO = "salesmart.synced_to"

@@ -12,15 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.arithmetic import percent
 from salesmart.model import ENTITIES, VERSION, Entity
 from salesmart.operators.cleaning import latest_per_key, meets, valid_records, with_audit_columns
-from salesmart.operators.frames import side_by_side
 from salesmart.operators.star import Star, TableSource
-from salesmart.quality.records import pass_counts
-from salesmart.session import concurrently
+from salesmart.session import checkpoint, concurrently
 from salesmart.sources.landing import PARSERS
-from salesmart.sources.warehouse import Slicing, Warehouse
+from salesmart.sources.layout import BY_ID_RANGE, Slicing
+from salesmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -34,34 +32,50 @@ def merge_raw(
 
 
 def refresh_silver(
-    warehouse: Warehouse, bronze: TableSource, entities: Sequence[Entity] = ENTITIES
+    warehouse: Warehouse,
+    bronze: TableSource,
+    entities: Sequence[Entity] = ENTITIES,
+    slicing: Slicing | None = None,
 ) -> Star:
-    """Merge the entities' bronze tables into silver, and return the star over what is stored."""
-    merges = [partial(merge_raw, warehouse, each, bronze.read(each.bronze)) for each in entities]
+    """Merge the entities' bronze tables into silver, and return the star over what is stored.
+
+    Tables that will take small loads later should be created with ``slicing``.
+    """
+    merges = [
+        partial(merge_raw, warehouse, entity, bronze.read(entity.bronze), slicing)
+        for entity in entities
+    ]
     concurrently(warehouse.spark, merges)
     return Star.from_silver(warehouse, bronze)
 
 
-def pass_rates(star: Star, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """Per silver table: its raw records, how many of them are valid, and the rows it holds."""
-    figures = []
-    for entity in entities:
-        name = F.lit(entity.silver.name).alias("table_name")
-        figures.append(star.bronze.read(entity.bronze).agg(name, *pass_counts(entity)))
-        figures.append(star.silver(entity).agg(name, F.count("*").alias("silver_rows")))
-    counts = side_by_side(*figures, by=["table_name"])
-    return counts.withColumn("pass_pct", percent("passed_rows", "bronze_rows"))
-
-
 def overwrite_records(
     warehouse: Warehouse, entity: Entity, records: DataFrame, origin: str = "bronze"
 ) -> int:
     """Upsert one record per id so that it wins whatever its version; return how many there were."""
-    merged = warehouse.upsert(entity.silver, with_audit_columns(records, origin))
+    merged = warehouse.upsert(entity.silver, with_audit_columns(records, origin), BY_ID_RANGE)
     log.info("Merged %d source rows into %s", merged, entity.silver.name)
     return merged
 
 
+def overwrite_and_trace(
+    warehouse: Warehouse, entity: Entity, records: DataFrame, origin: str = "bronze"
+) -> DataFrame:
+    """Overwrite records of an existing table, and return it with what that did to each row.
+
+    The ``action`` is 'updated' or 'inserted' for the ids of the records, and otherwise 'kept'.
+    """
+    records = checkpoint(records)
+    known = warehouse.read_near(entity.silver, records).select(
+        entity.key, F.lit("updated").alias("action")
+    )
+    actions = checkpoint(records.select(entity.key).join(known, entity.key, "left"))
+    overwrite_records(warehouse, entity, records, origin)
+    merged = Star.from_silver(warehouse).silver(entity)
+    traced = merged.join(actions.fillna({"action": "inserted"}), entity.key, "left")
+    return traced.fillna({"action": "kept"})
+
+
 def landed_records(lines: DataFrame, entity: Entity, file_format: str) -> DataFrame:
     """The last valid record of each id among numbered lines of landed files, in silver's shape.
 

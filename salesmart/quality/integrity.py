@@ -5,8 +5,6 @@ Facts are counted per key before they meet a dimension, so null and hot keys are
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,14 +73,14 @@ def orphan_report(star: Star) -> DataFrame:
     )
 
 
-def coverage_gaps(star: Star, customer_mart: DataFrame) -> DataFrame:
+def coverage_gaps(star: Star) -> DataFrame:
     """The customers with a completed order who are missing from the customer mart, and why."""
     census = _key_census(
         star.orders.where(is_completed()),
         "customer_id",
         raw=star.bronze.read(model.CUSTOMERS.bronze),
         valid=star.customers,
-        scored=customer_mart,
+        scored=star.customer_mart,
     )
     reason = (
         F.when(F.col("customer_id").isNull(), "null_customer")
@@ -118,9 +116,7 @@ def _revenue_losses(
     )
 
 
-def revenue_bridge(
-    star: Star, marts: Mapping[str, DataFrame], gap_below: float = STANDARDS.revenue_gap_below
-) -> DataFrame:
+def revenue_bridge(star: Star, gap_below: float = STANDARDS.revenue_gap_below) -> DataFrame:
     """Per mart, the way from the revenue of all completed lines to the revenue that it shows."""
     dimensions = {
         model.REVENUE_MART: model.PRODUCTS,
@@ -139,7 +135,7 @@ def revenue_bridge(
         ).withColumn("table_name", F.lit(mart.name))
         for mart, entity in dimensions.items()
     )
-    return side_by_side(control_totals(marts), *losses, by=["table_name"]).select(
+    return side_by_side(control_totals(star.all_marts()), *losses, by=["table_name"]).select(
         "table_name",
         "source_revenue",
         F.col("amount").alias("mart_revenue"),

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import model
-from salesmart.operators.frames import union_all
 from salesmart.plans.gold import refresh_gold
 from salesmart.plans.silver import refresh_silver
-from salesmart.quality import gate, integrity, pricing, records
+from salesmart.quality import audits, gate, integrity, records
 from salesmart.quality.quarantine import store_rejected
 from salesmart.sources.folder import InputFolder, open_star
 from salesmart.sources.warehouse import Warehouse
@@ -32,8 +31,7 @@ def quality_gate_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each raw table reached silver, and how many mart rows are suspect."""
-    star = open_star(spark, data_dir).shared()
-    return records.scorecard(star, star.product_mart, star.customer_mart)
+    return records.scorecard(open_star(spark, data_dir).shared())
 
 
 def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,29 +41,17 @@ def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids with several raw records, telling copies from changes and late arrivals."""
-    folder = InputFolder(spark, data_dir)
-    return union_all(
-        records.repeated_ids(folder.read(entity.bronze), entity) for entity in model.ENTITIES
-    )
+    return audits.duplicates(open_star(spark, data_dir))
 
 
 def domain_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which expected categories, segments and statuses are missing, and which others occur."""
-    star = open_star(spark, data_dir).shared()
-    domains = [
-        (star.revenue_mart, "category", model.CATEGORIES, True),
-        (star.customer_mart, "rfm_segment", model.SEGMENTS, False),
-        (star.bronze.read(model.ORDERS.bronze), "status", model.STATUSES, False),
-    ]
-    return union_all(
-        records.domain_findings(rows, column, expected, all_required)
-        for rows, column, expected, all_required in domains
-    )
+    return audits.domains(open_star(spark, data_dir).shared())
 
 
 def discount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How line discounts are distributed, and which are off the standard steps."""
-    return records.discount_steps(open_star(spark, data_dir).items)
+    return audits.discounts(open_star(spark, data_dir))
 
 
 def order_files_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,28 +62,24 @@ def order_files_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each key between tables, the rows that are null, matched, rejected or unknown."""
-    return integrity.orphan_report(open_star(spark, data_dir))
+    return integrity.orphan_report(open_star(spark, data_dir).shared())
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mart's revenue against the completed lines, accounting for every cent it drops."""
-    star = open_star(spark, data_dir).shared()
-    return integrity.revenue_bridge(star, star.all_marts())
+    return integrity.revenue_bridge(open_star(spark, data_dir).shared())
 
 
 def rfm_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who completed an order yet are missing from the customer mart, and why."""
-    star = open_star(spark, data_dir).shared()
-    return integrity.coverage_gaps(star, star.customer_mart)
+    return integrity.coverage_gaps(open_star(spark, data_dir))
 
 
 def price_band_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines priced outside the allowed band around the current list price."""
-    star = open_star(spark, data_dir)
-    return pricing.outside_current_band(star.items, star.products)
+    return audits.prices(open_star(spark, data_dir))
 
 
 def price_band_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sold lines priced outside the band around the list price in force on their day."""
-    star = open_star(spark, data_dir)
-    return pricing.outside_band_when_sold(star.lines, star.bronze.read(model.PRODUCTS.bronze))
+    return audits.prices_when_sold(open_star(spark, data_dir))

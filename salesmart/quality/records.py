@@ -30,9 +30,18 @@ def pass_counts(entity: Entity) -> list[Column]:
     return named(bronze_rows=F.count("*"), passed_rows=F.count_if(meets(entity.rules.values())))
 
 
-def scorecard(
-    star: Star, product_mart: DataFrame, customer_mart: DataFrame, min_pct: int = ALERT_BELOW_PCT
-) -> DataFrame:
+def pass_rates(star: Star, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """Per silver table: its raw records, how many of them are valid, and the rows it holds."""
+    figures = []
+    for entity in entities:
+        name = F.lit(entity.silver.name).alias("table_name")
+        figures.append(star.bronze.read(entity.bronze).agg(name, *pass_counts(entity)))
+        figures.append(star.silver(entity).agg(name, F.count("*").alias("silver_rows")))
+    counts = side_by_side(*figures, by=["table_name"])
+    return counts.withColumn("pass_pct", percent("passed_rows", "bronze_rows"))
+
+
+def scorecard(star: Star, min_pct: int = ALERT_BELOW_PCT) -> DataFrame:
     """The share of each raw table that reached silver, and the counts of suspect mart rows."""
 
     def counted(item: str, rows: DataFrame, name: str = "observed") -> DataFrame:
@@ -41,8 +50,8 @@ def scorecard(
     counts = side_by_side(
         *(counted(each.name, star.bronze.read(each.bronze), "bronze_rows") for each in ENTITIES),
         *(counted(each.name, star.silver(each)) for each in ENTITIES),
-        counted("negative_margin_products", product_mart.where(is_unprofitable())),
-        counted("null_rfm_segments", customer_mart.where(F.col("rfm_segment").isNull())),
+        counted("negative_margin_products", star.product_mart.where(is_unprofitable())),
+        counted("null_rfm_segments", star.customer_mart.where(F.col("rfm_segment").isNull())),
         by=["item"],
     )
     raw, observed = F.col("bronze_rows"), F.col("observed")

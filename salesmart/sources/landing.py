@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -37,6 +37,12 @@ def read_lines(
     return lines.select(F.url_decode(encoded).alias("file_name"), F.col("value").alias("line_text"))
 
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_lines``, with a ``line_no`` that sorts a file's lines as they were written."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return read_lines(spark.read, folder).withColumn("line_no", place)
+
+
 def _parsed_once(lines: DataFrame, parse: Column) -> DataFrame:
     """Add ``fields`` through a generator, or each later filter would parse the line again."""
     filled = lines.where(~is_blank(F.col("line_text")))

@@ -11,12 +11,11 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.model import Table, schema_of
@@ -24,15 +23,16 @@ from salesmart.operators.changes import change_feed, upserted, with_changes_appl
 from salesmart.operators.cleaning import breaks, latest_per_key, meets
 from salesmart.session import checkpoint, scratch_folder
 from salesmart.sources.filesystem import OwnFolder, names_in
-
-KEY = "salesmart.key"
-CLUSTER_BY = "salesmart.cluster_by"
-CHANGE_TRACKING = "salesmart.change_tracking"
-PREVIOUS_LOCATION = "salesmart.previous_location"
-SLICING = "salesmart.slicing"
-
-SLICE = "_slice"
-MIN_SLICE_WIDTH, MAX_SLICE_WIDTH = 2**22, 2**62
+from salesmart.sources.layout import (
+    CHANGE_TRACKING,
+    PREVIOUS_LOCATION,
+    SLICE,
+    Slicing,
+    TableInfo,
+    clustered,
+    file_order,
+    properties_of,
+)
 
 
 def quoted(name: str) -> str:
@@ -40,85 +40,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def clustered(rows: DataFrame, columns: Sequence[str], files: int | None = None) -> DataFrame:
-    """Arrange rows so that each written file covers a narrow range of the columns.
-
-    Scans then skip files by their Parquet statistics. Unless ``files`` says otherwise, Spark
-    derives their number from the size of the data.
-    """
-    if not columns:
-        return rows.repartition(files) if files else rows
-    count = [files] if files else []
-    return rows.repartitionByRange(*count, *columns).sortWithinPartitions(*columns)
-
-
-def _file_order(table: Table) -> list[str]:
-    """The cluster columns and then the key, which lets one hot value span many files."""
-    return list(dict.fromkeys([*table.cluster_by, *table.key])) if table.cluster_by else []
-
-
-@dataclass(frozen=True)
-class Slicing:
-    """Partitions a table by its first key column, so that a merge rewrites only what it touches.
-
-    Ids are handed out in ascending order and recent ones change most, so ``width`` consecutive
-    ids share a slice. After ``count`` slices the numbering starts over, which bounds the number
-    of partitions. Each slice is switched on its own; a merge that stopped midway is repeated.
-    """
-
-    width: int | None = None
-    count: int = 256
-
-    def of(self, key: str) -> Column:
-        """The slice that holds a value of ``key``."""
-        stretch = F.call_function("div", F.coalesce(key, F.lit(0)), F.lit(self.width))
-        return F.pmod(stretch, F.lit(self.count)).cast("int")
-
-    def fitted(self, rows: DataFrame, key: str) -> Slicing:
-        """Settle an open width so that a table's first rows fill up to a quarter of the slices."""
-        if self.width:
-            return self
-        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-        span = 0 if lowest is None else highest - lowest
-        width = min(max(4 * span // self.count, MIN_SLICE_WIDTH), MAX_SLICE_WIDTH)
-        return Slicing(width, self.count)
-
-    def touched(self, rows: DataFrame, key: str) -> list[int]:
-        """The slices, at most ``count``, that hold the keys of these rows."""
-        return [row[0] for row in rows.select(self.of(key)).distinct().collect()]
-
-
-BY_ID_RANGE = Slicing()
-
-
-@dataclass(frozen=True)
-class TableInfo:
-    """What the catalog knows about a table."""
-
-    name: str
-    location: str
-    properties: Mapping[str, str]
-    comment: str | None
-    column_comments: Mapping[str, str | None]
-    row_count: int | None
-    size_bytes: int | None
-
-    def listed(self, name: str) -> tuple[str, ...]:
-        """A property that holds a comma-separated list."""
-        return tuple(filter(None, self.properties.get(name, "").split(",")))
-
-    @property
-    def table(self) -> Table:
-        """The definition that the table was stored with."""
-        tracked = self.properties.get(CHANGE_TRACKING) == "true"
-        return Table(self.name, self.listed(KEY), self.listed(CLUSTER_BY), tracked)
-
-    @property
-    def slicing(self) -> Slicing | None:
-        """How the table is sliced, if it is."""
-        return Slicing(*map(int, self.listed(SLICING))) if self.listed(SLICING) else None
-
-
 class Warehouse:
     """The tables of one namespace, which is created, at ``location`` if given, when absent."""
 
@@ -128,13 +49,14 @@ class Warehouse:
         place = " LOCATION :location" if location else ""
         self.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}{place}", location=location)
         self.location = spark.catalog.getDatabase(self.namespace).locationUri
+        self._opened_at: dict[str, str | None] = {}
         self._in_use: dict[tuple[str, str], OwnFolder | None] = {}
         self._superseded: dict[OwnFolder, float] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty namespace on shared storage whose files last until the application ends."""
-        return cls(spark, f"salesmart_{uuid4().hex}", scratch_folder(spark, "warehouse"))
+        return cls(spark, f"salesmart_scratch_{uuid4().hex}", scratch_folder(spark, "warehouse"))
 
     def sql(self, statement: str, **values: object) -> DataFrame:
         """Run a statement, with ``values`` bound to its ``:name`` markers."""
@@ -175,7 +97,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. Unless the table is sliced, later writes don't alter the result."""
-        return self.spark.table(self.qualified(name)).drop(SLICE)
+        return self._open(name).drop(SLICE)
 
     def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
         """The part of a table that can hold these keys: their slices, or else all of it."""
@@ -205,15 +127,16 @@ class Warehouse:
         the table is registered anew, and is missing from the catalog between two statements.
         """
         target, stored = self.qualified(table.name), self._own_table(table.name)
-        folder = self._write(table.name, clustered(rows, _file_order(table), files))
-        properties = _properties_of(table)
-        if stored and self.spark.table(target).dtypes == rows.dtypes:
+        folder = self._write(table.name, clustered(rows, file_order(table), files))
+        properties = properties_of(table)
+        if stored and self._open(table.name).dtypes == rows.dtypes:
             if table.track_changes:
                 properties[PREVIOUS_LOCATION] = stored.location
-                self._occupy(table.name, "previous", self._in_use.get((table.name, "current")))
             if not properties.items() <= stored.properties.items():
                 self.set_properties(table.name, properties)
             self.sql(f"ALTER TABLE {target} SET LOCATION :folder", folder=folder.path)
+            if table.track_changes:
+                self._occupy(table.name, "previous", self._in_use.get((table.name, "current")))
         else:
             if stored:
                 self.sql(f"DROP TABLE {target}")  # The table is external, so its files stay.
@@ -226,15 +149,15 @@ class Warehouse:
         stored = self._own_table(name)
         if stored is None or stored.slicing:
             raise ValueError(f"{name} is missing or sliced; merges already rewrite slices whole")
-        folder = self._write(name, clustered(self.read(name), _file_order(stored.table), files))
+        folder = self._write(name, clustered(self.read(name), file_order(stored.table), files))
         self.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION :folder", folder=folder.path)
         self._occupy(name, "current", folder)
 
-    def upsert(self, table: Table, source: DataFrame) -> int:
+    def upsert(self, table: Table, source: DataFrame, slicing: Slicing | None = None) -> int:
         """Replace matched rows, insert the others, delete nothing; return the source's row count.
 
-        A missing table is created. A source with a null or repeated key is refused, because
-        nothing says which row should win.
+        A missing table is created, with ``slicing`` if given. A source with a null or repeated key
+        is refused, because nothing says which row should win.
         """
         source = checkpoint(source)
         rows, keys, incomplete = source.agg(
@@ -247,7 +170,7 @@ class Warehouse:
                 f"Source for {table.name} has {incomplete} rows with a null key "
                 f"and {rows - keys - incomplete} that repeat a key"
             )
-        self._merge(table, source, lambda stored: upserted(stored, source, table.key))
+        self._merge(table, source, lambda stored: upserted(stored, source, table.key), slicing)
         return rows
 
     def upsert_newer(
@@ -315,13 +238,22 @@ class Warehouse:
             return
         rows = merged(self._read_slices(table.name, slices) if stored else source.limit(0))
         rows = rows.withColumn(SLICE, slicing.of(table.key[0]))
-        order = [SLICE, *(_file_order(table) or table.key)]
+        order = [SLICE, *(file_order(table) or table.key)]
         folder = self._write(table.name, clustered(rows, order))
         if not stored:
-            properties = {**_properties_of(table), SLICING: f"{slicing.width},{slicing.count}"}
+            properties = properties_of(table, slicing)
             self._register(table.name, rows, f"{self.location}/{table.name}", properties)
         self._switch_slices(table.name, slices, folder)
 
+    def _open(self, name: str) -> DataFrame:
+        """The table as it is now. A session caches its folder, which another may have switched."""
+        target = self.qualified(name)
+        location = self._entry(target).get("location")
+        if self._opened_at.get(name) != location:
+            self.spark.catalog.refreshTable(target)
+            self._opened_at[name] = location
+        return self.spark.table(target)
+
     def _entry(self, target: str) -> dict[str, Any]:
         [(text,)] = self.sql(f"DESCRIBE EXTENDED {target} AS JSON").collect()
         return json.loads(text)
@@ -339,7 +271,7 @@ class Warehouse:
         return stored
 
     def _read_slices(self, name: str, slices: Sequence[int]) -> DataFrame:
-        return self.spark.table(self.qualified(name)).where(F.col(SLICE).isin(slices)).drop(SLICE)
+        return self._open(name).where(F.col(SLICE).isin(slices)).drop(SLICE)
 
     def _switch_slices(self, name: str, slices: Sequence[int], folder: OwnFolder) -> None:
         target, existing = self.qualified(name), self._partitions(name)
@@ -376,14 +308,6 @@ class Warehouse:
             self._superseded[outgoing] = time.monotonic()
 
 
-def _properties_of(table: Table) -> dict[str, str]:
-    return {
-        KEY: ",".join(table.key),
-        CLUSTER_BY: ",".join(table.cluster_by),
-        CHANGE_TRACKING: str(table.track_changes).lower(),
-    }
-
-
 def _property_list(properties: Mapping[str, str]) -> tuple[str, dict[str, str]]:
     """The inside of a TBLPROPERTIES clause, and the values to bind to its markers."""
     pairs = ", ".join(f"'{name}' = :value{at}" for at, name in enumerate(properties))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from salesmart.model import Entity
 from salesmart.plans.silver import merge_raw
 from salesmart.sources.landing import PARSERS, read_lines
-from salesmart.sources.warehouse import BY_ID_RANGE, Slicing, Warehouse
+from salesmart.sources.layout import BY_ID_RANGE, Slicing
+from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.runner import append_new, apply_new, file_reader, watch_records
 
 FORMATS = (*PARSERS, "parquet")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.arithmetic import percent
-from salesmart.model import ARRIVAL, Table
+from salesmart.model import ARRIVAL, Entity, Table
 from salesmart.operators.cleaning import breaks, meets
 from salesmart.quality.records import ALERT_BELOW_PCT
 from salesmart.sources.warehouse import Warehouse
@@ -34,13 +34,17 @@ def daily_pass_rates(
     )
 
 
-def monitor_pass_rates(
-    warehouse: Warehouse, raw: DataFrame, rules: Mapping[str, str], table_name: str
-) -> None:
-    """Keep a table of ``daily_pass_rates`` current from a stream of raw records."""
-    table = Table(table_name, key=("ingest_date",))
+def pass_rate_table(entity: Entity) -> Table:
+    """The table of an entity's daily figures."""
+    return Table(f"pass_rates_{entity.name}", key=("ingest_date",))
+
+
+def monitor_pass_rates(warehouse: Warehouse, entity: Entity, raw: DataFrame) -> None:
+    """Keep the entity's table of ``daily_pass_rates`` current from a stream of raw records."""
+    table, short_names = pass_rate_table(entity), {entity.key: "id", "unit_price": "price"}
+    rules = {short_names.get(column, column): rule for column, rule in entity.rules.items()}
 
     def store(changed_days: DataFrame, _number: int) -> None:
         warehouse.upsert_newer(table, changed_days, version=["row_count"])
 
-    apply_new(warehouse, daily_pass_rates(raw, rules), table_name, store)
+    apply_new(warehouse, daily_pass_rates(raw, rules), table.name, store)

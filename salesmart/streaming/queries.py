@@ -19,19 +19,11 @@ from salesmart.sources.folder import InputFolder, open_star
 from salesmart.sources.replay import deliver_lines, deliver_records, in_waves
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.ingest import ingest_files, keep_silver_current
-from salesmart.streaming.pass_rates import monitor_pass_rates
+from salesmart.streaming.pass_rates import monitor_pass_rates, pass_rate_table
 from salesmart.streaming.replica import StreamingReplica
 from salesmart.streaming.runner import watch_records
 from salesmart.streaming.store_mart import keep_store_mart_current
 
-LINE_PASS_RATES = "order_item_pass_rates"
-LINE_RULES = {
-    "id": ORDER_ITEMS.rules["order_item_id"],
-    "quantity": ORDER_ITEMS.rules["quantity"],
-    "price": ORDER_ITEMS.rules["unit_price"],
-    "discount": ORDER_ITEMS.rules["discount"],
-}
-
 
 def bronze_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed JSON order files to a bronze table exactly once, and return it."""
@@ -106,5 +98,5 @@ def stream_pass_rate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     for wave in in_waves(InputFolder(spark, data_dir).read(ORDER_ITEMS.bronze)):
         deliver_records(wave, inbox)
         lines = watch_records(spark, inbox, ORDER_ITEMS.bronze_schema)
-        monitor_pass_rates(warehouse, lines, LINE_RULES, LINE_PASS_RATES)
-    return warehouse.read(LINE_PASS_RATES)
+        monitor_pass_rates(warehouse, ORDER_ITEMS, lines)
+    return warehouse.read(pass_rate_table(ORDER_ITEMS).name)

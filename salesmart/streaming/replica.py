@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from salesmart.model import Entity, Table
 from salesmart.operators.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE
-from salesmart.sources.warehouse import BY_ID_RANGE, Slicing, Warehouse, quoted
+from salesmart.sources.layout import BY_ID_RANGE, Slicing
+from salesmart.sources.warehouse import Warehouse, quoted
 from salesmart.streaming.runner import apply_new
 
 # Within one commit, a later type in this list overrules an earlier one. Others are ignored.

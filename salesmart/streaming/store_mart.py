@@ -24,7 +24,8 @@ from salesmart.operators.frames import named, union_all
 from salesmart.operators.joins import join_null_safe
 from salesmart.operators.marts import store_kpis_from_totals
 from salesmart.session import concurrently
-from salesmart.sources.warehouse import BY_ID_RANGE, Slicing, Warehouse
+from salesmart.sources.layout import BY_ID_RANGE, Slicing
+from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.runner import apply_new
 
 LINE_STATE = Table("store_mart_lines", key=("order_item_id",))

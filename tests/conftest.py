@@ -1,8 +1,10 @@
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
+from salesmart.cli import main
 from salesmart.session import CHECKPOINT_SETTING, build_session
 from salesmart.sources.folder import InputFolder
 from salesmart.sources.warehouse import Warehouse
@@ -53,6 +55,24 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def namespace(warehouse):
+    return warehouse.namespace.strip("`")
+
+
+@pytest.fixture
+def command(spark, tmp_path, namespace):
+    """Runs a subcommand and returns its result, if it has one."""
+
+    def run(*words, namespace=namespace, status=0):
+        result = tmp_path / uuid4().hex
+        argv = [*map(str, words), "--namespace", namespace, "--save-to", str(result)]
+        assert main(argv, spark) == status
+        return spark.read.parquet(str(result)) if result.exists() else None
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the end of the test."""

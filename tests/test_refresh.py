@@ -1,7 +1,5 @@
 """The batch job, its gate and the command line, on an invented chain that has nothing wrong."""
 
-from uuid import uuid4
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from salesmart import model
 from salesmart.cli import GATE_FAILED, main
 from salesmart.operators.star import Star
 from salesmart.plans.refresh import run_refresh, run_report
+from salesmart.quality.audits import AUDITS
 from salesmart.quality.gate import gold_checks, silver_checks
 from salesmart.quality.quarantine import quarantine
 from salesmart.reports.stored import REPORTS, stored_report
@@ -41,13 +40,8 @@ def refreshed(spark, clean_input, serving):
 
 
 @pytest.fixture
-def command(spark, tmp_path):
-    def run(*words, namespace="refreshed", status=0):
-        result = str(tmp_path / uuid4().hex)
-        assert main([*words, "--namespace", namespace, "--save-to", result], spark) == status
-        return spark.read.parquet(result)
-
-    return run
+def namespace():
+    return "refreshed"
 
 
 def failed(results):
@@ -118,6 +112,20 @@ def test_every_report_runs_on_the_stored_marts(refreshed, name):
     assert stored_report(refreshed[0], name).collect() or name == "loss-makers"
 
 
+@pytest.mark.usefixtures("refreshed")
+@pytest.mark.parametrize("name", AUDITS)
+def test_audits_find_nothing_in_clean_data(command, name):
+    is_finding = {
+        "pass-rates": "pass_pct < 100",
+        "scorecard": "NOT ok",
+        "domains": "violation",
+        "discounts": "NOT is_standard",
+        "orphans": "matched_rows < row_count",
+        "revenue": "NOT reconciled",
+    }
+    assert command("audit", name).where(is_finding.get(name, "true")).isEmpty()
+
+
 @pytest.mark.usefixtures("refreshed")
 def test_report_command_filters_and_masks(command):
     shares = command("report", "category-shares", "--category", "Sports", "--category", "Clothing")

@@ -10,12 +10,11 @@ from salesmart import model
 from salesmart.model import CUSTOMERS, ORDER_ITEMS, ORDERS, STORE_MART
 from salesmart.operators.frames import union_all
 from salesmart.operators.star import Star
+from salesmart.sources.layout import Slicing
 from salesmart.sources.replay import deliver_records, in_waves
-from salesmart.sources.warehouse import Slicing
 from salesmart.streaming import store_mart
 from salesmart.streaming.ingest import ingest_files, keep_silver_current
 from salesmart.streaming.pass_rates import monitor_pass_rates
-from salesmart.streaming.queries import LINE_RULES
 from salesmart.streaming.replica import StreamingReplica
 from salesmart.streaming.runner import watch_records
 from tests.support import Tables, assert_same_rows, line, order, rows_of, run_spec, stopping, store
@@ -88,9 +87,10 @@ def test_replica_ignores_the_order_of_changes(awkward, warehouse, shuffled):
 def test_pass_rates_count_a_repeated_batch_once(awkward, warehouse, shuffled):
     raw = shuffled(ORDER_ITEMS.bronze)
     with stopping(warehouse, "discard_superseded", after=1):
-        monitor_pass_rates(warehouse, raw, LINE_RULES, "rates")
-    monitor_pass_rates(warehouse, raw, LINE_RULES, "rates")
-    assert_same_rows(warehouse.read("rates"), run_spec(awkward.path, "stream_pass_rate_monitor"))
+        monitor_pass_rates(warehouse, ORDER_ITEMS, raw)
+    monitor_pass_rates(warehouse, ORDER_ITEMS, raw)
+    rates = warehouse.read("pass_rates_order_items")
+    assert_same_rows(rates, run_spec(awkward.path, "stream_pass_rate_monitor"))
 
 
 def test_store_mart_survives_a_stop_in_every_phase(awkward, warehouse, shuffled):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from salesmart.model import Table
 from salesmart.operators.frames import literal_rows
-from salesmart.sources.warehouse import Slicing, Warehouse
+from salesmart.sources.layout import Slicing
+from salesmart.sources.warehouse import Warehouse
 from tests.support import rows_of, stopping
 
 NOTES = Table("notes", key=("id",), cluster_by=("text", "id"), track_changes=True)
@@ -69,6 +70,14 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(warehouse, notes):
     assert rows_of(reshaped) == [(2, "b", True)]
 
 
+def test_a_merge_builds_on_what_another_session_wrote(spark, warehouse, notes):
+    warehouse.upsert(NOTES, notes((1, "a")))
+    other = Warehouse(spark.newSession(), warehouse.namespace.replace("`", ""))
+    other.upsert(NOTES, literal_rows(other.spark, [(2, "b")], "id bigint, text string"))
+    warehouse.upsert(NOTES, notes((3, "c")))
+    assert rows_of(other.read("notes")) == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def test_tracked_tables_give_the_changes_of_their_latest_write(warehouse, notes):
     warehouse.replace(NOTES, notes((1, "a"), (2, "b")))
     assert rows_of(warehouse.last_changes("notes")) == [("insert", 1, "a"), ("insert", 2, "b")]
