@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from salesmart.model import VERSION, Entity
 
+AUDIT_COLUMNS = ("_load_ts", "_source")
+
 
 def meets(rules: Iterable[str]) -> Column:
     """Whether a row meets all the SQL conditions. Null, which filters drop, if undecided."""
@@ -79,4 +81,4 @@ def with_audit_columns(
 ) -> DataFrame:
     """Stamp rows with ``_load_ts``, by default the time of the query, and with ``_source``."""
     stamp = F.current_timestamp() if load_time is None else F.lit(load_time)
-    return rows.withColumns({"_load_ts": stamp, "_source": F.lit(source)})
+    return rows.withColumns(dict(zip(AUDIT_COLUMNS, (stamp, F.lit(source)), strict=True)))

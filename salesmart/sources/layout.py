@@ -16,7 +16,8 @@ CHANGE_TRACKING = "salesmart.change_tracking"
 PREVIOUS_LOCATION = "salesmart.previous_location"
 SLICING = "salesmart.slicing"
 
-SLICE = "_slice"
+# A Hive metastore can't filter on a partition column whose name starts with an underscore.
+SLICE = "key_slice"
 MIN_SLICE_WIDTH, MAX_SLICE_WIDTH = 2**20, 2**62
 
 

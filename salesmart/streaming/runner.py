@@ -33,9 +33,11 @@ def _resumable(warehouse: Warehouse, stream: DataFrame, name: str) -> DataStream
 
 def append_new(warehouse: Warehouse, stream: DataFrame, table_name: str) -> DataFrame:
     """Append the rows of files not seen before to a table, exactly once, and return the table."""
-    target = warehouse.qualified(table_name)
+    target, path = warehouse.qualified(table_name), f"{warehouse.location}/{table_name}/appended"
+    if warehouse.exists(table_name) and warehouse.describe(table_name).location != path:
+        # The sink's log would become the table's list of files, and hide the rows already there.
+        raise ValueError(f"{table_name} was loaded by another job, so a stream can't append to it")
     writer = _resumable(warehouse, stream, table_name)
-    path = f"{warehouse.location}/{table_name}/appended"
     writer.toTable(target, format="parquet", path=path).awaitTermination()
     warehouse.spark.catalog.refreshTable(target)
     return warehouse.read(table_name)

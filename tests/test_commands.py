@@ -1,10 +1,17 @@
 """The subcommands that take in new data. Those around the batch job are in ``test_refresh``."""
 
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from salesmart import model
 from salesmart.operators.star import Star
 from salesmart.plans.silver import refresh_silver
+from salesmart.session import CHECKPOINT_SETTING
 from salesmart.sources.replay import deliver_records
 from tests.support import assert_same_rows, rows_of, run_spec
 
@@ -44,5 +51,20 @@ def test_follow_commands_catch_up_with_their_folders(command, awkward, warehouse
         assert_same_rows(rows, run_spec(awkward.path, name))
 
 
-def test_backfill_command_stops_after_its_share_of_loads(command, awkward):
-    assert command("backfill", "stores", "--input", awkward.path, "--max-loads", 1).count() == 1
+def test_a_backfill_resumes_in_a_new_process_on_a_hive_metastore(awkward, tmp_path):
+    def run(*options):
+        words = ["backfill", "orders", "--input", awkward.path, "--namespace", "shop", *options]
+        session = ["--master", "local[2]", "--conf", "spark.sql.shuffle.partitions=2"]
+        shared = ["--conf", f"{CHECKPOINT_SETTING}={tmp_path / 'shared'}"]
+        subprocess.run(
+            [sys.executable, "-m", "salesmart", *words, *session, *shared],
+            cwd=tmp_path,
+            env={**os.environ, "PYTHONPATH": str(Path(model.__file__).parents[1])},
+            check=True,
+            timeout=600,
+        )
+
+    run("--max-loads", "2")
+    run("--save-to", "ledger")
+    ledger = pq.read_table(tmp_path / "ledger")
+    assert_same_rows(ledger, run_spec(awkward.path, "order_backfill_by_quarter"))

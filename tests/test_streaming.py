@@ -10,6 +10,7 @@ from salesmart import model
 from salesmart.model import CUSTOMERS, ORDER_ITEMS, ORDERS, STORE_MART
 from salesmart.operators.frames import union_all
 from salesmart.operators.star import Star
+from salesmart.plans.bronze import load_bronze
 from salesmart.sources.layout import Slicing
 from salesmart.sources.replay import deliver_records, in_waves
 from salesmart.streaming import store_mart
@@ -64,6 +65,13 @@ def test_files_left_by_an_unfinished_batch_are_not_part_of_the_table(awkward, wa
     assert_same_rows(ingest_files(warehouse, ORDERS, str(tmp_path), "parquet"), raw)
 
 
+def test_a_table_loaded_in_batch_is_not_taken_over_by_a_stream(awkward, warehouse, tmp_path):
+    load_bronze(warehouse, awkward, [ORDERS.bronze])
+    with pytest.raises(ValueError, match="another job"):
+        ingest_files(warehouse, ORDERS, str(tmp_path), "parquet")
+    assert_same_rows(warehouse.read(ORDERS.bronze), awkward.read(ORDERS.bronze))
+
+
 def test_silver_stream_survives_a_stop_between_slices(awkward, warehouse, shuffled):
     raw = shuffled(ORDERS.bronze)
     with stopping(warehouse, "sql", when=switches_a_slice, after=4):
