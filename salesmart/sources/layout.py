@@ -65,6 +65,11 @@ class Slicing:
         stretch = F.call_function("div", F.coalesce(key, F.lit(0)), F.lit(self.width))
         return F.pmod(stretch, F.lit(self.count)).cast("int")
 
+    def arranged(self, rows: DataFrame, table: Table) -> DataFrame:
+        """The rows with their slice, clustered within it. A large slice spans many files."""
+        sliced = rows.withColumn(SLICE, self.of(table.key[0]))
+        return clustered(sliced, [SLICE, *(file_order(table) or table.key)])
+
     def touched(self, rows: DataFrame, key: str) -> list[int]:
         """The slices, at most ``count``, that hold the keys of these rows."""
         return [row[0] for row in rows.select(self.of(key)).distinct().collect()]

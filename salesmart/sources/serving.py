@@ -42,7 +42,7 @@ class ServingDatabase:
         """A new Derby database inside the application's own process, for trials in local mode."""
         system = getattr(spark._jvm, "java.lang.System")
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, f"jdbc:derby:memory:serving_{uuid4().hex};create=true", connections=1)
+        return cls(spark, f"jdbc:derby:memory:serving_{uuid4().hex};create=true")
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> ServingDatabase:

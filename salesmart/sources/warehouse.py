@@ -225,25 +225,25 @@ class Warehouse:
     ) -> None:
         """Store ``merged(stored)``, where ``stored`` has every row with a key of the source."""
         stored = self._own_table(table.name)
-        if stored:
-            slicing = stored.slicing
+        if stored and stored.slicing:
+            if touched := stored.slicing.touched(source, table.key[0]):
+                rows = merged(self._read_slices(table.name, touched))
+                folder = self._write(table.name, stored.slicing.arranged(rows, table))
+                self._switch_slices(table.name, [f"{SLICE}={each}" for each in touched], folder)
+        elif stored:
+            self.replace(table, merged(self.read(table.name)))
         elif slicing:
             slicing = slicing.fitted(source, table.key[0])
-        if slicing is None:
-            self.replace(table, merged(self.read(table.name) if stored else source.limit(0)))
-            return
-
-        slices = slicing.touched(source, table.key[0])
-        if stored and not slices:
-            return
-        rows = merged(self._read_slices(table.name, slices) if stored else source.limit(0))
-        rows = rows.withColumn(SLICE, slicing.of(table.key[0]))
-        order = [SLICE, *(file_order(table) or table.key)]
-        folder = self._write(table.name, clustered(rows, order))
-        if not stored:
-            properties = properties_of(table, slicing)
-            self._register(table.name, rows, f"{self.location}/{table.name}", properties)
-        self._switch_slices(table.name, slices, folder)
+            self._create_sliced(table, merged(source.limit(0)), slicing)
+        else:
+            self.replace(table, merged(source.limit(0)))
+
+    def _create_sliced(self, table: Table, rows: DataFrame, slicing: Slicing) -> None:
+        rows, home = slicing.arranged(rows, table), f"{self.location}/{table.name}"
+        folder = self._write(table.name, rows)
+        self._register(table.name, rows, home, properties_of(table, slicing))
+        written = [name for name in names_in(self.spark, folder.path) if name.startswith(SLICE)]
+        self._switch_slices(table.name, written, folder)
 
     def _open(self, name: str) -> DataFrame:
         """The table as it is now. A session caches its folder, which another may have switched."""
@@ -273,10 +273,9 @@ class Warehouse:
     def _read_slices(self, name: str, slices: Sequence[int]) -> DataFrame:
         return self._open(name).where(F.col(SLICE).isin(slices)).drop(SLICE)
 
-    def _switch_slices(self, name: str, slices: Sequence[int], folder: OwnFolder) -> None:
+    def _switch_slices(self, name: str, parts: Sequence[str], folder: OwnFolder) -> None:
         target, existing = self.qualified(name), self._partitions(name)
-        for number in slices:
-            part = f"{SLICE}={number}"
+        for part in parts:
             change = f"PARTITION ({part}) SET" if part in existing else f"ADD PARTITION ({part})"
             self.sql(f"ALTER TABLE {target} {change} LOCATION :path", path=folder.subfolder(part))
             self._occupy(name, part, folder)
