@@ -36,13 +36,21 @@ def completed_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _order_measures() -> list[Column]:
+    return named(line_count=F.count("*"), order_total=money_sum("line_total"))
+
+
 def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every order with its ``line_count`` and ``order_total``, both null if it has no lines.
 
     Lines are summed before the join, which is then one to one whatever the size of an order.
     Figures per store or customer start here and need no distinct count of orders.
     """
-    totals = items.groupBy("order_id").agg(
-        *named(line_count=F.count("*"), order_total=money_sum("line_total"))
+    return orders.join(items.groupBy("order_id").agg(*_order_measures()), "order_id", "left")
+
+
+def baskets_of(lines: DataFrame) -> DataFrame:
+    """The sales among ``order_totals``, for when their completed lines are already at hand."""
+    return lines.groupBy("order_id", "customer_id", "store_id", "order_date").agg(
+        F.lit("completed").alias("status"), *_order_measures()
     )
-    return orders.join(totals, "order_id", "left")

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from copy import copy
 from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.model import Entity, Table
 from salesmart.operators import facts, marts, rfm
 from salesmart.operators.cleaning import current_records
+from salesmart.operators.frames import union_all
 from salesmart.session import checkpoint, concurrently
 
 
@@ -58,8 +61,17 @@ class Star:
             lambda entity: tables[entity] if entity in tables else self.silver(entity), self.bronze
         )
 
-    def shared(self) -> Star:
-        """The same star with orders and lines validated once, for building several marts from."""
+    def sharing_lines(self) -> Star:
+        """The same star with orders and lines joined once, for building several marts from."""
+        star = copy(self)
+        star.lines = checkpoint(self.lines)
+        star.baskets = facts.baskets_of(star.lines)
+        latest_order = self.orders.agg(F.max("order_date").alias("order_date"))
+        star._scored_orders = union_all([star.baskets, latest_order])
+        return star
+
+    def sharing_silver(self) -> Star:
+        """The same star with orders and lines validated once, for reading them several times."""
         entities = (model.ORDERS, model.ORDER_ITEMS)
         jobs = [partial(checkpoint, self.silver(entity)) for entity in entities]
         validated = concurrently(self.orders.sparkSession, jobs)
@@ -110,10 +122,15 @@ class Star:
         """The completed orders that have lines."""
         return self.order_totals.where(facts.is_basket())
 
+    @cached_property
+    def _scored_orders(self) -> DataFrame:
+        """All that scoring customers needs: every basket, and the latest order of any kind."""
+        return self.order_totals
+
     @cached_property
     def customer_summary(self) -> DataFrame:
         """Recency, frequency and spend of everyone who bought."""
-        return rfm.customer_summary(self.order_totals)
+        return rfm.customer_summary(self._scored_orders)
 
     @cached_property
     def revenue_mart(self) -> DataFrame:

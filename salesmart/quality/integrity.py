@@ -16,7 +16,6 @@ from salesmart.operators.frames import named, side_by_side, union_all
 from salesmart.operators.marts import control_totals
 from salesmart.operators.star import Star
 from salesmart.quality.gate import STANDARDS
-from salesmart.session import checkpoint
 
 
 def _key_census(child: DataFrame, column: str, **parents: DataFrame) -> DataFrame:
@@ -124,11 +123,8 @@ def revenue_bridge(star: Star, gap_below: float = STANDARDS.revenue_gap_below) -
         model.PRODUCT_MART: model.PRODUCTS,
         model.CUSTOMER_MART: model.CUSTOMERS,
     }
-    lines = checkpoint(
-        with_calendar_flag(star.lines, star.calendar).select(
-            "customer_id", "store_id", "product_id", "in_calendar", "line_total"
-        )
-    )
+    star = star.sharing_lines()
+    lines = with_calendar_flag(star.lines, star.calendar)
     losses = (
         _revenue_losses(
             lines, entity.key, star.silver(entity), needs_calendar=mart == model.REVENUE_MART

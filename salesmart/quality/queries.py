@@ -31,7 +31,7 @@ def quality_gate_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each raw table reached silver, and how many mart rows are suspect."""
-    return records.scorecard(open_star(spark, data_dir).shared())
+    return records.scorecard(open_star(spark, data_dir).sharing_silver())
 
 
 def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which expected categories, segments and statuses are missing, and which others occur."""
-    return audits.domains(open_star(spark, data_dir).shared())
+    return audits.domains(open_star(spark, data_dir).sharing_lines())
 
 
 def discount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +62,12 @@ def order_files_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each key between tables, the rows that are null, matched, rejected or unknown."""
-    return integrity.orphan_report(open_star(spark, data_dir).shared())
+    return integrity.orphan_report(open_star(spark, data_dir).sharing_silver())
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mart's revenue against the completed lines, accounting for every cent it drops."""
-    return integrity.revenue_bridge(open_star(spark, data_dir).shared())
+    return integrity.revenue_bridge(open_star(spark, data_dir))
 
 
 def rfm_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

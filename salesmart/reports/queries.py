@@ -27,25 +27,27 @@ QUARTER_ENDS = tuple(
 
 def kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline revenue, customer, store and product figures in one row."""
-    return dashboard.headline_figures(*open_star(spark, data_dir).shared().all_marts().values())
+    marts = open_star(spark, data_dir).sharing_lines().all_marts()
+    return dashboard.headline_figures(*marts.values())
 
 
 def chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers behind the trend, category, product, segment and store charts."""
-    return dashboard.chart_points(*open_star(spark, data_dir).shared().all_marts().values())
+    marts = open_star(spark, data_dir).sharing_lines().all_marts()
+    return dashboard.chart_points(*marts.values())
 
 
 def category_slice_kpis(
     spark: SparkSession, data_dir: str, selections: Mapping[str, Sequence[str]] = SAVED_SELECTIONS
 ) -> DataFrame:
     """The headline revenue and product figures under each selection of categories."""
-    star = open_star(spark, data_dir).shared()
+    star = open_star(spark, data_dir).sharing_lines()
     return dashboard.figures_by_selection(star.revenue_mart, star.product_mart, selections)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories and regions that have sales and can therefore be filtered on."""
-    star = open_star(spark, data_dir).shared()
+    star = open_star(spark, data_dir).sharing_lines()
     menus = {"category": star.product_mart, "region": star.store_mart}
     return union_all(dashboard.filter_values(mart, name) for name, mart in menus.items())
 
@@ -172,7 +174,7 @@ def segment_history(
 
 def segment_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer segment buys, by product category."""
-    star = open_star(spark, data_dir).shared()
+    star = open_star(spark, data_dir).sharing_lines()
     return sales.category_mix_by_segment(star.lines, star.customer_mart, star.products)
 
 
