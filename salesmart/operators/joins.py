@@ -1,4 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+There are two defences. Keys that ``with_hot_keys`` has found are salted, and Spark's adaptive
+execution splits whatever partition is still too large. Neither has any bearing on the result.
+"""
 
 from __future__ import annotations
 
@@ -7,30 +11,75 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+HOT_KEYS = "salesmart.hot_keys"
+ROW_ID = "salesmart.row_id"
 FORCE_SPLIT_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+# A key is hot if it holds more than one row in MAX_HOT_KEYS of a sample, and enough to matter.
+MAX_HOT_KEYS = 50
+MIN_HOT_ROWS = 5_000
+SAMPLE_SHARE = 0.01
+
+# A hot key's rows are dealt into this many groups, each with its own copy of the dimension row.
+SALTS = 512
+
+
+def with_hot_keys(
+    rows: DataFrame, keys: Sequence[str], row_id: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Note in the metadata of each key column which of its values are hot, for ``lookup``.
+
+    The note follows the column through later steps, and applies for as long as the unique
+    ``row_id`` is kept too. Keys are counted in ``like``, a cheaper table with about the same keys,
+    or else in the rows themselves.
+    """
+    sample = (rows if like is None else like).select(*keys).sample(SAMPLE_SHARE, seed=0)
+    commonest = (F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS)) for key in keys)
+    sampled, *tallies = sample.agg(F.count("*"), *commonest).first()
+    least = max(sampled / MAX_HOT_KEYS, MIN_HOT_ROWS * SAMPLE_SHARE)
+    for key, tally in zip(keys, tallies, strict=True):
+        if hot := {value for value, count in tally if count > least}:
+            rows = rows.withMetadata(key, {HOT_KEYS: sorted(hot - {None}), ROW_ID: row_id})
+    return rows
+
+
+def _salted(facts: DataFrame, dimension: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Deal hot and null keys over ``_salt``, and repeat their dimension rows for every salt."""
+    note = facts.schema[key].metadata
+    is_hot = F.col(key).isin(note[HOT_KEYS])
+    salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.xxhash64(note[ROW_ID]), F.lit(SALTS)))
+    salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
+    return (
+        facts.withColumn("_salt", salt.otherwise(0).cast("int")),
+        dimension.withColumn("_salt", F.explode(salts)),
+    )
+
 
 def _copy_of(key: str) -> Column:
     """The key's own value, in a form that the planner doesn't take for the same column."""
     return F.greatest(key, key)
 
 
-def lookup(
-    facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join facts to a dimension that has one row per ``key``, whatever share one key holds.
 
-    Nothing is hinted: Spark broadcasts the dimension if it measures it to be small, and otherwise
-    splits the partition of a hot key over many tasks. But it only splits if both sides were
-    shuffled for this very join, and a dimension just deduplicated by its key is not. Nor does it,
-    unless the session forces it to, if the next aggregation relies on the join's partitioning.
-    Joining on copies of the key removes both obstacles.
+    Nothing is hinted, so the dimension is broadcast only if Spark measures it to be small.
+    Otherwise Spark splits large partitions, but only if both sides were shuffled for this very
+    join, which a dimension just deduplicated by its key is not, and only if the next aggregation
+    doesn't rely on the join's partitioning or the session forces it. Joining on copies of the key
+    removes both obstacles.
     """
+    keys = [key]
+    if facts.schema[key].metadata.get(ROW_ID) in facts.columns:
+        facts, dimension = _salted(facts, dimension, key)
+        keys.append("_salt")
+
     forced = facts.sparkSession.conf.get(FORCE_SPLIT_SETTING).lower() == "true"
     fact_key = F.col if forced else _copy_of
-    others = {name: f"_other_{name}" for name in ([key] if isinstance(key, str) else key)}
+    others = {name: f"_other_{name}" for name in keys}
     same = [fact_key(name) == _copy_of(other) for name, other in others.items()]
-    return facts.join(dimension.withColumnsRenamed(others), same, how).drop(*others.values())
+    joined = facts.join(dimension.withColumnsRenamed(others), same, how)
+    return joined.drop("_salt", *others.values())
 
 
 def with_match(facts: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:

@@ -15,8 +15,11 @@ from salesmart.model import Entity, Table
 from salesmart.operators import facts, marts, rfm
 from salesmart.operators.cleaning import current_records
 from salesmart.operators.frames import union_all
+from salesmart.operators.joins import with_hot_keys
 from salesmart.session import checkpoint, concurrently
 
+EntityReader = Callable[[Entity], DataFrame]
+
 
 class TableSource(Protocol):
     """Anything that hands out tables by name, such as an input folder or a warehouse."""
@@ -26,16 +29,27 @@ class TableSource(Protocol):
 
 
 class Star:
-    """Wires the operators together. A table is only opened once something needs it."""
+    """Wires the operators together. A table is only opened once something needs it.
+
+    ``silver`` gives an entity's current valid records. Where that takes work, ``at_hand`` gives a
+    stored table with about the same keys, in which hot keys are cheaper to find.
+    """
 
-    def __init__(self, silver: Callable[[Entity], DataFrame], bronze: TableSource) -> None:
+    def __init__(
+        self, silver: EntityReader, bronze: TableSource, at_hand: EntityReader | None = None
+    ) -> None:
         self.silver = silver
         self.bronze = bronze
+        self._at_hand = at_hand or silver
 
     @classmethod
     def from_bronze(cls, bronze: TableSource) -> Star:
         """Validate the raw tables on the fly, which suits one-off questions."""
-        return cls(lambda entity: current_records(bronze.read(entity.bronze), entity), bronze)
+
+        def raw(entity: Entity) -> DataFrame:
+            return bronze.read(entity.bronze)
+
+        return cls(lambda entity: current_records(raw(entity), entity), bronze, at_hand=raw)
 
     @classmethod
     def from_silver(cls, stored: TableSource, bronze: TableSource | None = None) -> Star:
@@ -102,6 +116,13 @@ class Star:
         """The current valid record of each order line."""
         return self.silver(model.ORDER_ITEMS)
 
+    @cached_property
+    def joinable_items(self) -> DataFrame:
+        """``items`` with their hot orders and products noted, for joining them line by line."""
+        entity = model.ORDER_ITEMS
+        links = [model.ORDERS.key, model.PRODUCTS.key]
+        return with_hot_keys(self.items, links, entity.key, like=self._at_hand(entity))
+
     @cached_property
     def calendar(self) -> DataFrame:
         """The calendar, which needs no validation."""
@@ -110,7 +131,7 @@ class Star:
     @cached_property
     def lines(self) -> DataFrame:
         """The lines of completed orders."""
-        return facts.completed_lines(self.orders, self.items)
+        return facts.completed_lines(self.orders, self.joinable_items)
 
     @cached_property
     def order_totals(self) -> DataFrame:

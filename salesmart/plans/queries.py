@@ -242,7 +242,7 @@ def star_rollup_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return a further mart: orders, revenue and mean unit price per brand."""
     star = open_star(spark, data_dir)
     rollup = star_rollup(
-        lookup(star.items, star.orders.select("order_id", "status"), "order_id"),
+        lookup(star.joinable_items, star.orders.select("order_id", "status"), "order_id"),
         star.products,
         where=is_completed(),
         on="product_id",

@@ -37,7 +37,7 @@ def discounts(star: Star) -> DataFrame:
 
 def prices(star: Star) -> DataFrame:
     """The lines that the gate counts as outside the price band."""
-    return pricing.outside_current_band(star.items, star.products)
+    return pricing.outside_current_band(star.joinable_items, star.products)
 
 
 def prices_when_sold(star: Star) -> DataFrame:

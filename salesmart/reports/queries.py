@@ -7,7 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.model import ORDERS
 from salesmart.operators.frames import union_all
+from salesmart.operators.joins import with_hot_keys
 from salesmart.operators.rfm import segments_as_of
 from salesmart.reports import customers, dashboard, exports, products, revenue, sales, stores
 from salesmart.sources.folder import open_star
@@ -181,7 +183,9 @@ def segment_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_rollup_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue with true distinct orders and customers by year, region and category."""
     star = open_star(spark, data_dir)
-    return sales.revenue_cube(star.lines, star.products, star.stores)
+    raw_orders = star.bronze.read(ORDERS.bronze)
+    lines = with_hot_keys(star.lines, ["store_id"], "order_item_id", like=raw_orders)
+    return sales.revenue_cube(lines, star.products, star.stores)
 
 
 def top_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:

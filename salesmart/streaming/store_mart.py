@@ -6,7 +6,7 @@ The state lives in four keyed tables instead, each feeding the next:
     lines -> orders (with their lines' total) -> customers at a store -> stores
 
 A batch looks up only the keys that it touches. Their rows before and after, signed -1 and +1,
-are the changes for the next table, so the work follows the size of the batch and not the history.
+are the changes for the next table, so the history is never joined or summed again.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import model
-from salesmart.operators.joins import FORCE_SPLIT_SETTING
+from salesmart.operators import joins
 from salesmart.operators.star import Star
 from salesmart.quality.pricing import outside_band_when_sold, outside_current_band
 from salesmart.reports import products, sales
@@ -28,11 +28,16 @@ LINE_LEVEL_JOINS = {
     ),
     "price_band_as_of": (
         lambda star: outside_band_when_sold(star.lines, star.bronze.read("bronze_products")),
-        ["product_id"],
+        ["slot"],
     ),
 }
 
 
+def largest_share(rows):
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.fixture(scope="module")
 def lopsided(spark, tmp_path_factory):
     """A chain in which one product on one order makes up a third of all lines."""
@@ -68,8 +73,11 @@ def as_if_large(configure):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("forced", ["true", "false"])
 @pytest.mark.parametrize("name", LINE_LEVEL_JOINS)
-def test_a_hot_key_is_split_over_many_tasks(spark, configure, lopsided, name, forced):
-    configure({FORCE_SPLIT_SETTING: forced})
+def test_spark_splits_a_hot_key_that_went_unnoticed(
+    spark, configure, monkeypatch, lopsided, name, forced
+):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10**9)
+    configure({joins.FORCE_SPLIT_SETTING: forced})
     build, keys = LINE_LEVEL_JOINS[name]
     result = build(open_star(spark, lopsided))
     split = re.findall(r"Join\(skew=true\) \[(?:greatest\()?(\w+)#", final_plan(result))
@@ -77,6 +85,35 @@ def test_a_hot_key_is_split_over_many_tasks(spark, configure, lopsided, name, fo
     assert_same_rows(result, run_spec(lopsided, name))
 
 
+@pytest.mark.parametrize("name", LINE_LEVEL_JOINS)
+def test_salting_changes_no_result(spark, lopsided, name):
+    star = open_star(spark, lopsided)
+    for key in ("order_id", "product_id"):
+        assert star.joinable_items.schema[key].metadata[joins.HOT_KEYS] == [1]
+    assert_same_rows(LINE_LEVEL_JOINS[name][0](star), run_spec(lopsided, name))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_salting_alone_balances_the_joins_to_orders_and_products(spark, configure, lopsided):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    star = open_star(spark, lopsided)
+    assert largest_share(star.lines) < 0.1
+    shared = star.sharing_lines().lines
+    assert largest_share(joins.lookup(shared, star.products, "product_id")) < 0.15
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_matched_unmatched_and_null_keys_are_all_spread(spark, configure, how):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    key = f"CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN -1 WHEN 2 THEN {2**63 - 1} ELSE id END AS key"
+    facts = spark.range(40_000).selectExpr("id", key)
+    dimension = spark.range(-1, 9_000).selectExpr("id AS key", "-id AS value")
+    joined = joins.lookup(joins.with_hot_keys(facts, ["key"], "id"), dimension, "key", how)
+    assert largest_share(joined) < 0.12
+    assert_same_rows(joined, facts.join(dimension, "key", how).select(*joined.columns))
+
+
 def test_versions_of_an_id_are_reduced_before_they_are_shuffled(awkward):
     plan = final_plan(Star.from_bronze(awkward).items)
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan)
