@@ -66,7 +66,7 @@ def test_only_months_that_arrivals_can_change_are_restated(spark, awkward, arriv
     assert rows_of(found) == [(2024, month) for month in months]
 
 
-def test_a_restatement_stopped_after_silver_is_finished_by_the_next(awkward, warehouse):
+def test_a_restatement_stopped_after_silver_is_finished_by_the_next(awkward, warehouse, command):
     star = refresh_silver(warehouse, awkward.before(EARLIER_RUN), incremental.INPUTS)
     warehouse.replace(REVENUE_MART, star.revenue_mart)
     with stopping(warehouse, "apply_changes"):
@@ -74,8 +74,7 @@ def test_a_restatement_stopped_after_silver_is_finished_by_the_next(awkward, war
 
     incremental.refresh_revenue_incrementally(warehouse, awkward.since(date.max))
     assert_same_rows(warehouse.read(REVENUE_MART.name), run_spec(awkward.path, REVENUE_MART.name))
-    incremental.refresh_revenue_incrementally(warehouse, awkward.since(EARLIER_RUN))
-    assert warehouse.last_changes(REVENUE_MART.name).isEmpty()
+    assert command("restate", "--input", awkward.path, "--since", EARLIER_RUN).isEmpty()
 
 
 @pytest.fixture

@@ -10,7 +10,7 @@ from salesmart.plans import governance
 from salesmart.plans.maintenance import maintain
 from salesmart.plans.publish import publish, publish_if_allowed
 from salesmart.quality.gate import Verdict
-from salesmart.sources.serving import ServingDatabase
+from salesmart.sources.serving import URL_SETTING, ServingDatabase
 from tests.support import rows_of, stopping
 
 MART = CUSTOMER_MART.name
@@ -132,6 +132,16 @@ def test_rows_doubled_by_a_retried_task_never_go_live(warehouse, serving, put, m
     assert rows_of(serving.read("gold_a")) == PEOPLE
 
 
+def test_session_settings_name_the_serving_database(spark, serving, put):
+    session = spark.newSession()
+    session.conf.set(URL_SETTING, serving.url)
+    session.conf.set("spark.salesmart.serving.user", "reporting")
+    named = ServingDatabase.from_session(session)
+    named.stage("gold_a", put("gold_a"))
+    named.promote("gold_a")
+    assert (named.table_names(), serving.table_names()) == (["gold_a"], [])
+
+
 def test_table_names_that_would_need_quoting_are_refused(serving):
     with pytest.raises(ValueError, match="plain"):
         serving.promote("gold; DROP TABLE other")
