@@ -50,15 +50,15 @@ def _nearest(centres: Centres) -> tuple[Column, Column]:
     return F.element_at(F.lit(names), F.array_position(squares, least).cast("int")), F.sqrt(least)
 
 
-def _means(points: DataFrame, cluster: Column, earlier: Column) -> tuple[Centres, bool]:
-    """The mean of each non-empty cluster, and whether anyone was in another cluster earlier."""
+def _clusters(points: DataFrame, cluster: Column) -> tuple[Centres, dict[str, int]]:
+    """The mean of each non-empty cluster, and a 64-bit fingerprint of who is in it."""
     clusters = (
-        points.withColumn("cluster", cluster)
-        .groupBy("cluster")
-        .agg(*named(mean=F.array(*map(F.avg, AXES)), moved=F.bool_or(F.col("cluster") != earlier)))
+        points.groupBy(cluster.alias("cluster"))
+        .agg(*named(mean=F.array(*map(F.avg, AXES)), members=F.bit_xor(F.xxhash64("customer_id"))))
         .collect()  # One row per segment.
     )
-    return {row.cluster: row.mean for row in clusters}, any(row.moved for row in clusters)
+    means = {row.cluster: row.mean for row in clusters}
+    return means, {row.cluster: row.members for row in clusters}
 
 
 def refine_segments(customer_mart: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
@@ -71,16 +71,15 @@ def refine_segments(customer_mart: DataFrame, max_iterations: int = MAX_ITERATIO
         raise ValueError("k-means needs at least one iteration")
     points = _standardised(customer_mart).persist()
     try:
-        cluster = F.col("rfm_segment")
-        means, _ = _means(points, cluster, cluster)
+        means, members = _clusters(points, F.col("rfm_segment"))
         centres: Centres = means or {"": [0.0] * len(AXES)}
         iterations, moved = 0, True
         while moved and iterations < max_iterations:
             iterations += 1
-            centres = {**centres, **means}
-            earlier = cluster
+            centres, earlier_members = {**centres, **means}, members
             cluster, distance = _nearest(centres)
-            means, moved = _means(points, cluster, earlier)
+            means, members = _clusters(points, cluster)
+            moved = members != earlier_members
     finally:
         points.unpersist()
     return points.select(

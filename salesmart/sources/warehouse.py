@@ -102,7 +102,7 @@ class Warehouse:
     def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
         """The part of a table that can hold these keys: their slices, or else all of it."""
         slicing = self.describe(table.name).slicing
-        if slicing is None:
+        if slicing is None or len(self._partitions(table.name)) <= 1:
             return self.read(table.name)
         return self._read_slices(table.name, slicing.touched(keys, table.key[0]))
 
