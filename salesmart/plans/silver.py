@@ -79,7 +79,8 @@ def overwrite_and_trace(
 def landed_records(lines: DataFrame, entity: Entity, file_format: str) -> DataFrame:
     """The last valid record of each id among numbered lines of landed files, in silver's shape.
 
-    Files carry no change counter, so they count in the order of their names.
+    Files carry no change counter, so they count in the order of their names, and any versioned
+    record that is merged later replaces theirs.
     """
     valid = PARSERS[file_format](lines, entity.columns).where(meets(entity.rules.values()))
     last = latest_per_key(valid, [entity.key], ["file_name", "line_no"])

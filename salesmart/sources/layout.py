@@ -40,7 +40,7 @@ def clustered(rows: DataFrame, columns: Sequence[str], files: int | None = None)
 
 @dataclass(frozen=True)
 class Slicing:
-    """Partitions a table by its first key column, so that a merge rewrites only what it touches.
+    """Partitions a table by the id that leads its key, so a merge rewrites only what it touches.
 
     Ids are handed out in ascending order and recent ones change most, so ``width`` consecutive
     ids share a slice. After ``count`` slices the numbering starts over, which bounds the number

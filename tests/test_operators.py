@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from salesmart.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
+from salesmart.operators.calendar import with_calendar_flag, with_calendar_month
 from salesmart.operators.changes import change_counts, change_feed, with_changes_applied
 from salesmart.operators.cleaning import clean_latest, current_records, rejected_records
 from salesmart.operators.frames import literal_rows
@@ -103,6 +104,19 @@ def test_unknown_buyers_and_cancelled_orders_shape_the_scores_but_get_no_row(sma
     assert rows_of(mart) == [(1, 5, 1, Decimal("30.00"), 3, 2, 3, 8, "Needs Attention")]
 
 
+def test_a_day_listed_twice_in_the_calendar_does_not_double_its_sales(spark):
+    first, second, unlisted = (date(2024, 3, day) for day in (1, 2, 3))
+    days = [(first, 2024, 3, "March"), (first, 2024, 3, "MARCH"), (second, 2024, 3, "March")]
+    calendar = literal_rows(spark, days, "date date, year int, month int, month_name string")
+    sales = literal_rows(spark, [[first], [second], [unlisted]], "order_date date")
+    assert rows_of(with_calendar_month(sales, calendar).select("month_name")) == [("MARCH",)] * 2
+    assert rows_of(with_calendar_flag(sales, calendar)) == [
+        (first, True),
+        (second, True),
+        (unlisted, False),
+    ]
+
+
 STATES = st.dictionaries(st.none() | st.integers(0, 5), st.sampled_from([None, "", "a", "A"]))
 
 
