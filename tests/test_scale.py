@@ -114,6 +114,16 @@ def test_hot_matched_unmatched_and_null_keys_are_all_spread(spark, configure, ho
     assert_same_rows(joined, facts.join(dimension, "key", how).select(*joined.columns))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_null_keys_are_spread_even_if_no_other_key_is_hot(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    facts = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, NULL, id) AS key")
+    noted = joins.with_hot_keys(facts, ["key"], "id")
+    flagged = joins.with_match(noted, spark.range(100).toDF("key"), "key", "known")
+    assert largest_share(flagged) < 0.12
+    assert dict(flagged.groupBy("known").count().collect()) == {True: 50, False: 29_950}
+
+
 def test_versions_of_an_id_are_reduced_before_they_are_shuffled(awkward):
     plan = final_plan(Star.from_bronze(awkward).items)
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan)
