@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.bpe import BytePairCodec
 from salesmart.llm.exact_dedup import exact_duplicates
 from salesmart.llm.jaccard import jaccard_components
+from salesmart.llm.language import identify_languages, train_language_model
 from salesmart.llm.packing import pack_documents
 from salesmart.llm.repeats import repeated_spans
 from salesmart.llm.runtime import id_and_text, spread
 from salesmart.llm.token_files import read_token_files, write_token_files
 from salesmart.llm.tokenizing import TokenizerFile
+from salesmart.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity_model
 from salesmart.llm.vector_dedup import near_duplicate_vectors
 from salesmart.operators.frames import named
 from salesmart.session import scratch_folder
@@ -27,6 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a row's id falls into the fold that is held out of training. A null id doesn't."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings that are linked by a cosine of 0.9 or more, and keep one of each group."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
@@ -52,6 +60,19 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model trained on a folder's labelled documents, of which a third is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(1, 3))
+    return train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose label the model never saw."""
+    scores = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", _in_fold(1, 3), "score", predicted)
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of the documents in sequences of 2,048 tokens, with their ids and a checksum."""
     texts = spread(id_and_text(docs))
@@ -66,6 +87,25 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document, and give digests of its ids and of the decoded text."""
+    docs = read_table(spark, data_dir, "documents")
+    digests = named(
+        n_tokens=(F.length("ids") / 4).cast("long"),
+        ids_sha256=F.sha2("ids", 256),
+        decoded_sha256=F.sha2("decoded", 256),
+    )
+    codec = BytePairCodec.compile(docs, TokenizerFile.read(WORD_TOKENIZER))
+    return codec.round_trip(docs).select("doc_id", *digests)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, and mark the quarter that the model never saw."""
+    docs = read_table(spark, data_dir, "documents")
+    predictions = identify_languages(docs, train_language_model(docs.where(~_in_fold(2, 4))))
+    return predictions.select("doc_id", _in_fold(2, 4), *predictions.columns[1:])
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as binary token files, and list each one's place and checksum from them."""
     folder, docs = scratch_folder(spark, "token-files"), read_table(spark, data_dir, "documents")
