@@ -222,11 +222,13 @@ def near_duplicate_vectors(
         linked = work.store(_compare_all(distinct, dtype, threshold, block_rows))
 
         totals = linked.groupBy("key").agg(F.sum("links").alias("links"))
-        degrees = distinct.join(totals, "key", "left").select(
-            "digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        standing = named(
+            original=F.col("vec_id"), n_links=F.coalesce("links", F.lit(0)) + F.col("copies") - 1
         )
-        counted = lookup(rows.select("vec_id", "digest"), degrees, "digest", "left")
-        result = with_component(counted, connected_components(linked, work), "vec_id").select(
+        degrees = distinct.join(totals, "key", "left").select("digest", *standing)
+        counted = work.store(lookup(rows.select("vec_id", "digest"), degrees, "digest", "left"))
+        links = linked.select("a", "b").union(counted.select("vec_id", "original"))
+        result = with_component(counted, connected_components(links, work), "vec_id").select(
             "vec_id",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             "component_id",
