@@ -64,7 +64,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     left = remove_repeats(docs, window=200)
     if "n_chars" not in docs.columns:
         return left
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return left.withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
