@@ -12,10 +12,13 @@ from salesmart.sources.warehouse import Warehouse
 # A backlog is worked off in batches of about this size, each of which is committed on its own.
 BATCH_BYTES = 64 * 2**30
 
+# Spark skips a new file that is this much older than the newest, as a moved or restored one can be.
+MAX_FILE_AGE = "365000d"
+
 
 def file_reader(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
-    """A reader of the files that arrive in a folder, in batches of bounded size."""
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    """A reader of the files that arrive in a folder, whatever their age, in batches of bounded size."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=MAX_FILE_AGE)
 
 
 def watch_records(
