@@ -62,6 +62,7 @@ class Entity:
 
     ``columns`` are the business columns, the id first. ``rules`` are SQL conditions that a valid
     record meets, each named after the column it judges. ``derived`` columns are added in silver.
+    ``links`` are the columns that name other entities.
     """
 
     name: str
@@ -69,6 +70,7 @@ class Entity:
     rules: Mapping[str, str]
     cluster_by: tuple[str, ...]
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    links: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -166,6 +168,7 @@ ORDERS = Entity(
         "status": f"status IN {STATUSES}",
     },
     cluster_by=("order_date", "customer_id"),
+    links=("customer_id", "store_id"),
 )
 
 ORDER_ITEMS = Entity(
@@ -186,11 +189,13 @@ ORDER_ITEMS = Entity(
     },
     cluster_by=("order_id", "product_id"),
     derived={"line_total": line_total},
+    links=("order_id", "product_id"),
 )
 
 ENTITIES = (CUSTOMERS, PRODUCTS, STORES, ORDERS, ORDER_ITEMS)
 
 CALENDAR = "bronze_dates"
+ADDED_DAYS = Table("calendar_added_days", key=("date",))
 BRONZE_TABLES = (*(entity.bronze for entity in ENTITIES), CALENDAR)
 
 CUSTOMER_FEED = "customer_change_feed"

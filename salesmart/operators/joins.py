@@ -6,7 +6,7 @@ execution splits whatever partition is still too large. Neither has any bearing
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,25 +24,44 @@ SAMPLE_SHARE = 0.01
 SALTS = 512
 
 
-def with_hot_keys(
-    rows: DataFrame, keys: Sequence[str], row_id: str, like: DataFrame | None = None
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int | None]]:
+    """The hot values of each key column, from a sample of the rows."""
+    sample = rows.select(*keys).sample(SAMPLE_SHARE, seed=0)
+    commonest = (F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS)) for key in keys)
+    sampled, *tallies = sample.agg(F.count("*"), *commonest).first()
+    least = max(sampled / MAX_HOT_KEYS, MIN_HOT_ROWS * SAMPLE_SHARE)
+    return {
+        key: [value for value, count in tally if count > least]
+        for key, tally in zip(keys, tallies, strict=True)
+    }
+
+
+def noting_hot_keys(
+    rows: DataFrame, hot_keys: Mapping[str, Sequence[int | None]], row_id: str
 ) -> DataFrame:
     """Note in the metadata of each key column which of its values are hot, for ``lookup``.
 
     The note follows the column through later steps, and applies for as long as the unique
-    ``row_id`` is kept too. Keys are counted in ``like``, a cheaper table with about the same keys,
-    or else in the rows themselves.
+    ``row_id`` is kept too.
     """
-    sample = (rows if like is None else like).select(*keys).sample(SAMPLE_SHARE, seed=0)
-    commonest = (F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS)) for key in keys)
-    sampled, *tallies = sample.agg(F.count("*"), *commonest).first()
-    least = max(sampled / MAX_HOT_KEYS, MIN_HOT_ROWS * SAMPLE_SHARE)
-    for key, tally in zip(keys, tallies, strict=True):
-        if hot := {value for value, count in tally if count > least}:
-            rows = rows.withMetadata(key, {HOT_KEYS: sorted(hot - {None}), ROW_ID: row_id})
+    for key, hot in hot_keys.items():
+        salting = {ROW_ID: row_id} if hot else {}
+        rows = rows.withMetadata(key, {HOT_KEYS: sorted(set(hot) - {None}), **salting})
     return rows
 
 
+def with_hot_keys(
+    rows: DataFrame, keys: Sequence[str], row_id: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Find and note the hot keys, unless the rows come with a note, as stored silver tables do.
+
+    Keys are counted in ``like``, a cheaper table with about the same keys, or else in the rows.
+    """
+    if all(HOT_KEYS in rows.schema[key].metadata for key in keys):
+        return rows
+    return noting_hot_keys(rows, find_hot_keys(rows if like is None else like, keys), row_id)
+
+
 def _salted(facts: DataFrame, dimension: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Deal hot and null keys over ``_salt``, and repeat their dimension rows for every salt."""
     note = facts.schema[key].metadata

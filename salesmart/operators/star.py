@@ -16,7 +16,7 @@ from salesmart.operators import facts, marts, rfm
 from salesmart.operators.cleaning import current_records
 from salesmart.operators.frames import union_all
 from salesmart.operators.joins import with_hot_keys
-from salesmart.session import checkpoint, concurrently
+from salesmart.session import concurrently, share
 
 EntityReader = Callable[[Entity], DataFrame]
 
@@ -28,19 +28,32 @@ class TableSource(Protocol):
         """The table's rows."""
 
 
+class StoredTables(TableSource, Protocol):
+    """A source whose tables come into being as jobs run."""
+
+    def exists(self, name: str) -> bool:
+        """Whether there is such a table."""
+
+
 class Star:
     """Wires the operators together. A table is only opened once something needs it.
 
     ``silver`` gives an entity's current valid records. Where that takes work, ``at_hand`` gives a
-    stored table with about the same keys, in which hot keys are cheaper to find.
+    stored table with about the same keys, in which hot keys are cheaper to find. ``added_days``
+    extend the raw calendar.
     """
 
     def __init__(
-        self, silver: EntityReader, bronze: TableSource, at_hand: EntityReader | None = None
+        self,
+        silver: EntityReader,
+        bronze: TableSource,
+        at_hand: EntityReader | None = None,
+        added_days: DataFrame | None = None,
     ) -> None:
         self.silver = silver
         self.bronze = bronze
-        self._at_hand = at_hand or silver
+        self._at_hand = at_hand
+        self._added_days = added_days
 
     @classmethod
     def from_bronze(cls, bronze: TableSource) -> Star:
@@ -52,15 +65,17 @@ class Star:
         return cls(lambda entity: current_records(raw(entity), entity), bronze, at_hand=raw)
 
     @classmethod
-    def from_silver(cls, stored: TableSource, bronze: TableSource | None = None) -> Star:
+    def from_silver(cls, stored: StoredTables, bronze: TableSource | None = None) -> Star:
         """Read stored silver tables. The raw tables are beside them unless ``bronze`` is given."""
+        added = model.ADDED_DAYS.name
         return cls(
             lambda entity: stored.read(entity.silver.name).select(*entity.silver_columns),
             bronze or stored,
+            added_days=stored.read(added) if stored.exists(added) else None,
         )
 
     @classmethod
-    def from_gold(cls, stored: TableSource, bronze: TableSource | None = None) -> Star:
+    def from_gold(cls, stored: StoredTables, bronze: TableSource | None = None) -> Star:
         """Like ``from_silver``, but with the marts as stored instead of computed afresh."""
         star = cls.from_silver(stored, bronze)
         star.revenue_mart = stored.read(model.REVENUE_MART.name)
@@ -72,14 +87,22 @@ class Star:
     def with_tables(self, tables: Mapping[Entity, DataFrame]) -> Star:
         """The same star with some of its silver tables exchanged."""
         return Star(
-            lambda entity: tables[entity] if entity in tables else self.silver(entity), self.bronze
+            lambda entity: tables[entity] if entity in tables else self.silver(entity),
+            self.bronze,
+            added_days=self._added_days,
         )
 
     def sharing_lines(self) -> Star:
         """The same star with orders and lines joined once, for building several marts from."""
         star = copy(self)
-        star.lines = checkpoint(self.lines)
+        star.lines = share(self.lines, "lines")
         star.baskets = facts.baskets_of(star.lines)
+        return star
+
+    def sharing_sales(self) -> Star:
+        """Like ``sharing_lines``, with the baskets summed once too, for building all four marts."""
+        star = self.sharing_lines()
+        star.baskets = share(star.baskets, "baskets")
         latest_order = self.orders.agg(F.max("order_date").alias("order_date"))
         star._scored_orders = union_all([star.baskets, latest_order])
         return star
@@ -87,7 +110,7 @@ class Star:
     def sharing_silver(self) -> Star:
         """The same star with orders and lines validated once, for reading them several times."""
         entities = (model.ORDERS, model.ORDER_ITEMS)
-        jobs = [partial(checkpoint, self.silver(entity)) for entity in entities]
+        jobs = [partial(share, self.silver(entity), entity.name) for entity in entities]
         validated = concurrently(self.orders.sparkSession, jobs)
         return self.with_tables(dict(zip(entities, validated, strict=True)))
 
@@ -120,13 +143,16 @@ class Star:
     def joinable_items(self) -> DataFrame:
         """``items`` with their hot orders and products noted, for joining them line by line."""
         entity = model.ORDER_ITEMS
-        links = [model.ORDERS.key, model.PRODUCTS.key]
-        return with_hot_keys(self.items, links, entity.key, like=self._at_hand(entity))
+        like = self._at_hand(entity) if self._at_hand else None
+        return with_hot_keys(self.items, entity.links, entity.key, like)
 
     @cached_property
     def calendar(self) -> DataFrame:
         """The calendar, which needs no validation."""
-        return self.bronze.read(model.CALENDAR)
+        days = self.bronze.read(model.CALENDAR)
+        if self._added_days is None:
+            return days
+        return days.unionByName(self._added_days.join(days, "date", "left_anti"))
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.model import Table
 from salesmart.operators.changes import CHANGE_TYPE, change_feed
-from salesmart.sources.layout import PREVIOUS_LOCATION
+from salesmart.sources.layout import BY_ID_RANGE, PREVIOUS_LOCATION
 from salesmart.sources.warehouse import Warehouse
 
 SYNC_NUMBER = "salesmart.sync_number"
@@ -19,13 +19,15 @@ def sync_replica(warehouse: Warehouse, mart: Table) -> DataFrame:
 
     The applied changes are kept in ``changes_<mart>``. In the replica, ``synced_in`` is the number
     of the sync that last wrote the row. A replica that missed a refresh of the mart, or whose sync
-    stopped, is compared with the mart directly and so catches up all the same.
+    stopped, is compared with the mart directly and so catches up all the same. Only the slices
+    that hold a changed row are rewritten.
     """
     replica = Table(f"replica_{mart.name}", mart.key, mart.cluster_by)
     source = warehouse.describe(mart.name)
     if not warehouse.exists(replica.name):
         number = 1
-        warehouse.replace(replica, warehouse.read(mart.name).withColumn("synced_in", F.lit(number)))
+        rows = warehouse.read(mart.name).withColumn("synced_in", F.lit(number))
+        warehouse.upsert_newer(replica, rows, ["synced_in"], BY_ID_RANGE)
     else:
         progress = warehouse.describe(replica.name).properties
         synced_to = progress.get(SYNCED_TO, "")

@@ -5,6 +5,7 @@ Nothing is ever deleted from silver: an id whose newer records are invalid keeps
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 from functools import partial
@@ -12,34 +13,50 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.model import ENTITIES, VERSION, Entity
+from salesmart.model import ADDED_DAYS, ENTITIES, VERSION, Entity
+from salesmart.operators.calendar import missing_days
 from salesmart.operators.cleaning import latest_per_key, meets, valid_records, with_audit_columns
+from salesmart.operators.joins import MAX_HOT_KEYS, find_hot_keys
 from salesmart.operators.star import Star, TableSource
 from salesmart.session import checkpoint, concurrently
 from salesmart.sources.landing import PARSERS
-from salesmart.sources.layout import BY_ID_RANGE, Slicing
+from salesmart.sources.layout import BY_ID_RANGE, HOT_KEYS, Slicing
 from salesmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def merge_raw(
-    warehouse: Warehouse, entity: Entity, raw: DataFrame, slicing: Slicing | None = None
+    warehouse: Warehouse, entity: Entity, raw: DataFrame, slicing: Slicing = BY_ID_RANGE
 ) -> None:
-    """Validate raw records and upsert them. An older version never replaces a newer one."""
-    records = with_audit_columns(valid_records(raw, entity))
-    warehouse.upsert_newer(entity.silver, records, [VERSION], slicing)
+    """Validate raw records and upsert them. Only a newer version replaces a stored one.
+
+    The load's hot keys are added to those that the table remembers, so that no reader has to look.
+    """
+    table, records = entity.silver, with_audit_columns(valid_records(raw, entity))
+    merge = partial(warehouse.upsert_newer, table, records, [VERSION], slicing)
+    if not entity.links:
+        merge()
+        return
+    _, found = concurrently(warehouse.spark, [merge, partial(find_hot_keys, raw, entity.links)])
+    known = json.loads(warehouse.describe(table.name).properties.get(HOT_KEYS, "{}"))
+    hot_keys = {
+        key: list(dict.fromkeys([*values, *known.get(key, [])]))[:MAX_HOT_KEYS]
+        for key, values in found.items()
+    }
+    if hot_keys != known:
+        warehouse.set_properties(table.name, {HOT_KEYS: json.dumps(hot_keys)})
 
 
 def refresh_silver(
     warehouse: Warehouse,
     bronze: TableSource,
     entities: Sequence[Entity] = ENTITIES,
-    slicing: Slicing | None = None,
+    slicing: Slicing = BY_ID_RANGE,
 ) -> Star:
     """Merge the entities' bronze tables into silver, and return the star over what is stored.
 
-    Tables that will take small loads later should be created with ``slicing``.
+    ``slicing`` applies to the tables that don't exist yet.
     """
     merges = [
         partial(merge_raw, warehouse, entity, bronze.read(entity.bronze), slicing)
@@ -49,38 +66,51 @@ def refresh_silver(
     return Star.from_silver(warehouse, bronze)
 
 
+def extend_calendar(warehouse: Warehouse, star: Star) -> int:
+    """Store the days that the orders span but the calendar lacks, and return their number.
+
+    They lie apart from the raw calendar, so loading that again doesn't undo them.
+    """
+    return warehouse.upsert(ADDED_DAYS, checkpoint(missing_days(star.orders, star.calendar)))
+
+
 def overwrite_records(
     warehouse: Warehouse, entity: Entity, records: DataFrame, origin: str = "bronze"
-) -> int:
-    """Upsert one record per id so that it wins whatever its version; return how many there were."""
-    merged = warehouse.upsert(entity.silver, with_audit_columns(records, origin), BY_ID_RANGE)
-    log.info("Merged %d source rows into %s", merged, entity.silver.name)
-    return merged
+) -> DataFrame:
+    """Upsert one record per id so that it wins whatever its version.
+
+    A record without a version takes that of the row it replaces, and so gives way only to a newer
+    one. Returns each record's id with its ``action``, 'updated' or 'inserted'.
+    """
+    table = entity.silver
+    stored = warehouse.read_near(table, records) if warehouse.exists(table.name) else records.limit(0)
+    replaced = stored.select(entity.key, F.struct(VERSION).alias("replaced"))
+    outcome = {
+        VERSION: F.coalesce(VERSION, f"replaced.{VERSION}"),
+        "action": F.when(F.col("replaced").isNull(), "inserted").otherwise("updated"),
+    }
+    traced = checkpoint(records.join(replaced, entity.key, "left").withColumns(outcome))
+    source = with_audit_columns(traced.select(*entity.silver_columns), origin)
+    log.info("Merged %d source rows into %s", warehouse.upsert(table, source, BY_ID_RANGE), table.name)
+    return traced.select(entity.key, "action")
 
 
 def overwrite_and_trace(
     warehouse: Warehouse, entity: Entity, records: DataFrame, origin: str = "bronze"
 ) -> DataFrame:
-    """Overwrite records of an existing table, and return it with what that did to each row.
+    """Overwrite records, and return the whole table with what that did to each row.
 
     The ``action`` is 'updated' or 'inserted' for the ids of the records, and otherwise 'kept'.
     """
-    records = checkpoint(records)
-    known = warehouse.read_near(entity.silver, records).select(
-        entity.key, F.lit("updated").alias("action")
-    )
-    actions = checkpoint(records.select(entity.key).join(known, entity.key, "left"))
-    overwrite_records(warehouse, entity, records, origin)
+    actions = overwrite_records(warehouse, entity, records, origin)
     merged = Star.from_silver(warehouse).silver(entity)
-    traced = merged.join(actions.fillna({"action": "inserted"}), entity.key, "left")
-    return traced.fillna({"action": "kept"})
+    return merged.join(actions, entity.key, "left").fillna({"action": "kept"})
 
 
 def landed_records(lines: DataFrame, entity: Entity, file_format: str) -> DataFrame:
     """The last valid record of each id among numbered lines of landed files, in silver's shape.
 
-    Files carry no change counter, so they count in the order of their names, and any versioned
-    record that is merged later replaces theirs.
+    Files carry no change counter, so they count in the order of their names.
     """
     valid = PARSERS[file_format](lines, entity.columns).where(meets(entity.rules.values()))
     last = latest_per_key(valid, [entity.key], ["file_name", "line_no"])

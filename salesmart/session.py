@@ -76,6 +76,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def share(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that each reader scans only the columns it needs."""
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent jobs together, so that one's last tasks don't leave the cluster idle.
 

@@ -24,7 +24,8 @@ class OwnFolder:
     """A new, uniquely named folder below ``parent``: the only kind the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.path = f"{parent}/{label}-{uuid4().hex}"
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._files, self._handle = _locate(spark, self.path)
         self._files.mkdirs(self._handle)
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +17,16 @@ CLUSTER_BY = "salesmart.cluster_by"
 CHANGE_TRACKING = "salesmart.change_tracking"
 PREVIOUS_LOCATION = "salesmart.previous_location"
 SLICING = "salesmart.slicing"
+HOT_KEYS = "salesmart.hot_keys"
 
 # A Hive metastore can't filter on a partition column whose name starts with an underscore.
-SLICE = "key_slice"
-MIN_SLICE_WIDTH, MAX_SLICE_WIDTH = 2**20, 2**62
+SLICE, WRITE = "key_slice", "written_as"
+SLICES_SUFFIX = "__slices"
+
+SLICE_BYTES = 2**30
+FIELD_BYTES = 8
+MIN_SLICES, MAX_SLICES = 8, 4096
+MIN_SLICE_WIDTH, MAX_SLICE_WIDTH = 2**12, 2**62
 
 
 def file_order(table: Table) -> list[str]:
@@ -44,21 +52,24 @@ class Slicing:
 
     Ids are handed out in ascending order and recent ones change most, so ``width`` consecutive
     ids share a slice. After ``count`` slices the numbering starts over, which bounds the number
-    of partitions. The price is that slices are switched one by one: a merge that stops midway
-    loses nothing, but leaves some slices behind until it is repeated.
+    of partitions.
     """
 
     width: int | None = None
-    count: int = 256
+    count: int = 1024
 
     def fitted(self, rows: DataFrame, key: str) -> Slicing:
-        """Settle an open width so that a table's first rows fill up to a quarter of the slices."""
+        """Settle an open width: several slices at any size, and about ``SLICE_BYTES`` in each.
+
+        A few far-off ids don't stretch the slices, and the count leaves room for the table to grow.
+        """
         if self.width:
             return self
-        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-        span = 0 if lowest is None else highest - lowest
-        width = min(max(4 * span // self.count, MIN_SLICE_WIDTH), MAX_SLICE_WIDTH)
-        return Slicing(width, self.count)
+        total, ends = rows.agg(F.count(key), F.percentile_approx(key, [0.02, 0.98], 200)).first()
+        needed = ceil(total * len(rows.columns) * FIELD_BYTES / SLICE_BYTES)
+        slices = min(max(needed, MIN_SLICES), MAX_SLICES)
+        width = (ends[1] - ends[0]) // slices if ends else 0
+        return Slicing(min(max(width, MIN_SLICE_WIDTH), MAX_SLICE_WIDTH), max(self.count, 4 * slices))
 
     def of(self, key: str) -> Column:
         """The slice that holds a value of ``key``."""
@@ -78,6 +89,17 @@ class Slicing:
 BY_ID_RANGE = Slicing()
 
 
+def chosen_slices(writes: Mapping[int, str]) -> str:
+    """The SQL condition that selects each slice from the write that holds its current rows."""
+    listed = ",".join(f"{number}:{write}" for number, write in sorted(writes.items()))
+    return f"{WRITE} = try_element_at(str_to_map('{listed}'), string({SLICE}))"
+
+
+def slices_chosen_by(statement: str) -> dict[int, str]:
+    """The inverse of ``chosen_slices``, for a statement that holds such a condition."""
+    return {int(number): write for number, write in re.findall(r"(\d+):([\w-]+)", statement)}
+
+
 def properties_of(table: Table, slicing: Slicing | None = None) -> dict[str, str]:
     """A table's definition as catalog properties, which ``TableInfo`` reads back."""
     properties = {
@@ -101,6 +123,7 @@ class TableInfo:
     column_comments: Mapping[str, str | None]
     row_count: int | None
     size_bytes: int | None
+    slices: Mapping[int, str]
 
     def listed(self, name: str) -> tuple[str, ...]:
         """A property that holds a comma-separated list."""

@@ -4,6 +4,9 @@ Plain Parquet has no transactions. Every write therefore goes to a new folder, a
 statement then points the table at it. A stop at any moment leaves the table in its old or its new
 state, and queries that are already running finish on the files they started with. One writer per
 table is assumed.
+
+A sliced table is a view that picks each slice's current partition from ``<name>__slices``. A merge
+adds partitions that nothing reads yet, and one statement then redefines the view.
 """
 
 from __future__ import annotations
@@ -21,17 +24,23 @@ from pyspark.sql import functions as F
 from salesmart.model import Table, schema_of
 from salesmart.operators.changes import change_feed, upserted, with_changes_applied
 from salesmart.operators.cleaning import breaks, latest_per_key, meets
+from salesmart.operators.joins import noting_hot_keys
 from salesmart.session import checkpoint, scratch_folder
 from salesmart.sources.filesystem import OwnFolder, names_in
 from salesmart.sources.layout import (
     CHANGE_TRACKING,
+    HOT_KEYS,
     PREVIOUS_LOCATION,
     SLICE,
+    SLICES_SUFFIX,
+    WRITE,
     Slicing,
     TableInfo,
+    chosen_slices,
     clustered,
     file_order,
     properties_of,
+    slices_chosen_by,
 )
 
 
@@ -51,7 +60,7 @@ class Warehouse:
         self.location = spark.catalog.getDatabase(self.namespace).locationUri
         self._opened_at: dict[str, str | None] = {}
         self._in_use: dict[tuple[str, str], OwnFolder | None] = {}
-        self._superseded: dict[OwnFolder, float] = {}
+        self._superseded: dict[OwnFolder, tuple[str, float]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -74,37 +83,53 @@ class Warehouse:
         """The sorted names of the tables, without views, that start with ``prefix``."""
         tables = {row.tableName for row in self.sql(f"SHOW TABLES IN {self.namespace}").collect()}
         views = {row.viewName for row in self.sql(f"SHOW VIEWS IN {self.namespace}").collect()}
-        return sorted(name for name in tables - views if name.startswith(prefix))
+        sliced = {name for name in views if name + SLICES_SUFFIX in tables}
+        plain = {name for name in tables - views if not name.endswith(SLICES_SUFFIX)}
+        return sorted(name for name in plain | sliced if name.startswith(prefix))
 
     def describe(self, name: str) -> TableInfo:
         """Read a table's catalog entry."""
-        entry = self._entry(self.qualified(name))
+        entry = self._entry(name)
+        view = entry.get("view_text", "")
+        if SLICES_SUFFIX in view:
+            entry = self._entry(name + SLICES_SUFFIX)
+        columns = [column for column in entry["columns"] if column["name"] not in (SLICE, WRITE)]
         statistics = entry.get("statistics", {})
         return TableInfo(
             name=name,
-            location=entry["location"],
+            location=entry.get("location", ""),
             properties=entry.get("table_properties", {}),
             comment=entry.get("comment"),
-            column_comments={column["name"]: column.get("comment") for column in entry["columns"]},
+            column_comments={column["name"]: column.get("comment") for column in columns},
             row_count=statistics.get("num_rows"),
             size_bytes=statistics.get("size_in_bytes"),
+            slices=slices_chosen_by(view),
         )
 
     def set_properties(self, name: str, properties: Mapping[str, str]) -> None:
         """Set table properties, keeping the others."""
+        holder = name + SLICES_SUFFIX if self.describe(name).slicing else name
         pairs, values = _property_list(properties)
-        self.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({pairs})", **values)
+        self.sql(f"ALTER TABLE {self.qualified(holder)} SET TBLPROPERTIES ({pairs})", **values)
 
     def read(self, name: str) -> DataFrame:
-        """A table's rows. Unless the table is sliced, later writes don't alter the result."""
-        return self._open(name).drop(SLICE)
+        """A table's rows, with its hot keys noted if known. Later writes don't alter the result."""
+        info, target = self.describe(name), self.qualified(name)
+        if self._opened_at.get(name) != info.location:
+            # A session caches a table's folder, which another session may have switched.
+            self.spark.catalog.refreshTable(target)
+            self._opened_at[name] = info.location
+        rows = self.spark.table(target)
+        if hot_keys := info.properties.get(HOT_KEYS):
+            return noting_hot_keys(rows, json.loads(hot_keys), info.table.key[0])
+        return rows
 
     def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
         """The part of a table that can hold these keys: their slices, or else all of it."""
-        slicing = self.describe(table.name).slicing
-        if slicing is None or len(self._partitions(table.name)) <= 1:
+        info = self.describe(table.name)
+        if len(info.slices) <= 1:
             return self.read(table.name)
-        return self._read_slices(table.name, slicing.touched(keys, table.key[0]))
+        return self._read_slices(info, info.slicing.touched(keys, table.key[0]))
 
     def read_previous(self, name: str) -> DataFrame:
         """The rows that a table with change tracking had before its latest write."""
@@ -127,9 +152,14 @@ class Warehouse:
         the table is registered anew, and is missing from the catalog between two statements.
         """
         target, stored = self.qualified(table.name), self._own_table(table.name)
+        is_alike = stored and self.read(table.name).dtypes == rows.dtypes
+        if is_alike and stored.slicing:
+            self._switch_slices(table, stored.slicing.arranged(rows, table), stored.slices, {})
+            return self.read(table.name)
+
         folder = self._write(table.name, clustered(rows, file_order(table), files))
         properties = properties_of(table)
-        if stored and self._open(table.name).dtypes == rows.dtypes:
+        if is_alike:
             if table.track_changes:
                 properties[PREVIOUS_LOCATION] = stored.location
             if not properties.items() <= stored.properties.items():
@@ -138,8 +168,8 @@ class Warehouse:
             if table.track_changes:
                 self._occupy(table.name, "previous", self._in_use.get((table.name, "current")))
         else:
-            if stored:
-                self.sql(f"DROP TABLE {target}")  # The table is external, so its files stay.
+            if stored:  # The table is external, so its files stay.
+                self.sql(f"DROP {'VIEW' if stored.slicing else 'TABLE'} {target}")
             self._register(table.name, rows, folder.path, properties)
         self._occupy(table.name, "current", folder)
         return self.read(table.name)
@@ -157,9 +187,9 @@ class Warehouse:
         """Replace matched rows, insert the others, delete nothing; return the source's row count.
 
         A missing table is created, with ``slicing`` if given. A source with a null or repeated key
-        is refused, because nothing says which row should win.
+        is refused, because nothing says which row should win. The source is read several times, so
+        it should be a stored or checkpointed one.
         """
-        source = checkpoint(source)
         rows, keys, incomplete = source.agg(
             F.count("*"),
             F.count_distinct(*table.key),
@@ -182,14 +212,22 @@ class Warehouse:
     ) -> None:
         """Keep, per key, the row with the greatest version among the stored and the source rows.
 
-        The outcome is the same for any order and any repetition of loads. A missing table is
+        The stored row wins a tie. The outcome is the same for any order and any repetition of loads,
+        and a load rewrites only the slices for which it has something newer. A missing table is
         created, with ``slicing`` if given; an existing one keeps its layout.
         """
-
-        def newest(stored: DataFrame) -> DataFrame:
-            return latest_per_key(stored.unionByName(source), table.key, version)
-
-        self._merge(table, source, newest, slicing)
+        latest = latest_per_key(source, table.key, version)
+        if not self._own_table(table.name):
+            self._create(table, latest, slicing and slicing.fitted(source, table.key[0]))
+            return
+        held = self.read_near(table, source).select(
+            *(F.col(name).alias(f"_held_{name}") for name in table.key),
+            F.struct(*version).alias("_held"),
+        )
+        same = [F.col(name).eqNullSafe(F.col(f"_held_{name}")) for name in table.key]
+        is_outdated = F.struct(*version) <= F.col("_held")
+        newer = checkpoint(latest.join(held, [*same, is_outdated], "left_anti"))
+        self._merge(table, newer, lambda stored: upserted(stored, newer, table.key))
 
     def apply_changes(self, table: Table, changes: DataFrame) -> None:
         """Apply a change feed to an existing table."""
@@ -199,11 +237,8 @@ class Warehouse:
 
     def retired_folders(self, name: str) -> list[str]:
         """A table's folders that its catalog entry no longer uses. Ask between writes only."""
-        info, target = self.describe(name), self.qualified(name)
-        used = [info.location, info.properties.get(PREVIOUS_LOCATION, "")]
-        if info.slicing:
-            parts = (f"{target} PARTITION ({part})" for part in self._partitions(name))
-            used += [self._entry(part)["location"] for part in parts]
+        info = self.describe(name)
+        used = [info.location, info.properties.get(PREVIOUS_LOCATION, ""), *info.slices.values()]
         steps = {step for location in used for step in location.split("/")}
         home = f"{self.location}/{name}"
         return [f"{home}/{folder}" for folder in names_in(self.spark, home) if folder not in steps]
@@ -211,8 +246,11 @@ class Warehouse:
     def discard_superseded(self, grace: timedelta = timedelta(hours=1)) -> None:
         """Remove the folders that this object wrote and then replaced at least ``grace`` ago."""
         deadline = time.monotonic() - grace.total_seconds()
-        for folder, since in list(self._superseded.items()):
+        for folder, (name, since) in list(self._superseded.items()):
             if since <= deadline:
+                if self.exists(holder := name + SLICES_SUFFIX):
+                    written = f"PARTITION ({WRITE} = '{folder.name}')"
+                    self.sql(f"ALTER TABLE {self.qualified(holder)} DROP IF EXISTS {written}")
                 folder.remove()
                 del self._superseded[folder]
 
@@ -225,42 +263,31 @@ class Warehouse:
     ) -> None:
         """Store ``merged(stored)``, where ``stored`` has every row with a key of the source."""
         stored = self._own_table(table.name)
-        if stored and stored.slicing:
-            if touched := stored.slicing.touched(source, table.key[0]):
-                rows = merged(self._read_slices(table.name, touched))
-                folder = self._write(table.name, stored.slicing.arranged(rows, table))
-                self._switch_slices(table.name, [f"{SLICE}={each}" for each in touched], folder)
-        elif stored:
+        if not stored:
+            fitted = slicing and slicing.fitted(source, table.key[0])
+            self._create(table, merged(source.limit(0)), fitted)
+        elif not stored.slicing:
             self.replace(table, merged(self.read(table.name)))
-        elif slicing:
-            slicing = slicing.fitted(source, table.key[0])
-            self._create_sliced(table, merged(source.limit(0)), slicing)
-        else:
-            self.replace(table, merged(source.limit(0)))
-
-    def _create_sliced(self, table: Table, rows: DataFrame, slicing: Slicing) -> None:
-        rows, home = slicing.arranged(rows, table), f"{self.location}/{table.name}"
-        folder = self._write(table.name, rows)
-        self._register(table.name, rows, home, properties_of(table, slicing))
-        written = [name for name in names_in(self.spark, folder.path) if name.startswith(SLICE)]
-        self._switch_slices(table.name, written, folder)
-
-    def _open(self, name: str) -> DataFrame:
-        """The table as it is now. A session caches its folder, which another may have switched."""
-        target = self.qualified(name)
-        location = self._entry(target).get("location")
-        if self._opened_at.get(name) != location:
-            self.spark.catalog.refreshTable(target)
-            self._opened_at[name] = location
-        return self.spark.table(target)
-
-    def _entry(self, target: str) -> dict[str, Any]:
-        [(text,)] = self.sql(f"DESCRIBE EXTENDED {target} AS JSON").collect()
+        elif touched := stored.slicing.touched(source, table.key[0]):
+            rows = stored.slicing.arranged(merged(self._read_slices(stored, touched)), table)
+            kept = {number: stored.slices[number] for number in stored.slices.keys() - touched}
+            self._switch_slices(table, rows, stored.slices, kept)
+
+    def _create(self, table: Table, rows: DataFrame, slicing: Slicing | None) -> None:
+        if not slicing:
+            self.replace(table, rows)
+            return
+        holder, rows = table.name + SLICES_SUFFIX, slicing.arranged(rows, table)
+        home, properties = f"{self.location}/{table.name}", properties_of(table, slicing)
+        if self._own_table(holder):  # A stopped run left it. It is external, so its files stay.
+            self.sql(f"DROP TABLE {self.qualified(holder)}")
+        self._register(holder, rows.withColumn(WRITE, F.lit("")), home, properties)
+        self._switch_slices(table, rows, None, {})
+
+    def _entry(self, name: str) -> dict[str, Any]:
+        [(text,)] = self.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").collect()
         return json.loads(text)
 
-    def _partitions(self, name: str) -> set[str]:
-        return {row[0] for row in self.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()}
-
     def _own_table(self, name: str) -> TableInfo | None:
         """The entry of a table about to be written, if any. Other writers' tables are refused."""
         if not self.exists(name):
@@ -270,15 +297,37 @@ class Warehouse:
             raise ValueError(f"{name} is written by something else and can only be read here")
         return stored
 
-    def _read_slices(self, name: str, slices: Sequence[int]) -> DataFrame:
-        return self._open(name).where(F.col(SLICE).isin(slices)).drop(SLICE)
+    def _read_slices(self, info: TableInfo, numbers: Sequence[int]) -> DataFrame:
+        wanted = {number: info.slices[number] for number in info.slices.keys() & numbers}
+        partitions = self.spark.table(self.qualified(info.name + SLICES_SUFFIX))
+        return partitions.where(chosen_slices(wanted)).drop(SLICE, WRITE)
+
+    def _switch_slices(
+        self, table: Table, rows: DataFrame, old: Mapping[int, str] | None, kept: Mapping[int, str]
+    ) -> None:
+        """Write arranged rows, and make them and the ``kept`` slices the table, all at once.
 
-    def _switch_slices(self, name: str, parts: Sequence[str], folder: OwnFolder) -> None:
-        target, existing = self.qualified(name), self._partitions(name)
-        for part in parts:
-            change = f"PARTITION ({part}) SET" if part in existing else f"ADD PARTITION ({part})"
-            self.sql(f"ALTER TABLE {target} {change} LOCATION :path", path=folder.subfolder(part))
-            self._occupy(name, part, folder)
+        ``old`` are the slices so far, or None for a table whose view doesn't exist yet.
+        """
+        folder, holder = self._write(table.name, rows), self.qualified(table.name + SLICES_SUFFIX)
+        parts = [name for name in names_in(self.spark, folder.path) if name.startswith(SLICE)]
+        written = {int(part.partition("=")[2]): f"{folder.path}/{part}" for part in parts}
+        if written:
+            additions = " ".join(
+                f"PARTITION ({SLICE} = {number}, {WRITE} = '{folder.name}') LOCATION :path{number}"
+                for number in written
+            )
+            paths = {f"path{number}": path for number, path in written.items()}
+            self.sql(f"ALTER TABLE {holder} ADD {additions}", **paths)
+
+        columns = ", ".join(quoted(name) for name in rows.columns if name != SLICE)
+        current = chosen_slices({**kept, **dict.fromkeys(written, folder.name)})
+        self.sql(
+            f"{'CREATE' if old is None else 'ALTER'} VIEW {self.qualified(table.name)} "
+            f"AS SELECT {columns} FROM {holder} WHERE {current}"
+        )
+        for number in {*(old or {}), *written} - kept.keys():
+            self._occupy(table.name, f"{SLICE}={number}", folder if number in written else None)
 
     def _write(self, name: str, rows: DataFrame) -> OwnFolder:
         written_at = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
@@ -290,7 +339,7 @@ class Warehouse:
     def _register(
         self, name: str, rows: DataFrame, location: str, properties: Mapping[str, str]
     ) -> None:
-        partitioning = f"PARTITIONED BY ({SLICE})" if SLICE in rows.columns else ""
+        partitioning = f"PARTITIONED BY ({SLICE}, {WRITE})" if SLICE in rows.columns else ""
         pairs, values = _property_list(properties)
         self.sql(
             f"CREATE TABLE {self.qualified(name)} ({schema_of(dict(rows.dtypes))}) USING parquet "
@@ -304,7 +353,7 @@ class Warehouse:
         outgoing = self._in_use.get((name, place))
         self._in_use[name, place] = folder
         if outgoing and outgoing not in list(self._in_use.values()):
-            self._superseded[outgoing] = time.monotonic()
+            self._superseded[outgoing] = name, time.monotonic()
 
 
 def _property_list(properties: Mapping[str, str]) -> tuple[str, dict[str, str]]:

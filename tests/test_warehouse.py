@@ -119,7 +119,43 @@ def test_slices_are_widened_to_suit_sparse_ids(warehouse, notes):
     sparse = notes(*((number * 10**15, "a") for number in range(200)))
     warehouse.upsert_newer(VERSIONED, sparse, ["text"], Slicing(count=16))
     stored = warehouse.read("versioned")
-    assert rows_of(stored) == rows_of(sparse) and len(stored.inputFiles()) == 5
+    assert rows_of(stored) == rows_of(sparse) and len(stored.inputFiles()) == 9
+
+
+def test_a_few_far_off_ids_do_not_put_all_others_into_one_slice(spark, warehouse):
+    rows = spark.range(40_000).selectExpr(f"if(id = 0, {2**63 - 1}, id) AS id", "'a' AS text")
+    warehouse.upsert_newer(VERSIONED, rows, ["text"], Slicing())
+    assert len(warehouse.describe("versioned").slices) >= 8
+
+
+def test_a_load_without_anything_newer_rewrites_nothing(warehouse, notes):
+    warehouse.upsert_newer(VERSIONED, notes((1, "b"), (11, "b")), ["text"], Slicing(10, 4))
+    before = warehouse.describe("versioned").slices
+    warehouse.upsert_newer(VERSIONED, notes((1, "b"), (11, "a"), (11, None)), ["text"])
+    assert warehouse.describe("versioned").slices == before
+
+
+@pytest.mark.parametrize("statement", ["ADD PARTITION", "VIEW"])
+def test_a_stopped_merge_shows_none_of_its_slices(warehouse, notes, statement):
+    def merge(text):
+        rows = notes((1, text), (11, text), (21, text))
+        warehouse.upsert_newer(VERSIONED, rows, ["text"], Slicing(10, 4))
+
+    for old, new in ((None, "a"), ("a", "b")):
+        with stopping(warehouse, "sql", when=lambda text, **_: statement in text):
+            merge(new)
+        earlier = warehouse.read("versioned") if warehouse.exists("versioned") else notes()
+        merge(new)
+        assert [text for _, text in rows_of(earlier)] == ([old] * 3 if old else [])
+        assert rows_of(warehouse.read("versioned")) == [(1, new), (11, new), (21, new)]
+
+
+def test_a_sliced_table_is_listed_once_and_can_be_replaced(warehouse, notes):
+    warehouse.upsert_newer(VERSIONED, notes((1, "a"), (11, "a")), ["text"], Slicing(10, 4))
+    assert warehouse.table_names() == ["versioned"]
+    assert rows_of(warehouse.replace(VERSIONED, notes((21, "b")))) == [(21, "b")]
+    warehouse.discard_superseded(NO_GRACE)
+    assert rows_of(warehouse.replace(VERSIONED, notes((2, "c")).drop("text"))) == [(2,)]
 
 
 def test_deleting_the_last_row_of_a_slice_empties_it(warehouse, notes):
