@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from salesmart.model import ARRIVAL, VERSION, Entity, Table
@@ -38,7 +38,7 @@ def _effect(warehouse: Warehouse, entity: Entity, load: DataFrame) -> list[int]:
 
 
 def _merge_load(
-    warehouse: Warehouse, entity: Entity, ledger: Table, quarter: date, load: DataFrame
+    warehouse: Warehouse, entity: Entity, ledger: Table, counts: Row, load: DataFrame
 ) -> list[int]:
     """Merge one quarter's load, and return its effect.
 
@@ -46,8 +46,8 @@ def _merge_load(
     that a load which stopped halfway is finished under the figures that it started with.
     """
     note = json.loads(warehouse.describe(ledger.name).properties.get(LOAD_UNDER_WAY, "{}"))
-    if note.get("quarter") != quarter.isoformat():
-        note = {"quarter": quarter.isoformat(), "effect": _effect(warehouse, entity, load)}
+    if note.get("load") != (identity := list(map(str, counts))):
+        note = {"load": identity, "effect": _effect(warehouse, entity, load)}
         warehouse.set_properties(ledger.name, {LOAD_UNDER_WAY: json.dumps(note)})
     warehouse.upsert_newer(entity.silver, with_audit_columns(load), [VERSION], BY_ID_RANGE)
     return note["effect"]
@@ -70,24 +70,28 @@ def _reduced_loads(raw: DataFrame, entity: Entity, quarters: Sequence[date]) ->
 def backfill(
     warehouse: Warehouse, entity: Entity, raw: DataFrame, max_loads: int | None = None
 ) -> DataFrame:
-    """Merge the quarters that the ledger lacks, oldest first, and return the ledger.
+    """Merge the quarters that the ledger lacks or that have grown, oldest first; return the ledger.
 
+    A quarter that is merged again adds its inserts and updates to those of its earlier entry.
     ``max_loads`` ends the run early, to fit a maintenance window; the next one carries on.
     """
     ledger = Table(f"backfill_ledger_{entity.name}", key=(QUARTER,))
     if not warehouse.exists(ledger.name):
         warehouse.replace(ledger, literal_rows(warehouse.spark, [], LEDGER_SCHEMA))
 
-    # Both lists have one entry per calendar quarter.
-    entries = warehouse.read(ledger.name).collect()
+    # Both have one entry per calendar quarter.
+    entries = {entry[QUARTER]: tuple(entry) for entry in warehouse.read(ledger.name).collect()}
     arrivals = sorted(raw.groupBy(_quarter_of_arrival()).agg(*pass_counts(entity)).collect())
 
-    finished = {entry[QUARTER] for entry in entries}
-    due = [counts for counts in arrivals if counts[QUARTER] not in finished][:max_loads]
+    due = [each for each in arrivals if entries.get(each[QUARTER], ())[:3] != each][:max_loads]
     loads = _reduced_loads(raw, entity, [counts[QUARTER] for counts in due])
     for counts, load in zip(due, loads, strict=True):
-        effect = _merge_load(warehouse, entity, ledger, counts[QUARTER], load)
-        entries.append((*counts, *effect, warehouse.read(entity.silver.name).count()))
-        warehouse.replace(ledger, literal_rows(warehouse.spark, entries, LEDGER_SCHEMA).coalesce(1))
+        inserted, updated, stale = _merge_load(warehouse, entity, ledger, counts, load)
+        if earlier := entries.get(counts[QUARTER]):
+            inserted, updated = inserted + earlier[3], updated + earlier[4]
+        size = warehouse.read(entity.silver.name).count()
+        entries[counts[QUARTER]] = (*counts, inserted, updated, stale, size)
+        rows = literal_rows(warehouse.spark, entries.values(), LEDGER_SCHEMA)
+        warehouse.replace(ledger, rows.coalesce(1))
         warehouse.discard_superseded()
     return warehouse.read(ledger.name)
