@@ -8,20 +8,25 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.arithmetic import or_zero
-from salesmart.model import GOLD_PREFIX
-from salesmart.operators.frames import union_all
+from salesmart.model import GOLD_PREFIX, schema_of
+from salesmart.operators.frames import literal_rows, union_all
 from salesmart.session import concurrently
 from salesmart.sources.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 256 * 2**20
 
 
-def _differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: ``rows_changed``, the number of rows that only one of the two frames has."""
+def _differing_rows(before: DataFrame, after: DataFrame) -> int:
+    """The number of rows that only one of the two frames has.
+
+    Equal frames have equal sums of row digests, so rows are shuffled only if something is wrong.
+    """
     signed = union_all([before.withColumn("_sign", F.lit(-1)), after.withColumn("_sign", F.lit(1))])
+    digest = F.xxhash64(F.to_json(F.struct(*after.columns))).cast("decimal(20,0)")
+    if not signed.agg(F.sum(F.col("_sign") * digest)).first()[0]:
+        return 0
     balances = signed.groupBy(*after.columns).agg(F.sum("_sign").alias("_balance"))
-    return balances.agg(or_zero(F.sum(F.abs("_balance"))).alias("rows_changed"))
+    return balances.agg(F.sum(F.abs("_balance"))).first()[0]
 
 
 def compact(warehouse: Warehouse, name: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -40,16 +45,14 @@ def compact(warehouse: Warehouse, name: str, file_bytes: int = TARGET_FILE_BYTES
 
     after, info = warehouse.read(name), warehouse.describe(name)
     figures = {
+        "rows_changed": _differing_rows(before, after),
         "stats_rows": info.row_count,
         "files_before": files_before,
         "files_after": len(after.inputFiles()),
         "size_bytes": info.size_bytes,
     }
-    return _differing_rows(before, after).select(
-        F.lit(name).alias("table_name"),
-        "rows_changed",
-        *(F.lit(value).cast("bigint").alias(figure) for figure, value in figures.items()),
-    )
+    columns = schema_of({"table_name": "string", **dict.fromkeys(figures, "bigint")})
+    return literal_rows(warehouse.spark, [(name, *figures.values())], columns)
 
 
 def maintain(
