@@ -11,16 +11,17 @@ are the changes for the next table, so the history is never joined or summed aga
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.arithmetic import money_sum, or_zero
-from salesmart.model import ORDER_ITEMS, ORDERS, STORE_MART, VERSION, Table
+from salesmart.model import ORDER_ITEMS, ORDERS, STORE_MART, VERSION, Entity, Table
 from salesmart.operators.cleaning import valid_records
 from salesmart.operators.facts import is_completed
-from salesmart.operators.frames import named, union_all
+from salesmart.operators.frames import literal_rows, named, union_all
 from salesmart.operators.joins import join_null_safe
 from salesmart.operators.marts import store_kpis_from_totals
 from salesmart.session import concurrently
@@ -36,11 +37,20 @@ STATE_TABLES = (LINE_STATE, ORDER_STATE, CUSTOMER_STATE, STORE_STATE)
 
 PREPARED_BATCH = "salesmart.prepared_batch"
 
+# The stored silver tables are taken in as the batch before the stream's first.
+SEED_BATCH = -1
+
 
 def _pending(table: Table) -> str:
     return f"{table.name}_pending"
 
 
+def _prepared_batch(warehouse: Warehouse) -> str | None:
+    marker = _pending(STORE_STATE)
+    notes = warehouse.describe(marker).properties if warehouse.exists(marker) else {}
+    return notes.get(PREPARED_BATCH)
+
+
 def _newest(*names: str) -> list[Column]:
     return [F.max_by(name, VERSION).alias(name) for name in (*names, VERSION)]
 
@@ -117,16 +127,14 @@ def apply_batch(
     The batch's whole effect is stored before any table changes. If the batch comes again after a
     stop, that stored effect is committed again, which is harmless, instead of being added twice.
     """
-    marker = _pending(STORE_STATE)
-    notes = warehouse.describe(marker).properties if warehouse.exists(marker) else {}
-    if notes.get(PREPARED_BATCH) != str(batch):
+    if _prepared_batch(warehouse) != str(batch):
         is_line = F.col("order_item_id").isNotNull()
         _prepare(
             warehouse,
             new_orders=records.where(~is_line).drop("order_item_id", "revenue"),
             new_lines=records.where(is_line),
         )
-        warehouse.set_properties(marker, {PREPARED_BATCH: str(batch)})
+        warehouse.set_properties(_pending(STORE_STATE), {PREPARED_BATCH: str(batch)})
 
     commits = [
         partial(_commit, warehouse, table, batch, None if table == STORE_STATE else slicing)
@@ -153,6 +161,22 @@ def store_records(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
     return union_all([orders, lines])
 
 
+def _seed_from_silver(warehouse: Warehouse, apply: Callable[[DataFrame, int], None]) -> None:
+    """Before the first batch, take in the orders and lines that batch jobs have already stored."""
+    entities = (ORDERS, ORDER_ITEMS)
+    stored = {each for each in entities if warehouse.exists(each.silver.name)}
+    if not stored or _prepared_batch(warehouse) not in (None, str(SEED_BATCH)):
+        return
+
+    def records(entity: Entity) -> DataFrame:
+        if entity in stored:
+            return warehouse.read(entity.silver.name)
+        return literal_rows(warehouse.spark, [], entity.bronze_schema)
+
+    apply(store_records(*map(records, entities)), SEED_BATCH)
+    warehouse.set_properties(_pending(STORE_STATE), {PREPARED_BATCH: "none"})
+
+
 def keep_store_mart_current(
     warehouse: Warehouse,
     raw_orders: DataFrame,
@@ -160,6 +184,11 @@ def keep_store_mart_current(
     stores: DataFrame,
     slicing: Slicing = BY_ID_RANGE,
 ) -> None:
-    """Bring the stored mart up to date with what is new in the two streams of raw records."""
+    """Bring the stored mart up to date with what is new in the two streams of raw records.
+
+    The first start continues from the stored silver tables, so the streams need only hold what
+    arrived since. Records that silver has too are counted once.
+    """
     apply = partial(apply_batch, warehouse, stores=stores, slicing=slicing)
+    _seed_from_silver(warehouse, apply)
     apply_new(warehouse, store_records(raw_orders, raw_items), STORE_MART.name, apply)
