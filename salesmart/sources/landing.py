@@ -14,27 +14,44 @@ from pyspark.sql.streaming import DataStreamReader
 
 from salesmart.functions.parsing import csv_fields, is_blank, strict_cast
 from salesmart.model import schema_of
+from salesmart.operators.joins import lookup
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Files in parts are named by a digest. The real names lie in this subfolder, which readers skip.
+FILE_NAMES = "_file_names"
+
+# Spark drops a byte-order mark that begins a file, and any line may begin a part. So such a line,
+# and one that begins with the guard itself, is written behind a guard.
+BYTE_ORDER_MARK, GUARD = "\ufeff", "\x1b"
+
+# A JSON string, or else a run of digits so long that the parser could refuse the whole line.
+_LONG_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"?)|([0-9]{300})[0-9]++'
+
+OTHER_FIELDS = "other_fields"
+
 
 def read_lines(
     reader: DataFrameReader | DataStreamReader, folder: str, in_parts: bool = False
 ) -> DataFrame:
     """The ``file_name`` and ``line_text`` of every line in a folder, as a batch or a stream.
 
-    With ``in_parts``, each file is a directory ``file_name=<URL-encoded name>`` whose parts hold
+    With ``in_parts``, each file is a directory ``file_key=<digest of its name>`` whose parts hold
     its lines, which is how many tasks write one large file together.
     """
-    if in_parts:
-        lines = reader.schema("value string, file_name string").text(folder, lineSep="\n")
-        if not lines.isStreaming and not lines.inputFiles():
-            lines = lines.limit(0)  # Without any part, Spark looks for the name inside the files.
-        encoded = F.coalesce("file_name", F.lit(""))
-    else:
+    line = F.col("value")
+    if not in_parts:
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         lines = reader.schema("value string").text(folder)
-        encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return lines.select(F.url_decode(encoded).alias("file_name"), F.col("value").alias("line_text"))
+        return lines.select(name.alias("file_name"), line.alias("line_text"))
+
+    lines = reader.schema("value string, file_key string").text(folder, lineSep="\n")
+    if not lines.isStreaming and not lines.inputFiles():
+        lines = lines.limit(0)  # Without any part, Spark looks for the key inside the files.
+    listing = lines.sparkSession.read.schema("file_key string, file_name string")
+    names = listing.parquet(f"{folder}/{FILE_NAMES}/all").distinct()
+    unguarded = F.when(line.startswith(GUARD), F.substr(line, F.lit(2))).otherwise(line)
+    return lookup(lines, names, "file_key", "left").select("file_name", unguarded.alias("line_text"))
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,9 +70,12 @@ def with_json_object(lines: DataFrame, data_type: str) -> DataFrame:
     """Add ``fields``: the line as a struct or map type, or null unless it is one JSON object.
 
     Spark ignores whatever follows the first value of a line. Reading the line as the first of two
-    array elements makes trailing text an error, unless the line closes that array itself.
+    array elements makes trailing text an error, unless the line closes that array itself. Endless
+    numbers, which fit no type anyway, are shortened first.
     """
-    line = F.col("line_text")
+    text = F.col("line_text")
+    shortened = F.regexp_replace(text, _LONG_NUMBER, "$1$2")
+    line = F.when(F.octet_length(text) > 1000, shortened).otherwise(text)
     alone, paired = (F.concat(F.lit("["), line, F.lit(end)) for end in ("]", ",null]"))
     parsed = _parsed_once(lines, F.from_json(paired, f"array<{data_type}>", STRICT_JSON))
     is_whole = (F.size("fields") == 2) & (~line.contains("]") | (F.json_array_length(alone) == 1))
@@ -77,6 +97,16 @@ def parse_json_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return _typed(with_json_object(lines, f"struct<{members}>"), columns)
 
 
+def parse_evolving_json_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Like ``parse_json_lines``, with every other member that isn't null in a map ``other_fields``.
+
+    A string is kept as its decoded text, and any other value as compact JSON.
+    """
+    parsed = with_json_object(lines, "map<string,string>")
+    others = F.map_filter("fields", lambda name, value: value.isNotNull() & ~name.isin(*columns))
+    return _typed(parsed.withColumn(OTHER_FIELDS, others), columns)
+
+
 def parse_csv_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Read ``line_text`` as CSV records with exactly these fields, skipping header lines.
 

@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.model import ARRIVAL
+from salesmart.operators.cleaning import breaks
+from salesmart.operators.ranking import with_position
+from salesmart.sources.landing import BYTE_ORDER_MARK, FILE_NAMES, GUARD
 
 WAVES = 3
 
@@ -29,6 +32,14 @@ def in_waves(
     return [rows.where((place > low) & (place <= high)) for low, high in pairwise(bounds)]
 
 
+def in_halves_by_name(lines: DataFrame) -> list[DataFrame]:
+    """The lines of the earlier half of the files, by name, and those of the others."""
+    names = lines.select("file_name").distinct()
+    earlier = with_position(names, ["file_name"]).where(F.col("position") <= names.count() / 2)
+    is_later = F.col("file_name") > F.lit(earlier.agg(F.max("file_name")).first()[0])
+    return [lines.where(breaks(is_later)), lines.where(is_later)]
+
+
 def deliver_records(rows: DataFrame, folder: str) -> None:
     """Add the rows to a folder as Parquet files."""
     rows.write.parquet(folder, mode="append")
@@ -36,5 +47,11 @@ def deliver_records(rows: DataFrame, folder: str) -> None:
 
 def deliver_lines(lines: DataFrame, folder: str) -> None:
     """Add archived lines to a folder as text files, laid out for ``read_lines(in_parts=True)``."""
-    files = lines.select(F.url_encode("file_name").alias("file_name"), "line_text")
-    files.write.partitionBy("file_name").mode("append").text(folder)
+    line = F.col("line_text")
+    key = F.concat_ws("", F.lit("f"), F.sha2("file_name", 256)).alias("file_key")
+    # The names go first, so that no reader meets a part whose name is unknown.
+    names = lines.select("file_name").distinct().select(key, "file_name")
+    names.write.parquet(f"{folder}/{FILE_NAMES}/all", mode="append")
+    needs_guard = line.startswith(BYTE_ORDER_MARK) | line.startswith(GUARD)
+    guarded = F.when(needs_guard, F.concat(F.lit(GUARD), line)).otherwise(line).alias("line_text")
+    lines.select(key, guarded).write.partitionBy("file_key").mode("append").text(folder)

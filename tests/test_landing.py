@@ -11,9 +11,12 @@ from hypothesis import strategies as st
 from salesmart.model import CUSTOMERS, ORDERS
 from salesmart.operators.frames import literal_rows
 from salesmart.plans.bronze import load_landed_files
+from salesmart.plans.queries import bronze_load_customers
 from salesmart.plans.silver import landed_records
+from salesmart.quality.queries import order_files_schema_drift
 from salesmart.sources.landing import parse_csv_lines, parse_json_lines, read_lines
-from tests.support import final_plan
+from salesmart.streaming.queries import bronze_ingest_orders
+from tests.support import final_plan, rows_of, write_tables
 
 COLUMNS = {"a": "string", "b": "string", "c": "string"}
 FIELD = st.text(' \t,"\\#\'xé\U0001f600', max_size=6)
@@ -85,3 +88,17 @@ def test_a_new_load_of_files_replaces_the_earlier_one(spark, warehouse, tmp_path
 
     assert load(1, 1) == [(1, 30, "week 5+6.csv")] * 2
     assert load(2) == [(2, 30, "week 5+6.csv")]
+
+
+def test_long_names_leading_marks_and_endless_numbers_survive_delivery(spark, tmp_path):
+    name, digits = "Заказы/" * 29, "7" * 1200
+    order = f'{{"order_id": {digits}, "store_id": 3, "channel": "\\"{digits}"}}'
+    customers = [(name, 1, "\ufeff1,A,,,,,,"), (name, 2, "\ufeff1,A,,,,,,"), (name, 3, "\x1b")]
+    tables = {"landing_order_files": [(name, 1, order)], "landing_customer_files": customers}
+    folder = write_tables(tmp_path, tables)
+
+    orders = bronze_ingest_orders(spark, folder).select("order_id", "store_id", "channel", "file_name")
+    assert rows_of(orders) == [(None, 3, f'"{digits}', name)]
+    assert order_files_schema_drift(spark, folder).count() == 3
+    loaded = bronze_load_customers(spark, folder).select("customer_id", "file_name", "corrupt_line")
+    assert rows_of(loaded) == [(None, name, "\x1b"), (None, name, None), (None, name, None)]
