@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from salesmart.model import Entity
+from salesmart.model import Entity, Table
 from salesmart.plans.silver import merge_raw
-from salesmart.sources.landing import PARSERS, read_lines
+from salesmart.sources.landing import OTHER_FIELDS, PARSERS, parse_evolving_json_lines, read_lines
 from salesmart.sources.layout import BY_ID_RANGE, Slicing
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.runner import append_new, apply_new, file_reader, watch_records
@@ -29,6 +30,33 @@ def ingest_files(
     return append_new(warehouse, PARSERS[file_format](lines, entity.columns), entity.landed)
 
 
+def seen_fields(entity: Entity) -> Table:
+    """The record of the undeclared members seen so far, each with the last file that held it."""
+    return Table(f"seen_fields_{entity.name}", key=("field_name",))
+
+
+def ingest_evolving_files(
+    warehouse: Warehouse, entity: Entity, folder: str, in_parts: bool = False
+) -> DataFrame:
+    """Append a folder's new JSON files to ``bronze_evolving_<entity>``, undeclared members included.
+
+    Such a member is read as ``other_fields['<name>']``, which is null where a line lacks it. So a
+    new one changes no schema and reloads nothing. Its name is added to ``seen_fields``.
+    """
+    spark, name = warehouse.spark, f"bronze_evolving_{entity.name}"
+    lines = read_lines(file_reader(spark), folder, in_parts)
+    table = append_new(warehouse, parse_evolving_json_lines(lines, entity.columns), name)
+
+    def record(batch: DataFrame, _number: int) -> None:
+        members = batch.select(F.explode(F.map_keys(OTHER_FIELDS)).alias("field_name"), "file_name")
+        sightings = members.groupBy("field_name").agg(F.max("file_name").alias("last_file"))
+        warehouse.upsert_newer(seen_fields(entity), sightings, ["last_file"])
+
+    appended = file_reader(spark).schema(table.schema).parquet(warehouse.describe(name).location)
+    apply_new(warehouse, appended.select(OTHER_FIELDS, "file_name"), seen_fields(entity).name, record)
+    return table
+
+
 def keep_silver_current(
     warehouse: Warehouse, entity: Entity, raw: DataFrame, slicing: Slicing = BY_ID_RANGE
 ) -> None:

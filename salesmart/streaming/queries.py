@@ -14,13 +14,16 @@ from salesmart.functions.arithmetic import or_zero
 from salesmart.model import ORDER_ITEMS, ORDERS
 from salesmart.operators.frames import named
 from salesmart.operators.star import Star
+from salesmart.plans import incremental
 from salesmart.session import scratch_folder
 from salesmart.sources.folder import InputFolder, open_star
-from salesmart.sources.replay import deliver_lines, deliver_records, in_waves
+from salesmart.sources.landing import OTHER_FIELDS
+from salesmart.sources.replay import deliver_lines, deliver_records, in_halves_by_name, in_waves
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.ingest import ingest_files, keep_silver_current
+from salesmart.streaming.ingest import ingest_evolving_files, ingest_files, keep_silver_current
 from salesmart.streaming.pass_rates import monitor_pass_rates, pass_rate_table
 from salesmart.streaming.replica import StreamingReplica
+from salesmart.streaming.revenue_mart import keep_revenue_mart_current
 from salesmart.streaming.runner import watch_records
 from salesmart.streaming.store_mart import keep_store_mart_current
 
@@ -35,6 +38,16 @@ def bronze_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(ORDERS.landed)
 
 
+def ingest_evolving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the JSON order files with all the members that they add; list each line's members."""
+    warehouse, inbox = Warehouse.scratch(spark), scratch_folder(spark, "inbox")
+    for wave in in_halves_by_name(InputFolder(spark, data_dir).read(model.LANDED_ORDERS)):
+        deliver_lines(wave, inbox)
+        table = ingest_evolving_files(warehouse, ORDERS, inbox, in_parts=True)
+    members = F.explode_outer(OTHER_FIELDS).alias("field_name", "field_value")
+    return table.select(*ORDERS.columns, "file_name", "corrupt_line", members)
+
+
 def stream_ingest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving order lines to a bronze table exactly once; give its daily control totals."""
     warehouse, inbox = Warehouse.scratch(spark), scratch_folder(spark, "inbox")
@@ -81,6 +94,18 @@ def stream_store_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(model.STORE_MART.name)
 
 
+def stream_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the revenue mart current from streams of orders, lines and products, and return it."""
+    warehouse, folder = Warehouse.scratch(spark), InputFolder(spark, data_dir)
+    inboxes = {entity: scratch_folder(spark, "inbox") for entity in incremental.INPUTS}
+    streams = {each: watch_records(spark, inboxes[each], each.bronze_schema) for each in inboxes}
+    for wave in zip(*(in_waves(folder.read(entity.bronze)) for entity in inboxes), strict=True):
+        for records, inbox in zip(wave, inboxes.values(), strict=True):
+            deliver_records(records, inbox)
+        keep_revenue_mart_current(warehouse, streams, folder.read(model.CALENDAR))
+    return warehouse.read(model.REVENUE_MART.name)
+
+
 def stream_customer_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the customer change feed to a copy of the silver customers, and return the copy."""
     star, inbox = open_star(spark, data_dir), scratch_folder(spark, "inbox")

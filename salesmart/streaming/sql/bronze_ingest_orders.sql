@@ -1 +1 @@
-SELECT * EXCLUDE (line_no) FROM landed_orders
+SELECT * EXCLUDE (line_no, object) FROM landed_orders

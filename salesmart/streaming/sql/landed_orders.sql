@@ -12,5 +12,6 @@ SELECT TRY_CAST(regexp_extract(object ->> 'order_id', '^-?\d+$') AS BIGINT) AS o
        object ->> 'channel' AS channel,
        file_name,
        line_no,
+       object,
        if(object IS NULL, line_text, NULL) AS corrupt_line
 FROM objects

@@ -1,5 +1,7 @@
 """Streams must end in the same tables for any order of arrival, batch size and stop."""
 
+import os
+import time
 from datetime import timedelta
 from decimal import Decimal
 
@@ -7,16 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import model
-from salesmart.model import CUSTOMERS, ORDER_ITEMS, ORDERS, STORE_MART
+from salesmart.model import CUSTOMERS, ORDER_ITEMS, ORDERS, REVENUE_MART, STORE_MART
 from salesmart.operators.frames import union_all
 from salesmart.operators.star import Star
+from salesmart.plans import incremental
 from salesmart.plans.bronze import load_bronze
+from salesmart.plans.silver import refresh_silver
+from salesmart.sources.folder import EARLIER_RUN
 from salesmart.sources.layout import Slicing
 from salesmart.sources.replay import deliver_records, in_waves
 from salesmart.streaming import store_mart
-from salesmart.streaming.ingest import ingest_files, keep_silver_current
+from salesmart.streaming.ingest import ingest_evolving_files, ingest_files, keep_silver_current
 from salesmart.streaming.pass_rates import monitor_pass_rates
 from salesmart.streaming.replica import StreamingReplica
+from salesmart.streaming.revenue_mart import keep_revenue_mart_current
 from salesmart.streaming.runner import watch_records
 from tests.support import Tables, assert_same_rows, line, order, rows_of, run_spec, stopping, store
 
@@ -35,8 +41,8 @@ def shuffled(spark, awkward, tmp_path):
     return stream
 
 
-def switches_a_slice(statement, **_):
-    return "PARTITION (" in statement
+def switches_slices(statement, **_):
+    return statement.startswith("ALTER VIEW")
 
 
 def test_waves_hold_every_row_once(awkward):
@@ -72,9 +78,9 @@ def test_a_table_loaded_in_batch_is_not_taken_over_by_a_stream(awkward, warehous
     assert_same_rows(warehouse.read(ORDERS.bronze), awkward.read(ORDERS.bronze))
 
 
-def test_silver_stream_survives_a_stop_between_slices(awkward, warehouse, shuffled):
+def test_silver_stream_survives_a_stop_before_its_switch(awkward, warehouse, shuffled):
     raw = shuffled(ORDERS.bronze)
-    with stopping(warehouse, "sql", when=switches_a_slice, after=4):
+    with stopping(warehouse, "sql", when=switches_slices, after=1):
         keep_silver_current(warehouse, ORDERS, raw, SMALL_SLICES)
     keep_silver_current(warehouse, ORDERS, raw, SMALL_SLICES)
     warehouse.discard_superseded(timedelta(0))
@@ -85,7 +91,7 @@ def test_replica_ignores_the_order_of_changes(awkward, warehouse, shuffled):
     replica = StreamingReplica(warehouse, CUSTOMERS, SMALL_SLICES)
     customers, changes = Star.from_bronze(awkward).customers, shuffled(model.CUSTOMER_FEED)
     replica.start_from(customers)
-    with stopping(warehouse, "sql", when=switches_a_slice, after=4):
+    with stopping(warehouse, "sql", when=switches_slices, after=1):
         replica.follow(changes)
     replica.start_from(customers)
     replica.follow(changes)
@@ -110,7 +116,7 @@ def test_store_mart_survives_a_stop_in_every_phase(awkward, warehouse, shuffled)
 
     with stopping(warehouse, "replace", lambda table, *_: "customers" in table.name, after=1):
         run()
-    with stopping(warehouse, "sql", when=switches_a_slice, after=4):
+    with stopping(warehouse, "sql", when=switches_slices, after=1):
         run()
     with stopping(warehouse, "discard_superseded"):
         run()
@@ -132,3 +138,61 @@ def test_store_mart_is_right_after_every_batch(spark, warehouse):
         store_mart.apply_batch(warehouse, store_mart.store_records(*raw), batch, stores)
         figures = ("store_id", "total_orders", "unique_customers", "total_revenue")
         assert rows_of(warehouse.read(STORE_MART.name).select(*figures)) == expected
+
+
+def test_a_file_dated_long_before_the_others_lands_once(spark, warehouse, tmp_path):
+    def deliver(order_id, days_old):
+        known = set(tmp_path.iterdir())
+        arrived = Tables(spark, bronze_orders=[order(order_id, order_id)]).read(ORDERS.bronze)
+        deliver_records(arrived, str(tmp_path))
+        for path in set(tmp_path.iterdir()) - known:
+            os.utime(path, (time.time() - days_old * 86_400,) * 2)
+
+    for order_id, days_old in ((1, 0), (2, 30), (3, 0)):
+        deliver(order_id, days_old)
+        ingest_files(warehouse, ORDERS, str(tmp_path), "parquet")
+        keep_silver_current(warehouse, ORDERS, watch_records(spark, str(tmp_path), ORDERS.bronze_schema))
+    for name in (ORDERS.bronze, ORDERS.silver.name):
+        assert rows_of(warehouse.read(name).select("order_id")) == [(1,), (2,), (3,)]
+
+
+def test_new_members_are_kept_and_recorded_without_reloading(warehouse, tmp_path):
+    (tmp_path / "a.json").write_text('{"order_id": 1, "gift": null, "note": "{ a }"}')
+    first = set(ingest_evolving_files(warehouse, ORDERS, str(tmp_path)).inputFiles())
+    (tmp_path / "b.json").write_text('{"order_id": 2, "Note": {"z": [1, null], "a": " "}}')
+    table = ingest_evolving_files(warehouse, ORDERS, str(tmp_path))
+    members = table.selectExpr("order_id", "other_fields['note'] AS a", "other_fields['Note'] AS b")
+    assert rows_of(members) == [(1, "{ a }", None), (2, None, '{"z":[1,null],"a":" "}')]
+    assert rows_of(warehouse.read("seen_fields_orders")) == [("Note", "b.json"), ("note", "a.json")]
+    assert first < set(table.inputFiles())
+
+
+@pytest.fixture
+def later(spark, awkward, tmp_path):
+    """Streams only what arrived of an entity after the earlier batch run."""
+
+    def stream(entity):
+        folder = str(tmp_path / entity.name)
+        deliver_records(awkward.since(EARLIER_RUN).read(entity.bronze), folder)
+        return watch_records(spark, folder, entity.bronze_schema)
+
+    return stream
+
+
+def test_store_mart_continues_from_a_batch_refresh(awkward, warehouse, later):
+    refresh_silver(warehouse, awkward.before(EARLIER_RUN), [ORDERS, ORDER_ITEMS])
+    inputs = later(ORDERS), later(ORDER_ITEMS), Star.from_bronze(awkward).stores
+    with stopping(warehouse, "replace", lambda table, *_: "customers" in table.name, after=1):
+        store_mart.keep_store_mart_current(warehouse, *inputs)
+    store_mart.keep_store_mart_current(warehouse, *inputs)
+    assert_same_rows(warehouse.read(STORE_MART.name), run_spec(awkward.path, STORE_MART.name))
+
+
+def test_revenue_mart_continues_from_a_batch_refresh_and_after_a_stop(awkward, warehouse, later):
+    star = refresh_silver(warehouse, awkward.before(EARLIER_RUN), incremental.INPUTS)
+    warehouse.replace(REVENUE_MART, star.revenue_mart)
+    streams = {entity: later(entity) for entity in incremental.INPUTS}
+    with stopping(warehouse, "apply_changes"):
+        keep_revenue_mart_current(warehouse, streams, star.calendar)
+    keep_revenue_mart_current(warehouse, streams, star.calendar)
+    assert_same_rows(warehouse.read(REVENUE_MART.name), run_spec(awkward.path, REVENUE_MART.name))
