@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import model
 from salesmart.monitoring.drift import DRIFT_THRESHOLD
-from salesmart.monitoring.monitor import monitor_customer_mart
+from salesmart.monitoring.monitor import monitor_customer_mart, monitor_history
+from salesmart.operators.frames import literal_rows
 from salesmart.operators.star import Star
 from salesmart.plans import governance
 from salesmart.plans.backfill import backfill
@@ -25,17 +26,23 @@ from salesmart.reports.stored import FILTER_COLUMNS, REPORTS, stored_report
 from salesmart.session import build_session
 from salesmart.sources.folder import InputFolder
 from salesmart.sources.landing import PARSERS, read_numbered_lines
-from salesmart.sources.layout import BY_ID_RANGE
 from salesmart.sources.serving import URL_SETTING, ServingDatabase
 from salesmart.sources.synthetic import InventedChain
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.ingest import FORMATS, ingest_files, keep_silver_current
+from salesmart.streaming.ingest import (
+    FORMATS,
+    ingest_evolving_files,
+    ingest_files,
+    keep_silver_current,
+)
 from salesmart.streaming.pass_rates import monitor_pass_rates, pass_rate_table
 from salesmart.streaming.replica import StreamingReplica
+from salesmart.streaming.revenue_mart import keep_revenue_mart_current
 from salesmart.streaming.runner import watch_records
 from salesmart.streaming.store_mart import keep_store_mart_current
 
 GATE_FAILED = 3
+EVOLVING_JSON = "evolving-json"
 
 ENTITIES = {entity.name: entity for entity in model.ENTITIES}
 MARTS = {table.name: table for table in model.MARTS}
@@ -72,8 +79,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> int:
 
     warehouse = _warehouse(spark, args)
     source = InputFolder(spark, args.input) if args.input else warehouse
-    serving, slicing = ServingDatabase.from_session(spark), BY_ID_RANGE if args.sliced else None
-    outcome = run_refresh(source, warehouse, serving, stages, slicing=slicing)
+    serving = ServingDatabase.from_session(spark) if can_publish else None
+    outcome = run_refresh(source, warehouse, serving, stages, run_no=args.run_no)
     _emit(run_report(warehouse, outcome), args)
     return GATE_FAILED if outcome.failures else 0
 
@@ -94,7 +101,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append the files of a folder that were not seen before to a bronze table."""
-    table = ingest_files(_warehouse(spark, args), ENTITIES[args.entity], args.folder, args.format)
+    warehouse, entity = _warehouse(spark, args), ENTITIES[args.entity]
+    if args.format == EVOLVING_JSON:
+        table = ingest_evolving_files(warehouse, entity, args.folder)
+    else:
+        table = ingest_files(warehouse, entity, args.folder, args.format)
     _emit(table.groupBy().count(), args)
 
 
@@ -126,6 +137,14 @@ def _follow_stores(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def _follow_revenue(spark: SparkSession, args: Namespace) -> None:
+    """Update silver and the revenue mart from new Parquet files of orders, lines and products."""
+    warehouse = _warehouse(spark, args)
+    folders = {model.ORDERS: args.orders, model.ORDER_ITEMS: args.items, model.PRODUCTS: args.products}
+    streams = {each: watch_records(spark, folders[each], each.bronze_schema) for each in folders}
+    keep_revenue_mart_current(warehouse, streams, warehouse.read(model.CALENDAR))
+
+
 def _follow_customers(spark: SparkSession, args: Namespace) -> None:
     """Apply new Parquet files of customer changes to the customer replica."""
     warehouse = _warehouse(spark, args)
@@ -146,9 +165,18 @@ def _maintain(spark: SparkSession, args: Namespace) -> None:
     _emit(maintain(_warehouse(spark, args)), args)
 
 
+def _retired(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no table uses any more, for a retention job to remove."""
+    warehouse = _warehouse(spark, args)
+    rows = [(name, each) for name in warehouse.table_names() for each in warehouse.retired_folders(name)]
+    _emit(literal_rows(spark, rows, "table_name string, folder string"), args)
+
+
 def _monitor(spark: SparkSession, args: Namespace) -> None:
-    """Profile the customer mart and measure its drift in the last refresh."""
-    _emit(monitor_customer_mart(_warehouse(spark, args), args.threshold), args)
+    """Record the customer mart's profile and drift as a run, and show the history of all runs."""
+    warehouse = _warehouse(spark, args)
+    monitor_customer_mart(warehouse, args.threshold, args.run_no)
+    _emit(monitor_history(warehouse).orderBy("run_no", "column_name"), args)
 
 
 def _govern(spark: SparkSession, args: Namespace) -> None:
@@ -207,7 +235,11 @@ def build_parser() -> ArgumentParser:
     refresh = command("refresh", _refresh)
     refresh.add_argument("--input", help="folder of raw tables; by default the stored ones")
     refresh.add_argument("--stage", action="append", choices=STAGES, default=[])
-    refresh.add_argument("--sliced", action="store_true", help="lay silver out for small merges")
+
+    monitor = command("monitor", _monitor)
+    monitor.add_argument("--threshold", type=float, default=DRIFT_THRESHOLD)
+    for recording in (refresh, monitor):
+        recording.add_argument("--run-no", type=int, help="the run to retry; by default a new one")
 
     restate = command("restate", _restate)
     restate.add_argument("--input", required=True, help="folder of raw tables")
@@ -221,7 +253,7 @@ def build_parser() -> ArgumentParser:
     ingest = command("ingest", _ingest)
     ingest.add_argument("entity", choices=ENTITIES)
     ingest.add_argument("folder")
-    ingest.add_argument("--format", required=True, choices=FORMATS)
+    ingest.add_argument("--format", required=True, choices=(*FORMATS, EVOLVING_JSON))
 
     merge = command("merge", _merge)
     merge.add_argument("entity", choices=ENTITIES)
@@ -232,9 +264,11 @@ def build_parser() -> ArgumentParser:
     follow.add_argument("entity", choices=ENTITIES)
     follow.add_argument("folder")
 
-    follow_stores = command("follow-stores", _follow_stores)
-    follow_stores.add_argument("--orders", required=True, metavar="FOLDER")
-    follow_stores.add_argument("--items", required=True, metavar="FOLDER")
+    follow_revenue = command("follow-revenue", _follow_revenue)
+    follow_revenue.add_argument("--products", required=True, metavar="FOLDER")
+    for following in (follow_revenue, command("follow-stores", _follow_stores)):
+        following.add_argument("--orders", required=True, metavar="FOLDER")
+        following.add_argument("--items", required=True, metavar="FOLDER")
 
     audit = command("audit", _audit)
     audit.add_argument("name", choices=AUDITS)
@@ -243,7 +277,7 @@ def build_parser() -> ArgumentParser:
     command("follow-customers", _follow_customers).add_argument("folder")
     command("sync", _sync).add_argument("mart", choices=MARTS)
     command("maintain", _maintain)
-    command("monitor", _monitor).add_argument("--threshold", type=float, default=DRIFT_THRESHOLD)
+    command("retired", _retired)
     command("govern", _govern).add_argument("--input", help="folder with the group_members table")
 
     report = command("report", _report)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -9,14 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.model import CUSTOMER_MART, ORDER_ITEMS
 from salesmart.monitoring.drift import DRIFT_THRESHOLD, numeric_drift, segment_moves
-from salesmart.monitoring.monitor import store_profile, store_segment_drift
+from salesmart.monitoring.monitor import (
+    MEASURES,
+    monitor_history,
+    store_profile,
+    store_segment_drift,
+)
 from salesmart.monitoring.profile import sketched_profile
 from salesmart.operators.changes import change_feed
+from salesmart.plans.refresh import run_refresh
 from salesmart.session import checkpoint, concurrently
 from salesmart.sources.folder import EARLIER_RUN, InputFolder, open_star
 from salesmart.sources.warehouse import Warehouse
 
 LAST_FEED = date(2025, 1, 8)
+EARLIER_RUNS = (date(2024, 7, 1), EARLIER_RUN)
 
 
 def _customer_marts(spark: SparkSession, data_dir: str, earlier: date) -> list[DataFrame]:
@@ -31,7 +39,7 @@ def _customer_marts(spark: SparkSession, data_dir: str, earlier: date) -> list[D
 def rfm_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the exact profile of every column of the customer mart."""
     mart = checkpoint(open_star(spark, data_dir).customer_mart)
-    return store_profile(Warehouse.scratch(spark), CUSTOMER_MART.name, mart)
+    return store_profile(Warehouse.scratch(spark), mart)
 
 
 def approx_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +65,7 @@ def rfm_segment_drift(
 def rfm_numeric_drift(spark: SparkSession, data_dir: str, earlier: date = EARLIER_RUN) -> DataFrame:
     """How recency, frequency, spend and score shifted since an earlier run."""
     baseline, current = _customer_marts(spark, data_dir, earlier)
-    return numeric_drift(baseline, current, ["recency_days", "frequency", "monetary", "rfm_score"])
+    return numeric_drift(baseline, current, MEASURES)
 
 
 def segment_migration(spark: SparkSession, data_dir: str, earlier: date = EARLIER_RUN) -> DataFrame:
@@ -69,3 +77,13 @@ def rfm_change_feed(spark: SparkSession, data_dir: str, earlier: date = LAST_FEE
     """The row-level changes of the customer mart since an earlier run, for downstream copies."""
     old, new = _customer_marts(spark, data_dir, earlier)
     return change_feed(old, new, CUSTOMER_MART.key)
+
+
+def monitored_refresh_history(
+    spark: SparkSession, data_dir: str, earlier: Sequence[date] = EARLIER_RUNS
+) -> DataFrame:
+    """Refresh as on each earlier day and as today, and return what the monitor kept of the runs."""
+    warehouse, stages = Warehouse.scratch(spark), ("silver", "gold", "monitor")
+    for run_no, day in enumerate([*earlier, None], 1):
+        run_refresh(InputFolder(spark, data_dir, end=day), warehouse, None, stages, run_no=run_no)
+    return monitor_history(warehouse)

@@ -6,13 +6,15 @@ Jobs that need an earlier state first build it from the records that arrived bef
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import model
+from salesmart.functions.arithmetic import MONEY, money_sum
 from salesmart.model import Entity, Table
-from salesmart.operators.changes import change_counts
+from salesmart.operators.changes import change_counts, compare
 from salesmart.operators.facts import is_completed
 from salesmart.operators.frames import named, union_all
 from salesmart.operators.joins import lookup
@@ -33,10 +35,9 @@ from salesmart.plans.silver import (
     refresh_silver,
 )
 from salesmart.quality.records import pass_rates
-from salesmart.session import checkpoint, scratch_folder
+from salesmart.session import checkpoint, concurrently, scratch_folder
 from salesmart.sources.folder import EARLIER_RUN, InputFolder, open_star
 from salesmart.sources.landing import read_lines
-from salesmart.sources.layout import BY_ID_RANGE
 from salesmart.sources.replay import deliver_lines
 from salesmart.sources.serving import ServingDatabase
 from salesmart.sources.warehouse import Warehouse
@@ -53,10 +54,20 @@ def _stored_mart(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return Warehouse.scratch(spark).replace(table, open_star(spark, data_dir).mart(table))
 
 
+def _refreshed(warehouse: Warehouse, bronze: InputFolder) -> dict[Table, DataFrame]:
+    """Refresh silver and gold, and give their nine tables as they then are."""
+    star = refresh_silver(warehouse, bronze)
+    refresh_gold(warehouse, star)
+    silver = {entity.silver: star.silver(entity) for entity in model.ENTITIES}
+    return silver | {table: warehouse.read(table.name) for table in model.MARTS}
+
+
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch job, and report on every bronze, silver and gold table."""
-    warehouse, serving = Warehouse.scratch(spark), ServingDatabase.from_session(spark)
-    return run_report(warehouse, run_refresh(InputFolder(spark, data_dir), warehouse, serving))
+    warehouse, stages = Warehouse.scratch(spark), ("bronze", "silver", "gold", "gate", "publish")
+    with ServingDatabase.from_session(spark) as serving:
+        outcome = run_refresh(InputFolder(spark, data_dir), warehouse, serving, stages)
+    return run_report(warehouse, outcome)
 
 
 def refresh_rerun_after_stop(
@@ -64,16 +75,9 @@ def refresh_rerun_after_stop(
 ) -> DataFrame:
     """Refresh again on grown input, stopping halfway once, and count the changes per table."""
     warehouse, folder = Warehouse.scratch(spark), InputFolder(spark, data_dir)
-
-    def run(bronze: InputFolder) -> dict[Table, DataFrame]:
-        star = refresh_silver(warehouse, bronze)
-        refresh_gold(warehouse, star)
-        silver = {entity.silver: star.silver(entity) for entity in model.ENTITIES}
-        return silver | {table: warehouse.read(table.name) for table in model.MARTS}
-
-    before = run(folder.before(earlier))
+    before = _refreshed(warehouse, folder.before(earlier))
     refresh_silver(warehouse, folder, [model.CUSTOMERS, model.PRODUCTS])
-    after = run(folder)
+    after = _refreshed(warehouse, folder)
     return union_all(
         change_counts(before[table], rows, table.key).select(
             F.lit(table.name).alias("table_name"), "*"
@@ -82,11 +86,51 @@ def refresh_rerun_after_stop(
     )
 
 
+def landed_files_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take landed customer and order files through to the marts, and refresh once more from bronze.
+
+    Gives each silver and gold table's size and revenue before the files and at the end, and the
+    number of its rows that changed.
+    """
+    warehouse, folder = Warehouse.scratch(spark), InputFolder(spark, data_dir)
+    before = _refreshed(warehouse, folder)
+
+    def merge(entity: Entity, lines: str, file_format: str) -> None:
+        records = landed_records(folder.read(lines), entity, file_format)
+        overwrite_records(warehouse, entity, records, "landing")
+
+    landings = [
+        partial(merge, model.ORDERS, model.LANDED_ORDERS, "json"),
+        partial(merge, model.CUSTOMERS, model.LANDED_CUSTOMERS, "csv"),
+    ]
+    concurrently(spark, landings)
+    run_refresh(folder, warehouse, None, ("calendar", "gold"))
+
+    def account(table: Table, after: DataFrame) -> DataFrame:
+        def amount(state: str) -> Column:
+            revenue = model.MART_REVENUE.get(table.name)
+            return (money_sum(f"{state}.{revenue}") if revenue else F.lit(None)).cast(MONEY)
+
+        return compare(before[table], after.drop(model.VERSION), table.key).agg(
+            *named(
+                table_name=F.lit(table.name),
+                rows_before=F.count("old"),
+                rows_after=F.count("new"),
+                updated=F.count_if(F.col("action") == "updated"),
+                amount_before=amount("old"),
+                amount_after=amount("new"),
+            )
+        )
+
+    return union_all(account(*each) for each in _refreshed(warehouse, folder).items())
+
+
 def gated_publish_after_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside rows with broken keys or prices, rebuild the marts, and publish if all is well."""
-    warehouse, serving = Warehouse.scratch(spark), ServingDatabase.from_session(spark)
+    warehouse = Warehouse.scratch(spark)
     stages = ("silver", "quarantine", "gold", "gate", "publish")
-    outcome = run_refresh(InputFolder(spark, data_dir), warehouse, serving, stages)
+    with ServingDatabase.from_session(spark) as serving:
+        outcome = run_refresh(InputFolder(spark, data_dir), warehouse, serving, stages)
     return stored_totals(warehouse).select(
         "table_name",
         "row_count",
@@ -99,12 +143,13 @@ def gated_publish_after_quarantine(spark: SparkSession, data_dir: str) -> DataFr
 def publish_marts(spark: SparkSession, data_dir: str, earlier: date = EARLIER_RUN) -> DataFrame:
     """Publish earlier marts, swap in the current ones, and total up the serving database."""
     warehouse, folder = Warehouse.scratch(spark), InputFolder(spark, data_dir)
-    serving, stages = ServingDatabase.from_session(spark), ("silver", "gold", "publish")
-    run_refresh(folder.before(earlier), warehouse, serving, stages)
-    first = checkpoint(served_totals(serving))
-    run_refresh(folder.since(earlier), warehouse, serving, stages)
-    previous = first.select("table_name", F.col("row_count").alias("previous_rows"))
-    return previous.join(served_totals(serving), "table_name", "right")
+    stages = ("silver", "gold", "publish")
+    with ServingDatabase.from_session(spark) as serving:
+        run_refresh(folder.before(earlier), warehouse, serving, stages)
+        first = checkpoint(served_totals(serving))
+        run_refresh(folder.since(earlier), warehouse, serving, stages)
+        previous = first.select("table_name", F.col("row_count").alias("previous_rows"))
+        return checkpoint(previous.join(served_totals(serving), "table_name", "right"))
 
 
 def nightly_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +225,7 @@ def upsert_order_items(
 def merge_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed order files into the silver orders, and say what they did to each row."""
     warehouse, folder = Warehouse.scratch(spark), InputFolder(spark, data_dir)
-    refresh_silver(warehouse, folder, [model.ORDERS], BY_ID_RANGE)
+    refresh_silver(warehouse, folder, [model.ORDERS])
     landed = landed_records(folder.read(model.LANDED_ORDERS), model.ORDERS, "json")
     return overwrite_and_trace(warehouse, model.ORDERS, landed, "landing").drop(model.VERSION)
 
@@ -259,7 +304,7 @@ def incremental_revenue_mart(
 ) -> DataFrame:
     """Update an earlier revenue mart from what arrived since, and show the restated cells."""
     warehouse, folder = Warehouse.scratch(spark), InputFolder(spark, data_dir)
-    star = refresh_silver(warehouse, folder.before(earlier), incremental.INPUTS, BY_ID_RANGE)
+    star = refresh_silver(warehouse, folder.before(earlier), incremental.INPUTS)
     before = warehouse.replace(model.REVENUE_MART, star.revenue_mart)
     incremental.refresh_revenue_incrementally(warehouse, folder.since(earlier))
     return incremental.restatements(before, warehouse.read(model.REVENUE_MART.name))

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import model
 from salesmart.plans.gold import refresh_gold
+from salesmart.plans.refresh import run_refresh
 from salesmart.plans.silver import refresh_silver
 from salesmart.quality import audits, gate, integrity, records
-from salesmart.quality.quarantine import store_rejected
-from salesmart.sources.folder import InputFolder, open_star
+from salesmart.quality.quarantine import RELEASES, store_rejected
+from salesmart.sources.folder import EARLIER_RUN, InputFolder, open_star
 from salesmart.sources.warehouse import Warehouse
 
+LOAD_ENDS = (date(2023, 1, 15), EARLIER_RUN)
+
 
 def quality_gate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver tables and give the results of the nine checks on them."""
@@ -83,3 +90,17 @@ def price_band_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_band_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sold lines priced outside the band around the list price in force on their day."""
     return audits.prices_when_sold(open_star(spark, data_dir))
+
+
+def quarantine_release(
+    spark: SparkSession, data_dir: str, load_ends: Sequence[date] = LOAD_ENDS
+) -> DataFrame:
+    """Screen silver after each of several loads, and list the orders and lines that each frees.
+
+    The last load also adds the calendar days that the orders need.
+    """
+    warehouse = Warehouse.scratch(spark)
+    for load_no, (start, end) in enumerate(pairwise([None, *load_ends, None]), 1):
+        stages = ["silver", "quarantine"] if end else ["silver", "calendar", "quarantine"]
+        run_refresh(InputFolder(spark, data_dir, start, end), warehouse, None, stages, run_no=load_no)
+    return warehouse.read(RELEASES.name)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.session import is_local
@@ -36,13 +37,26 @@ class ServingDatabase:
         self.url = url
         self.properties = dict(properties or {})
         self.connections = connections
+        self._drop_url: str | None = None
+
+    def __enter__(self) -> ServingDatabase:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        """Free the memory of a database that ``embedded`` made. Any other is left alone."""
+        if self._drop_url:
+            with suppress(Py4JJavaError):  # Derby reports even a successful drop as an exception.
+                getattr(self.spark._jvm, "java.sql.DriverManager").getConnection(self._drop_url)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> ServingDatabase:
         """A new Derby database inside the application's own process, for trials in local mode."""
         system = getattr(spark._jvm, "java.lang.System")
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, f"jdbc:derby:memory:serving_{uuid4().hex};create=true")
+        address = f"jdbc:derby:memory:serving_{uuid4().hex}"
+        database = cls(spark, f"{address};create=true")
+        database._drop_url = f"{address};drop=true"
+        return database
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> ServingDatabase:

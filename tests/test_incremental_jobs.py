@@ -1,17 +1,19 @@
 """Batch jobs that build on stored state must reach the same end whenever they are stopped."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.model import CALENDAR, ORDERS, REVENUE_MART, Table
+from salesmart.model import CALENDAR, CUSTOMER_MART, ORDERS, REVENUE_MART, Table
+from salesmart.monitoring.monitor import monitor_customer_mart, monitor_history
 from salesmart.operators.frames import literal_rows
 from salesmart.operators.star import Star
 from salesmart.plans import incremental
 from salesmart.plans.backfill import backfill
+from salesmart.plans.refresh import run_refresh
 from salesmart.plans.replica import sync_replica
-from salesmart.plans.silver import refresh_silver
+from salesmart.plans.silver import landed_records, overwrite_records, refresh_silver
 from salesmart.sources.folder import EARLIER_RUN
 from tests.support import (
     Tables,
@@ -32,7 +34,7 @@ def test_backfill_counts_no_load_twice_wherever_it_stops(awkward, warehouse):
     assert backfill(warehouse, ORDERS, raw, max_loads=1).count() == 1
     with stopping(warehouse, "upsert_newer"):
         backfill(warehouse, ORDERS, raw)
-    with stopping(warehouse, "sql", when=lambda text, **_: "PARTITION (" in text, after=1):
+    with stopping(warehouse, "sql", when=lambda text, **_: "ALTER VIEW" in text):
         backfill(warehouse, ORDERS, raw)
     with stopping(warehouse, "replace", when=lambda table, *_: "ledger" in table.name):
         backfill(warehouse, ORDERS, raw)
@@ -107,3 +109,53 @@ def test_a_change_undone_after_a_stopped_sync_is_undone_in_the_replica(warehouse
         sync_replica(warehouse, SCORES)
     rebuild((1, 1))
     assert rows_of(sync_replica(warehouse, SCORES).drop("synced_in")) == [(1, 1)]
+
+
+def test_backfill_takes_up_a_quarter_that_has_grown(spark, warehouse):
+    october, november = datetime(2024, 10, 5), datetime(2024, 11, 20)
+    raw = [order(1, 1, at=october), order(2, 2, at=october)]
+    backfill(warehouse, ORDERS, Tables(spark, bronze_orders=raw).read(ORDERS.bronze))
+    raw += [order(2, 3, at=november), order(3, 4, at=november)]
+    ledger = backfill(warehouse, ORDERS, Tables(spark, bronze_orders=raw).read(ORDERS.bronze))
+    assert rows_of(ledger) == [(date(2024, 10, 1), 4, 4, 3, 1, 0, 3)]
+    versions = warehouse.read(ORDERS.silver.name).select("order_id", "source_seq")
+    assert rows_of(versions) == [(1, 1), (2, 3), (3, 4)]
+
+
+def test_a_file_merge_gives_way_only_to_a_newer_raw_record(spark, warehouse):
+    def stores_after_refresh(*raw):
+        star = refresh_silver(warehouse, Tables(spark, bronze_orders=raw), [ORDERS])
+        return rows_of(star.orders.select("order_id", "store_id"))
+
+    stores_after_refresh(order(1, 5), order(2, 6))
+    text = '{"order_id": %d, "store_id": 9, "order_date": "2025-02-01", "status": "completed"}'
+    files = Tables(spark, landing_order_files=[("a", n, text % n) for n in (1, 2, 3)])
+    overwrite_records(warehouse, ORDERS, landed_records(files.read("landing_order_files"), ORDERS, "json"))
+    assert stores_after_refresh(order(1, 5), order(2, 6)) == [(1, 9), (2, 9), (3, 9)]
+    assert stores_after_refresh(order(1, 5), order(2, 7, store=4)) == [(1, 9), (2, 4), (3, 9)]
+
+
+def test_quarantine_holds_for_stages_that_run_later(awkward, warehouse):
+    together = run_refresh(awkward, warehouse, None, ["silver", "quarantine", "gold", "gate"])
+    mart, results = warehouse.read(REVENUE_MART.name), warehouse.read("quality_gate_results")
+    run_refresh(awkward, warehouse, None, ["gold"])
+    assert run_refresh(awkward, warehouse, None, ["gate"]) == together
+    assert_same_rows(warehouse.read(REVENUE_MART.name), mart)
+    assert_same_rows(warehouse.read("quality_gate_results"), results)
+
+
+def test_a_retried_run_is_monitored_once_against_the_same_baseline(spark, warehouse):
+    def run(run_no, *rows):
+        columns = "rfm_segment string, recency_days int, frequency int, monetary int, rfm_score int"
+        warehouse.replace(Table(CUSTOMER_MART.name), literal_rows(spark, rows, columns))
+        monitor_customer_mart(warehouse, run_no=run_no)
+        return monitor_history(warehouse)
+
+    old, new = ("Loyal", 1, 1, 1, 1), ("Recent", 2, 1, 1, 1)
+    first, second = run(None, old), run(None, old, new)
+    assert_same_rows(run(2, old, new), second)
+    assert_same_rows(second.where("run_no = 1"), first)
+    moved = second.where("ks_distance > 0 OR drifted").select("run_no", "ks_distance", "total_variation")
+    assert rows_of(moved) == [(2, 0.5, None), (2, None, 0.5)]
+    with pytest.raises(ValueError, match="after run 2"):
+        monitor_customer_mart(warehouse, run_no=1)

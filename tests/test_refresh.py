@@ -101,6 +101,7 @@ def test_quarantine_accounts_for_every_row_with_a_reason(awkward, warehouse):
         model.ORDERS: {"no_customer", "no_store", "outside_calendar", "no_lines"},
         model.ORDER_ITEMS: {"no_order", "no_product", "outside_price_band"},
     }
+    reasons[model.ORDER_ITEMS] |= reasons[model.ORDERS] - {"no_lines"}
     for entity, expected in reasons.items():
         aside = warehouse.read(f"quarantine_{entity.name}")
         assert {row.reason for row in aside.collect()} == expected
@@ -138,10 +139,11 @@ def test_report_command_filters_and_masks(command):
 def test_rebuilding_the_marts_alone_changes_nothing_and_shows_no_drift(command):
     assert command("refresh", "--stage", "gold").count() == 15
     drift = command("monitor").select("total_variation", "js_divergence", "drifted")
-    assert rows_of(drift.distinct()) == [(0.0, 0.0, False)]
+    assert rows_of(drift.dropna()) == [(0.0, 0.0, False)]
     assert rows_of(command("maintain").select("rows_changed")) == [(0,)] * 6
     assert command("govern").where("masked").count() == 2
     assert rows_of(command("sync", "gold_store_kpis")) == [(1, 20)]
+    assert command("retired").where("table_name = 'gold_store_kpis'").count() == 1
 
 
 def test_refresh_command_reports_a_failed_gate_in_its_exit_status(command, data_dirs):
