@@ -28,9 +28,14 @@ def margins(product_mart: DataFrame) -> DataFrame:
     return product_mart.select(*IDENTITY, *FIGURES, realised_margin().alias("margin_pct_actual"))
 
 
+def with_revenue_position(products: DataFrame) -> DataFrame:
+    """Add every product's ``position`` by revenue."""
+    return with_position(products, [F.desc("gross_revenue"), "product_id"])
+
+
 def ranked_by_revenue(product_mart: DataFrame) -> DataFrame:
     """``margins`` with every product's position by revenue."""
-    return with_position(margins(product_mart), [F.desc("gross_revenue"), "product_id"])
+    return with_revenue_position(margins(product_mart))
 
 
 def best_by_metric(

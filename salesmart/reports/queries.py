@@ -1,4 +1,4 @@
-"""Every report, computed from a folder of raw tables without storing anything."""
+"""Every report, computed from a folder of raw tables. Only the viewers' dashboard stores any."""
 
 from __future__ import annotations
 
@@ -6,13 +6,18 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.model import ORDERS
+from salesmart.model import GROUP_MEMBERS, ORDERS
 from salesmart.operators.frames import union_all
 from salesmart.operators.joins import with_hot_keys
 from salesmart.operators.rfm import segments_as_of
+from salesmart.plans.governance import store_group_members
+from salesmart.plans.refresh import run_refresh
 from salesmart.reports import customers, dashboard, exports, products, revenue, sales, stores
-from salesmart.sources.folder import open_star
+from salesmart.reports.stored import stored_report
+from salesmart.sources.folder import InputFolder, open_star
+from salesmart.sources.warehouse import Warehouse
 
 SAVED_SELECTIONS = {
     "all": (),
@@ -20,6 +25,15 @@ SAVED_SELECTIONS = {
     "kids": ("Kids' Corner",),
 }
 
+VIEWERS = {
+    "login001": {},
+    "login002": {
+        "category": SAVED_SELECTIONS["durables"],
+        "region": ("Coast", "Lakes"),
+        "rfm_segment": ("At Risk",),
+    },
+}
+
 QUARTER_ENDS = tuple(
     date(year, month, day)
     for year in (2023, 2024)
@@ -29,16 +43,31 @@ QUARTER_ENDS = tuple(
 
 def kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline revenue, customer, store and product figures in one row."""
-    marts = open_star(spark, data_dir).sharing_lines().all_marts()
+    marts = open_star(spark, data_dir).sharing_sales().all_marts()
     return dashboard.headline_figures(*marts.values())
 
 
 def chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers behind the trend, category, product, segment and store charts."""
-    marts = open_star(spark, data_dir).sharing_lines().all_marts()
+    marts = open_star(spark, data_dir).sharing_sales().all_marts()
     return dashboard.chart_points(*marts.values())
 
 
+def viewer_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    viewers: Mapping[str, Mapping[str, Sequence[str]]] = VIEWERS,
+) -> DataFrame:
+    """Store the marts once, and serve each viewer's lists from them, filtered and masked."""
+    warehouse, folder = Warehouse.scratch(spark), InputFolder(spark, data_dir)
+    store_group_members(warehouse, folder.read(GROUP_MEMBERS))
+    run_refresh(folder, warehouse, None, ("silver", "gold"))
+    return union_all(
+        stored_report(warehouse, "panels", filters, user).select(F.lit(user).alias("user_name"), "*")
+        for user, filters in viewers.items()
+    )
+
+
 def category_slice_kpis(
     spark: SparkSession, data_dir: str, selections: Mapping[str, Sequence[str]] = SAVED_SELECTIONS
 ) -> DataFrame:
@@ -49,7 +78,7 @@ def category_slice_kpis(
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories and regions that have sales and can therefore be filtered on."""
-    star = open_star(spark, data_dir).sharing_lines()
+    star = open_star(spark, data_dir)
     menus = {"category": star.product_mart, "region": star.store_mart}
     return union_all(dashboard.filter_values(mart, name) for name, mart in menus.items())
 

@@ -92,14 +92,14 @@ def best_sellers_per_store(
         *named(units_sold=F.sum("quantity"), gross_revenue=money_sum("line_total"))
     )
     catalog = products.select("product_id", F.col("name").alias("product_name"), "cost")
-    sales = checkpoint(lookup(per_pair, catalog, "product_id"))
+    sales = checkpoint(lookup(per_pair, catalog, "product_id", "left_semi"))
     store_revenue = (
         sales.groupBy("store_id")
         .agg(money_sum("gross_revenue").alias("store_revenue"))
         .join(stores.select("store_id"), "store_id")
     )
     best = top(sales, [F.desc("gross_revenue"), "product_id"], count, within=["store_id"])
-    return best.join(store_revenue, "store_id").select(
+    return lookup(best.join(store_revenue, "store_id"), catalog, "product_id").select(
         "store_id",
         "position",
         "product_id",

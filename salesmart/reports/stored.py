@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from salesmart.model import CUSTOMER_MART, MARTS, PRODUCT_MART, REVENUE_MART, STORE_MART, Table
 from salesmart.operators.frames import is_selected
 from salesmart.plans.governance import read_as
-from salesmart.reports import customers, dashboard, exports, products, revenue, stores
+from salesmart.reports import customers, dashboard, exports, panels, products, revenue, stores
 from salesmart.sources.warehouse import Warehouse
 
 FILTER_COLUMNS = ("category", "region", "rfm_segment")
@@ -18,6 +18,7 @@ FILTER_COLUMNS = ("category", "region", "rfm_segment")
 REPORTS: Mapping[str, tuple[Callable[..., DataFrame], Sequence[Table]]] = {
     "kpis": (dashboard.headline_figures, MARTS),
     "charts": (dashboard.chart_points, MARTS),
+    "panels": (panels.ranked_panels, MARTS),
     "revenue-series": (revenue.monthly_series, [REVENUE_MART]),
     "revenue-matrix": (revenue.monthly_matrix, [REVENUE_MART]),
     "revenue-growth": (revenue.monthly_growth, [REVENUE_MART]),

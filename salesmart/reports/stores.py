@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.arithmetic import money_sum, rounded_mean
 from salesmart.functions.sketches import approximate_quantiles, distinct_sketch
 from salesmart.operators.frames import named
-from salesmart.operators.ranking import label_position, top, with_position
+from salesmart.operators.ranking import label_position, top
 
 BASKET_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -18,9 +18,15 @@ def _best_first(measure: str) -> list[Column]:
 
 
 def leaderboard(store_mart: DataFrame) -> DataFrame:
-    """All stores with their position by revenue, overall and within their region."""
+    """All stores with their position by revenue, overall and within their region.
+
+    A chain's stores don't multiply with its sales, so one task ranks them all.
+    """
     order = _best_first("total_revenue")
-    return with_position(with_position(store_mart, order), order, ["region"], "region_position")
+    in_region = F.row_number().over(Window.partitionBy("region").orderBy(*order))
+    return store_mart.withColumns(
+        {"position": label_position(*order).cast("bigint"), "region_position": in_region.cast("bigint")}
+    )
 
 
 def best_stores(store_mart: DataFrame, measure: str, count: int) -> DataFrame:
