@@ -33,16 +33,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class DataDirs(dict):
+    """Folders of input tables by name. Tests that need the sample data are skipped without it."""
+
+    def __missing__(self, name):
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR is not set")
+        return str(Path(os.environ["TEST_DATA_DIR"], {"tiny": "sf0.001", "sample": "sf0.01"}[name]))
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    """Folders of input tables: the sample data, a small chain full of odd rows, and no rows."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "tiny": str(samples / "sf0.001"),
-        "sample": str(samples / "sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+    """The sample data, a small chain full of odd rows, and no rows."""
+    return DataDirs(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture

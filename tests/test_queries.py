@@ -5,21 +5,21 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
-import salesmart
 from salesmart import model
 from salesmart.sql_specs import statements
-from tests.support import assert_same_rows, run_spec
+from tests.support import NOON, assert_same_rows, rows_of, run_spec, write_tables
 
+PACKAGES = "learning monitoring operators plans quality reports sources streaming".split()
 QUERIES = {
     name: function
-    for path in sorted(Path(salesmart.__file__).parent.glob("*/queries.py"))
-    for module in [import_module(f"salesmart.{path.parent.name}.queries")]
+    for module in (import_module(f"salesmart.{package}.queries") for package in PACKAGES)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -87,6 +87,43 @@ def test_maintenance_keeps_the_marts_and_shrinks_their_file_count(result, spec):
         assert mart["files_before"] > 1 or mart["row_count"] == 0
 
 
+@on_all_data("monitored_refresh_history")
+def test_history_holds_each_run_as_it_was(result, spec):
+    def of_run(run_no, columns):
+        return result.filter(pc.field("run_no") == run_no).select(columns)
+
+    for run_no, state in enumerate(["_before_20240701", "_before_20241001", ""], 1):
+        profile = spec(f"rfm_column_profile{state}")
+        assert_same_rows(of_run(run_no, profile.schema.names), profile)
+    numeric, labels = ["column_name", "ks_distance"], ["total_variation", "js_divergence", "drifted"]
+    assert result.schema.names == ["run_no", *profile.schema.names, "ks_distance", *labels]
+    assert set(rows_of(of_run(1, ["ks_distance", *labels]))) == {(None,) * 4}
+    drifts = spec("rfm_numeric_drift").select(numeric), spec("rfm_segment_drift").select(labels)[:1]
+    for drift in drifts:
+        assert_same_rows(of_run(3, drift.schema.names).drop_null(), drift.drop_null())
+
+
+@on_all_data("landed_files_refresh")
+def test_landed_records_count_like_the_newest_raw_ones(result, spec, data_dirs, data, tmp_path):
+    tables = {n: rows_of(pq.read_table(f"{data_dirs[data]}/{n}.parquet")) for n in model.BRONZE_TABLES}
+    for entity, parsed in {model.ORDERS: "landed_orders", model.CUSTOMERS: "landed_customers"}.items():
+        lines = spec(parsed).sort_by([("file_name", "ascending"), ("line_no", "ascending")])
+        records = lines.select(list(entity.columns)).to_pylist()
+        tables[entity.bronze] += [(*row.values(), n, NOON) for n, row in enumerate(records, 10**15)]
+    tables[model.CALENDAR] += rows_of(run_spec(write_tables(tmp_path, tables), "calendar_extension"))
+    merged, expected = write_tables(tmp_path, tables), []
+    for table in (*(entity.silver for entity in model.ENTITIES), *model.MARTS):
+        old, new = (
+            {tuple(row[name] for name in table.key): row | {model.VERSION: 0} for row in rows}
+            for rows in (spec(table.name).to_pylist(), run_spec(merged, table.name).to_pylist())
+        )
+        revenue = model.MART_REVENUE.get(table.name)
+        amounts = (revenue and sum(row[revenue] for row in rows.values()) for rows in (old, new))
+        updated = sum(old[key] != new[key] for key in old.keys() & new.keys())
+        expected.append((table.name, len(old), len(new), updated, *amounts))
+    assert rows_of(result) == sorted(expected)
+
+
 @on_all_data("write_clustered_orders")
 def test_clustered_orders_are_whole_and_each_day_lies_together(result, spec):
     assert_same_rows(result.drop_columns("file_count"), spec("orders_per_day"))

@@ -1,6 +1,7 @@
 """The properties of physical plans on which running at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +9,15 @@ from pyspark.sql import functions as F
 from salesmart import model
 from salesmart.operators import joins
 from salesmart.operators.star import Star
+from salesmart.plans import incremental
+from salesmart.plans.silver import refresh_silver
 from salesmart.quality.pricing import outside_band_when_sold, outside_current_band
 from salesmart.reports import products, sales
-from salesmart.sources.folder import EARLIER_RUN, open_star
+from salesmart.sources.folder import EARLIER_RUN, InputFolder, open_star
+from salesmart.sources.layout import Slicing
 from salesmart.sources.synthetic import InventedChain
-from tests.support import assert_same_rows, final_plan, run_spec
+from tests.support import Tables, assert_same_rows, final_plan, order, product, rows_of, run_spec
+from tests.support import line as order_line
 
 LINE_LEVEL_JOINS = {
     "completed_lines": (lambda star: star.lines, ["order_id"]),
@@ -147,3 +152,38 @@ def test_rules_and_cutoffs_reach_the_scan_and_unused_columns_do_not(awkward, con
     assert "GreaterThan(quantity,0)" in scan and "LessThan(ingested_at," in scan
     assert "product_id" not in scan and "channel" not in plan
     assert "Python" not in plan
+
+
+def test_stored_silver_knows_its_hot_keys_without_sampling(spark, warehouse, monkeypatch, lopsided):
+    star = refresh_silver(warehouse, InputFolder(spark, lopsided), [model.ORDERS, model.ORDER_ITEMS])
+    monkeypatch.delattr(joins, "find_hot_keys")
+    assert len(warehouse.describe(model.ORDER_ITEMS.silver.name).slices) > 1
+    assert star.sharing_lines().lines.schema["product_id"].metadata[joins.HOT_KEYS] == [1]
+
+
+def test_each_mart_reads_only_its_own_columns_of_the_shared_sales(awkward, configure):
+    def columns_read(mart, shared):
+        scans = re.findall(rf"/{shared}-.*ReadSchema: struct<(.*)>", final_plan(mart))
+        return set(re.findall(r"(\w+):", "".join(scans)))
+
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    star, sales = Star.from_bronze(awkward).sharing_sales(), {"order_id", "quantity", "line_total"}
+    assert columns_read(star.product_mart, "lines") == sales | {"product_id", "discount"}
+    assert columns_read(star.revenue_mart, "lines") == sales | {"product_id", "order_date"}
+    assert columns_read(star.store_mart, "baskets") == {"store_id", "customer_id", "order_total"}
+
+
+def test_restating_a_month_asks_the_line_files_only_for_its_orders(spark, awkward, warehouse, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    raw = Tables(
+        spark,
+        bronze_dates=awkward.read(model.CALENDAR).collect(),
+        bronze_products=[product(1, 1)],
+        bronze_orders=[order(n, n, day=date(2024, n // 10 + 1, 1)) for n in range(50)],
+        bronze_order_items=[order_line(n, n, order=n) for n in range(50)],
+    )
+    star = refresh_silver(warehouse, raw, incremental.INPUTS, Slicing(10))
+    may = incremental.restate(star, spark.sql("SELECT 2024 AS year, 5 AS month"))
+    assert rows_of(may.select("month", "num_orders")) == [(5, 10)]
+    [scan] = [text for text in final_plan(may).splitlines() if "silver_order_items" in text]
+    assert "GreaterThanOrEqual(order_id,40), LessThanOrEqual(order_id,49)" in scan
