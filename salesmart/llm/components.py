@@ -26,6 +26,13 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = above
 
 
+def least_labels(labels: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """For each member, the least label in its set."""
+    least = labels.copy()
+    np.minimum.at(least, roots, labels)
+    return least[roots]
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least"))
 

@@ -8,6 +8,8 @@ are not verified.
 A cell too large for a task is cut into *tiles*. The first pass gives each tile the pivot, which
 connects a large group of near copies in linear time. The second pass compares whatever remained
 outside the cell's largest component with all of the cell, tile by tile, so no link is lost.
+
+Where links are to be counted as well, every candidate pair is verified, in exactly one tile.
 """
 
 from __future__ import annotations
@@ -15,15 +17,13 @@ from __future__ import annotations
 from fractions import Fraction
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.arrays import each_group, offsets_of, owners, take_rows, unpack, unpack_lists
-from salesmart.llm.components import connected_components, unite, with_component
-from salesmart.llm.runtime import Batches, Workspace, map_batches, retain
+from salesmart.llm.components import connected_components, with_component
+from salesmart.llm.runtime import Workspace, map_batches, retain
 from salesmart.llm.set_profiles import set_profiles
+from salesmart.llm.set_tiles import BOTH, FIRST, SECOND, connect_tiles, count_in_tiles
 from salesmart.llm.signatures import SignatureScheme
 from salesmart.operators.frames import named
 from salesmart.operators.joins import lookup
@@ -33,85 +33,28 @@ TILE_WEIGHT = 2_000_000
 # A set weighs its shingles and this much more, so that a tile's number of sets is bounded too.
 _SET_WEIGHT = 500
 
-_FIRST, _SECOND, _BOTH = 1, 2, 3
-
-
-class _Tile:
-    """The sets of one tile, with an inverted index of their signatures."""
-
-    def __init__(self, rows: pa.RecordBatch, scheme: SignatureScheme) -> None:
-        self._scheme = scheme
-        self._sizes, self._sides = rows["n_shingles"].to_numpy(), rows["side"].to_numpy()
-        tokens, token_offsets = unpack(rows["tokens"], np.int64)
-        numbered = pa.array(tokens).dictionary_encode()
-        self._tokens = numbered.indices.to_numpy(), token_offsets
-        self._shared = np.diff(token_offsets)
-        self._marks = np.zeros(len(numbered.dictionary), np.int32)
-
-        signatures, offsets = unpack_lists(rows["signatures"])
-        signatures = pa.array(signatures).dictionary_encode().indices.to_numpy()
-        self._signatures = np.split(signatures, offsets[1:-1])
-        self._holders = owners(offsets)[np.argsort(signatures)], offsets_of(np.bincount(signatures))
-
-    def candidates(self, row: int) -> np.ndarray:
-        """Earlier sets of the other side that share a signature and could overlap enough."""
-        meets = np.zeros(len(self._sizes), bool)
-        meets[take_rows(*self._holders, self._signatures[row])[0]] = True
-        others = np.flatnonzero(meets[:row])
-        most = np.minimum(self._shared[others], self._shared[row])
-        possible = self._scheme.are_similar(most, self._sizes[others] + self._sizes[row])
-        return others[possible & (self._sides[others] | self._sides[row] == _BOTH)]
-
-    def similar(self, row: int, others: np.ndarray) -> np.ndarray:
-        """Those of the other sets whose exact similarity to this one reaches the threshold."""
-        tokens, offsets = self._tokens
-        own = tokens[offsets[row] : offsets[row + 1]]
-        theirs, bounds = take_rows(tokens, offsets, others)
-        self._marks[own] = 1
-        overlaps = np.add.reduceat(self._marks[theirs], bounds[:-1], dtype=np.int64)
-        self._marks[own] = 0
-        return others[self._scheme.are_similar(overlaps, self._sizes[others] + self._sizes[row])]
-
-
-def _spanning_links(rows: pa.RecordBatch, scheme: SignatureScheme) -> np.ndarray:
-    """Pairs of ``component_id`` values that together connect all similar sets of a tile."""
-    tile, labels = _Tile(rows, scheme), rows["component_id"].to_numpy()
-    _, first, numbers = np.unique(labels, return_index=True, return_inverse=True)
-    roots = first[numbers]
-    for row in range(1, len(labels)):
-        others, count = tile.candidates(row), 4
-        # One hit usually connects the set to most of its other candidates, so start with a few.
-        while len(others := others[roots[others] != roots[row]]):
-            linked = tile.similar(row, others[:count])
-            unite(roots, linked, np.full(len(linked), row))
-            others, count = others[count:], count * 8
-    least = labels.copy()
-    np.minimum.at(least, roots, labels)
-    return np.stack([labels, least[roots]])[:, labels != least[roots]]
-
-
-def _verify_tiles(batches: Batches, scheme: SignatureScheme) -> Batches:
-    for rows in each_group(batches, "tile"):
-        if (links := _spanning_links(rows, scheme)).size:
-            yield pa.record_batch(list(links), names=["a", "b"])
+_COUNTS = "set_id long, links long, a long, b long"
+
+
+def _in_tiles(placed: DataFrame, sets: DataFrame, *columns: Column | str) -> DataFrame:
+    """Gather members by the ``tiles`` that they are placed in, with these columns of their sets."""
+    filled = lookup(placed, sets.select("set_id", "tokens", *columns), "set_id")
+    wanted = ["set_id", "component_id", "n_shingles", "signatures", "tokens"]
+    tiles = filled.select(F.inline("tiles"), *wanted, *sets.select(*columns).columns)
+    return tiles.repartition("tile").sortWithinPartitions("tile", "component_id")
 
 
 def _links_in(placed: DataFrame, sets: DataFrame, scheme: SignatureScheme) -> DataFrame:
-    """Verify members that are placed in ``tiles``, each with their ``side`` of it."""
-    filled = lookup(placed, sets.select("set_id", "tokens"), "set_id")
-    columns = ["component_id", "n_shingles", "signatures", "tokens"]
-    tiles = filled.select(F.inline("tiles"), *columns).repartition("tile")
-    ordered = tiles.sortWithinPartitions("tile", "component_id")
-    return map_batches(ordered, partial(_verify_tiles, scheme=scheme), "a long, b long")
+    connect = partial(connect_tiles, scheme=scheme)
+    return map_batches(_in_tiles(placed, sets), connect, "a long, b long")
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
     """One row per set that has signatures, under its least id."""
     same = (F.first(name).alias(name) for name in ("n_shingles", "signatures", "tokens"))
-    sets = profiles.dropna(subset=["digest", "doc_id"]).groupBy("digest")
-    return sets.agg(F.min("doc_id").alias("component_id"), *same).withColumn(
-        "set_id", F.monotonically_increasing_id()
-    )
+    copies = profiles.dropna(subset=["digest", "doc_id"]).groupBy("digest")
+    sets = copies.agg(*named(component_id=F.min("doc_id"), copies=F.count("*")), *same)
+    return sets.withColumn("set_id", F.monotonically_increasing_id())
 
 
 def _cell_members(sets: DataFrame) -> DataFrame:
@@ -138,11 +81,24 @@ def _beside_pivots(members: DataFrame, large_cells: DataFrame) -> DataFrame:
     is_pivot = F.col("set_id") == F.col("cell")
     own = F.when(is_pivot, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(_part_among(parts)))
     tiles = F.transform(
-        own, lambda part: F.struct(*named(tile=F.xxhash64("cell", part), side=F.lit(_BOTH)))
+        own, lambda part: F.struct(*named(tile=F.xxhash64("cell", part), side=F.lit(BOTH)))
     )
     return lookup(members, large_cells, "cell", "left").withColumn("tiles", tiles)
 
 
+def _meeting(members: DataFrame, own: Column, parts: Column) -> DataFrame:
+    """Place members in the tiles that their ``own`` part forms with each of the first ``parts``."""
+    part = F.col("part")
+
+    def tile_with(other: Column) -> Column:
+        tile = F.xxhash64("cell", F.least(part, other), F.greatest(part, other))
+        side = F.when(part < other, FIRST).when(part > other, SECOND).otherwise(BOTH)
+        return F.struct(*named(tile=tile, side=side))
+
+    tiles = F.transform(F.sequence(F.lit(0), parts - 1), tile_with)
+    return members.withColumn("part", own).withColumn("tiles", tiles)
+
+
 def _across_components(members: DataFrame, tile_weight: int) -> DataFrame:
     """Place members so that every pair meets, except within their cell's largest component."""
     components = members.groupBy("cell", "component_id").agg(F.sum("weight").alias("weight"))
@@ -153,24 +109,69 @@ def _across_components(members: DataFrame, tile_weight: int) -> DataFrame:
             outer=_parts(F.sum("weight") - F.max("weight"), tile_weight),
         )
     )
-    inner, outer, part = F.col("inner"), F.col("outer"), F.col("part")
+    inner, outer = F.col("inner"), F.col("outer")
     is_inner = F.col("component_id") == F.col("largest")
+    return _meeting(
+        lookup(members, cells.where("outer > 0"), "cell"),
+        own=F.when(is_inner, outer + _part_among(inner)).otherwise(_part_among(outer)),
+        parts=F.when(is_inner, outer).otherwise(outer + inner),
+    )
 
-    def meeting(other: Column) -> Column:
-        tile = F.xxhash64("cell", F.least(part, other), F.greatest(part, other))
-        side = F.when(part < other, _FIRST).when(part > other, _SECOND).otherwise(_BOTH)
-        return F.struct(*named(tile=tile, side=side))
 
-    own = F.when(is_inner, outer + _part_among(inner)).otherwise(_part_among(outer))
-    others = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    unsettled = lookup(members, cells.where("outer > 0"), "cell")
-    return unsettled.withColumn("part", own).withColumn("tiles", F.transform(others, meeting))
+class _Join:
+    """The stored sets and cells of one corpus, and the two ways of verifying them."""
+
+    def __init__(
+        self, profiles: DataFrame, scheme: SignatureScheme, tile_weight: int, work: Workspace
+    ) -> None:
+        self._scheme, self._tile_weight, self._work = scheme, tile_weight, work
+        self._docs = profiles.select("doc_id", "n_shingles", "digest")
+        self._sets = work.store(_distinct_sets(profiles))
+        self._members = work.store(_cell_members(self._sets))
+        parts = _parts(F.sum("weight"), tile_weight).alias("parts")
+        cells = self._members.groupBy("cell").agg(parts)
+        self._large_cells = work.store(cells.where("parts > 1").hint("rebalance"))
+
+    def _components(self, links: DataFrame) -> DataFrame:
+        originals = self._sets.select("digest", "component_id")
+        copies = lookup(self._docs, originals, "digest").select("doc_id", "component_id")
+        return connected_components(links.select("a", "b").union(copies), self._work)
+
+    def connected(self) -> DataFrame:
+        """Each document's component, from as few verified pairs as possible."""
+        members, sets, scheme = self._members, self._sets, self._scheme
+        links = _links_in(_beside_pivots(members, self._large_cells), sets, scheme)
+        found = self._components(links)
+        if not self._large_cells.isEmpty():
+            crowded = lookup(members, self._large_cells, "cell")
+            labelled = with_component(crowded.withColumnRenamed("component_id", "id"), found, "id")
+            links = _links_in(_across_components(labelled, self._tile_weight), sets, scheme)
+            found = connected_components(links.union(found), self._work)
+        return with_component(self._docs.drop("digest"), found, "doc_id")
+
+    def counted(self) -> DataFrame:
+        """Each document's component and ``n_links``, from all candidate pairs."""
+        parts = F.coalesce("parts", F.lit(1))
+        members = lookup(self._members, self._large_cells, "cell", "left")
+        everywhere = F.col("signatures").alias("all_signatures")
+        placed = _meeting(members, _part_among(parts), parts)
+        tiles = _in_tiles(placed, self._sets, "copies", everywhere)
+        count = partial(count_in_tiles, scheme=self._scheme)
+        linked = self._work.store(map_batches(tiles, count, _COUNTS))
+
+        twins = self._sets.select("set_id", (F.col("copies") - 1).alias("links"), "digest")
+        per_set = linked.unionByName(twins, allowMissingColumns=True).groupBy("set_id")
+        degrees = per_set.agg(*named(digest=F.max("digest"), n_links=F.sum("links")))
+        grouped = with_component(self._docs, self._components(linked), "doc_id")
+        counted = lookup(grouped, degrees.drop("set_id"), "digest", "left")
+        return counted.drop("digest").fillna({"n_links": 0})
 
 
 def jaccard_components(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = False,
     class_levels: tuple[int, ...] = SignatureScheme.class_levels,
     tile_weight: int = TILE_WEIGHT,
 ) -> DataFrame:
@@ -180,6 +181,9 @@ def jaccard_components(
     links lead to. Shingles are as in ``shingle_sets``, and are compared by 64-bit hash. A pair
     exactly on the threshold is linked. ``class_levels`` and ``tile_weight`` only steer the work.
 
+    With ``count_links``, ``n_links`` is the number of other rows that a row is linked with directly.
+    That takes work quadratic in the size of a group of near copies, though never in one task.
+
     A null or wordless text has an empty set and no links. A row with a null id has no links and a
     null component. Rows that share an id share their component. Other columns are ignored, and no
     rows give no rows.
@@ -188,20 +192,5 @@ def jaccard_components(
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1")
     scheme = SignatureScheme(Fraction(threshold).limit_denominator(1_000_000), class_levels)
     with Workspace(docs.sparkSession, "jaccard") as work:
-        profiles = set_profiles(docs, shingle_words, scheme, work)
-        sets = work.store(_distinct_sets(profiles))
-        members = work.store(_cell_members(sets))
-        cells = members.groupBy("cell").agg(_parts(F.sum("weight"), tile_weight).alias("parts"))
-        large_cells = work.store(cells.where("parts > 1").hint("rebalance"))
-
-        in_sets = profiles.select("digest", "doc_id").dropna()
-        copies = lookup(in_sets, sets.select("digest", "component_id"), "digest")
-        links = _links_in(_beside_pivots(members, large_cells), sets, scheme)
-        found = connected_components(links.union(copies.select("doc_id", "component_id")), work)
-
-        if not large_cells.isEmpty():
-            crowded = lookup(members, large_cells, "cell").withColumnRenamed("component_id", "id")
-            placed = _across_components(with_component(crowded, found, "id"), tile_weight)
-            found = connected_components(_links_in(placed, sets, scheme).union(found), work)
-        grouped = with_component(profiles.select("doc_id", "n_shingles"), found, "doc_id")
-        return retain(grouped, "near-duplicates")
+        join = _Join(set_profiles(docs, shingle_words, scheme, work), scheme, tile_weight, work)
+        return retain(join.counted() if count_links else join.connected(), "near-duplicates")

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise, product
+from math import ceil, isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -25,12 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import pack, row_sums, unpack, unpack_lists
-from salesmart.llm.components import connected_components, unite, with_component
+from salesmart.llm.components import connected_components, least_labels, unite, with_component
 from salesmart.llm.runtime import Batches, Workspace, map_batches, retain
 from salesmart.operators.frames import named
 from salesmart.operators.joins import lookup
 
-BLOCK_ROWS = 8192
+BLOCK_BYTES = 32 << 20
 CODE_LIMIT = 127
 
 _STRIP_ROWS = 512
@@ -171,13 +172,16 @@ def _compare_tile(blocks: pa.Table, dtype: type, threshold: float) -> pa.Table:
             np.add.at(links, first, copies[second])
             np.add.at(links, second, copies[first])
             unite(roots, first, second)
-    least = ids.copy()
-    np.minimum.at(least, roots, ids)
-    return pa.table({"key": keys, "links": links, "a": ids, "b": least[roots]}).filter(links > 0)
+    found = {"key": keys, "links": links, "a": ids, "b": least_labels(ids, roots)}
+    return pa.table(found).filter(links > 0)
 
 
-def _compare_all(distinct: DataFrame, dtype: type, threshold: float, block_rows: int) -> DataFrame:
-    count = max(-(-distinct.count() // block_rows), 1)
+def _compare_all(distinct: DataFrame, dtype: type, threshold: float, block_bytes: int) -> DataFrame:
+    """Each block is shuffled once per block, so there are only as many as memory and cores need."""
+    cores = distinct.sparkSession.sparkContext.defaultParallelism
+    rows, values = distinct.agg(F.count("*"), F.sum("dimensions")).first()
+    for_memory = ceil((values or 0) * np.dtype(dtype).itemsize / block_bytes)
+    count = max(for_memory, min(isqrt(4 * cores), rows // _STRIP_ROWS), 2)
     blocks = (
         distinct.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(count)))
         .groupBy("dimensions", "block")
@@ -186,7 +190,7 @@ def _compare_all(distinct: DataFrame, dtype: type, threshold: float, block_rows:
     tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     placed = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
     # Tiles are small in bytes but long in work, so Spark must not merge their partitions by size.
-    tasks = min(count * (count + 1) // 2, 8 * distinct.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(count * (count + 1) // 2, 64 * cores)
     return (
         placed.withColumns(tile)
         .repartition(tasks, "dimensions", *tile)
@@ -196,7 +200,7 @@ def _compare_all(distinct: DataFrame, dtype: type, threshold: float, block_rows:
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, threshold: float = 0.9, block_rows: int = BLOCK_ROWS
+    embeddings: DataFrame, threshold: float = 0.9, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Link all rows whose ``embedding`` vectors have a cosine of ``threshold`` or more.
 
@@ -207,9 +211,7 @@ def near_duplicate_vectors(
     nor does a row with a null id, whose component is null. Vectors of different lengths don't link.
     Identical vectors, in repeated rows too, always do, and are compared with the rest only once.
     Rows that share an id share their component. Other columns are ignored; no rows give no rows.
-
-    A task holds two blocks of about ``block_rows`` vectors, and each block is shuffled once per
-    block, so large corpora want blocks as large as memory allows.
+    A task holds two blocks of at most about ``block_bytes`` of vectors.
     """
     is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
     dtype, sql_type = (np.float32, "array<float>") if is_single else (np.float64, "array<double>")
@@ -219,7 +221,7 @@ def near_duplicate_vectors(
         merged = named(vec_id=F.min("vec_id"), copies=F.count("*"), vector=F.first("vector"))
         groups = rows.dropna(subset="digest").groupBy("digest", "dimensions").agg(*merged)
         distinct = work.store(groups.withColumn("key", F.monotonically_increasing_id()))
-        linked = work.store(_compare_all(distinct, dtype, threshold, block_rows))
+        linked = work.store(_compare_all(distinct, dtype, threshold, block_bytes))
 
         totals = linked.groupBy("key").agg(F.sum("links").alias("links"))
         standing = named(

@@ -1,5 +1,6 @@
 import random
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -20,16 +21,17 @@ def shingles(text, width):
 
 
 def brute_force(rows, width, percent):
-    sets = [(doc_id, shingles(text, width)) for doc_id, text in rows]
-    links = [
+    ids, sets = [doc_id for doc_id, _ in rows], [shingles(text, width) for _, text in rows]
+    pairs = [
         (a, b)
-        for (a, one), (b, other) in combinations(sets, 2)
-        if None not in (a, b)
-        and (common := len(one & other))
-        and 100 * common >= percent * (len(one) + len(other) - common)
+        for a, b in combinations(range(len(rows)), 2)
+        if None not in (ids[a], ids[b])
+        and (common := len(sets[a] & sets[b]))
+        and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common)
     ]
-    least = least_reachable([doc_id for doc_id, _ in rows], links)
-    return ordered((doc_id, len(own), least[doc_id]) for doc_id, own in sets)
+    least = least_reachable(ids, [(ids[a], ids[b]) for a, b in pairs])
+    links = np.bincount(np.ravel(pairs), minlength=len(rows)).tolist()
+    return ordered(zip(ids, map(len, sets), map(least.get, ids), links))
 
 
 @settings(deadline=None)
@@ -67,7 +69,7 @@ def test_frequent_tokens_are_indexed_only_in_few_combinations():
     ("width", "percent", "tuning"),
     [(3, 90, {}), (5, 80, {"class_levels": (2, 4), "tile_weight": 5000})],
 )
-def test_components_equal_those_of_brute_force(spark, width, percent, tuning):
+def test_components_and_links_equal_those_of_brute_force(spark, width, percent, tuning):
     draw, words = random.Random(0), prose("drifting", 400).split()
     texts = [
         *(edited(prose("crowd", 100), n, n % 6) for n in range(120)),
@@ -77,8 +79,10 @@ def test_components_equal_those_of_brute_force(spark, width, percent, tuning):
         *["two WORDS", "Two\twords ", "two words more"],
     ]
     rows = [*zip(draw.sample(range(500), len(texts)), texts), *odd_rows()]
-    found = jaccard_components(documents(spark, rows), width, percent / 100, **tuning)
-    assert rows_of(found) == brute_force(rows, width, percent)
+    join = partial(jaccard_components, documents(spark, rows), width, percent / 100, **tuning)
+    expected = brute_force(rows, width, percent)
+    assert rows_of(join()) == [row[:3] for row in expected]
+    assert rows_of(join(count_links=True)) == expected
 
 
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):

@@ -59,15 +59,15 @@ def test_a_tile_finds_every_link_and_recomputes_few_pairs(monkeypatch):
     assert block.codes.dtype == np.int8 and 0 < sum(recomputed) < similar.size / 100
 
 
-@pytest.mark.parametrize(("element", "block_rows"), [("float", 70), ("double", 8192)])
-def test_links_and_components_equal_those_of_brute_force(spark, element, block_rows):
+@pytest.mark.parametrize(("element", "block_bytes"), [("float", 4000), ("double", 1 << 25)])
+def test_links_and_components_equal_those_of_brute_force(spark, element, block_bytes):
     vectors = clustered_vectors(250, 16).astype(np.float32).tolist()
     extreme = 1e38 if element == "float" else 1e300
     odd = [None, [], [0.0] * 16, [0.0] * 16, [nan] * 16, [1.0, inf], [1.0, None], [1.0, 0.1]]
     odd += [[extreme, extreme / 9], [1 / extreme, 0.0], [-1.0, 0.0], [1.0, 0.1, 0.0]]
     rows = [*enumerate([*vectors, *[vectors[5]] * 60, *odd]), (None, vectors[5])]
     rows += [(7, vectors[7]), (8, vectors[200])]
-    found = near_duplicate_vectors(embeddings(spark, rows, element), 0.9, block_rows)
+    found = near_duplicate_vectors(embeddings(spark, rows, element), 0.9, block_bytes)
     assert rows_of(found) == brute_force(rows)
 
 
