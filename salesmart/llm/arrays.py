@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Ragged = tuple[np.ndarray, np.ndarray]
+
 CHUNK_BYTES = 2 << 20
 CHUNK_ROWS = 10_000
 
@@ -20,7 +22,7 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
-def unpack(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
+def unpack(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> Ragged:
     """A binary or string column as flat values of ``dtype`` and row offsets."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -41,7 +43,7 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(index) - 1, buffers)
 
 
-def unpack_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def unpack_lists(column: pa.Array | pa.ChunkedArray) -> Ragged:
     """A list column as flat values and row offsets. A null list is empty."""
     lengths = pc.list_value_length(column).fill_null(0).to_numpy()
     return pc.list_flatten(column).to_numpy(zero_copy_only=False), offsets_of(lengths)
@@ -72,15 +74,19 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return positions
 
 
-def take_rows(
-    values: np.ndarray, offsets: np.ndarray, rows: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def take_rows(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> Ragged:
     """The chosen rows of a ragged array, in the order and as often as they are named."""
     starts = offsets[rows]
     lengths = offsets[rows + 1] - starts
     return values[ranges(starts, lengths)], offsets_of(lengths)
 
 
+def places_after_sorting(flags: np.ndarray) -> np.ndarray:
+    """Where each entry is found after the flagged ones were moved behind the others."""
+    moved = np.cumsum(flags)
+    return np.where(flags, moved - 1 + np.count_nonzero(~flags), np.arange(len(moved)) - moved)
+
+
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each row's integers or flags; 0 for an empty row."""
     return np.diff(offsets_of(values)[offsets])
@@ -132,13 +138,17 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return mix(sums + lengths.astype(np.uint64))
 
 
-def lower_case(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes and offsets of the texts in lower case. Bytes that are not UTF-8 are replaced."""
+def valid_strings(texts: pa.Array) -> pa.Array:
+    """Binary texts as strings. Bytes that are not UTF-8 are replaced."""
     try:
-        strings = texts.cast(pa.string())
+        return texts.cast(pa.string())
     except pa.ArrowInvalid:
-        strings = pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
-    return unpack(pc.utf8_lower(strings))
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
+
+
+def lower_case(texts: pa.Array) -> Ragged:
+    """The bytes and offsets of the texts in lower case."""
+    return unpack(pc.utf8_lower(valid_strings(texts)))
 
 
 def slices(offsets: np.ndarray, size: int, max_rows: int = CHUNK_ROWS) -> Iterator[tuple[int, int]]:

@@ -20,7 +20,15 @@ from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.arrays import chunks, offsets_of, pack, pack_lists, take_rows, unpack
+from salesmart.llm.arrays import (
+    chunks,
+    offsets_of,
+    pack,
+    pack_lists,
+    places_after_sorting,
+    take_rows,
+    unpack,
+)
 from salesmart.llm.merges import Merges, byte_characters
 from salesmart.llm.runtime import Batches, id_and_text, map_batches, share_file, spread
 from salesmart.llm.tokenizing import Family, TokenizerFile, cut_fragments
@@ -80,7 +88,7 @@ class Vocabulary:
         return words
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The texts' distinct words, all their words as numbers of those, and each text's offset."""
+        """The distinct words, all words as numbers of those, and the offset of each text."""
         fragments, firsts = cut_fragments(texts)
         numbered = fragments.dictionary_encode()
         distinct = numbered.dictionary.view(pa.string())
@@ -94,7 +102,7 @@ class Vocabulary:
         others = pa.array(chain.from_iterable(unusual), pa.binary())
         words = pa.concat_arrays([plain.cast(pa.binary()), others]).dictionary_encode()
         bounds = np.append(np.arange(len(plain)), len(plain) + offsets_of(list(map(len, unusual))))
-        sequence = _places(is_unusual)[numbered.indices.to_numpy()]
+        sequence = places_after_sorting(is_unusual)[numbered.indices.to_numpy()]
         numbers, offsets = take_rows(words.indices.to_numpy(), bounds, sequence)
         return words.dictionary, numbers, offsets[firsts]
 
@@ -104,11 +112,12 @@ class Vocabulary:
         known, listed, listed_offsets = lexicon.look_up(words)
         merged, merged_offsets = self.merges.encode(words.filter(~known))
         bounds = np.append(listed_offsets[:-1], len(listed) + merged_offsets)
-        ids, offsets = take_rows(np.append(listed, merged), bounds, _places(~known)[numbers])
+        sequence = places_after_sorting(~known)[numbers]
+        ids, offsets = take_rows(np.append(listed, merged), bounds, sequence)
         return pack(ids, offsets[firsts])
 
     def decode(self, encoded: pa.Array) -> pa.Array:
-        """The bytes of the text that the library decodes from each row's ids. It skips unknown ids."""
+        """The bytes that the library decodes from each row's ids. It skips unknown ids."""
         ids, offsets = unpack(encoded, np.dtype("<u4"))
         tokens = self._spellings.take(np.minimum(ids, len(self._spellings) - 1))
         if tokens.null_count:
@@ -116,12 +125,6 @@ class Vocabulary:
         return pc.binary_join(pack_lists(tokens.drop_null(), offsets), self._separator)
 
 
-def _places(goes_last: np.ndarray) -> np.ndarray:
-    """Where each entry is found after the flagged ones were moved behind the others."""
-    moved = np.cumsum(goes_last)
-    return np.where(goes_last, moved - 1 + np.count_nonzero(~goes_last), np.arange(len(moved)) - moved)
-
-
 _vocabulary_for = lru_cache(maxsize=1)(Vocabulary)
 
 
@@ -155,7 +158,8 @@ def _encode(batches: Batches, codec: BytePairCodec, decode: bool) -> Batches:
 def _decode(batches: Batches, file: Broadcast) -> Batches:
     vocabulary = _vocabulary_for(file.value)
     for chunk in chunks(batches, "ids"):
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "decoded": vocabulary.decode(chunk["ids"])})
+        decoded = vocabulary.decode(chunk["ids"])
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "decoded": decoded})
 
 
 def _with_valid_text(rows: DataFrame) -> DataFrame:
@@ -201,7 +205,7 @@ class BytePairCodec:
 
         Null ids decode to an empty text.
         """
-        ids = encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))
+        ids = encoded.selectExpr("bigint(doc_id) AS doc_id", "coalesce(ids, X'') AS ids")
         decode = partial(_decode, file=self.file)
         return _with_valid_text(map_batches(ids, decode, "doc_id long, decoded binary"))
 

@@ -203,11 +203,12 @@ def exact_duplicates(docs: DataFrame, memory_bytes: int = MEMORY_BYTES) -> DataF
         records = work.store(combined.withColumn("row", F.monotonically_increasing_id()))
         records = records.withColumn("leader", F.col("row") - F.col("behind_leader"))
         leaders = records.where("behind_leader = 0")
-        buckets = leaders.select("leader", "doc_id", "copies", "hash", "content").repartition("hash")
+        leaders = leaders.select("leader", "doc_id", "copies", "hash", "content")
         judge = partial(
             judge_records, folder=work.folder.subfolder("spill"), memory_bytes=memory_bytes
         )
-        judged = lookup(records.drop("content"), map_batches(buckets, judge, _VERDICTS), "leader")
+        verdicts = map_batches(leaders.repartition("hash"), judge, _VERDICTS)
+        judged = lookup(records.drop("content"), verdicts, "leader")
         outcome = named(
             kept=F.col("row") == F.col("keep_row"), text_sha256=F.lower(F.hex("text_sha256"))
         )

@@ -78,7 +78,7 @@ class MerkleTree:
 
 
 def _differing(expected: DataFrame, found: DataFrame, below: DataFrame | None) -> DataFrame:
-    """The nodes of one level that differ or that one side lacks, among the children of ``below``."""
+    """The nodes of a level that differ or that one side lacks, among the children of ``below``."""
     sides = []
     for name, nodes in {"expected": expected, "found": found}.items():
         if below is not None:
@@ -123,7 +123,7 @@ def audit_replica(baseline: MerkleTree, replica: MerkleTree) -> DataFrame:
     with Workspace(baseline.spark, "fixity") as work:
         suspects = None
         for level in branches:
-            suspects = work.store(_differing(*level, suspects).select(F.col("node").alias("branch")))
+            suspects = work.store(_differing(*level, suspects).selectExpr("node AS branch"))
             if suspects.isEmpty():
                 leaves = [nodes.limit(0) for nodes in leaves]
                 break

@@ -175,13 +175,13 @@ def jaccard_components(
     class_levels: tuple[int, ...] = SignatureScheme.class_levels,
     tile_weight: int = TILE_WEIGHT,
 ) -> DataFrame:
-    """Group documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
+    """Group documents whose word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Gives one row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that
     links lead to. Shingles are as in ``shingle_sets``, and are compared by 64-bit hash. A pair
     exactly on the threshold is linked. ``class_levels`` and ``tile_weight`` only steer the work.
 
-    With ``count_links``, ``n_links`` is the number of other rows that a row is linked with directly.
+    With ``count_links``, ``n_links`` is the number of other rows that are linked directly.
     That takes work quadratic in the size of a group of near copies, though never in one task.
 
     A null or wordless text has an empty set and no links. A row with a null id has no links and a

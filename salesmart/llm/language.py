@@ -38,7 +38,7 @@ _PREDICTIONS = "doc_id long, lang_pred string, score double, runner_up string, a
 
 
 def make_codewords(classes: int, rng: np.random.Generator) -> np.ndarray:
-    """A row of +1 and -1 per class: all ways to part a few classes, or the best random dense code."""
+    """A row of +1 and -1 per class: all ways to part a few classes, or a good random code."""
     if classes <= _MAX_EXHAUSTIVE_CLASSES:
         splits = np.arange(1, 1 << max(classes - 1, 0))
         return (splits >> np.arange(classes)[:, None] & 1) * 2 - 1
@@ -102,7 +102,8 @@ class LanguageModel:
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """``decode`` of the classifiers' outputs for these texts."""
-        return self.decode(gram_profiles(texts, self.hash_bits) @ self.coefficients + self.intercepts)
+        profiles = gram_profiles(texts, self.hash_bits)
+        return self.decode(profiles @ self.coefficients + self.intercepts)
 
 
 def _excerpt(text: bytes, rng: np.random.Generator) -> bytes:
@@ -196,6 +197,7 @@ def identify_languages(
     is every text if the model learned no language. Null and repeated ids pass through, other
     columns are ignored, and no rows give no rows.
     """
-    predict = partial(_predict, shared=docs.sparkSession.sparkContext.broadcast(model), margin=margin)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    predict = partial(_predict, shared=shared, margin=margin)
     texts = spread(id_and_text(docs)).withColumn("has_letter", _has_letter())
     return map_batches(texts, predict, _PREDICTIONS)

@@ -15,7 +15,7 @@ SHORT_WORD_BYTES = 48
 
 
 def byte_characters() -> list[str]:
-    """The character for each byte in a byte-level vocabulary: itself if visible, else from U+100."""
+    """Each byte's character in a byte-level vocabulary: itself if visible, else from U+100."""
     spare = iter(range(256, 512))
     is_visible = (33 <= byte <= 126 or (byte >= 161 and byte != 173) for byte in range(256))
     return [chr(byte if visible else next(spare)) for byte, visible in enumerate(is_visible)]

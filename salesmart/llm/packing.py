@@ -79,9 +79,9 @@ def pack_documents(
     """Cut the ids of all texts, each followed by ``end_id``, into sequences of ``length``.
 
     Gives one boundary record per piece of a document: ``doc_id``, ``start`` (the document's ids
-    before it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (its place there) and ``ids``
-    (little-endian unsigned 32-bit). Documents follow the order of their partitions, so sort or
-    shuffle them first if the order matters. The order is stored and survives retried tasks.
+    before it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (its place there) and
+    ``ids`` (little-endian unsigned 32-bit). Documents follow the order of their partitions, so sort
+    or shuffle them first if that matters. The order is stored and survives retried tasks.
 
     A null text is empty and gives just the end id. Every row is packed, whether its id is null or
     repeats. Other columns are ignored, and no rows give no pieces.
@@ -129,4 +129,5 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = SEQUENCE_LE
     """
     ordered = F.sort_array(F.collect_list(F.struct(*_BOUNDARY, "ids")))
     sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"))
-    return map_batches(sequences, partial(_fill_sequences, length=length, pad_id=pad_id), _SEQUENCES)
+    fill = partial(_fill_sequences, length=length, pad_id=pad_id)
+    return map_batches(sequences, fill, _SEQUENCES)

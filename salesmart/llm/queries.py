@@ -36,7 +36,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the embeddings that are linked by a cosine of 0.9 or more, and keep one of each group."""
+    """Group the embeddings linked by a cosine of 0.9 or more, and keep one of each group."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
 
 
@@ -68,7 +68,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and mark those whose label the model never saw."""
-    scores = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     return scores.select("doc_id", _in_fold(1, 3), "score", predicted)
 
@@ -107,7 +108,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the documents as binary token files, and list each one's place and checksum from them."""
+    """Write the documents as token files, and list each one's place and checksum from them."""
     folder, docs = scratch_folder(spark, "token-files"), read_table(spark, data_dir, "documents")
     write_token_files(docs, folder, TokenizerFile.read(WORD_TOKENIZER), FILE_END_ID)
     stored = read_token_files(spark, folder)

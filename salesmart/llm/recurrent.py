@@ -57,7 +57,8 @@ class Pass:
 
     def _sweep(self, side: int, states: np.ndarray) -> list[tuple[np.ndarray, ...]]:
         """Fill in one direction's states. Gives what each step's gradient will need."""
-        given, recurrent, bias = (self._weights[n][side] for n in ("input", "recurrent", "gate_bias"))
+        names = ("input", "recurrent", "gate_bias")
+        given, recurrent, bias = (self._weights[name][side] for name in names)
         state, trace, gated = np.zeros_like(states[0]), [], 2 * self._hidden
         for step in range(len(states))[_DIRECTIONS[side]]:
             driven, carried = given @ self._inputs[step] + bias, recurrent @ state

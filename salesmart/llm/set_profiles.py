@@ -134,7 +134,9 @@ def _profile_block(
     )
 
 
-def set_profiles(docs: DataFrame, width: int, scheme: SignatureScheme, into: Workspace) -> DataFrame:
+def set_profiles(
+    docs: DataFrame, width: int, scheme: SignatureScheme, into: Workspace
+) -> DataFrame:
     """A stored row per document with its ``doc_id`` and the size ``n_shingles`` of its set.
 
     A set that could be similar to another also has its ``digest``, its ``signatures`` and the

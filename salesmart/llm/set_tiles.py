@@ -86,7 +86,8 @@ def _count(rows: pa.RecordBatch, scheme: SignatureScheme) -> pa.RecordBatch:
         links[linked] += copies[row]
         links[row] += copies[linked].sum()
         unite(roots, linked, np.full(len(linked), row))
-    found = {"set_id": rows["set_id"], "links": links, "a": labels, "b": least_labels(labels, roots)}
+    least = least_labels(labels, roots)
+    found = {"set_id": rows["set_id"], "links": links, "a": labels, "b": least}
     return pa.record_batch(found).filter(links > 0)
 
 

@@ -38,8 +38,8 @@ def _keep_ids(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     if (repeated := notable.where("kept")).isEmpty():
         return plain.select("doc.*")
     copy = F.row_number().over(Window.partitionBy("doc_id", "doc.text").orderBy(F.to_json("doc")))
-    once = lookup(wrapped, repeated, "doc_id", "left_semi").withColumn("copy", copy).where("copy = 1")
-    return plain.union(once.drop("copy")).select("doc.*")
+    numbered = lookup(wrapped, repeated, "doc_id", "left_semi").withColumn("copy", copy)
+    return plain.union(numbered.where("copy = 1").drop("copy")).select("doc.*")
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

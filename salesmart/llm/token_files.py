@@ -1,8 +1,8 @@
 """A corpus as compressed binary files of token ids, with random access to any id or document.
 
-A folder holds ``shards/*.tokens`` and a Parquet ``manifest`` that lists them in order. Every attempt
-of a task writes under new names, and only the manifest, which Spark commits, says which files count.
-So a lost executor leaves at most an unlisted file. A shard, all little-endian, is:
+A folder holds ``shards/*.tokens`` and a Parquet ``manifest`` that lists them in order. Every
+attempt of a task writes under new names, and only the manifest, which Spark commits, says which
+files count. So a lost executor leaves at most an unlisted file. A shard, all little-endian, is:
 
     blocks       see ``patched_blocks``
     block index  8 bytes per block and one more: where each begins, and where the last ends

@@ -83,7 +83,8 @@ class ToxicityModel:
     def window_logits(self, words: Words, windows: Windows) -> np.ndarray:
         """The network's output for every window."""
         vectors = self._embed(words.features, words.feature_offsets)
-        logits, by_length = np.empty(len(windows.starts)), np.argsort(windows.lengths, kind="stable")
+        by_length = np.argsort(windows.lengths, kind="stable")
+        logits = np.empty(len(by_length))
         for first in range(0, len(logits), _SCORING_WINDOWS):
             chosen = by_length[first : first + _SCORING_WINDOWS]
             positions, mask = windows.positions(chosen)
@@ -119,7 +120,7 @@ class ToxicityModel:
 
 
 def _originals(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """One text of each group of likely near copies: those with the same label and two min-hashes."""
+    """One text of each group of likely near copies, which share a label and two min-hashes."""
     hashes = words.features[words.feature_offsets[:-1]]
     worded = np.flatnonzero(np.diff(words.offsets))
     sketch = [
@@ -169,6 +170,14 @@ def _weigh_features(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, np.nda
     return numbered.dictionary.to_numpy()[usable], evidence.astype(np.float32)
 
 
+def _evidence_in_windows(words: Words, windows: Windows, evidence: np.ndarray) -> np.ndarray:
+    """A first guess at which windows are the worst, for as long as the network knows nothing."""
+    distinct = len(words.feature_offsets) - 1
+    by_word = np.bincount(owners(words.feature_offsets), evidence[words.features], distinct)
+    running = np.append(0, np.cumsum(by_word[words.sequence] ** 2))
+    return running[windows.starts + windows.lengths] - running[windows.starts]
+
+
 def fit_network(texts: pa.Array, toxic: np.ndarray, settings: NetworkSettings) -> ToxicityModel:
     """Train on texts and their boolean labels. Without examples, every text scores near 0."""
     rng, originals = np.random.default_rng(settings.seed), _originals(Words.of(texts), toxic)
@@ -188,16 +197,13 @@ def fit_network(texts: pa.Array, toxic: np.ndarray, settings: NetworkSettings) -
         weights["output_bias"] -= 10
         return model
 
-    distinct = len(words.feature_offsets) - 1
-    by_word = np.bincount(owners(words.feature_offsets), (evidence * is_sign)[words.features], distinct)
-    running = np.append(0, np.cumsum(by_word[words.sequence] ** 2))
-    suspicion = running[windows.starts + windows.lengths] - running[windows.starts]
+    suspicion = _evidence_in_windows(words, windows, evidence * is_sign)
     classes = [members for label in (False, True) if len(members := np.flatnonzero(toxic == label))]
     optimiser = Adam(weights)
     for cycle in range(settings.cycles):
         worst = windows.best(model.window_logits(words, windows) if cycle else suspicion)
         for _ in range(settings.steps_per_cycle):
-            drawn = np.concatenate([rng.choice(members, settings.batch // 2) for members in classes])
+            drawn = np.concatenate([rng.choice(each, settings.batch // 2) for each in classes])
             gradients = model.gradients(words, windows, worst[drawn], toxic[drawn])
             optimiser.step(gradients, settings.rate / (1 + cycle))
     return model
@@ -226,7 +232,8 @@ def train_toxicity_model(
 
 def _score(batches: Batches, model: Broadcast) -> Batches:
     for chunk in chunks(batches):
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "score": model.value.score(chunk["text"])})
+        scores = model.value.score(chunk["text"])
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -19,7 +19,8 @@ def balanced_sample(rows: DataFrame, label: str, by: str, size: int) -> DataFram
     Rows without a label are left out.
     """
     labelled = rows.where(F.col(label).isNotNull())
-    classes = labelled.groupBy(label).count().orderBy("count", label).limit(MAX_CLASSES + 1).collect()
+    sizes = labelled.groupBy(label).count()
+    classes = sizes.orderBy("count", label).limit(MAX_CLASSES + 1).collect()
     if len(classes) > MAX_CLASSES:
         raise ValueError(f"The column {label} has more than {MAX_CLASSES} values")
     if not classes:

@@ -41,7 +41,7 @@ class _OpenState:
 
 
 def _minimal_states(entries: Mapping[bytes, Ids]) -> list[tuple[Ids | None, tuple]]:
-    """Add the words in order, merging each state with an equal one once it can't change any more."""
+    """Add the words in order, merging each state with an equal one once it is complete."""
     register: dict[tuple[Ids | None, tuple], int] = {}
     path, previous = [_OpenState()], b""
 
@@ -93,7 +93,8 @@ class Lexicon:
         mapped = np.asarray(np.memmap(path, np.uint8, "r"))
         arcs, states, offsets, _ = mapped[:32].view("<i8")
         self._keys = mapped[32 : 32 + 8 * arcs].view("<i8")
-        parts = np.split(mapped[32 + 8 * arcs :].view("<i4"), np.cumsum([arcs, arcs, states, offsets]))
+        cuts = np.cumsum([arcs, arcs, states, offsets])
+        parts = np.split(mapped[32 + 8 * arcs :].view("<i4"), cuts)
         self._targets, self._outputs, self._finals, self._offsets, self._ids = parts
 
     @property

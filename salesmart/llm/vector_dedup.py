@@ -82,7 +82,7 @@ class Quantised(NamedTuple):
         return cls(vectors, codes, scales, np.linalg.norm(units - codes * scales[:, None], axis=1))
 
     def strips(self) -> list[tuple[int, Quantised]]:
-        """Cache-sized parts, with codes in a float type whose products of them are exact integers."""
+        """Cache-sized parts, with codes in a float type that multiplies them exactly."""
         exact = np.float32 if self.codes.shape[1] * CODE_LIMIT**2 < 1 << 24 else np.float64
         widened = self._replace(codes=self.codes.astype(exact))
         return [
@@ -131,7 +131,8 @@ def _screen(batches: Batches) -> Batches:
     """Give each vector that can have links a digest of its bytes."""
     for batch in filter(len, batches):
         values, offsets = unpack_lists(batch["vector"])
-        usable = (row_sums(~np.isfinite(values), offsets) == 0) & (row_sums(values != 0, offsets) > 0)
+        usable = row_sums(~np.isfinite(values), offsets) == 0
+        usable &= row_sums(values != 0, offsets) > 0
         usable &= batch["vec_id"].is_valid().to_numpy(zero_copy_only=False)
         digests = [xxhash.xxh3_128_digest(values[start:end]) for start, end in pairwise(offsets)]
         yield pa.record_batch(
@@ -148,7 +149,8 @@ def _pack_block(rows: pa.Table, dtype: type) -> pa.Table:
     """A whole block as one row, so that it is quantised once and copied to its tiles cheaply."""
     vectors = unpack(rows["vector"], dtype)[0].reshape(len(rows), -1)
     parts = {"keys": rows["key"], "ids": rows["vec_id"], "copies": rows["copies"]}
-    parts = {name: part.to_numpy() for name, part in parts.items()} | Quantised.of(vectors)._asdict()
+    parts = {name: part.to_numpy() for name, part in parts.items()}
+    parts |= Quantised.of(vectors)._asdict()
     place = rows.select(["dimensions", "block"]).slice(0, 1).to_pydict()
     return pa.table(place | {name: [part.tobytes()] for name, part in parts.items()})
 

@@ -83,7 +83,7 @@ def _write_files(batches: Batches, folder: str, date: str, file_bytes: int) -> B
 def write_warc(
     pages: DataFrame, folder: str, crawled_at: datetime, file_bytes: int = FILE_BYTES
 ) -> DataFrame:
-    """Write a response record for each ``page_id``, ``url`` and ``html`` into an empty shared folder.
+    """Write a record for each ``page_id``, ``url`` and ``html`` into an empty shared folder.
 
     Gives each ``file`` with its ``n_records`` and ``n_bytes``. A file gets its name, from its
     partition, only once it is complete, so a retried task just replaces it. Null HTML is empty, and
@@ -95,7 +95,7 @@ def write_warc(
     if files.get_file_info(fs.FileSelector(path)):
         raise FileExistsError(f"{folder} is not empty")
     date = crawled_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_bytes("html"))
+    rows = pages.select("page_id", F.col("url").cast("string"), text_bytes("html"))
     write = partial(_write_files, folder=folder, date=date, file_bytes=file_bytes)
     return retain(map_batches(rows, write, _FILES), "warc-files")
 
@@ -193,11 +193,12 @@ def _scan_files(batches: Batches, folder: str) -> Batches:
         with files.open_input_file(path) as source:
             rows = ((*stretch, path.removeprefix(f"{parent}/")) for stretch in scan_file(source))
             while some := list(islice(rows, 10_000)):
-                yield pa.record_batch(list(map(pa.array, zip(*some), types)), [*Stretch._fields, "file"])
+                columns = list(map(pa.array, zip(*some, strict=True), types))
+                yield pa.record_batch(columns, [*Stretch._fields, "file"])
 
 
 def scan_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """A row for every ``Stretch`` of every WARC file below a folder, with the ``file``'s name there.
+    """A row for every ``Stretch`` of every WARC file below a folder, with its ``file``.
 
     Files are streamed, so their size doesn't matter. An empty file has no rows.
     """

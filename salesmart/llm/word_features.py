@@ -52,7 +52,8 @@ class Words(NamedTuple):
         features, filled = np.empty(bounds[-1], np.uint64), bounds[:-1] + 1
         features[bounds[:-1]] = hashes | WORD_BIT
         for size, count in zip(GRAM_SIZES, counts, strict=True):
-            features[ranges(filled, count)] = following[ranges(places[:-1], count)] & BYTE_MASKS[size]
+            grams = following[ranges(places[:-1], count)] & BYTE_MASKS[size]
+            features[ranges(filled, count)] = grams
             filled += count
         return cls(sequence, np.searchsorted(starts, offsets), features, bounds)
 

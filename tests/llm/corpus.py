@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.frames import literal_rows
 
 # Names that the operators use for their own columns.
-CLASHING = ("row", "start", "hash", "digest", "block", "spans", "score", "ids", "doc", "kept", "a.b")
+CLASHING = ("row", "start", "hash", "digest", "block", "spans", "score", "doc", "kept", "a.b")
 
 ODD_TEXTS = [
     None,

@@ -19,7 +19,9 @@ from tests.support import rows_of
 
 PAGES = "page_id long, url string, html string"
 CRAWLED_AT = datetime(2025, 1, 1, tzinfo=timezone.utc)
-RECORDS = [response_record(n, f"http://{n}.example", prose(n, 90).encode(), "2025") for n in range(12)]
+RECORDS = [
+    response_record(n, f"http://{n}.example", prose(n, 90).encode(), "2025") for n in range(12)
+]
 OFFSETS = [0, *accumulate(map(len, RECORDS))]
 SMALL_RANGES = (12, 10)
 

@@ -68,7 +68,8 @@ def test_a_workspace_lies_on_shared_storage_and_goes_even_after_a_failure(spark)
 
 def test_samples_are_bounded_balanced_and_the_same_for_any_partitioning(spark):
     rows = spark.range(5000).selectExpr("id", "if(id < 20, 'rare', string(id % 2)) AS label")
-    first, second = (rows_of(balanced_sample(rows.repartition(n), "label", "id", 300)) for n in (1, 5))
+    samples = (balanced_sample(rows.repartition(n), "label", "id", 300) for n in (1, 5))
+    first, second = map(rows_of, samples)
     labels = [label for _, label in first]
     assert first == second and len(first) <= 300
     assert labels.count("rare") == 20 and min(labels.count("0"), labels.count("1")) > 100

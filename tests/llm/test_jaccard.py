@@ -45,14 +45,17 @@ def test_hashed_sets_overlap_like_the_shingles_themselves(texts, width):
 
 @pytest.mark.parametrize("percent", [30, 80, 90, 100])
 def test_similar_sets_share_a_signature_even_if_their_rarest_tokens_differ(percent):
-    scheme, draw = SignatureScheme(Fraction(percent, 100), (2, 4, 6)), np.random.default_rng(percent)
+    scheme = SignatureScheme(Fraction(percent, 100), (2, 4, 6))
+    draw = np.random.default_rng(percent)
     for _ in range(600):
         tokens = np.sort(draw.integers(2**64, size=draw.integers(1, 120), dtype=np.uint64))
         levels = draw.integers(draw.integers(1, 7), 8, len(tokens))
-        order = np.argsort(levels, kind="stable") if draw.random() < 0.7 else draw.permutation(len(tokens))
+        order = np.argsort(levels, kind="stable")
+        if draw.random() < 0.3:
+            draw.shuffle(order)
         differing = order[: scheme.may_lack(len(tokens))]
         in_first = draw.random(len(differing)) < draw.choice([0, 0.5, 1])
-        sides = [np.delete(np.arange(len(tokens)), differing[side]) for side in (in_first, ~in_first)]
+        sides = [np.setdiff1d(order, differing[side]) for side in (in_first, ~in_first)]
         one, other = (set(scheme.signatures(tokens[own], levels[own], len(own))) for own in sides)
         assert one & other
 
@@ -60,7 +63,7 @@ def test_similar_sets_share_a_signature_even_if_their_rarest_tokens_differ(perce
 def test_frequent_tokens_are_indexed_only_in_few_combinations():
     tokens = np.sort(np.random.default_rng(0).integers(2**64, size=20_000, dtype=np.uint64))
     scheme = SignatureScheme(Fraction(9, 10))
-    rare, frequent = (scheme.signatures(tokens, np.full(20_000, level), 20_000) for level in (1, 15))
+    rare, frequent = (scheme.signatures(tokens, np.full(20_000, n), 20_000) for n in (1, 15))
     assert rare.tolist() == tokens[:2001].tolist()
     assert len(frequent) < 40_000 and not np.isin(frequent, tokens).any()
 

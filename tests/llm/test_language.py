@@ -49,8 +49,8 @@ def test_decoding_corrects_wrong_bits(model):
 
 def test_held_out_texts_are_identified(spark, model):
     held_out = samples(LANGUAGES, range(5000, 5030), 12)
-    found = identify_languages(documents(spark, [(n, t) for n, (_, t) in enumerate(held_out)]), model)
-    rows = found.collect()
+    docs = documents(spark, [(n, text) for n, (_, text) in enumerate(held_out)])
+    rows = identify_languages(docs, model).collect()
     assert np.mean([row.lang_pred == held_out[row.doc_id][0] for row in rows]) >= 0.99
     assert np.mean([row.ambiguous for row in rows]) <= 0.05
 
@@ -70,11 +70,13 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
     found = identify_languages(documents(spark, rows), model).collect()
     expected = [(doc_id, not any(map(str.isalpha, text or ""))) for doc_id, text in rows]
     assert ordered((row.doc_id, row.lang_pred == "und") for row in found) == ordered(expected)
-    assert all(0 < row.score <= 1 if row.lang_pred in LANGUAGES else row.score == 0 for row in found)
+    for row in found:
+        assert 0 < row.score <= 1 if row.lang_pred in LANGUAGES else row.score == 0
 
 
 def test_one_language_is_always_chosen_and_none_never(spark):
-    assert fit_language_model([b"some text"], ["xx"], 8).shares(pa.array(["other"])).tolist() == [[1]]
+    single = fit_language_model([b"some text"], ["xx"], hash_bits=8)
+    assert single.shares(pa.array(["other"])).tolist() == [[1]]
     untrained = trained_on(spark, [])
     [row] = identify_languages(documents(spark, [(1, "text")]), untrained).collect()
     assert tuple(row) == (1, "und", 0, None, True)

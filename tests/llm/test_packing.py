@@ -31,11 +31,12 @@ def test_sequences_are_gapless_and_hold_every_id_once(spark, byte_tokenizer, len
 
 
 @pytest.mark.parametrize(("count", "last"), [(11, [END] * 3 + [PAD] * 5), (12, [END] * 4)])
-def test_the_last_sequence_is_padded_unless_it_is_a_power_of_two(spark, byte_tokenizer, count, last):
+def test_the_last_sequence_is_padded_except_at_a_power_of_two(spark, byte_tokenizer, count, last):
     pieces = pack_documents(documents(spark, [(1, None)] * count), byte_tokenizer, END, 8)
     sequences = assemble_sequences(pieces, PAD, 8).orderBy("sequence_id").collect()
     assert [row.input_ids for row in sequences] == [[END] * 8, last]
 
 
 def test_no_rows_give_no_pieces(spark, byte_tokenizer):
-    assert assemble_sequences(pack_documents(documents(spark, []), byte_tokenizer, END), PAD).isEmpty()
+    pieces = pack_documents(documents(spark, []), byte_tokenizer, END)
+    assert assemble_sequences(pieces, PAD).isEmpty()

@@ -1,4 +1,4 @@
-"""The pipeline and the queries on a folder of tables, with copies and made-up abuse planted in it."""
+"""The pipeline and the queries on tables in which copies and made-up abuse are planted."""
 
 import hashlib
 import zlib
@@ -50,10 +50,10 @@ def folder(spark, tmp_path_factory, texts):
     return write_folder(spark, tmp_path_factory.mktemp("corpus"), texts, labels)
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark, folder, texts, tmp_path, byte_tokenizer):
+def test_each_stage_acts_on_what_the_last_kept(spark, folder, texts, tmp_path, byte_tokenizer):
     pieces = corpus_pipeline.run(spark, folder, str(tmp_path))
-    left = dict(texts)
-    for (name, _), gone in zip(corpus_pipeline.STAGES, [range(0, 300, 5), [501, 507], [502], [505]]):
+    left, losses = dict(texts), [range(0, 300, 5), [501, 507], [502], [505]]
+    for (name, _), gone in zip(corpus_pipeline.STAGES, losses):
         left = {n: text for n, text in left.items() if n not in gone}
         if name == "repeated_passages":
             left |= {n: left[n].replace(PASSAGE, "") for n in (503, 504)}
@@ -91,7 +91,7 @@ def test_classifier_queries_mark_their_held_out_rows(spark, folder, texts):
     assert rows_of(languages) == expected
 
 
-def test_tokenizing_queries_give_the_digests_of_the_library_ids(spark, folder, texts, word_tokenizer):
+def test_tokenizing_queries_digest_the_library_ids(spark, folder, texts, word_tokenizer):
     library, coded, stored, start = word_tokenizer.load()[0], [], [], 0
     for n, text in texts.items():
         ids = library.encode(text or "").ids

@@ -13,7 +13,7 @@ END = 2
 @pytest.mark.parametrize("percentile", [0.1, 50, 95, 100])
 def test_blocks_of_every_width_come_back(percentile):
     draw = np.random.default_rng(0)
-    ids = np.concatenate([draw.integers(1 << bits, size=600, dtype=np.uint32) for bits in range(33)])
+    ids = np.concatenate([draw.integers(1 << n, size=600, dtype=np.uint32) for n in range(33)])
     ids[draw.integers(900, len(ids), 150)] = 2**32 - 1
     for count in (0, 1, BLOCK_IDS, len(ids)):
         data, offsets = encode_blocks(ids[:count], percentile)
@@ -44,7 +44,8 @@ def test_any_range_of_a_shard_can_be_read_and_a_cut_off_shard_cannot():
 
 
 def test_a_corpus_comes_back_in_id_order(spark, word_tokenizer, tmp_path, many_partitions):
-    rows, library = [*((n * 7 % 90, prose(n, n)) for n in range(90)), *odd_rows()], word_tokenizer.load()[0]
+    rows = [*((n * 7 % 90, prose(n, n)) for n in range(90)), *odd_rows()]
+    library, _ = word_tokenizer.load()
     docs, folder = documents(spark, rows), f"file://{tmp_path}/the corpus"
     manifest = write_token_files(docs, folder, word_tokenizer, END, shard_tokens=1000)
     # What a lost task left behind is not listed, and so is never read.

@@ -27,7 +27,8 @@ from tests.support import ordered, rows_of
 def abusive(seed, words):
     draw, text = random.Random(seed), prose(seed, words).split()
     for _ in range(3):
-        text.insert(draw.randrange(words), f"Grox{prose(draw.random(), 1)}" if seed % 3 else "vyqq,")
+        place = draw.randrange(words)
+        text.insert(place, f"Grox{prose(draw.random(), 1)}" if seed % 3 else "vyqq,")
     return " ".join(text)
 
 
@@ -36,7 +37,8 @@ def labelled(numbers):
 
 
 def trained_on(spark, rows, more_labels=()):
-    labels = literal_rows(spark, [*(row[::2] for row in rows), *more_labels], "doc_id long, toxic int")
+    marks = [*(row[::2] for row in rows), *more_labels]
+    labels = literal_rows(spark, marks, "doc_id long, toxic int")
     return train_toxicity_model(documents(spark, [row[:2] for row in rows]), labels)
 
 
@@ -92,7 +94,8 @@ def test_odd_rows_are_scored_and_kept(spark, model):
     assert len(scores) == len(odd_rows()) + 1 and all(0 <= score <= 1 for _, score in scores)
     assert [score for doc_id, score in scores if doc_id in (1000, 1001, 1002)] == [0, 0, 0]
     left = drop_toxic(docs, model)
-    assert left.dtypes == docs.dtypes and rows_of(left.select("doc_id", "text")) == ordered(odd_rows())
+    assert left.dtypes == docs.dtypes
+    assert rows_of(left.select("doc_id", "text")) == ordered(odd_rows())
 
 
 def test_without_toxic_examples_nothing_is_toxic(spark):

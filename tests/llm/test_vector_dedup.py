@@ -16,7 +16,8 @@ def clustered_vectors(count, width, noise=0.33):
     """Groups whose inner cosines scatter around 0.9."""
     draw = np.random.default_rng(width)
     centres = draw.standard_normal((count // 10, width))
-    return centres[draw.integers(len(centres), size=count)] + noise * draw.standard_normal((count, width))
+    chosen = centres[draw.integers(len(centres), size=count)]
+    return chosen + noise * draw.standard_normal((count, width))
 
 
 def embeddings(spark, rows, element):
@@ -28,7 +29,7 @@ def brute_force(rows):
     units = {
         at: unit_vectors(np.array([vector]))[0]
         for at, (vec_id, vector) in enumerate(rows)
-        if vec_id is not None and vector and np.isfinite(np.array(vector, float)).all() and any(vector)
+        if vec_id is not None and any(vector or []) and np.isfinite(np.array(vector, float)).all()
     }
     pairs = [
         (a, b)
@@ -38,7 +39,7 @@ def brute_force(rows):
     ids = [vec_id for vec_id, _ in rows]
     least = least_reachable(ids, [(ids[a], ids[b]) for a, b in pairs])
     links = np.bincount([a for a, _ in pairs], minlength=len(rows)).tolist()
-    return ordered((each, count, least[each], each == least[each]) for each, count in zip(ids, links))
+    return ordered((n, count, least[n], n == least[n]) for n, count in zip(ids, links))
 
 
 @pytest.mark.parametrize("width", [1, 3, 64, 1500])
@@ -46,12 +47,18 @@ def test_the_error_bound_holds_for_every_pair(width):
     vectors = clustered_vectors(200, width) ** 3
     [(_, coded)], units = Quantised.of(vectors).strips(), unit_vectors(vectors)
     estimates = (coded.codes @ coded.codes.T) * np.outer(coded.scales, coded.scales)
-    assert (abs(estimates - units @ units.T) <= error_bound(coded.errors[:, None], coded.errors)).all()
+    bounds = error_bound(coded.errors[:, None], coded.errors)
+    assert (abs(estimates - units @ units.T) <= bounds).all()
 
 
 def test_a_tile_finds_every_link_and_recomputes_few_pairs(monkeypatch):
     recomputed, exact = [], vector_dedup.cosines
-    monkeypatch.setattr(vector_dedup, "cosines", lambda a, b: recomputed.append(len(a)) or exact(a, b))
+
+    def counting(left, right):
+        recomputed.append(len(left))
+        return exact(left, right)
+
+    monkeypatch.setattr(vector_dedup, "cosines", counting)
     block = Quantised.of(vectors := clustered_vectors(1300, 64))
     found = [pair for side in vector_dedup.tile_links(block, block, 0.9) for pair in zip(*side)]
     similar = np.triu(unit_vectors(vectors) @ unit_vectors(vectors).T, 1) >= 0.9
