@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.llm import stages
 from salesmart.llm.queries import read_table
-from salesmart.session import scratch_folder
+from salesmart.session import build_session, scratch_folder
 
 STAGES = [
     ("toxicity", stages.drop_toxic_documents),
@@ -25,3 +27,20 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """
     docs = read_table(spark, sf_dir, "documents")
     return stages.run_stages(STAGES, docs, sf_dir, output or scratch_folder(spark, "pipeline"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of every stage")
+    parser.add_argument("--master", help="Spark master, unless spark-submit gives one")
+    args = parser.parse_args()
+    spark = build_session(args.master)
+    run(spark, args.input, args.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{args.output}/{name}').count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
