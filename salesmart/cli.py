@@ -140,7 +140,11 @@ def _follow_stores(spark: SparkSession, args: Namespace) -> None:
 def _follow_revenue(spark: SparkSession, args: Namespace) -> None:
     """Update silver and the revenue mart from new Parquet files of orders, lines and products."""
     warehouse = _warehouse(spark, args)
-    folders = {model.ORDERS: args.orders, model.ORDER_ITEMS: args.items, model.PRODUCTS: args.products}
+    folders = {
+        model.ORDERS: args.orders,
+        model.ORDER_ITEMS: args.items,
+        model.PRODUCTS: args.products,
+    }
     streams = {each: watch_records(spark, folders[each], each.bronze_schema) for each in folders}
     keep_revenue_mart_current(warehouse, streams, warehouse.read(model.CALENDAR))
 
@@ -168,7 +172,8 @@ def _maintain(spark: SparkSession, args: Namespace) -> None:
 def _retired(spark: SparkSession, args: Namespace) -> None:
     """List the folders that no table uses any more, for a retention job to remove."""
     warehouse = _warehouse(spark, args)
-    rows = [(name, each) for name in warehouse.table_names() for each in warehouse.retired_folders(name)]
+    names = warehouse.table_names()
+    rows = [(name, folder) for name in names for folder in warehouse.retired_folders(name)]
     _emit(literal_rows(spark, rows, "table_name string, folder string"), args)
 
 

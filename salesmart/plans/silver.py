@@ -82,8 +82,9 @@ def overwrite_records(
     A record without a version takes that of the row it replaces, and so gives way only to a newer
     one. Returns each record's id with its ``action``, 'updated' or 'inserted'.
     """
-    table = entity.silver
-    stored = warehouse.read_near(table, records) if warehouse.exists(table.name) else records.limit(0)
+    table, stored = entity.silver, records.limit(0)
+    if warehouse.exists(table.name):
+        stored = warehouse.read_near(table, records)
     replaced = stored.select(entity.key, F.struct(VERSION).alias("replaced"))
     outcome = {
         VERSION: F.coalesce(VERSION, f"replaced.{VERSION}"),
@@ -91,7 +92,8 @@ def overwrite_records(
     }
     traced = checkpoint(records.join(replaced, entity.key, "left").withColumns(outcome))
     source = with_audit_columns(traced.select(*entity.silver_columns), origin)
-    log.info("Merged %d source rows into %s", warehouse.upsert(table, source, BY_ID_RANGE), table.name)
+    merged = warehouse.upsert(table, source, BY_ID_RANGE)
+    log.info("Merged %d source rows into %s", merged, table.name)
     return traced.select(entity.key, "action")
 
 

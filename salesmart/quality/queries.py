@@ -102,5 +102,6 @@ def quarantine_release(
     warehouse = Warehouse.scratch(spark)
     for load_no, (start, end) in enumerate(pairwise([None, *load_ends, None]), 1):
         stages = ["silver", "quarantine"] if end else ["silver", "calendar", "quarantine"]
-        run_refresh(InputFolder(spark, data_dir, start, end), warehouse, None, stages, run_no=load_no)
+        load = InputFolder(spark, data_dir, start, end)
+        run_refresh(load, warehouse, None, stages, run_no=load_no)
     return warehouse.read(RELEASES.name)

@@ -14,15 +14,22 @@ from salesmart.reports.products import with_revenue_position
 from salesmart.reports.stores import leaderboard, region_summary
 
 
-def _panel(name: str, rows: DataFrame, item: str, amount: str, orders: str, **texts: str) -> DataFrame:
-    label, email = (F.col(texts[each]) if each in texts else F.lit(None) for each in ("label", "email"))
+def _panel(
+    name: str,
+    rows: DataFrame,
+    item: str,
+    amount: str,
+    orders: str,
+    label: str = "NULL",
+    email: str = "NULL",
+) -> DataFrame:
     return rows.select(
         *named(
             panel=F.lit(name),
             item=F.col(item).cast("string"),
             position=F.col("position").cast("bigint"),
-            label=label.cast("string"),
-            email=email.cast("string"),
+            label=F.expr(label).cast("string"),
+            email=F.expr(email).cast("string"),
             amount=F.col(amount).cast(MONEY),
             order_count=F.col(orders),
         )
@@ -50,8 +57,8 @@ def ranked_panels(
         [
             _panel("months", months, "period", *sales),
             _panel("regions", region_summary(stores), "region", "revenue", "order_count"),
-            _panel("stores", shops, "store_id", "total_revenue", "total_orders", label="store_name"),
-            _panel("products", sellers, "product_id", *sales, label="product_name"),
+            _panel("stores", shops, "store_id", "total_revenue", "total_orders", "store_name"),
+            _panel("products", sellers, "product_id", *sales, "product_name"),
             _panel("customers", buyers, "customer_id", "monetary", "frequency", **contact),
         ]
     )

@@ -62,10 +62,12 @@ def viewer_dashboard(
     warehouse, folder = Warehouse.scratch(spark), InputFolder(spark, data_dir)
     store_group_members(warehouse, folder.read(GROUP_MEMBERS))
     run_refresh(folder, warehouse, None, ("silver", "gold"))
-    return union_all(
-        stored_report(warehouse, "panels", filters, user).select(F.lit(user).alias("user_name"), "*")
-        for user, filters in viewers.items()
-    )
+
+    def served_to(user: str) -> DataFrame:
+        lists = stored_report(warehouse, "panels", viewers[user], user)
+        return lists.select(F.lit(user).alias("user_name"), "*")
+
+    return union_all(map(served_to, viewers))
 
 
 def category_slice_kpis(

@@ -24,9 +24,8 @@ def leaderboard(store_mart: DataFrame) -> DataFrame:
     """
     order = _best_first("total_revenue")
     in_region = F.row_number().over(Window.partitionBy("region").orderBy(*order))
-    return store_mart.withColumns(
-        {"position": label_position(*order).cast("bigint"), "region_position": in_region.cast("bigint")}
-    )
+    places = {"position": label_position(*order), "region_position": in_region}
+    return store_mart.withColumns({name: place.cast("bigint") for name, place in places.items()})
 
 
 def best_stores(store_mart: DataFrame, measure: str, count: int) -> DataFrame:

@@ -51,7 +51,8 @@ def read_lines(
     listing = lines.sparkSession.read.schema("file_key string, file_name string")
     names = listing.parquet(f"{folder}/{FILE_NAMES}/all").distinct()
     unguarded = F.when(line.startswith(GUARD), F.substr(line, F.lit(2))).otherwise(line)
-    return lookup(lines, names, "file_key", "left").select("file_name", unguarded.alias("line_text"))
+    named_lines = lookup(lines, names, "file_key", "left")
+    return named_lines.select("file_name", unguarded.alias("line_text"))
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,8 +68,9 @@ class Slicing:
         total, ends = rows.agg(F.count(key), F.percentile_approx(key, [0.02, 0.98], 200)).first()
         needed = ceil(total * len(rows.columns) * FIELD_BYTES / SLICE_BYTES)
         slices = min(max(needed, MIN_SLICES), MAX_SLICES)
-        width = (ends[1] - ends[0]) // slices if ends else 0
-        return Slicing(min(max(width, MIN_SLICE_WIDTH), MAX_SLICE_WIDTH), max(self.count, 4 * slices))
+        span = ends[1] - ends[0] if ends else 0
+        width = min(max(span // slices, MIN_SLICE_WIDTH), MAX_SLICE_WIDTH)
+        return Slicing(width, max(self.count, 4 * slices))
 
     def of(self, key: str) -> Column:
         """The slice that holds a value of ``key``."""

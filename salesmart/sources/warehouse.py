@@ -212,7 +212,7 @@ class Warehouse:
     ) -> None:
         """Keep, per key, the row with the greatest version among the stored and the source rows.
 
-        The stored row wins a tie. The outcome is the same for any order and any repetition of loads,
+        The stored row wins a tie. The outcome is the same for any order and repetition of loads,
         and a load rewrites only the slices for which it has something newer. A missing table is
         created, with ``slicing`` if given; an existing one keeps its layout.
         """

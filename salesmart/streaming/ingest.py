@@ -38,7 +38,7 @@ def seen_fields(entity: Entity) -> Table:
 def ingest_evolving_files(
     warehouse: Warehouse, entity: Entity, folder: str, in_parts: bool = False
 ) -> DataFrame:
-    """Append a folder's new JSON files to ``bronze_evolving_<entity>``, undeclared members included.
+    """Append a folder's new JSON files to ``bronze_evolving_<entity>``, with undeclared members.
 
     Such a member is read as ``other_fields['<name>']``, which is null where a line lacks it. So a
     new one changes no schema and reloads nothing. Its name is added to ``seen_fields``.
@@ -53,7 +53,8 @@ def ingest_evolving_files(
         warehouse.upsert_newer(seen_fields(entity), sightings, ["last_file"])
 
     appended = file_reader(spark).schema(table.schema).parquet(warehouse.describe(name).location)
-    apply_new(warehouse, appended.select(OTHER_FIELDS, "file_name"), seen_fields(entity).name, record)
+    extras = appended.select(OTHER_FIELDS, "file_name")
+    apply_new(warehouse, extras, seen_fields(entity).name, record)
     return table
 
 

@@ -17,7 +17,7 @@ MAX_FILE_AGE = "365000d"
 
 
 def file_reader(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
-    """A reader of the files that arrive in a folder, whatever their age, in batches of bounded size."""
+    """A reader of the files that arrive in a folder, whatever their age, in bounded batches."""
     return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=MAX_FILE_AGE)
 
 

@@ -130,7 +130,8 @@ def test_a_file_merge_gives_way_only_to_a_newer_raw_record(spark, warehouse):
     stores_after_refresh(order(1, 5), order(2, 6))
     text = '{"order_id": %d, "store_id": 9, "order_date": "2025-02-01", "status": "completed"}'
     files = Tables(spark, landing_order_files=[("a", n, text % n) for n in (1, 2, 3)])
-    overwrite_records(warehouse, ORDERS, landed_records(files.read("landing_order_files"), ORDERS, "json"))
+    landed = landed_records(files.read("landing_order_files"), ORDERS, "json")
+    overwrite_records(warehouse, ORDERS, landed)
     assert stores_after_refresh(order(1, 5), order(2, 6)) == [(1, 9), (2, 9), (3, 9)]
     assert stores_after_refresh(order(1, 5), order(2, 7, store=4)) == [(1, 9), (2, 4), (3, 9)]
 
@@ -155,7 +156,8 @@ def test_a_retried_run_is_monitored_once_against_the_same_baseline(spark, wareho
     first, second = run(None, old), run(None, old, new)
     assert_same_rows(run(2, old, new), second)
     assert_same_rows(second.where("run_no = 1"), first)
-    moved = second.where("ks_distance > 0 OR drifted").select("run_no", "ks_distance", "total_variation")
-    assert rows_of(moved) == [(2, 0.5, None), (2, None, 0.5)]
+    moved = second.where("ks_distance > 0 OR drifted")
+    distances = moved.select("run_no", "ks_distance", "total_variation")
+    assert rows_of(distances) == [(2, 0.5, None), (2, None, 0.5)]
     with pytest.raises(ValueError, match="after run 2"):
         monitor_customer_mart(warehouse, run_no=1)

@@ -97,8 +97,9 @@ def test_long_names_leading_marks_and_endless_numbers_survive_delivery(spark, tm
     tables = {"landing_order_files": [(name, 1, order)], "landing_customer_files": customers}
     folder = write_tables(tmp_path, tables)
 
-    orders = bronze_ingest_orders(spark, folder).select("order_id", "store_id", "channel", "file_name")
-    assert rows_of(orders) == [(None, 3, f'"{digits}', name)]
+    orders = bronze_ingest_orders(spark, folder)
+    fields = orders.select("order_id", "store_id", "channel", "file_name")
+    assert rows_of(fields) == [(None, 3, f'"{digits}', name)]
     assert order_files_schema_drift(spark, folder).count() == 3
     loaded = bronze_load_customers(spark, folder).select("customer_id", "file_name", "corrupt_line")
     assert rows_of(loaded) == [(None, name, "\x1b"), (None, name, None), (None, name, None)]

@@ -95,7 +95,8 @@ def test_history_holds_each_run_as_it_was(result, spec):
     for run_no, state in enumerate(["_before_20240701", "_before_20241001", ""], 1):
         profile = spec(f"rfm_column_profile{state}")
         assert_same_rows(of_run(run_no, profile.schema.names), profile)
-    numeric, labels = ["column_name", "ks_distance"], ["total_variation", "js_divergence", "drifted"]
+    numeric = ["column_name", "ks_distance"]
+    labels = ["total_variation", "js_divergence", "drifted"]
     assert result.schema.names == ["run_no", *profile.schema.names, "ks_distance", *labels]
     assert set(rows_of(of_run(1, ["ks_distance", *labels]))) == {(None,) * 4}
     drifts = spec("rfm_numeric_drift").select(numeric), spec("rfm_segment_drift").select(labels)[:1]
@@ -105,12 +106,15 @@ def test_history_holds_each_run_as_it_was(result, spec):
 
 @on_all_data("landed_files_refresh")
 def test_landed_records_count_like_the_newest_raw_ones(result, spec, data_dirs, data, tmp_path):
-    tables = {n: rows_of(pq.read_table(f"{data_dirs[data]}/{n}.parquet")) for n in model.BRONZE_TABLES}
-    for entity, parsed in {model.ORDERS: "landed_orders", model.CUSTOMERS: "landed_customers"}.items():
-        lines = spec(parsed).sort_by([("file_name", "ascending"), ("line_no", "ascending")])
+    paths = {name: f"{data_dirs[data]}/{name}.parquet" for name in model.BRONZE_TABLES}
+    tables = {name: rows_of(pq.read_table(path)) for name, path in paths.items()}
+    for entity in (model.ORDERS, model.CUSTOMERS):
+        parsed = spec(f"landed_{entity.name}")
+        lines = parsed.sort_by([("file_name", "ascending"), ("line_no", "ascending")])
         records = lines.select(list(entity.columns)).to_pylist()
         tables[entity.bronze] += [(*row.values(), n, NOON) for n, row in enumerate(records, 10**15)]
-    tables[model.CALENDAR] += rows_of(run_spec(write_tables(tmp_path, tables), "calendar_extension"))
+    added_days = run_spec(write_tables(tmp_path, tables), "calendar_extension")
+    tables[model.CALENDAR] += rows_of(added_days)
     merged, expected = write_tables(tmp_path, tables), []
     for table in (*(entity.silver for entity in model.ENTITIES), *model.MARTS):
         old, new = (

@@ -155,7 +155,8 @@ def test_rules_and_cutoffs_reach_the_scan_and_unused_columns_do_not(awkward, con
 
 
 def test_stored_silver_knows_its_hot_keys_without_sampling(spark, warehouse, monkeypatch, lopsided):
-    star = refresh_silver(warehouse, InputFolder(spark, lopsided), [model.ORDERS, model.ORDER_ITEMS])
+    facts = [model.ORDERS, model.ORDER_ITEMS]
+    star = refresh_silver(warehouse, InputFolder(spark, lopsided), facts)
     monkeypatch.delattr(joins, "find_hot_keys")
     assert len(warehouse.describe(model.ORDER_ITEMS.silver.name).slices) > 1
     assert star.sharing_lines().lines.schema["product_id"].metadata[joins.HOT_KEYS] == [1]
@@ -173,7 +174,7 @@ def test_each_mart_reads_only_its_own_columns_of_the_shared_sales(awkward, confi
     assert columns_read(star.store_mart, "baskets") == {"store_id", "customer_id", "order_total"}
 
 
-def test_restating_a_month_asks_the_line_files_only_for_its_orders(spark, awkward, warehouse, configure):
+def test_restating_a_month_asks_only_for_its_orders_lines(spark, awkward, warehouse, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     raw = Tables(
         spark,

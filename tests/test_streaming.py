@@ -151,7 +151,8 @@ def test_a_file_dated_long_before_the_others_lands_once(spark, warehouse, tmp_pa
     for order_id, days_old in ((1, 0), (2, 30), (3, 0)):
         deliver(order_id, days_old)
         ingest_files(warehouse, ORDERS, str(tmp_path), "parquet")
-        keep_silver_current(warehouse, ORDERS, watch_records(spark, str(tmp_path), ORDERS.bronze_schema))
+        raw = watch_records(spark, str(tmp_path), ORDERS.bronze_schema)
+        keep_silver_current(warehouse, ORDERS, raw)
     for name in (ORDERS.bronze, ORDERS.silver.name):
         assert rows_of(warehouse.read(name).select("order_id")) == [(1,), (2,), (3,)]
 

@@ -67,14 +67,13 @@ def test_label_distances_of_a_half_that_moved(spark):
     baseline, current = (literal_rows(spark, labels, "label string") for labels in ("AA", "AB"))
     drift = label_drift(baseline, current, "label")
     figures = drift.select("label", "share_change", "total_variation", "js_divergence", "drifted")
-    divergence = pytest.approx(1.5 - 0.75 * log2(3))
-    assert rows_of(figures) == [("A", -0.5, 0.5, divergence, True), ("B", 0.5, 0.5, divergence, True)]
+    distances = 0.5, pytest.approx(1.5 - 0.75 * log2(3))
+    assert rows_of(figures) == [("A", -0.5, *distances, True), ("B", 0.5, *distances, True)]
 
 
 def test_the_widest_gap_between_distributions_counts_ties_together(spark):
-    baseline, current = (
-        literal_rows(spark, zip(values), "x int") for values in ([1, 2, 2, 7, None], [2, 3, 3, 4, 8])
-    )
+    baseline = literal_rows(spark, zip([1, 2, 2, 7, None]), "x int")
+    current = literal_rows(spark, zip([2, 3, 3, 4, 8]), "x int")
     # At 2, three quarters of the baseline and one fifth of the current values have been passed.
     expected = ("x", 4, 5, 3.0, 4.0, pytest.approx(0.55))
     assert rows_of(numeric_drift(baseline, current, ["x"])) == [expected]
@@ -102,7 +101,7 @@ def test_an_order_in_two_categories_counts_once_in_their_total(spark):
         (grain or "total", year, region, category, orders, customers, units, 10 * units)
         for by, year, category, orders, customers, units in groups
         for region, also in ((None, []), ("Coast", ["region"]))
-        for grain in [",".join(name for name in ("year", "region", "category") if name in by + also)]
+        for grain in [",".join(sorted(by + also, key=["year", "region", "category"].index))]
     ]
     star = Star.from_bronze(raw)
     assert rows_of(revenue_cube(star.lines, star.products, star.stores)) == ordered(expected)
