@@ -28,7 +28,7 @@ from salesmart.llm.runtime import (
     text_bytes,
 )
 from salesmart.llm.training import MAX_EXAMPLE_BYTES, Adam, Weights, balanced_sample, sigmoid
-from salesmart.llm.word_features import WORD_BIT, Windows, Words
+from salesmart.llm.word_features import WORD_BIT, Windows, Words, specificity
 
 MAX_EXAMPLES = 4000
 THRESHOLD = 0.7
@@ -38,7 +38,11 @@ _SCORING_WINDOWS = 512
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The network's size, its windows in words, and how long it is trained."""
+    """The network's size, its windows in words, and how it is trained.
+
+    ``label_noise`` is the assumed chance that a text is labelled toxic with nothing in it to show
+    for that. It keeps the network from inventing reasons for such texts.
+    """
 
     window: int = 256
     stride: int = 192
@@ -50,6 +54,7 @@ class NetworkSettings:
     steps_per_cycle: int = 60
     batch: int = 48
     rate: float = 0.03
+    label_noise: float = 0.1
     seed: int = 0
 
 
@@ -101,7 +106,9 @@ class ToxicityModel:
         features, offsets = take_rows(words.features, words.feature_offsets, distinct)
         vectors = self._embed(features, offsets)
         run = self._run(vectors, numbers, mask, learn=True)
-        gradients, to_inputs = run.gradients((sigmoid(run.logits) - toxic) / len(chosen))
+        believed = sigmoid(run.logits)
+        target = toxic * believed / (believed + self.settings.label_noise * (1 - believed))
+        gradients, to_inputs = run.gradients((believed - target) / len(chosen))
 
         columns = to_inputs.transpose(1, 0, 2)
         to_vectors = np.stack([np.bincount(numbers.ravel(), each.ravel()) for each in columns], 1)
@@ -167,7 +174,8 @@ def _weigh_features(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, np.nda
         still = holders[1, usable] > 1
         association = np.zeros(len(usable))
         association[still] = _association(holders[:, usable[still]], totals)
-    return numbered.dictionary.to_numpy()[usable], evidence.astype(np.float32)
+    features = numbered.dictionary.to_numpy()[usable]
+    return features, (evidence * specificity(features)).astype(np.float32)
 
 
 def _evidence_in_windows(words: Words, windows: Windows, evidence: np.ndarray) -> np.ndarray:

@@ -25,6 +25,11 @@ GRAM_SIZES = (3, 4, 5)
 WORD_BIT = np.uint64(1 << 63)
 
 
+def specificity(features: np.ndarray) -> np.ndarray:
+    """1 for words and the longest n-grams; less for shorter ones, which also occur by chance."""
+    return 0.3 ** sum(features <= BYTE_MASKS[size] for size in GRAM_SIZES[:-1])
+
+
 class Words(NamedTuple):
     """Lower-cased words: runs of ASCII letters and digits and of all other scripts' characters."""
 
