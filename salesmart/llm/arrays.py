@@ -14,6 +14,8 @@ Ragged = tuple[np.ndarray, np.ndarray]
 CHUNK_BYTES = 2 << 20
 CHUNK_ROWS = 10_000
 
+_HASHED_WORDS = 1 << 16
+
 # The increment and multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -128,14 +130,16 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes. Spans may have any length but zero."""
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    counts = (lengths + 7) >> 3
-    offsets, place = offsets_of(counts), ranges(0, counts)
-    words = words_from(data)[np.repeat(starts, counts) + (place << 3)]
-    words[offsets[1:] - 1] &= BYTE_MASKS[((lengths - 1) & 7) + 1]
-    sums = np.add.reduceat(mix(words + (place + 1).view(np.uint64) * GOLDEN), offsets[:-1])
-    return mix(sums + lengths.astype(np.uint64))
+    following, counts = words_from(data), (lengths + 7) >> 3
+    sums, bounds = lengths.astype(np.uint64), offsets_of(counts)
+    for first, last in slices(bounds, _HASHED_WORDS, _HASHED_WORDS):
+        some, offsets = slice(first, last), bounds[first : last + 1] - bounds[first]
+        place = ranges(0, counts[some])
+        words = following[np.repeat(starts[some], counts[some]) + (place << 3)]
+        words[offsets[1:] - 1] &= BYTE_MASKS[((lengths[some] - 1) & 7) + 1]
+        words += (place + 1).view(np.uint64) * GOLDEN
+        sums[some] += np.add.reduceat(mix(words), offsets[:-1])
+    return mix(sums)
 
 
 def valid_strings(texts: pa.Array) -> pa.Array:

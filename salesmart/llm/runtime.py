@@ -7,7 +7,7 @@ import os
 import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from itertools import accumulate, count
 from pathlib import Path
 from weakref import WeakSet
@@ -46,8 +46,8 @@ def share_file(spark: SparkSession, suffix: str, content: bytes) -> str:
     """Write a uniquely named file to shared storage, for the life of the application."""
     folder = scratch_folder(spark, "salesmart")
     location = f"{folder}/{folder.rpartition('/')[2]}{suffix}"
-    files, path = locate(location)
-    with files.open_output_stream(path, compression=None) as sink:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    with closing(path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)) as sink:
         sink.write(content)
     return location
 
