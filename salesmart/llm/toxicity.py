@@ -151,31 +151,28 @@ def _weigh_features(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, np.nda
     The toxic texts that the best feature explains are set aside and the rest is weighed again, for
     as long as a feature stands out from chance. So a rare kind of abuse counts like a common one.
     """
-    numbered = pa.array(words.features).dictionary_encode()
-    texts = np.split(words.sequence, words.offsets[1:-1])[: len(toxic)]
-    rows = partial(take_rows, numbered.indices.to_numpy(), words.feature_offsets)
-    held = [rows(np.unique(text))[0] for text in texts]
-    holders = np.zeros((2, len(numbered.dictionary)))
-    for features, label in zip(held, toxic.astype(int), strict=True):
-        holders[label, features] += 1
+    features = pa.array(words.features).unique().to_numpy()
+    words = words.within(features)
+    holders = np.zeros((2, len(features)))
+    for text, label in enumerate(toxic.astype(int)):
+        holders[label, words.features_of(text)] += 1
     usable, totals = np.flatnonzero(holders.sum(axis=0) > 1), np.bincount(toxic, minlength=2)
     association = _association(holders[:, usable], totals)
     evidence = association * np.abs(association) / np.abs(association).max(initial=1) ** 2
 
-    chance, unexplained = 2 * np.log(len(usable) + 1), np.flatnonzero(toxic).tolist()
+    chance, unexplained = 2 * np.log(len(usable) + 1), np.flatnonzero(toxic)
     while (best := association.max(initial=0)) > chance:
         standing = (association - chance / 2).clip(min=0) / (best - chance / 2)
         evidence = np.where(standing > 0, np.maximum(evidence, standing**2), evidence)
-        leader = usable[association.argmax()]
-        for text in [text for text in unexplained if leader in held[text]]:
-            unexplained.remove(text)
-            holders[1, held[text]] -= 1
-            totals[1] -= 1
+        explained = np.intersect1d(unexplained, words.texts_with(usable[association.argmax()]))
+        unexplained = np.setdiff1d(unexplained, explained)
+        totals[1] -= len(explained)
+        for text in explained:
+            holders[1, words.features_of(text)] -= 1
         still = holders[1, usable] > 1
         association = np.zeros(len(usable))
         association[still] = _association(holders[:, usable[still]], totals)
-    features = numbered.dictionary.to_numpy()[usable]
-    return features, (evidence * specificity(features)).astype(np.float32)
+    return features[usable], (evidence * specificity(features[usable])).astype(np.float32)
 
 
 def _evidence_in_windows(words: Words, windows: Windows, evidence: np.ndarray) -> np.ndarray:

@@ -15,6 +15,8 @@ from salesmart.llm.arrays import (
     offsets_of,
     owners,
     ranges,
+    slices,
+    take_rows,
     true_runs,
     words_from,
 )
@@ -24,12 +26,31 @@ GRAM_SIZES = (3, 4, 5)
 # A feature is an n-gram's own bytes, or a word's hash with this bit set.
 WORD_BIT = np.uint64(1 << 63)
 
+_FEATURES_AT_ONCE = 1 << 18
+
 
 def specificity(features: np.ndarray) -> np.ndarray:
     """1 for words and the longest n-grams; less for shorter ones, which also occur by chance."""
     return 0.3 ** sum(features <= BYTE_MASKS[size] for size in GRAM_SIZES[:-1])
 
 
+def _gram_counts(lengths: np.ndarray) -> list[np.ndarray]:
+    return [np.maximum(lengths + 3 - size, 0) for size in GRAM_SIZES]
+
+
+def _spell_grams(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, out: np.ndarray, places: np.ndarray
+) -> None:
+    """Write each word's n-grams to ``out``, from its place on."""
+    gaps = offsets_of(lengths + 1)
+    spelled = np.full(gaps[-1] + 1, 32, np.uint8)
+    spelled[ranges(gaps[:-1] + 1, lengths)] = data[ranges(starts, lengths)]
+    following = words_from(spelled)
+    for size, count in zip(GRAM_SIZES, _gram_counts(lengths), strict=True):
+        out[ranges(places, count)] = following[ranges(gaps[:-1], count)] & BYTE_MASKS[size]
+        places = places + count
+
+
 class Words(NamedTuple):
     """Lower-cased words: runs of ASCII letters and digits and of all other scripts' characters."""
 
@@ -48,26 +69,36 @@ class Words(NamedTuple):
         example = np.empty(len(hashes), np.int64)
         example[sequence] = np.arange(len(sequence))
 
-        sizes = lengths[example]
-        places = offsets_of(sizes + 1)
-        spelled = np.full(places[-1] + 1, 32, np.uint8)
-        spelled[ranges(places[:-1] + 1, sizes)] = data[ranges(starts[example], sizes)]
-        counts = [np.maximum(sizes + 3 - size, 0) for size in GRAM_SIZES]
-        bounds, following = offsets_of(1 + sum(counts)), words_from(spelled)
-        features, filled = np.empty(bounds[-1], np.uint64), bounds[:-1] + 1
+        firsts = np.searchsorted(starts, offsets)
+        starts, lengths = starts[example], lengths[example]
+        bounds = offsets_of(1 + sum(_gram_counts(lengths)))
+        features = np.empty(bounds[-1], np.uint64)
         features[bounds[:-1]] = hashes | WORD_BIT
-        for size, count in zip(GRAM_SIZES, counts, strict=True):
-            grams = following[ranges(places[:-1], count)] & BYTE_MASKS[size]
-            features[ranges(filled, count)] = grams
-            filled += count
-        return cls(sequence, np.searchsorted(starts, offsets), features, bounds)
+        for first, last in slices(bounds, _FEATURES_AT_ONCE):
+            some = slice(first, last)
+            _spell_grams(data, starts[some], lengths[some], features, bounds[some] + 1)
+        return cls(sequence, firsts, features, bounds)
 
     def within(self, vocabulary: np.ndarray) -> Words:
         """The same words with only the features of a vocabulary, as their positions in it."""
-        found = pc.index_in(self.features, value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
-        known = np.flatnonzero(found >= 0)
+        found = pc.index_in(self.features, value_set=pa.array(vocabulary))
+        if not found.null_count:
+            return self._replace(features=found.to_numpy())
+        known = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
         bounds = np.searchsorted(known, self.feature_offsets)
-        return self._replace(features=found[known], feature_offsets=bounds)
+        return self._replace(features=found.drop_null().to_numpy(), feature_offsets=bounds)
+
+    def features_of(self, text: int) -> np.ndarray:
+        """The features of a text's distinct words. One that several of them have is repeated."""
+        own = np.unique(self.sequence[self.offsets[text] : self.offsets[text + 1]])
+        return take_rows(self.features, self.feature_offsets, own)[0]
+
+    def texts_with(self, feature: int) -> np.ndarray:
+        """The text of each word that has a feature."""
+        places = np.flatnonzero(self.features == feature)
+        having = np.searchsorted(self.feature_offsets, places, side="right") - 1
+        positions = np.flatnonzero(np.isin(self.sequence, having))
+        return np.searchsorted(self.offsets, positions, side="right") - 1
 
 
 class Windows(NamedTuple):
