@@ -14,8 +14,10 @@ Where links are to be counted as well, every candidate pair is verified, in exac
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,9 @@ TILE_WEIGHT = 2_000_000
 # A set weighs its shingles and this much more, so that a tile's number of sets is bounded too.
 _SET_WEIGHT = 500
 
+# Even a cell that fits a task is cut into parts of about this many sets, to share out its work.
+_PART_SETS = 64
+
 _COUNTS = "set_id long, links long, a long, b long"
 
 
@@ -67,8 +72,10 @@ def _cell_members(sets: DataFrame) -> DataFrame:
     return members.withColumn("weight", F.col("n_shingles") + _SET_WEIGHT)
 
 
-def _parts(weight: Column, tile_weight: int) -> Column:
-    return F.ceil(weight / tile_weight)
+def _parts(weight: Column, sets: Column, tile_weight: int, tasks: int) -> Column:
+    """As many parts as memory demands, and more while the tiles between them find idle tasks."""
+    for_speed = F.least(F.ceil(sets / _PART_SETS), F.lit(isqrt(4 * tasks)))
+    return F.greatest(F.ceil(weight / tile_weight), for_speed)
 
 
 def _part_among(parts: Column) -> Column:
@@ -99,14 +106,16 @@ def _meeting(members: DataFrame, own: Column, parts: Column) -> DataFrame:
     return members.withColumn("part", own).withColumn("tiles", tiles)
 
 
-def _across_components(members: DataFrame, tile_weight: int) -> DataFrame:
+def _across_components(members: DataFrame, parts: Callable[[Column, Column], Column]) -> DataFrame:
     """Place members so that every pair meets, except within their cell's largest component."""
-    components = members.groupBy("cell", "component_id").agg(F.sum("weight").alias("weight"))
+    sizes = named(weight=F.sum("weight"), sets=F.count("*"))
+    components = members.groupBy("cell", "component_id").agg(*sizes)
+    largest = F.max(F.struct("weight", "sets", "component_id"))
     cells = components.groupBy("cell").agg(
         *named(
-            largest=F.max(F.struct("weight", "component_id"))["component_id"],
-            inner=_parts(F.max("weight"), tile_weight),
-            outer=_parts(F.sum("weight") - F.max("weight"), tile_weight),
+            largest=largest["component_id"],
+            inner=parts(largest["weight"], largest["sets"]),
+            outer=parts(F.sum("weight") - largest["weight"], F.sum("sets") - largest["sets"]),
         )
     )
     inner, outer = F.col("inner"), F.col("outer")
@@ -124,18 +133,21 @@ class _Join:
     def __init__(
         self, profiles: DataFrame, scheme: SignatureScheme, tile_weight: int, work: Workspace
     ) -> None:
-        self._scheme, self._tile_weight, self._work = scheme, tile_weight, work
+        self._scheme, self._work = scheme, work
+        tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._parts = partial(_parts, tile_weight=tile_weight, tasks=tasks)
         self._docs = profiles.select("doc_id", "n_shingles", "digest")
         self._sets = work.store(_distinct_sets(profiles))
         self._members = work.store(_cell_members(self._sets))
-        parts = _parts(F.sum("weight"), tile_weight).alias("parts")
+        parts = self._parts(F.sum("weight"), F.count("*")).alias("parts")
         cells = self._members.groupBy("cell").agg(parts)
         self._large_cells = work.store(cells.where("parts > 1").hint("rebalance"))
 
     def _components(self, links: DataFrame) -> DataFrame:
         originals = self._sets.select("digest", "component_id")
         copies = lookup(self._docs, originals, "digest").select("doc_id", "component_id")
-        return connected_components(links.select("a", "b").union(copies), self._work)
+        edges = links.select("a", "b").union(copies.where("doc_id != component_id").distinct())
+        return connected_components(edges, self._work)
 
     def connected(self) -> DataFrame:
         """Each document's component, from as few verified pairs as possible."""
@@ -145,7 +157,7 @@ class _Join:
         if not self._large_cells.isEmpty():
             crowded = lookup(members, self._large_cells, "cell")
             labelled = with_component(crowded.withColumnRenamed("component_id", "id"), found, "id")
-            links = _links_in(_across_components(labelled, self._tile_weight), sets, scheme)
+            links = _links_in(_across_components(labelled, self._parts), sets, scheme)
             found = connected_components(links.union(found), self._work)
         return with_component(self._docs.drop("digest"), found, "doc_id")
 
