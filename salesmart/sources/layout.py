@@ -25,7 +25,7 @@ SLICES_SUFFIX = "__slices"
 
 SLICE_BYTES = 2**30
 FIELD_BYTES = 8
-MIN_SLICES, MAX_SLICES = 8, 4096
+MIN_SLICES, MAX_SLICES = 4, 4096
 MIN_SLICE_WIDTH, MAX_SLICE_WIDTH = 2**12, 2**62
 
 
@@ -65,11 +65,13 @@ class Slicing:
         """
         if self.width:
             return self
-        total, ends = rows.agg(F.count(key), F.percentile_approx(key, [0.02, 0.98], 200)).first()
+        spread = F.count(key), F.min(key), F.max(key), F.stddev_pop(key)
+        total, lowest, highest, deviation = (each or 0 for each in rows.agg(*spread).first())
+        if highest - lowest > 8 * deviation:  # Evenly spread ids span 3.5 deviations.
+            lowest, highest = rows.agg(F.percentile_approx(key, [0.02, 0.98], 200)).first()[0]
         needed = ceil(total * len(rows.columns) * FIELD_BYTES / SLICE_BYTES)
         slices = min(max(needed, MIN_SLICES), MAX_SLICES)
-        span = ends[1] - ends[0] if ends else 0
-        width = min(max(span // slices, MIN_SLICE_WIDTH), MAX_SLICE_WIDTH)
+        width = min(max((highest - lowest) // slices + 1, MIN_SLICE_WIDTH), MAX_SLICE_WIDTH)
         return Slicing(width, max(self.count, 4 * slices))
 
     def of(self, key: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.model import Table
 from salesmart.operators.frames import literal_rows
-from salesmart.sources.layout import Slicing
+from salesmart.sources.layout import MIN_SLICES, Slicing
 from salesmart.sources.warehouse import Warehouse
 from tests.support import rows_of, stopping
 
@@ -119,13 +119,13 @@ def test_slices_are_widened_to_suit_sparse_ids(warehouse, notes):
     sparse = notes(*((number * 10**15, "a") for number in range(200)))
     warehouse.upsert_newer(VERSIONED, sparse, ["text"], Slicing(count=16))
     stored = warehouse.read("versioned")
-    assert rows_of(stored) == rows_of(sparse) and len(stored.inputFiles()) == 9
+    assert rows_of(stored) == rows_of(sparse) and len(stored.inputFiles()) == MIN_SLICES
 
 
 def test_a_few_far_off_ids_do_not_put_all_others_into_one_slice(spark, warehouse):
     rows = spark.range(40_000).selectExpr(f"if(id = 0, {2**63 - 1}, id) AS id", "'a' AS text")
     warehouse.upsert_newer(VERSIONED, rows, ["text"], Slicing())
-    assert len(warehouse.describe("versioned").slices) >= 8
+    assert len(warehouse.describe("versioned").slices) >= MIN_SLICES
 
 
 def test_a_load_without_anything_newer_rewrites_nothing(warehouse, notes):
