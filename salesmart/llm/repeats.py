@@ -45,7 +45,7 @@ from salesmart.operators.frames import named, union_all
 from salesmart.operators.joins import join_null_safe, lookup, with_match
 
 WINDOW_BYTES = 200
-MAX_BUCKET_PIECES = 10_000
+MAX_BUCKET_PIECES = 2000
 
 _SCAN_BYTES = 1 << 18
 _PIECES_PER_BATCH = 1 << 15
