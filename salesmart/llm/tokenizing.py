@@ -1,27 +1,41 @@
-"""Encoding texts with the tokenizers library, without showing it the same word twice."""
+"""Encoding texts with the tokenizers library, without showing it common words again and again."""
 
 from __future__ import annotations
 
 import json
 import os
+from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum, auto
-from functools import lru_cache
-from itertools import chain
+from functools import lru_cache, reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from salesmart.llm.arrays import offsets_of, pack, take_rows, unpack
+from salesmart.llm.arrays import (
+    BYTE_MASKS,
+    Ragged,
+    mix,
+    offsets_of,
+    pack,
+    places_after_sorting,
+    ranges,
+    take_rows,
+    unpack,
+    valid_strings,
+    words_from,
+)
 
 # The split pattern of the public lower-casing BPE vocabularies with word ends.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-MAX_REMEMBERED = 400_000
-MAX_REMEMBERED_BYTES = 32
+MEMO_BITS = 21
 
+_KEY_WORDS = 3
+_MEMO_IDS = 12
 _ENCODE_BATCH = 2048
 
 
@@ -81,7 +95,7 @@ def cut_fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where no word, token or normalisation of the known families reaches across.
 
     That is before ASCII white space that follows something visible, and before sentence punctuation
-    that follows an ASCII letter. Gives the fragments, and the offsets of each text's among them.
+    that follows a Latin-1 letter. Gives the fragments, and the offsets of each text's among them.
     """
     data, offsets = unpack(texts)
     before, after = data[:-1], data[1:]
@@ -94,6 +108,7 @@ def cut_fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         is_mark |= after == byte
     is_blank = (after == 32) | (after - np.uint8(9) <= 4)
     is_letter = (before | 32) - np.uint8(97) < 26
+    is_letter[1:] |= (before[:-1] == 0xC3) & (before[1:] | 32 != 0xB7)
 
     begins = np.zeros(len(data) + 1, bool)
     begins[1:-1] = is_visible & is_blank | is_letter & is_mark
@@ -102,39 +117,68 @@ def cut_fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pack(data, cuts), np.searchsorted(cuts, offsets)
 
 
+class _Memo:
+    """A table of fixed size with the ids of short fragments. Each slot holds the latest."""
+
+    def __init__(self, bits: int, id_type: np.dtype) -> None:
+        self._bits = bits
+        self._keys = np.zeros((1 << bits, _KEY_WORDS), np.uint64)
+        self._counts = np.zeros(1 << bits, np.uint8)
+        self._ids = np.zeros(_MEMO_IDS << bits, id_type)
+
+    def _place(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each fragment's key (its very bytes and their number), its slot, and whether it fits."""
+        data, offsets = unpack(fragments)
+        lengths, steps = np.diff(offsets), 8 * np.arange(_KEY_WORDS)
+        keys = words_from(data)[np.minimum(offsets[:-1, None] + steps, len(data) - 1)]
+        keys &= BYTE_MASKS[(lengths[:, None] - steps).clip(0, 8)]
+        keys[:, -1] |= lengths.astype(np.uint64) << 56
+        slots = mix(reduce(lambda mixed, word: mix(mixed) + word, keys.T)) >> 64 - self._bits
+        return keys, slots.view(np.int64), lengths < 8 * _KEY_WORDS
+
+    def through(self, encode: Callable[[pa.Array], Ragged], fragments: pa.Array) -> Ragged:
+        """The result of ``encode``, which is only asked for the fragments that the table lacks."""
+        keys, slots, fits = self._place(fragments)
+        known = fits & (self._keys[slots] == keys).all(axis=1)
+        counts = self._counts[slots[known]]
+        remembered = self._ids[ranges(slots[known] * _MEMO_IDS, counts)]
+        missing = np.flatnonzero(~known)
+        fresh, offsets = encode(fragments.take(missing))
+
+        worthy = np.flatnonzero(fits[missing] & (np.diff(offsets) <= _MEMO_IDS))
+        filled, first = np.unique(slots[missing[worthy]], return_index=True)
+        ids, bounds = take_rows(fresh, offsets, worthy[first])
+        self._keys[filled], self._counts[filled] = keys[missing[worthy[first]]], np.diff(bounds)
+        self._ids[ranges(filled * _MEMO_IDS, np.diff(bounds))] = ids
+
+        both = np.append(remembered, fresh), offsets_of(np.append(counts, np.diff(offsets)))
+        return take_rows(*both, places_after_sorting(~known))
+
+
 class Encoder:
-    """Gives the library's ids for whole texts. It remembers a bounded number of short fragments."""
+    """Gives the library's ids for whole texts, remembering ``2 ** memo_bits`` fragments at most."""
 
-    def __init__(self, file: TokenizerFile) -> None:
+    def __init__(self, file: TokenizerFile, memo_bits: int = MEMO_BITS) -> None:
         self._tokenizer, self._family = file.load()
-        self._remembered: dict[bytes, bytes] = {}
-
-    def _encode_each(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids: list[list[int]] = []
-        for first in range(0, len(texts), _ENCODE_BATCH):
-            strings = [text.decode(errors="replace") for text in texts[first : first + _ENCODE_BATCH]]
-            encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            ids.extend(encoding.ids for encoding in encoded)
-        return np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(list(map(len, ids)))
-
-    def _encode_fragments(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found = list(map(self._remembered.get, fragments))
-        unknown = [number for number, ids in enumerate(found) if ids is None]
-        fresh = pack(*self._encode_each(fragments[unknown].tolist())).to_numpy(zero_copy_only=False)
-        for number, fragment, ids in zip(unknown, fragments[unknown], fresh, strict=True):
-            found[number] = ids
-            if len(self._remembered) < MAX_REMEMBERED and len(fragment) <= MAX_REMEMBERED_BYTES:
-                self._remembered[fragment] = ids
-        return unpack(pa.array(found, pa.binary()), np.dtype("<u4"))
-
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        self._memo = _Memo(memo_bits, np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
+
+    def _encode_each(self, texts: pa.Array) -> Ragged:
+        strings, ids, lengths = valid_strings(texts), array("I"), []
+        for first in range(0, len(strings), _ENCODE_BATCH):
+            some = strings[first : first + _ENCODE_BATCH].to_numpy(zero_copy_only=False).tolist()
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                lengths.append(len(encoding))
+        return np.array(ids, "<u4"), offsets_of(lengths)
+
+    def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text followed by ``end_id``, flat, and the offsets of the texts."""
         if self._family is None:
-            ids, offsets = self._encode_each(texts.to_pylist())
+            ids, offsets = self._encode_each(texts)
         else:
             fragments, firsts = cut_fragments(texts)
             numbered = fragments.dictionary_encode()
-            distinct = self._encode_fragments(numbered.dictionary.to_numpy(zero_copy_only=False))
+            distinct = self._memo.through(self._encode_each, numbered.dictionary)
             ids, offsets = take_rows(*distinct, numbered.indices.to_numpy())
             offsets = offsets[firsts]
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -143,4 +187,5 @@ class Encoder:
 @lru_cache(maxsize=1)
 def encoder_for(file: TokenizerFile) -> Encoder:
     """This process's encoder for a file, so that later tasks gain from what it remembers."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
     return Encoder(file)

@@ -14,7 +14,8 @@ from salesmart.llm.transducer import Lexicon, compile_lexicon
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
 from tests.support import ordered, rows_of
 
-PARTS = st.sampled_from([*sorted(set("".join(ODD_TEXTS[1:]))), "<|endoftext|>", "'re", "ab" * 40, " The"])
+CHARACTERS = sorted(set("".join(ODD_TEXTS[1:])))
+PARTS = st.sampled_from([*CHARACTERS, "<|endoftext|>", "'re", "ab" * 40, " The"])
 TEXTS = st.lists(st.lists(PARTS | st.text(max_size=3)).map("".join), min_size=1, max_size=4)
 
 
@@ -33,7 +34,7 @@ def coders(tokenizer, mapped):
     vocabulary, words = Vocabulary(tokenizer), pa.array([b"the", b" The", b"a", b"it"])
     ids = map(tuple, pack_lists(*vocabulary.merges.encode(words)).to_pylist())
     lexicon = mapped(dict(zip(words.to_pylist(), ids)) | vocabulary.added_words)
-    return tokenizer.load()[0], Encoder(tokenizer), vocabulary, lexicon
+    return tokenizer.load()[0], Encoder(tokenizer, memo_bits=4), vocabulary, lexicon
 
 
 @settings(deadline=None)
@@ -79,14 +80,16 @@ def test_an_unfamiliar_tokenizer_is_shown_whole_texts_or_refused(byte_tokenizer)
 
 
 def test_a_corpus_is_coded_as_by_the_library_with_any_lexicon(spark, tokenizer):
-    rows, library = [*((n, prose(n, 50).title()) for n in range(40)), *odd_rows()], tokenizer.load()[0]
+    rows = [*((n, prose(n, 50).title()) for n in range(40)), *odd_rows()]
+    library, _ = tokenizer.load()
     expected = [
         (doc_id, np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False))
         for doc_id, text in rows
         for ids in [library.encode(text or "", add_special_tokens=False).ids]
     ]
     docs = documents(spark, rows)
-    assert rows_of(BytePairCodec.compile(docs, tokenizer, 300).round_trip(docs)) == ordered(expected)
+    codec = BytePairCodec.compile(docs, tokenizer, lexicon_words=300)
+    assert rows_of(codec.round_trip(docs)) == ordered(expected)
     bare = BytePairCodec.compile(documents(spark, []), tokenizer)
     assert rows_of(bare.decode(bare.encode(docs))) == ordered(row[::2] for row in expected)
     assert bare.round_trip(documents(spark, [])).isEmpty()
