@@ -66,9 +66,11 @@ def gram_profiles(texts: pa.Array, hash_bits: int) -> np.ndarray:
         hashed *= np.uint32(0x85EBCA77)
     buckets >>= 32 - hash_bits
 
-    counts = np.empty((len(texts), 1 << hash_bits), np.float32)
+    counts = np.zeros((len(texts), 1 << hash_bits), np.float32)
     for row, (start, end) in zip(counts, pairwise(bounds.tolist()), strict=True):
-        row[:] = np.bincount(buckets[:, start:end].ravel(), minlength=len(row))
+        for first in range(start, end, _FEATURE_VALUES):
+            stretch = buckets[:, first : min(first + _FEATURE_VALUES, end)]
+            row += np.bincount(stretch.ravel(), minlength=len(row))
     counts /= counts.sum(axis=1, keepdims=True)
     return np.sqrt(counts, out=counts)
 
