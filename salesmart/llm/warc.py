@@ -101,7 +101,7 @@ def write_warc(
 
 
 class Stretch(NamedTuple):
-    """A record, or the bytes between two records that can't be read as one."""
+    """A record, or bytes that can't be read as one."""
 
     offset: int
     length: int
@@ -156,33 +156,26 @@ def _record_at(file: _Buffered, offset: int) -> Stretch | None:
     return Stretch(offset, end - offset, digest.digest(), True, *names)
 
 
-def _next_record(file: _Buffered, offset: int) -> Stretch | None:
-    while offset < file.size:
-        found = file.read(offset).find(_MEMBER_START)
-        if found < 0:
-            offset += _STEP_BYTES - len(_MEMBER_START)
-        elif record := _record_at(file, offset + found):
-            return record
-        else:
-            offset += found + 1
-    return None
+def _damage_at(file: _Buffered, offset: int) -> Stretch:
+    """The unreadable bytes from there up to where another record seems to begin."""
+    end, digest = offset + 1, hashlib.sha256()
+    while end < file.size:
+        if (found := file.read(end).find(_MEMBER_START)) >= 0:
+            end += found
+            break
+        end = min(end + _STEP_BYTES - len(_MEMBER_START), file.size)
+    for start in range(offset, end, _STEP_BYTES):
+        digest.update(file.read(start, end))
+    return Stretch(offset, end - offset, digest.digest(), False)
 
 
 def scan_file(source: pa.NativeFile) -> Iterator[Stretch]:
     """Stretches that cover every byte of a file once. After damage, the next record is sought."""
     file, offset = _Buffered(source), 0
     while offset < file.size:
-        record = _next_record(file, offset)
-        resumes = record.offset if record else file.size
-        if offset < resumes:
-            digest = hashlib.sha256()
-            for start in range(offset, resumes, _STEP_BYTES):
-                digest.update(file.read(start, resumes))
-            yield Stretch(offset, resumes - offset, digest.digest(), False)
-        if not record:
-            return
-        yield record
-        offset = record.offset + record.length
+        stretch = _record_at(file, offset) or _damage_at(file, offset)
+        yield stretch
+        offset += stretch.length
 
 
 def _scan_files(batches: Batches, folder: str) -> Batches:

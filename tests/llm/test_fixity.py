@@ -55,6 +55,14 @@ def test_any_damaged_byte_changes_only_its_own_record(place, flip):
     assert changed.offset <= place < changed.offset + changed.length
 
 
+def test_damaged_neighbours_are_told_apart():
+    stored = bytearray(b"".join(RECORDS))
+    for number in (3, 4):
+        stored[OFFSETS[number] + 99] ^= 1
+    damaged = [each.offset for each in scan_file(pa.BufferReader(bytes(stored))) if not each.sound]
+    assert damaged == OFFSETS[3:5]
+
+
 def test_every_page_becomes_a_sound_record(spark, tmp_path):
     long, nested = prose("long", 300_000), "WARC/1.1\r\n\r\n\x1f\x8b\x08"
     rows = [(1, "http://a.example/ é\r\nX: y", long), (None, None, None), *[(2, "", nested)] * 2]
