@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.runtime import Workspace, retain, write_table
@@ -88,6 +88,27 @@ def _differing(expected: DataFrame, found: DataFrame, below: DataFrame | None) -
     return sides[0].join(sides[1], "node", "full").where(~same)
 
 
+def _paired(differing: DataFrame) -> DataFrame:
+    """Pair a file's differing records by their content where possible, and else by offset."""
+
+    def numbered(side: str) -> DataFrame:
+        records = differing.select(f"{side}.file", f"{side}.digest", side).dropna(subset=side)
+        in_order = Window.partitionBy("file", "digest").orderBy(f"{side}.offset")
+        return records.withColumn("copy", F.row_number().over(in_order))
+
+    sides = "expected", "found"
+    expected, found = map(numbered, sides)
+    place = named(
+        offset=F.coalesce("expected.offset", "found.offset"),
+        moved=F.col("expected").isNotNull() & F.col("found").isNotNull(),
+    )
+    return (
+        expected.join(found, ["file", "digest", "copy"], "full")
+        .groupBy("file", *place)
+        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in sides))
+    )
+
+
 def audit_replica(baseline: MerkleTree, replica: MerkleTree) -> DataFrame:
     """Locate every difference between two trees. Equal replicas, empty ones too, give no rows.
 
@@ -97,22 +118,24 @@ def audit_replica(baseline: MerkleTree, replica: MerkleTree) -> DataFrame:
     - ``altered``: they are a sound record, but not the baseline's.
     - ``missing``: only the baseline has a record beginning there.
     - ``unexpected``: only the replica has.
+    - ``moved``: the replica's file has the very same record, but at ``found_offset``, as happens
+      behind inserted or removed bytes.
 
     The lengths and SHA-256 digests of both sides follow, with the record's id and target, and
-    ``baseline_sound``, which is false where the baseline itself is the damaged one. Inserted or
-    removed bytes move all later records of their file, which then show as missing and unexpected.
+    ``baseline_sound``, which is false where the baseline itself is the damaged one.
     """
     *branches, leaves = zip(baseline.levels(), replica.levels(), strict=True)
     expected, found = F.col("expected"), F.col("found")
     finding = (
-        F.when(found.isNull(), "missing")
+        F.when(F.col("moved"), "moved")
+        .when(found.isNull(), "missing")
         .when(~found["sound"], "corrupt")
         .when(expected.isNull(), "unexpected")
         .otherwise("altered")
     )
     report = named(
-        **{name: F.coalesce(expected[name], found[name]) for name in ("file", "offset")},
         finding=finding,
+        found_offset=found["offset"],
         expected_length=expected["length"],
         found_length=found["length"],
         expected_sha256=F.lower(F.hex(expected["digest"])),
@@ -127,4 +150,5 @@ def audit_replica(baseline: MerkleTree, replica: MerkleTree) -> DataFrame:
             if suspects.isEmpty():
                 leaves = [nodes.limit(0) for nodes in leaves]
                 break
-        return retain(_differing(*leaves, suspects).select(*report), "fixity-findings")
+        records = _paired(work.store(_differing(*leaves, suspects)))
+        return retain(records.select("file", "offset", *report), "fixity-findings")

@@ -1,7 +1,7 @@
 """Writing web pages as WARC files (ISO 28500), and scanning such files record by record.
 
 Files are compressed the usual way, each record as a gzip member of its own, so that a record can be
-read, and found damaged, without touching its neighbours.
+read, and found damaged, without touching its neighbours. Uncompressed files are scanned too.
 """
 
 from __future__ import annotations
@@ -28,11 +28,13 @@ from salesmart.llm.arrays import chunks
 from salesmart.llm.runtime import Batches, locate, map_batches, retain, text_bytes
 
 FILE_BYTES = 1 << 30
-SUFFIX = ".warc.gz"
+SUFFIX, PLAIN_SUFFIX = ".warc.gz", ".warc"
 
 _GZIP = 31
 _MEMBER_START = b"\x1f\x8b\x08"
+_PLAIN_START = b"WARC/"
 _BLANK_LINE = b"\r\n\r\n"
+_BLOCK_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _READ_BYTES = 4 << 20
 _STEP_BYTES = 16 << 10
 _MAX_HEADER_BYTES = 1 << 20
@@ -124,18 +126,26 @@ class _Buffered:
             self._start, self._held = offset, self._source.read_at(_READ_BYTES, offset)
         return self._held[offset - self._start : end - self._start]
 
+    def parts(self, start: int, end: int) -> Iterator[bytes]:
+        return (self.read(offset, end) for offset in range(start, end, _STEP_BYTES))
 
-def _header_fields(head: bytes, size: int) -> dict[str, str] | None:
-    """The fields of a record that begins with ``head``, if it is as long as it says."""
-    header = head.partition(_BLANK_LINE)[0]
-    version, *lines = header.decode(errors="replace").split("\r\n")
-    fields = {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
-    block = size - len(header) - 2 * len(_BLANK_LINE)
-    is_whole = fields.get("content-length") == str(block) or len(header) >= _MAX_HEADER_BYTES
-    return fields if version.startswith("WARC/") and is_whole else None
+    def digest(self, start: int, end: int, algorithm: str = "sha256") -> bytes:
+        running = hashlib.new(algorithm, usedforsecurity=False)
+        for part in self.parts(start, end):
+            running.update(part)
+        return running.digest()
+
+
+def _header_fields(header: bytes) -> dict[str, str]:
+    lines = header.decode(errors="replace").split("\r\n")[1:]
+    return {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
 
 
-def _record_at(file: _Buffered, offset: int) -> Stretch | None:
+def _identity(fields: dict[str, str]) -> tuple[str | None, str | None]:
+    return fields.get("warc-record-id"), fields.get("warc-target-uri")
+
+
+def _compressed_record_at(file: _Buffered, offset: int) -> Stretch | None:
     """The record that begins there, if its member's checksum and its framing are right."""
     member, digest = zlib.decompressobj(_GZIP), hashlib.sha256()
     end, head, size = offset, b"", 0
@@ -150,30 +160,63 @@ def _record_at(file: _Buffered, offset: int) -> Stretch | None:
         digest.update(stored[:used])
         end, size = end + used, size + len(content)
         head += content[: _MAX_HEADER_BYTES - len(head)]
-    if (fields := _header_fields(head, size)) is None:
+    header = head.partition(_BLANK_LINE)[0]
+    fields, block = _header_fields(header), size - len(header) - 2 * len(_BLANK_LINE)
+    is_whole = fields.get("content-length") == str(block) or len(header) >= _MAX_HEADER_BYTES
+    if not (header.startswith(_PLAIN_START) and is_whole):
+        return None
+    return Stretch(offset, end - offset, digest.digest(), True, *_identity(fields))
+
+
+def _has_digest(file: _Buffered, start: int, end: int, declared: str) -> bool:
+    """Whether a block has its declared digest, in base 16, 32 or 64. An unknown kind passes."""
+    label, _, value = declared.rstrip("=").partition(":")
+    if (algorithm := label.lower().replace("-", "")) not in _BLOCK_DIGESTS:
+        return True
+    digest = file.digest(start, end, algorithm)
+    spellings = (base64.b16encode, base64.b32encode, base64.b64encode, base64.urlsafe_b64encode)
+    return value.upper() in (spell(digest).decode().rstrip("=").upper() for spell in spellings)
+
+
+def _plain_record_at(file: _Buffered, offset: int) -> Stretch | None:
+    """The record that begins there, if its framing is right. Its block digest makes it sound."""
+    if not re.match(rb"WARC/\d+\.\d+\r\n", file.read(offset)):
+        return None
+    head = b""
+    for part in file.parts(offset, min(offset + _MAX_HEADER_BYTES, file.size)):
+        if _BLANK_LINE in (head := head + part):
+            break
+    header, blank, _ = head.partition(_BLANK_LINE)
+    fields = _header_fields(header)
+    if not (blank and re.fullmatch("[0-9]{1,18}", length := fields.get("content-length", ""))):
+        return None
+    block_start = offset + len(header) + len(_BLANK_LINE)
+    block_end = block_start + int(length)
+    end = block_end + len(_BLANK_LINE)
+    if end > file.size or file.read(block_end, end) != _BLANK_LINE:
         return None
-    names = fields.get("warc-record-id"), fields.get("warc-target-uri")
-    return Stretch(offset, end - offset, digest.digest(), True, *names)
+    sound = _has_digest(file, block_start, block_end, fields.get("warc-block-digest", ""))
+    return Stretch(offset, end - offset, file.digest(offset, end), sound, *_identity(fields))
 
 
-def _damage_at(file: _Buffered, offset: int) -> Stretch:
-    """The unreadable bytes from there up to where another record seems to begin."""
-    end, digest = offset + 1, hashlib.sha256()
+def _damage_at(file: _Buffered, offset: int, opening: bytes) -> Stretch:
+    """The unreadable bytes from there up to the next ``opening``, where a record may begin."""
+    end = offset + 1
     while end < file.size:
-        if (found := file.read(end).find(_MEMBER_START)) >= 0:
+        if (found := file.read(end).find(opening)) >= 0:
             end += found
             break
-        end = min(end + _STEP_BYTES - len(_MEMBER_START), file.size)
-    for start in range(offset, end, _STEP_BYTES):
-        digest.update(file.read(start, end))
-    return Stretch(offset, end - offset, digest.digest(), False)
+        end = min(end + _STEP_BYTES - len(opening), file.size)
+    return Stretch(offset, end - offset, file.digest(offset, end), False)
 
 
-def scan_file(source: pa.NativeFile) -> Iterator[Stretch]:
+def scan_file(source: pa.NativeFile, compressed: bool = True) -> Iterator[Stretch]:
     """Stretches that cover every byte of a file once. After damage, the next record is sought."""
+    record_at = _compressed_record_at if compressed else _plain_record_at
+    opening = _MEMBER_START if compressed else _PLAIN_START
     file, offset = _Buffered(source), 0
     while offset < file.size:
-        stretch = _record_at(file, offset) or _damage_at(file, offset)
+        stretch = record_at(file, offset) or _damage_at(file, offset, opening)
         yield stretch
         offset += stretch.length
 
@@ -184,7 +227,8 @@ def _scan_files(batches: Batches, folder: str) -> Batches:
     for location in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
         files, path = locate(location)
         with files.open_input_file(path) as source:
-            rows = ((*stretch, path.removeprefix(f"{parent}/")) for stretch in scan_file(source))
+            stretches = scan_file(source, compressed=path.endswith(SUFFIX))
+            rows = ((*stretch, path.removeprefix(f"{parent}/")) for stretch in stretches)
             while some := list(islice(rows, 10_000)):
                 columns = list(map(pa.array, zip(*some, strict=True), types))
                 yield pa.record_batch(columns, [*Stretch._fields, "file"])
@@ -193,10 +237,11 @@ def _scan_files(batches: Batches, folder: str) -> Batches:
 def scan_warc(spark: SparkSession, folder: str) -> DataFrame:
     """A row for every ``Stretch`` of every WARC file below a folder, with its ``file``.
 
-    Files are streamed, so their size doesn't matter. An empty file has no rows.
+    WARC files are those named ``*.warc.gz``, with a gzip member per record, or ``*.warc``.
+    They are streamed, so their size doesn't matter. An empty file has no rows.
     """
     listing = spark.read.format("binaryFile").options(
-        pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True
+        pathGlobFilter=f"*{{{SUFFIX},{PLAIN_SUFFIX}}}", recursiveFileLookup=True
     )
     scan = partial(_scan_files, folder=folder)
     return map_batches(listing.load(folder).select("path"), scan, _RECORDS)

@@ -1,6 +1,8 @@
 """The pages are made up, and the archives' copies are damaged on purpose."""
 
+import base64
 import gzip
+import hashlib
 import shutil
 from datetime import datetime, timezone
 from itertools import accumulate
@@ -23,13 +25,15 @@ RECORDS = [
     response_record(n, f"http://{n}.example", prose(n, 90).encode(), "2025") for n in range(12)
 ]
 OFFSETS = [0, *accumulate(map(len, RECORDS))]
+PLAIN_RECORDS = list(map(gzip.decompress, RECORDS))
+PLAIN_OFFSETS = [0, *accumulate(map(len, PLAIN_RECORDS))]
 SMALL_RANGES = (12, 10)
 
 
-def tree_of(spark, folder, files):
+def tree_of(spark, folder, files, suffix=".warc.gz"):
     for name, content in files.items():
         (folder / "archive" / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / "archive" / f"{name}.warc.gz").write_bytes(content)
+        (folder / "archive" / f"{name}{suffix}").write_bytes(content)
     return MerkleTree.build(spark, str(folder / "archive"), str(folder / "tree"), SMALL_RANGES)
 
 
@@ -55,6 +59,34 @@ def test_any_damaged_byte_changes_only_its_own_record(place, flip):
     assert changed.offset <= place < changed.offset + changed.length
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.integers(0, PLAIN_OFFSETS[-1] - 1), st.integers(1, 255))
+def test_any_damaged_byte_of_an_uncompressed_file_changes_only_its_own_record(place, flip):
+    stored = bytearray(b"".join(PLAIN_RECORDS))
+    before = set(scan_file(pa.BufferReader(bytes(stored)), compressed=False))
+    stored[place] ^= flip
+    after = set(scan_file(pa.BufferReader(bytes(stored)), compressed=False))
+    [changed] = before - after
+    assert changed.sound and changed.offset <= place < changed.offset + changed.length
+    assert sum(each.length for each in after - before) == changed.length
+
+
+@pytest.mark.parametrize(
+    ("declared", "sound"),
+    [
+        (b"sha1:" + base64.b32encode(hashlib.sha1(b"block").digest()), True),
+        (b"SHA-256:" + base64.b64encode(hashlib.sha256(b"block").digest()), True),
+        (b"md5:" + hashlib.md5(b"block").hexdigest().encode(), True),
+        (b"sha1:" + base64.b32encode(hashlib.sha1(b"other").digest()), False),
+        (b"unheard-of:1234", True),
+    ],
+)
+def test_an_uncompressed_record_is_held_to_its_block_digest(declared, sound):
+    header = b"WARC/1.0\r\nContent-Length: 5\r\nWARC-Block-Digest: " + declared
+    [record] = scan_file(pa.BufferReader(header + b"\r\n\r\nblock\r\n\r\n"), compressed=False)
+    assert record.sound == sound
+
+
 def test_damaged_neighbours_are_told_apart():
     stored = bytearray(b"".join(RECORDS))
     for number in (3, 4):
@@ -99,6 +131,27 @@ def test_every_kind_of_damage_is_located(spark, tmp_path, originals, baseline):
     ]
 
 
+def test_records_behind_inserted_or_removed_bytes_have_only_moved(spark, tmp_path):
+    first, second, third = PLAIN_RECORDS[:3]
+    whole, at = first + second + third + third, PLAIN_OFFSETS
+    files = {
+        "longer": first + second + b"noise" + third + third,
+        "rotten": whole[: at[2] - 9] + b"#" + whole[at[2] - 8 :],
+        "shorter": whole[: at[2] - 20] + whole[at[2] - 13 :],
+    }
+    sound = tree_of(spark, tmp_path / "sound", dict.fromkeys(files, whole), ".warc")
+    findings = audit_replica(sound, tree_of(spark, tmp_path / "damaged", files, ".warc"))
+    assert rows_of(findings.select("file", "offset", "finding", "found_offset")) == [
+        ("longer.warc", at[2], "corrupt", at[2]),
+        ("longer.warc", at[2], "moved", at[2] + 5),
+        ("longer.warc", at[3], "moved", at[3] + 5),
+        ("rotten.warc", at[1], "corrupt", at[1]),
+        ("shorter.warc", at[1], "corrupt", at[1]),
+        ("shorter.warc", at[2], "moved", at[2] - 7),
+        ("shorter.warc", at[3], "moved", at[3] - 7),
+    ]
+
+
 def test_matching_branches_are_not_descended(spark, tmp_path, originals, baseline):
     replica = tree_of(spark, tmp_path, originals | {"cut": b"".join(RECORDS[:-1])})
     assert replica.root() != baseline.root()
