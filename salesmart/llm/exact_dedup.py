@@ -8,16 +8,19 @@ equal records of a bucket by comparing their complete content. Hashes only route
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from functools import partial
-from itertools import chain
+from itertools import accumulate, chain, count
+from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +40,12 @@ from salesmart.operators.joins import lookup
 MEMORY_BYTES = 64 << 20
 DIGIT_BITS = 4
 
+# Before the shuffle, a task reads this much text at a time and carries as much from batch to batch.
+COMBINE_BYTES = 16 << 20
+CARRIED_TEXTS = 256
+
 _RECORDS = (
-    "doc_id long, text_sha256 binary, behind_leader long, copies long, hash long, content binary"
+    "doc_id long, row long, leader long, copies long, hash long, text_sha256 binary, content binary"
 )
 _VERDICTS = "leader long, keep_row long, keep_id long, group_size long"
 
@@ -88,28 +95,61 @@ def _precedence(doc_id: int | None, row: int) -> tuple[bool, int | None, int]:
     return doc_id is None, doc_id, row
 
 
-def _combine(batches: Batches) -> Batches:
-    """Elect a leader among the equal texts of each batch. Only leaders keep their content."""
-    for batch in chunks(batches, size=16 << 20):
-        ids = batch["doc_id"].to_pylist()
+class _Record(NamedTuple):
+    """A row. Of the equal rows that a task merged, one has the content and counts the copies."""
+
+    doc_id: int | None
+    row: int
+    leader: int  # the first of the merged rows, by which they all find their verdict
+    copies: int
+    hash: int
+    text_sha256: bytes
+    content: bytes | None
+
+
+def _as_batch(records: list[_Record]) -> pa.RecordBatch:
+    types = [pa.int64()] * 5 + [pa.binary()] * 2
+    fields = pa.struct(zip(_Record._fields, types, strict=True))
+    return pa.RecordBatch.from_struct_array(pa.array(records, fields))
+
+
+def _merge_copy(known: _Record, doc_id: int | None, row: int) -> tuple[_Record, _Record]:
+    """A record and a further copy of its text: the one that now stands for both, and the other."""
+    both = known, known._replace(doc_id=doc_id, row=row)
+    first, second = sorted(both, key=lambda record: _precedence(record.doc_id, record.row))
+    return first._replace(copies=known.copies + 1), second._replace(copies=0, content=None)
+
+
+def combine_copies(batches: Batches, first_row: int, size: int = COMBINE_BYTES) -> Batches:
+    """Number the rows and merge equal texts, so that only one of them keeps its content.
+
+    The commonest texts are carried from batch to batch, so they leave the task just once.
+    """
+    rows, distinct = count(first_row), []
+    for batch in chunks(batches, size=size):
+        table, merged = ContentTable(), []
+        for record in distinct:
+            table.number(record.hash, record.content)
         parts = (collapse_white_space(part["text"]).to_pylist() for part in chunks([batch]))
-        contents = list(chain.from_iterable(parts))
-        hashes = [xxhash.xxh3_64_intdigest(content) >> 1 for content in contents]
-        groups = np.array(list(map(ContentTable().number, hashes, contents)))
-        order = np.array(sorted(range(len(ids)), key=lambda row: _precedence(ids[row], row)))
-        _, first, copies = np.unique(groups[order], return_index=True, return_counts=True)
-        behind = np.arange(len(ids)) - order[first][groups]
-        led = [None if gap else content for gap, content in zip(behind, contents, strict=True)]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "text_sha256": [hashlib.sha256(content).digest() for content in contents],
-                "behind_leader": behind,
-                "copies": copies[groups],
-                "hash": hashes,
-                "content": pa.array(led, pa.binary()),
-            }
-        )
+        contents = chain.from_iterable(parts)
+        for doc_id, content, row in zip(batch["doc_id"].to_pylist(), contents, rows):
+            content_hash = xxhash.xxh3_64_intdigest(content) >> 1
+            if (number := table.number(content_hash, content)) < len(distinct):
+                distinct[number], other = _merge_copy(distinct[number], doc_id, row)
+                merged.append(other)
+            else:
+                digest = hashlib.sha256(content).digest()
+                distinct.append(_Record(doc_id, row, row, 1, content_hash, digest, content))
+        distinct.sort(key=lambda record: -record.copies)
+        totals = list(accumulate(len(record.content) for record in distinct[:CARRIED_TEXTS]))
+        carried = bisect(totals, size)
+        yield _as_batch(merged + distinct[carried:])
+        del distinct[carried:]
+    yield _as_batch(distinct)
+
+
+def _combine_partition(batches: Batches) -> Batches:
+    return combine_copies(batches, first_row=TaskContext.get().partitionId() << 33)
 
 
 def _judge_bucket(read: Callable[[], Batches]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +160,7 @@ def _judge_bucket(read: Callable[[], Batches]) -> Iterator[pa.RecordBatch]:
         return list(map(table.number, batch["hash"].to_pylist(), batch["content"].to_pylist()))
 
     for batch in read():
-        members = batch.select(["doc_id", "leader", "copies"]).to_pydict().values()
+        members = batch.select(["doc_id", "row", "copies"]).to_pydict().values()
         for group, doc_id, row, copies in zip(groups(batch), *members, strict=True):
             candidate = _precedence(doc_id, row)
             keepers[group] = min(keepers.get(group, candidate), candidate)
@@ -194,20 +234,17 @@ def exact_duplicates(docs: DataFrame, memory_bytes: int = MEMORY_BYTES) -> DataF
     group is kept, even if rows repeat; a null id is kept only where the group has no other. Other
     columns are ignored, and no rows give no rows.
 
-    Equal texts are merged within each batch before the shuffle, so a group of any size sends one
-    text per batch. A task holds about ``memory_bytes`` of text, or one text if that is longer.
+    Equal texts are merged before the shuffle, so a group that fills much of the corpus sends one
+    text per task. A task holds about ``memory_bytes`` of text, or one text if that is longer.
     """
     with Workspace(docs.sparkSession, "exact-dedup") as work:
-        combined = map_batches(spread(id_and_text(docs)), _combine, _RECORDS)
         # The row numbers are stored, so a retried task can't give a later step different ones.
-        records = work.store(combined.withColumn("row", F.monotonically_increasing_id()))
-        records = records.withColumn("leader", F.col("row") - F.col("behind_leader"))
-        leaders = records.where("behind_leader = 0")
-        leaders = leaders.select("leader", "doc_id", "copies", "hash", "content")
+        records = work.store(map_batches(spread(id_and_text(docs)), _combine_partition, _RECORDS))
+        distinct = records.where("copies > 0").drop("text_sha256")
         judge = partial(
             judge_records, folder=work.folder.subfolder("spill"), memory_bytes=memory_bytes
         )
-        verdicts = map_batches(leaders.repartition("hash"), judge, _VERDICTS)
+        verdicts = map_batches(distinct.repartition("hash"), judge, _VERDICTS)
         judged = lookup(records.drop("content"), verdicts, "leader")
         outcome = named(
             kept=F.col("row") == F.col("keep_row"), text_sha256=F.lower(F.hex("text_sha256"))

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from salesmart.llm.exact_dedup import (
     ContentTable,
     collapse_white_space,
+    combine_copies,
     exact_duplicates,
     judge_records,
 )
@@ -31,12 +32,24 @@ def test_contents_with_one_hash_are_told_apart():
     assert numbers == list(range(200)) * 3
 
 
+def test_a_common_text_leaves_its_task_once_under_its_least_id():
+    texts = [b"%20d" % (row % 3 and row) for row in range(3000)]
+    docs = pa.table({"doc_id": range(3000, 0, -1), "text": texts})
+    records = pa.Table.from_batches(combine_copies(docs.to_batches(50), 0, size=200)).to_pylist()
+    assert sorted(record["row"] for record in records) == list(range(3000))
+    assert sum(record["copies"] for record in records) == 3000
+    [common] = (record for record in records if record["content"] == b" 0")
+    assert (common["doc_id"], common["copies"]) == (3, 1000)
+    assert sum(record["leader"] == common["leader"] for record in records) == 1000
+
+
 @pytest.mark.parametrize("hash_of", [lambda n: n * 2654435761, lambda n: n << 52, lambda n: 7])
 def test_spilling_recurses_until_buckets_fit_and_leaves_no_file(tmp_path, hash_of):
     contents = [0 if row % 3 == 0 else row % 50 for row in range(300)]
     records = pa.table(
         {
             "leader": range(300),
+            "row": range(300),
             "doc_id": [1000 - row for row in range(300)],
             "copies": [2] * 300,
             "hash": list(map(hash_of, contents)),
@@ -53,8 +66,9 @@ def test_spilling_recurses_until_buckets_fit_and_leaves_no_file(tmp_path, hash_o
     assert not any(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("memory_bytes", [500, 1 << 26])
-def test_groups_equal_those_of_sql(spark, memory_bytes):
+@pytest.mark.parametrize(("memory_bytes", "batch_rows"), [(500, "7"), (1 << 26, "10000")])
+def test_groups_equal_those_of_sql(spark, configure, memory_bytes, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
     copies = [(n, prose(n % 3 and n % 40, 9).replace(" ", " \n"[: 1 + n % 2])) for n in range(300)]
     docs = documents(spark, [*copies, *odd_rows(), (7000, "X"), (7001, " x"), (7002, "x ")])
     with duckdb.connect() as connection:
