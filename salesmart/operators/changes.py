@@ -20,6 +20,18 @@ PREIMAGE, POSTIMAGE = "update_preimage", "update_postimage"
 ACTIONS = ("inserted", "updated", "deleted", "unchanged")
 
 
+def have_same_rows(old: DataFrame, new: DataFrame) -> bool:
+    """Whether two states hold the same rows equally often, by sums of 64-bit row digests.
+
+    No key is needed and no row is shuffled.
+    """
+    values = [F.col(name) for name in new.columns]
+    # The hash skips nulls, so it is told where they are.
+    digest = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20,0)")
+    signed = new.select(digest.alias("digest")).union(old.select(-digest))
+    return not signed.agg(F.sum("digest")).first()[0]
+
+
 def compare(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key of either state: the key, the ``old`` and ``new`` row, and the ``action``.
 

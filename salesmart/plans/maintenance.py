@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.model import GOLD_PREFIX, schema_of
+from salesmart.operators.changes import have_same_rows
 from salesmart.operators.frames import literal_rows, union_all
 from salesmart.session import concurrently
 from salesmart.sources.warehouse import Warehouse
@@ -17,14 +18,10 @@ TARGET_FILE_BYTES = 256 * 2**20
 
 
 def _differing_rows(before: DataFrame, after: DataFrame) -> int:
-    """The number of rows that only one of the two frames has.
-
-    Equal frames have equal sums of row digests, so rows are shuffled only if something is wrong.
-    """
-    signed = union_all([before.withColumn("_sign", F.lit(-1)), after.withColumn("_sign", F.lit(1))])
-    digest = F.xxhash64(F.to_json(F.struct(*after.columns))).cast("decimal(20,0)")
-    if not signed.agg(F.sum(F.col("_sign") * digest)).first()[0]:
+    """The number of rows that only one frame has. Rows are shuffled only if there are any."""
+    if have_same_rows(before, after):
         return 0
+    signed = union_all([before.withColumn("_sign", F.lit(-1)), after.withColumn("_sign", F.lit(1))])
     balances = signed.groupBy(*after.columns).agg(F.sum("_sign").alias("_balance"))
     return balances.agg(F.sum(F.abs("_balance"))).first()[0]
 
