@@ -11,6 +11,7 @@ adds partitions that nothing reads yet, and one statement then redefines the vie
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 from collections.abc import Callable, Mapping, Sequence
@@ -106,6 +107,12 @@ class Warehouse:
             slices=slices_chosen_by(view),
         )
 
+    def revision(self, names: Sequence[str]) -> str:
+        """A digest that changes whenever one of these tables is created or written."""
+        entries = (self.describe(name) for name in names if self.exists(name))
+        state = [(info.name, info.location, sorted(info.slices.items())) for info in entries]
+        return hashlib.sha256(json.dumps(state).encode()).hexdigest()
+
     def set_properties(self, name: str, properties: Mapping[str, str]) -> None:
         """Set table properties, keeping the others."""
         holder = name + SLICES_SUFFIX if self.describe(name).slicing else name

@@ -1,6 +1,7 @@
 """Batch jobs that build on stored state must reach the same end whenever they are stopped."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from salesmart.operators.frames import literal_rows
 from salesmart.operators.star import Star
 from salesmart.plans import incremental
 from salesmart.plans.backfill import backfill
+from salesmart.plans.bronze import load_bronze
 from salesmart.plans.refresh import run_refresh
 from salesmart.plans.replica import sync_replica
 from salesmart.plans.silver import landed_records, overwrite_records, refresh_silver
@@ -79,6 +81,29 @@ def test_a_restatement_stopped_after_silver_is_finished_by_the_next(awkward, war
     assert command("restate", "--input", awkward.path, "--since", EARLIER_RUN).isEmpty()
 
 
+def test_a_restatement_notices_that_another_job_merged_its_arrivals(spark, awkward, warehouse):
+    arriving = partial(Tables, spark, bronze_dates=awkward.read(CALENDAR).collect())
+    sale = {"bronze_products": [product(1, 1)], "bronze_order_items": [line(1, 1)]}
+    in_march = arriving(bronze_orders=[order(1, 1)], **sale)
+    moved_to_may = arriving(bronze_orders=[order(1, 2, day=date(2024, 5, 1))])
+    incremental.refresh_revenue_incrementally(warehouse, in_march)
+    refresh_silver(warehouse, moved_to_may, [ORDERS])
+    incremental.refresh_revenue_incrementally(warehouse, moved_to_may)
+    assert rows_of(warehouse.read(REVENUE_MART.name).select("month", "num_orders")) == [(5, 1)]
+
+
+def test_bronze_is_rewritten_only_if_its_source_has_changed(spark, warehouse):
+    def load(*rows):
+        load_bronze(warehouse, Tables(spark, bronze_orders=rows), [ORDERS.bronze])
+        assert rows_of(warehouse.read(ORDERS.bronze)) == sorted(rows)
+        return len(warehouse.retired_folders(ORDERS.bronze))
+
+    first, second = order(1, 1), order(2, 2, customer=None)
+    assert load(first, second) == load(second, first) == 0
+    assert load(first, order(2, 2, store=None)) == 1
+    assert load(first, first, second) == 2
+
+
 @pytest.fixture
 def rebuild(spark, warehouse):
     return lambda *rows: warehouse.replace(SCORES, literal_rows(spark, rows, "id int, score int"))
@@ -144,6 +169,10 @@ def test_quarantine_holds_for_stages_that_run_later(awkward, warehouse):
     assert_same_rows(warehouse.read(REVENUE_MART.name), mart)
     assert_same_rows(warehouse.read("quality_gate_results"), results)
 
+    incremental.refresh_revenue_incrementally(warehouse, awkward)
+    assert warehouse.exists(incremental.PENDING_MONTHS.name)  # Months were restated, not rebuilt.
+    assert_same_rows(warehouse.read(REVENUE_MART.name), mart)
+
 
 def test_a_retried_run_is_monitored_once_against_the_same_baseline(spark, warehouse):
     def run(run_no, *rows):
