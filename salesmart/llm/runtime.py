@@ -8,8 +8,11 @@ import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
+from functools import lru_cache, partial
 from itertools import accumulate, count
 from pathlib import Path
+from typing import Any, TypeVar
+from uuid import uuid4
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -23,6 +26,7 @@ from salesmart.session import scratch_folder, shared_folder
 from salesmart.sources.filesystem import OwnFolder
 
 Batches = Iterable[pa.RecordBatch]
+T = TypeVar("T")
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 TABLE_OPTIONS = {
@@ -32,6 +36,7 @@ TABLE_OPTIONS = {
 }
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_cache_clearers: list[Callable[[], None]] = []
 
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
@@ -64,10 +69,37 @@ def supply_package(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def kept_between_tasks(build: Callable[[Any], T]) -> Callable[[Any], T]:
+    """Let a Python worker keep the latest result of ``build`` until it turns to another step."""
+    cached = lru_cache(maxsize=1)(build)
+    _cache_clearers.append(cached.cache_clear)
+    return cached
+
+
+def release_memory() -> None:
+    """Hand freed buffers back to the system, since a worker lives on beside later steps."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()  # NumPy's arrays come from the same allocator.
+
+
+@lru_cache(maxsize=1)
+def _turn_to(step: str) -> None:
+    """Forget what the worker kept. Being cached, this runs only when the step changes."""
+    for clear in _cache_clearers:
+        clear()
+    release_memory()
+
+
+def _run_task(batches: Batches, work: Callable[[Batches], Batches], step: str) -> Batches:
+    _turn_to(step)
+    yield from work(batches)
+    release_memory()
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass each partition through ``work`` as a stream of Arrow batches."""
     supply_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(partial(_run_task, work=work, step=uuid4().hex), schema)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum, auto
-from functools import lru_cache, reduce
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +28,7 @@ from salesmart.llm.arrays import (
     valid_strings,
     words_from,
 )
+from salesmart.llm.runtime import kept_between_tasks
 
 # The split pattern of the public lower-casing BPE vocabularies with word ends.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -184,7 +185,7 @@ class Encoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def encoder_for(file: TokenizerFile) -> Encoder:
     """This process's encoder for a file, so that later tasks gain from what it remembers."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.

@@ -23,6 +23,7 @@ from salesmart.llm.runtime import (
     Batches,
     id_and_text,
     map_batches,
+    release_memory,
     spread,
     supply_package,
     text_bytes,
@@ -259,6 +260,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
         parts = chunks([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([[], *(shared.value.score(part["text"]) for part in parts)]))
+        scores = np.concatenate([[], *(shared.value.score(part["text"]) for part in parts)])
+        release_memory()
+        return pa.array(scores)
 
     return docs.where(toxicity(text_bytes()) < threshold)
