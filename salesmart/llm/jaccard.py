@@ -38,13 +38,17 @@ _SET_WEIGHT = 500
 # Even a cell that fits a task is cut into parts of about this many sets, to share out its work.
 _PART_SETS = 64
 
+# Where parts meet each other, a set travels once for every part, so those parts are larger.
+_MEETING_PART_SETS = 512
+
 _COUNTS = "set_id long, links long, a long, b long"
 
 
 def _in_tiles(placed: DataFrame, sets: DataFrame, *columns: Column | str) -> DataFrame:
     """Gather members by the ``tiles`` that they are placed in, with these columns of their sets."""
     filled = lookup(placed, sets.select("set_id", "tokens", *columns), "set_id")
-    wanted = ["set_id", "component_id", "n_shingles", "signatures", "tokens"]
+    member = ["set_id", "component_id", "n_shingles", "signatures", "tokens"]
+    wanted = [name for name in member if name in filled.columns]
     tiles = filled.select(F.inline("tiles"), *wanted, *sets.select(*columns).columns)
     return tiles.repartition("tile").sortWithinPartitions("tile", "component_id")
 
@@ -72,9 +76,11 @@ def _cell_members(sets: DataFrame) -> DataFrame:
     return members.withColumn("weight", F.col("n_shingles") + _SET_WEIGHT)
 
 
-def _parts(weight: Column, sets: Column, tile_weight: int, tasks: int) -> Column:
+def _parts(
+    weight: Column, sets: Column, tile_weight: int, tasks: int, part_sets: int = _PART_SETS
+) -> Column:
     """As many parts as memory demands, and more while the tiles between them find idle tasks."""
-    for_speed = F.least(F.ceil(sets / _PART_SETS), F.lit(isqrt(4 * tasks)))
+    for_speed = F.least(F.ceil(sets / part_sets), F.lit(isqrt(4 * tasks)))
     return F.greatest(F.ceil(weight / tile_weight), for_speed)
 
 
@@ -128,17 +134,26 @@ def _across_components(members: DataFrame, parts: Callable[[Column, Column], Col
 
 
 class _Join:
-    """The stored sets and cells of one corpus, and the two ways of verifying them."""
+    """The stored sets and cells of one corpus, and the two ways of verifying them.
+
+    Members keep their signatures only for ``counting``, which must tell where a pair counts.
+    """
 
     def __init__(
-        self, profiles: DataFrame, scheme: SignatureScheme, tile_weight: int, work: Workspace
+        self,
+        profiles: DataFrame,
+        scheme: SignatureScheme,
+        tile_weight: int,
+        work: Workspace,
+        counting: bool,
     ) -> None:
         self._scheme, self._work = scheme, work
         tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._parts = partial(_parts, tile_weight=tile_weight, tasks=tasks)
         self._docs = profiles.select("doc_id", "n_shingles", "digest")
         self._sets = work.store(_distinct_sets(profiles))
-        self._members = work.store(_cell_members(self._sets))
+        members = _cell_members(self._sets)
+        self._members = work.store(members if counting else members.drop("signatures"))
         parts = self._parts(F.sum("weight"), F.count("*")).alias("parts")
         cells = self._members.groupBy("cell").agg(parts)
         self._large_cells = work.store(cells.where("parts > 1").hint("rebalance"))
@@ -157,7 +172,8 @@ class _Join:
         if not self._large_cells.isEmpty():
             crowded = lookup(members, self._large_cells, "cell")
             labelled = with_component(crowded.withColumnRenamed("component_id", "id"), found, "id")
-            links = _links_in(_across_components(labelled, self._parts), sets, scheme)
+            parts = partial(self._parts, part_sets=_MEETING_PART_SETS)
+            links = _links_in(_across_components(labelled, parts), sets, scheme)
             found = connected_components(links.union(found), self._work)
         return with_component(self._docs.drop("digest"), found, "doc_id")
 
@@ -204,5 +220,6 @@ def jaccard_components(
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1")
     scheme = SignatureScheme(Fraction(threshold).limit_denominator(1_000_000), class_levels)
     with Workspace(docs.sparkSession, "jaccard") as work:
-        join = _Join(set_profiles(docs, shingle_words, scheme, work), scheme, tile_weight, work)
+        profiles = set_profiles(docs, shingle_words, scheme, work)
+        join = _Join(profiles, scheme, tile_weight, work, count_links)
         return retain(join.counted() if count_links else join.connected(), "near-duplicates")

@@ -5,7 +5,15 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from salesmart.llm.arrays import each_group, offsets_of, owners, take_rows, unpack, unpack_lists
+from salesmart.llm.arrays import (
+    each_group,
+    offsets_of,
+    owners,
+    row_sums,
+    take_rows,
+    unpack,
+    unpack_lists,
+)
 from salesmart.llm.components import least_labels, unite
 from salesmart.llm.runtime import Batches
 from salesmart.llm.signatures import SignatureScheme
@@ -15,39 +23,46 @@ FIRST, SECOND, BOTH = 1, 2, 3
 
 
 class _Tile:
-    """The sets of one tile, with an inverted index of their signatures."""
+    """The sets of one tile, held so that their exact overlaps are cheap to count.
+
+    A token that one set in 64 holds is a bit of every set, so near copies are compared 64 tokens at
+    a time. Rarer tokens lie in an inverted index. Neither takes more room than the tokens did.
+    """
 
     def __init__(self, rows: pa.RecordBatch, scheme: SignatureScheme) -> None:
         self._scheme = scheme
         self._sizes, self._sides = rows["n_shingles"].to_numpy(), rows["side"].to_numpy()
-        tokens, token_offsets = unpack(rows["tokens"], np.int64)
-        numbered = pa.array(tokens).dictionary_encode()
-        self._tokens = numbered.indices.to_numpy(), token_offsets
-        self._shared = np.diff(token_offsets)
-        self._marks = np.zeros(len(numbered.dictionary), np.int32)
-
-        signatures, offsets = unpack_lists(rows["signatures"])
-        signatures = pa.array(signatures).dictionary_encode().indices.to_numpy()
-        self._signatures = np.split(signatures, offsets[1:-1])
-        self._holders = owners(offsets)[np.argsort(signatures)], offsets_of(np.bincount(signatures))
+        tokens, offsets = unpack(rows["tokens"], np.int64)
+        tokens, sets = pa.array(tokens).dictionary_encode().indices.to_numpy(), owners(offsets)
+        holders = np.bincount(tokens)
+        is_common = holders > max(len(rows) >> 6, 1)
+        is_rare = (holders > 1) & ~is_common
+        common, rare = is_common[tokens], is_rare[tokens]
+        self._shared = row_sums(common | rare, offsets)
+
+        places = (np.cumsum(is_common) - 1)[tokens[common]]
+        words = (np.count_nonzero(is_common) + 63) >> 6
+        bits = np.zeros(len(rows) * words, np.uint64)
+        np.add.at(bits, sets[common] * words + (places >> 6), 1 << (places & 63).astype(np.uint64))
+        self._bits = bits.reshape(len(rows), words)
+
+        self._rare = tokens[rare], offsets_of(rare)[offsets]
+        self._holders = sets[rare][np.argsort(tokens[rare])], offsets_of(holders * is_rare)
 
     def candidates(self, row: int) -> np.ndarray:
-        """Earlier sets of the other side that share a signature and could overlap enough."""
-        meets = np.zeros(len(self._sizes), bool)
-        meets[take_rows(*self._holders, self._signatures[row])[0]] = True
-        others = np.flatnonzero(meets[:row])
+        """Earlier sets of the other side that could overlap enough."""
+        others = np.flatnonzero(self._sides[:row] | self._sides[row] == BOTH)
         most = np.minimum(self._shared[others], self._shared[row])
-        possible = self._scheme.are_similar(most, self._sizes[others] + self._sizes[row])
-        return others[possible & (self._sides[others] | self._sides[row] == BOTH)]
+        return others[self._scheme.are_similar(most, self._sizes[others] + self._sizes[row])]
 
     def similar(self, row: int, others: np.ndarray) -> np.ndarray:
         """Those of the other sets whose exact similarity to this one reaches the threshold."""
-        tokens, offsets = self._tokens
-        own = tokens[offsets[row] : offsets[row + 1]]
-        theirs, bounds = take_rows(tokens, offsets, others)
-        self._marks[own] = 1
-        overlaps = np.add.reduceat(self._marks[theirs], bounds[:-1], dtype=np.int64)
-        self._marks[own] = 0
+        both = self._bits[others] & self._bits[row]
+        overlaps = np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+        tokens, offsets = self._rare
+        if len(own := tokens[offsets[row] : offsets[row + 1]]):
+            holders, _ = take_rows(*self._holders, own)
+            overlaps += np.bincount(holders, minlength=len(self._sizes))[others]
         return others[self._scheme.are_similar(overlaps, self._sizes[others] + self._sizes[row])]
 
 
@@ -56,12 +71,10 @@ def _connect(rows: pa.RecordBatch, scheme: SignatureScheme) -> pa.RecordBatch:
     _, first, numbers = np.unique(labels, return_index=True, return_inverse=True)
     roots = first[numbers]
     for row in range(1, len(labels)):
-        others, count = tile.candidates(row), 4
-        # One hit usually connects the set to most of its other candidates, so start with a few.
-        while len(others := others[roots[others] != roots[row]]):
-            linked = tile.similar(row, others[:count])
+        others = tile.candidates(row)
+        if len(others := others[roots[others] != roots[row]]):
+            linked = tile.similar(row, others)
             unite(roots, linked, np.full(len(linked), row))
-            others, count = others[count:], count * 8
     least = least_labels(labels, roots)
     return pa.record_batch({"a": labels[labels != least], "b": least[labels != least]})
 

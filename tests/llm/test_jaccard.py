@@ -9,6 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from salesmart.llm import set_tiles
+from salesmart.llm.arrays import take_rows
 from salesmart.llm.jaccard import jaccard_components
 from salesmart.llm.signatures import SignatureScheme, shingle_sets
 from tests.llm.corpus import documents, edited, least_reachable, odd_rows, prose
@@ -88,6 +90,40 @@ def test_components_and_links_equal_those_of_brute_force(spark, width, percent,
     assert rows_of(join(count_links=True)) == expected
 
 
+def test_a_crowd_of_near_copies_is_verified_exactly_but_not_token_by_token(monkeypatch):
+    draw, count, size = np.random.default_rng(0), 400, 200
+    tokens = np.tile(np.arange(size), (count, 1))
+    for row, own in enumerate(tokens):
+        own[:6] = size + 6 * (row // 4) + np.arange(6)
+        changed = draw.choice(np.arange(6, size), draw.integers(5, 20), replace=False)
+        own[changed] = -changed
+    gathered = []
+
+    def counting(*arguments):
+        values, offsets = take_rows(*arguments)
+        gathered.append(len(values))
+        return values, offsets
+
+    monkeypatch.setattr(set_tiles, "take_rows", counting)
+    tile = pa.record_batch(
+        {
+            "tile": [0] * count,
+            "side": [set_tiles.BOTH] * count,
+            "component_id": range(count),
+            "n_shingles": [size] * count,
+            "signatures": tokens.tolist(),
+            "tokens": [own.tobytes() for own in tokens],
+        }
+    )
+    [found] = set_tiles.connect_tiles([tile], SignatureScheme(Fraction(4, 5)))
+    sets, ids = list(map(set, tokens.tolist())), range(count)
+    links = [(a, b) for a, b in combinations(ids, 2) if 9 * len(sets[a] & sets[b]) >= 8 * size]
+    expected = sorted((a, b) for a, b in least_reachable(ids, links).items() if a != b)
+    assert 0 < len(expected) < count - 1
+    assert rows_of(pa.table(found)) == expected
+    assert sum(gathered) < tokens.size
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (3, "k l m n o p q r s")]
     found = jaccard_components(documents(spark, [*rows, (4, "k l m n o p q r")]), 1, 0.9)
