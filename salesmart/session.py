@@ -17,6 +17,7 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+COMPRESSION = "zstd"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -79,7 +80,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def share(rows: DataFrame, label: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that each reader scans only the columns it needs."""
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder, mode="append")
+    rows.write.parquet(folder, mode="append", compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -9,7 +9,7 @@ from salesmart.model import Table
 from salesmart.operators.frames import literal_rows
 from salesmart.sources.layout import MIN_SLICES, Slicing
 from salesmart.sources.warehouse import Warehouse
-from tests.support import rows_of, stopping
+from tests.support import final_plan, rows_of, stopping
 
 NOTES = Table("notes", key=("id",), cluster_by=("text", "id"), track_changes=True)
 VERSIONED = Table("versioned", key=("id",))
@@ -135,6 +135,40 @@ def test_a_load_without_anything_newer_rewrites_nothing(warehouse, notes):
     assert warehouse.describe("versioned").slices == before
 
 
+@pytest.fixture
+def written_plans(warehouse, monkeypatch):
+    plans, write = [], warehouse._write
+
+    def recording(name, rows):
+        plans.append(final_plan(rows))
+        return write(name, rows)
+
+    monkeypatch.setattr(warehouse, "_write", recording)
+    return plans
+
+
+def test_a_merge_shuffles_its_rows_once(warehouse, notes, written_plans):
+    warehouse.upsert_newer(VERSIONED, notes((1, "a"), (1, "b"), (2, "b")), ["text"], Slicing(10, 4))
+    warehouse.upsert_newer(VERSIONED, notes((1, "a"), (2, "c"), (3, "c")), ["text"])
+    warehouse.upsert(VERSIONED, notes((3, None)))
+    assert rows_of(warehouse.read("versioned")) == [(1, "b"), (2, "c"), (3, None)]
+    assert [plan.count("Exchange") for plan in written_plans] == [1, 1, 1]
+
+
+def test_the_stored_row_wins_a_tie_in_a_rewritten_slice(warehouse, notes):
+    for load, rows in enumerate([notes((1, "b"), (2, None)), notes((1, "b"), (2, None), (3, "a"))]):
+        stamped = rows.withColumn("load", F.lit(load))
+        warehouse.upsert_newer(VERSIONED, stamped, ["text"], Slicing(10, 4))
+    assert rows_of(warehouse.read("versioned")) == [(1, "b", 0), (2, None, 0), (3, "a", 1)]
+
+
+def test_versions_of_a_hot_id_are_reduced_before_the_merge(spark, warehouse, written_plans):
+    rows = spark.range(30_000).selectExpr("if(id < 2, id, 2) AS id", "id AS version")
+    warehouse.upsert_newer(VERSIONED, rows, ["version"], Slicing(10, 4))
+    assert rows_of(warehouse.read("versioned")) == [(0, 0), (1, 1), (2, 29_999)]
+    assert "Partial" in written_plans[0].rpartition("Exchange")[2]
+
+
 @pytest.mark.parametrize("statement", ["ADD PARTITION", "VIEW"])
 def test_a_stopped_merge_shows_none_of_its_slices(warehouse, notes, statement):
     def merge(text):
