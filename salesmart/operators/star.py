@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from copy import copy
 from functools import cached_property, partial
 from typing import Protocol
@@ -15,7 +15,7 @@ from salesmart.model import Entity, Table
 from salesmart.operators import facts, marts, rfm
 from salesmart.operators.cleaning import current_records
 from salesmart.operators.frames import union_all
-from salesmart.operators.joins import with_hot_keys
+from salesmart.operators.joins import ROW_ID, with_hot_keys
 from salesmart.session import concurrently, share
 
 EntityReader = Callable[[Entity], DataFrame]
@@ -92,16 +92,21 @@ class Star:
             added_days=self._added_days,
         )
 
-    def sharing_lines(self) -> Star:
+    def sharing_lines(self, without: Sequence[str] = ()) -> Star:
         """The same star with orders and lines joined once, for building several marts from."""
         star = copy(self)
-        star.lines = share(self.lines, "lines")
+        star.lines = share(self.lines.drop(*without), "lines")
         star.baskets = facts.baskets_of(star.lines)
         return star
 
     def sharing_sales(self) -> Star:
-        """Like ``sharing_lines``, with the baskets summed once too, for building all four marts."""
-        star = self.sharing_lines()
+        """Like ``sharing_lines``, with the baskets summed once too, for building all four marts.
+
+        No mart reads a line's unit price, nor its id unless that has to spread a hot product.
+        """
+        unused = {"unit_price", model.ORDER_ITEMS.key}
+        unused.discard(self.lines.schema["product_id"].metadata.get(ROW_ID))
+        star = self.sharing_lines(sorted(unused))
         star.baskets = share(star.baskets, "baskets")
         latest_order = self.orders.agg(F.max("order_date").alias("order_date"))
         star._scored_orders = union_all([star.baskets, latest_order])

@@ -174,6 +174,14 @@ def test_each_mart_reads_only_its_own_columns_of_the_shared_sales(awkward, confi
     assert columns_read(star.store_mart, "baskets") == {"store_id", "customer_id", "order_total"}
 
 
+def test_shared_sales_carry_line_ids_only_to_spread_hot_products(spark, awkward, lopsided):
+    def optional_columns(star):
+        return {"order_item_id", "unit_price"} & set(star.sharing_sales().lines.columns)
+
+    assert optional_columns(Star.from_bronze(awkward)) == set()
+    assert optional_columns(open_star(spark, lopsided)) == {"order_item_id"}
+
+
 def test_restating_a_month_asks_only_for_its_orders_lines(spark, awkward, warehouse, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     raw = Tables(
