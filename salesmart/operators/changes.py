@@ -5,12 +5,12 @@ Throughout, null equals null, in keys as well as in values.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.frames import record
+from salesmart.operators.frames import named, record
 from salesmart.operators.joins import join_null_safe
 
 CHANGE_TYPE = "change_type"
@@ -20,14 +20,19 @@ PREIMAGE, POSTIMAGE = "update_preimage", "update_postimage"
 ACTIONS = ("inserted", "updated", "deleted", "unchanged")
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """A row's 64-bit digest, in a type whose sum doesn't overflow."""
+    values = [F.col(name) for name in columns]
+    # The hash skips nulls, so it is told where they are.
+    return F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20,0)")
+
+
 def have_same_rows(old: DataFrame, new: DataFrame) -> bool:
     """Whether two states hold the same rows equally often, by sums of 64-bit row digests.
 
     No key is needed and no row is shuffled.
     """
-    values = [F.col(name) for name in new.columns]
-    # The hash skips nulls, so it is told where they are.
-    digest = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20,0)")
+    digest = row_digest(new.columns)
     signed = new.select(digest.alias("digest")).union(old.select(-digest))
     return not signed.agg(F.sum("digest")).first()[0]
 
@@ -53,9 +58,27 @@ def compare(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     return paired.select(*keys, before, after, action.alias("action"))
 
 
-def change_counts(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+def compare_stored(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like ``compare``, for two unfiltered reads of one stored table with unique keys.
+
+    No file is ever overwritten, so rows in a file of both states are unchanged and need no join.
+    """
+    shared = sorted(set(old.inputFiles()) & set(new.inputFiles()))
+    if not shared:
+        return compare(old, new, key)
+    is_shared, row = F.input_file_name().isin(shared), F.struct(*new.columns)
+    same = new.where(is_shared).select(*key, *named(old=row, new=row, action=F.lit("unchanged")))
+    return compare(old.where(~is_shared), new.where(~is_shared), key).unionByName(same)
+
+
+def change_counts(
+    old: DataFrame,
+    new: DataFrame,
+    key: Sequence[str],
+    pairing: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = compare,
+) -> DataFrame:
     """One row: the size of both states and the number of keys under each action."""
-    return compare(old, new, key).agg(
+    return pairing(old, new, key).agg(
         F.count("old").alias("rows_before"),
         F.count("new").alias("rows_after"),
         *(F.count_if(F.col("action") == action).alias(action) for action in ACTIONS),

@@ -13,9 +13,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.model import ADDED_DAYS, ENTITIES, VERSION, Entity
+from salesmart.model import ADDED_DAYS, ARRIVAL, ENTITIES, VERSION, Entity
 from salesmart.operators.calendar import missing_days
-from salesmart.operators.cleaning import latest_per_key, meets, valid_records, with_audit_columns
+from salesmart.operators.changes import row_digest
+from salesmart.operators.cleaning import (
+    breaks,
+    latest_per_key,
+    meets,
+    valid_records,
+    with_audit_columns,
+)
 from salesmart.operators.joins import MAX_HOT_KEYS, find_hot_keys
 from salesmart.operators.star import Star, TableSource
 from salesmart.session import checkpoint, concurrently
@@ -25,6 +32,33 @@ from salesmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A property of a silver table: the fingerprint of its last load, and the revision that it left.
+LAST_LOAD = "salesmart.last_load"
+
+
+def _fingerprint(raw: DataFrame) -> list[str | None]:
+    """The latest arrival, the number and the summed digest of the records with an arrival time."""
+    if ARRIVAL not in raw.columns:
+        return []
+    figures = F.max(ARRIVAL), F.count("*"), F.sum(row_digest(raw.columns))
+    dated = raw.where(F.col(ARRIVAL).isNotNull())
+    return list(dated.agg(*(figure.cast("string") for figure in figures)).first())
+
+
+def _unmerged(warehouse: Warehouse, name: str, raw: DataFrame) -> DataFrame:
+    """The raw records less the table's last load, if they begin with exactly that load.
+
+    Any added, altered or missing earlier record, or any other write to the table, keeps them all.
+    """
+    if not warehouse.exists(name) or ARRIVAL not in raw.columns:
+        return raw
+    note = json.loads(warehouse.describe(name).properties.get(LAST_LOAD, "{}"))
+    if not note.get("records") or note["revision"] != warehouse.revision([name]):
+        return raw
+    is_earlier = F.col(ARRIVAL) <= F.lit(note["records"][0]).cast(raw.schema[ARRIVAL].dataType)
+    is_repeated = _fingerprint(raw.where(is_earlier)) == note["records"]
+    return raw.where(breaks(is_earlier)) if is_repeated else raw
+
 
 def merge_raw(
     warehouse: Warehouse, entity: Entity, raw: DataFrame, slicing: Slicing = BY_ID_RANGE
@@ -32,20 +66,26 @@ def merge_raw(
     """Validate raw records and upsert them. Only a newer version replaces a stored one.
 
     The load's hot keys are added to those that the table remembers, so that no reader has to look.
+    Of a raw table that has only grown since the last load, all is read but only the rest shuffled.
     """
-    table, records = entity.silver, with_audit_columns(valid_records(raw, entity))
-    merge = partial(warehouse.upsert_newer, table, records, [VERSION], slicing)
-    if not entity.links:
-        merge()
-        return
-    _, found = concurrently(warehouse.spark, [merge, partial(find_hot_keys, raw, entity.links)])
-    known = json.loads(warehouse.describe(table.name).properties.get(HOT_KEYS, "{}"))
-    hot_keys = {
-        key: list(dict.fromkeys([*values, *known.get(key, [])]))[:MAX_HOT_KEYS]
-        for key, values in found.items()
-    }
-    if hot_keys != known:
-        warehouse.set_properties(table.name, {HOT_KEYS: json.dumps(hot_keys)})
+    table = entity.silver
+    records = with_audit_columns(valid_records(_unmerged(warehouse, table.name, raw), entity))
+    jobs = [
+        partial(warehouse.upsert_newer, table, records, [VERSION], slicing),
+        partial(_fingerprint, raw),
+        partial(find_hot_keys, raw, entity.links) if entity.links else dict,
+    ]
+    _, fingerprint, found = concurrently(warehouse.spark, jobs)
+    load = {"records": fingerprint, "revision": warehouse.revision([table.name])}
+    notes = {LAST_LOAD: json.dumps(load)}
+    if found:
+        known = json.loads(warehouse.describe(table.name).properties.get(HOT_KEYS, "{}"))
+        hot_keys = {
+            key: list(dict.fromkeys([*values, *known.get(key, [])]))[:MAX_HOT_KEYS]
+            for key, values in found.items()
+        }
+        notes[HOT_KEYS] = json.dumps(hot_keys)
+    warehouse.set_properties(table.name, notes)
 
 
 def refresh_silver(
