@@ -21,8 +21,10 @@ from salesmart.operators.joins import lookup
 
 
 def _sales_measures() -> list[Column]:
+    # With the filter, Spark counts orders apart from the sums. Without it, every order would be
+    # shuffled with sums of its own.
     return named(
-        num_orders=F.count_distinct("order_id"),
+        num_orders=F.expr("count(DISTINCT order_id) FILTER (WHERE order_id IS NOT NULL)"),
         units_sold=F.sum("quantity"),
         gross_revenue=money_sum("line_total"),
     )

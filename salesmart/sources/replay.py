@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from salesmart.model import ARRIVAL
 from salesmart.operators.cleaning import breaks
 from salesmart.operators.ranking import with_position
+from salesmart.session import COMPRESSION
 from salesmart.sources.landing import BYTE_ORDER_MARK, FILE_NAMES, GUARD
 
 WAVES = 3
@@ -42,7 +43,7 @@ def in_halves_by_name(lines: DataFrame) -> list[DataFrame]:
 
 def deliver_records(rows: DataFrame, folder: str) -> None:
     """Add the rows to a folder as Parquet files."""
-    rows.write.parquet(folder, mode="append")
+    rows.write.parquet(folder, mode="append", compression=COMPRESSION)
 
 
 def deliver_lines(lines: DataFrame, folder: str) -> None:
