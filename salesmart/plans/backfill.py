@@ -13,7 +13,7 @@ from salesmart.model import ARRIVAL, VERSION, Entity, Table
 from salesmart.operators.cleaning import latest_per_key, valid_records, with_audit_columns
 from salesmart.operators.frames import literal_rows
 from salesmart.quality.records import pass_counts
-from salesmart.session import scratch_folder
+from salesmart.session import COMPRESSION, scratch_folder
 from salesmart.sources.layout import BY_ID_RANGE
 from salesmart.sources.warehouse import Warehouse
 
@@ -62,7 +62,7 @@ def _reduced_loads(raw: DataFrame, entity: Entity, quarters: Sequence[date]) ->
     valid = valid_records(raw, entity, _quarter_of_arrival()).where(F.col(QUARTER).isin(quarters))
     loads = latest_per_key(valid, [entity.key, QUARTER], [VERSION])
     folder = scratch_folder(raw.sparkSession, "loads")
-    loads.write.parquet(folder, mode="append", partitionBy=QUARTER)
+    loads.write.parquet(folder, mode="append", partitionBy=QUARTER, compression=COMPRESSION)
     stored = raw.sparkSession.read.schema(loads.schema).parquet(folder)
     return [stored.where(F.col(QUARTER) == quarter).drop(QUARTER) for quarter in quarters]
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import ceil
+from itertools import pairwise
+from math import ceil, isqrt
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,10 @@ FIELD_BYTES = 8
 MIN_SLICES, MAX_SLICES = 4, 4096
 MIN_SLICE_WIDTH, MAX_SLICE_WIDTH = 2**12, 2**62
 
+# Keeping one more slice is taken to cost as much as rewriting this many rows.
+SLICE_COST_ROWS = 2**13
+ID_QUANTILES = 256
+
 
 def file_order(table: Table) -> list[str]:
     """The cluster columns and then the key, which lets one hot value span many files."""
@@ -46,6 +52,15 @@ def clustered(rows: DataFrame, columns: Sequence[str], files: int | None = None)
     return rows.repartitionByRange(*count, *columns).sortWithinPartitions(*columns)
 
 
+def _occupied_span(rows: DataFrame, key: str) -> int:
+    """The distance from the least id to the greatest, less the stretches that hold hardly any."""
+    shares = [step / ID_QUANTILES for step in range(ID_QUANTILES + 1)]
+    marks = map(int, rows.approxQuantile(key, shares, 0.1 / ID_QUANTILES))
+    gaps = [high - low for low, high in pairwise(marks) if high > low]
+    usual = median_low(gaps or [0])
+    return sum(gap if gap <= 8 * usual else usual for gap in gaps)
+
+
 @dataclass(frozen=True)
 class Slicing:
     """Partitions a table by the id that leads its key, so a merge rewrites only what it touches.
@@ -59,19 +74,23 @@ class Slicing:
     count: int = 1024
 
     def fitted(self, rows: DataFrame, key: str) -> Slicing:
-        """Settle an open width: several slices at any size, and about ``SLICE_BYTES`` in each.
+        """Settle an open width: several slices at any size, and at most about ``SLICE_BYTES`` each.
 
-        A few far-off ids don't stretch the slices, and the count leaves room for the table to grow.
+        Their number grows with the root of the rows, so a load rewrites an ever smaller share of a
+        larger table. Far-off ids and gaps between ranges of ids don't stretch the slices, and the
+        count leaves room for the table to grow.
         """
         if self.width:
             return self
-        spread = F.count(key), F.min(key), F.max(key), F.stddev_pop(key)
-        total, lowest, highest, deviation = (each or 0 for each in rows.agg(*spread).first())
-        if highest - lowest > 8 * deviation:  # Evenly spread ids span 3.5 deviations.
-            lowest, highest = rows.agg(F.percentile_approx(key, [0.02, 0.98], 200)).first()[0]
-        needed = ceil(total * len(rows.columns) * FIELD_BYTES / SLICE_BYTES)
+        spread = F.count(key), F.min(key), F.max(key)
+        total, lowest, highest = (each or 0 for each in rows.agg(*spread).first())
+        span = highest - lowest
+        if span > max(2 * total, MIN_SLICES * MIN_SLICE_WIDTH):
+            span = _occupied_span(rows, key)
+        by_size = ceil(total * len(rows.columns) * FIELD_BYTES / SLICE_BYTES)
+        needed = max(by_size, isqrt(total // SLICE_COST_ROWS))
         slices = min(max(needed, MIN_SLICES), MAX_SLICES)
-        width = min(max((highest - lowest) // slices + 1, MIN_SLICE_WIDTH), MAX_SLICE_WIDTH)
+        width = min(max(span // slices + 1, MIN_SLICE_WIDTH), MAX_SLICE_WIDTH)
         return Slicing(width, max(self.count, 4 * slices))
 
     def of(self, key: str) -> Column:
