@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.arithmetic import money_sum, or_zero
 from salesmart.model import ORDER_ITEMS, ORDERS, STORE_MART, VERSION, Entity, Table
-from salesmart.operators.cleaning import valid_records
+from salesmart.operators.cleaning import latest_per_key, valid_records
 from salesmart.operators.facts import is_completed
 from salesmart.operators.frames import literal_rows, named, union_all
 from salesmart.operators.joins import join_null_safe
@@ -52,7 +52,7 @@ def _prepared_batch(warehouse: Warehouse) -> str | None:
 
 
 def _newest(*names: str) -> list[Column]:
-    return [F.max_by(name, VERSION).alias(name) for name in (*names, VERSION)]
+    return [*(F.max_by(name, VERSION).alias(name) for name in names), F.max(VERSION).alias(VERSION)]
 
 
 def _counted(*names: str) -> list[Column]:
@@ -62,12 +62,19 @@ def _counted(*names: str) -> list[Column]:
 def _prepare_table(
     warehouse: Warehouse, table: Table, changes: DataFrame, *folds: Column
 ) -> DataFrame:
-    """Fold changes into the rows they touch; store and return those rows before and after."""
+    """Fold changes into the rows they touch; store and return those rows before and after.
+
+    Without ``folds`` a key's newest row wins whole, which shuffles its version only once.
+    """
     before = []
     if warehouse.exists(table.name):
         nearby, keys = warehouse.read_near(table, changes), changes.select(*table.key).distinct()
         before.append(join_null_safe(nearby.drop("batch"), keys, table.key, "left_semi"))
-    after = union_all([*before, changes]).groupBy(*table.key).agg(*folds)
+    both = union_all([*before, changes])
+    if folds:
+        after = both.groupBy(*table.key).agg(*folds)
+    else:
+        after = latest_per_key(both, table.key, [VERSION])
     signed = [after.withColumn("sign", F.lit(1))]
     signed += [rows.withColumn("sign", F.lit(-1)) for rows in before]
     return warehouse.replace(Table(_pending(table)), union_all(signed))
@@ -78,7 +85,8 @@ def _prepare(warehouse: Warehouse, new_orders: DataFrame, new_lines: DataFrame)
     sign = F.col("sign")
     revenue, signed_revenue = money_sum("revenue").alias("revenue"), sign * F.col("revenue")
 
-    lines = _prepare_table(warehouse, LINE_STATE, new_lines, *_newest("order_id", "revenue"))
+    line_versions = new_lines.select(*LINE_STATE.key, "order_id", "revenue", VERSION)
+    lines = _prepare_table(warehouse, LINE_STATE, line_versions)
 
     line_changes = lines.where(F.col("order_id").isNotNull()).select(
         "order_id", *named(lines=sign, revenue=signed_revenue)

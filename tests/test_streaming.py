@@ -140,6 +140,21 @@ def test_store_mart_is_right_after_every_batch(spark, warehouse):
         assert rows_of(warehouse.read(STORE_MART.name).select(*figures)) == expected
 
 
+def test_lines_travel_with_one_version_each(awkward, warehouse, monkeypatch):
+    plans, replace = {}, warehouse.replace
+
+    def recording(table, rows):
+        plans[table.name] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return replace(table, rows)
+
+    monkeypatch.setattr(warehouse, "replace", recording)
+    raw = (awkward.read(entity.bronze) for entity in (ORDERS, ORDER_ITEMS))
+    stores = Star.from_bronze(awkward).stores
+    store_mart.apply_batch(warehouse, store_mart.store_records(*raw), 0, stores)
+    assert "max_by" not in plans["store_mart_lines_pending"]
+    assert_same_rows(warehouse.read(STORE_MART.name), run_spec(awkward.path, STORE_MART.name))
+
+
 def test_a_file_dated_long_before_the_others_lands_once(spark, warehouse, tmp_path):
     def deliver(order_id, days_old):
         known = set(tmp_path.iterdir())
