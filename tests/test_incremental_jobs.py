@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.model import CALENDAR, CUSTOMER_MART, ORDERS, REVENUE_MART, Table
+from salesmart.model import CALENDAR, CUSTOMER_MART, ORDER_ITEMS, ORDERS, REVENUE_MART, Table
 from salesmart.monitoring.monitor import monitor_customer_mart, monitor_history
 from salesmart.operators.frames import literal_rows
 from salesmart.operators.star import Star
@@ -15,7 +15,7 @@ from salesmart.plans.backfill import backfill
 from salesmart.plans.bronze import load_bronze
 from salesmart.plans.refresh import run_refresh
 from salesmart.plans.replica import sync_replica
-from salesmart.plans.silver import landed_records, overwrite_records, refresh_silver
+from salesmart.plans.silver import landed_records, merge_raw, overwrite_records, refresh_silver
 from salesmart.sources.folder import EARLIER_RUN
 from tests.support import (
     Tables,
@@ -92,6 +92,26 @@ def test_a_restatement_notices_that_another_job_merged_its_arrivals(spark, awkwa
     assert rows_of(warehouse.read(REVENUE_MART.name).select("month", "num_orders")) == [(5, 1)]
 
 
+def test_a_late_line_rewrites_a_small_share_of_the_stored_lines(spark, awkward, warehouse):
+    arriving = partial(Tables, spark, bronze_dates=awkward.read(CALENDAR).collect())
+    sale = arriving(
+        bronze_orders=[order(1, 1)],
+        bronze_products=[product(1, 1)],
+        bronze_order_items=[line(0, 1)],
+    )
+    total, ids = 2**19, ORDER_ITEMS.key
+    lines = spark.range(total).toDF(ids).crossJoin(sale.read(ORDER_ITEMS.bronze).drop(ids))
+    merge_raw(warehouse, ORDER_ITEMS, lines)
+    incremental.refresh_revenue_incrementally(warehouse, sale)
+    before = set(warehouse.read(ORDER_ITEMS.silver.name).inputFiles())
+
+    amended = arriving(bronze_order_items=[line(5, 2, quantity=3)])
+    incremental.refresh_revenue_incrementally(warehouse, amended)
+    rewritten = set(warehouse.read(ORDER_ITEMS.silver.name).inputFiles()) - before
+    assert spark.read.parquet(*rewritten).count() <= total // 8
+    assert rows_of(warehouse.read(REVENUE_MART.name).select("units_sold")) == [(total + 2,)]
+
+
 def test_bronze_is_rewritten_only_if_its_source_has_changed(spark, warehouse):
     def load(*rows):
         load_bronze(warehouse, Tables(spark, bronze_orders=rows), [ORDERS.bronze])
