@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from salesmart.model import CALENDAR, CUSTOMER_MART, ORDER_ITEMS, ORDERS, REVENUE_MART, Table
 from salesmart.monitoring.monitor import monitor_customer_mart, monitor_history
 from salesmart.operators.frames import literal_rows
+from salesmart.operators.joins import SIEVE_BITS
 from salesmart.operators.star import Star
 from salesmart.plans import incremental
 from salesmart.plans.backfill import backfill
@@ -112,6 +113,79 @@ def test_a_late_line_rewrites_a_small_share_of_the_stored_lines(spark, awkward,
     assert rows_of(warehouse.read(REVENUE_MART.name).select("units_sold")) == [(total + 2,)]
 
 
+@pytest.fixture
+def arriving(spark, awkward):
+    return partial(Tables, spark, bronze_dates=awkward.read(CALENDAR).collect())
+
+
+def stored_cells(warehouse):
+    mart = warehouse.read(REVENUE_MART.name)
+    return rows_of(mart.select("month", "category", "num_orders", "units_sold"))
+
+
+@pytest.mark.parametrize("built_elsewhere", [False, True])
+def test_a_moved_product_joins_only_the_lines_of_its_orders(
+    warehouse, arriving, monkeypatch, built_elsewhere
+):
+    def recording(orders, items):
+        joined.append((orders.count(), items.count()))
+        return completed_lines(orders, items)
+
+    sales = arriving(
+        bronze_products=[product(1, 1), product(2, 2)],
+        bronze_orders=[order(n, n, day=date(2024, n % 2 + 1, 1)) for n in range(200)],
+        bronze_order_items=[line(n, n, order=n % 200, product=n // 200 + 1) for n in range(202)],
+    )
+    if built_elsewhere:
+        star = refresh_silver(warehouse, sales, incremental.INPUTS)
+        warehouse.replace(REVENUE_MART, star.revenue_mart)
+    incremental.refresh_revenue_incrementally(warehouse, sales)
+    joined, completed_lines = [], incremental.completed_lines
+    monkeypatch.setattr(incremental, "completed_lines", recording)
+    moved = arriving(bronze_products=[product(2, 3, category=None)])
+    incremental.refresh_revenue_incrementally(warehouse, moved)
+    assert set(joined) == {(2, 4)}
+    assert stored_cells(warehouse) == [
+        (month, *cell) for month in (1, 2) for cell in [("Sports", 100, 100), (None, 1, 1)]
+    ]
+
+
+def test_adjusted_cells_equal_a_rebuild_after_a_repeat_and_a_stop(warehouse, arriving):
+    twin = 1 + SIEVE_BITS
+    sales = arriving(
+        bronze_products=[product(1, 1), product(2, 2, category=None)],
+        bronze_orders=[order(1, 1), order(twin, 2), order(-1, 3)],
+        bronze_order_items=[line(1, 1), line(2, 2, order=twin), line(3, 3, order=-1, product=2)],
+    )
+    changes = arriving(
+        bronze_orders=[order(1, 4, day=date(2024, 5, 1))], bronze_order_items=[line(3, 4)]
+    )
+    for load in (sales, changes, changes):
+        incremental.refresh_revenue_incrementally(warehouse, load)
+    assert stored_cells(warehouse) == [(3, "Sports", 1, 1), (5, "Sports", 1, 2)]
+    rebuilt = Star.from_silver(warehouse, sales).revenue_mart
+    assert_same_rows(warehouse.read(REVENUE_MART.name), rebuilt)
+
+    late = arriving(bronze_order_items=[line(4, 5)])
+    with stopping(warehouse, "apply_changes"):
+        incremental.refresh_revenue_incrementally(warehouse, late)
+    incremental.refresh_revenue_incrementally(warehouse, late)
+    assert stored_cells(warehouse) == [(3, "Sports", 1, 1), (5, "Sports", 1, 3)]
+
+
+def test_cells_from_another_calendar_are_not_built_on(awkward, warehouse, arriving):
+    sales = arriving(
+        bronze_dates=awkward.read(CALENDAR).where("month != 5").collect(),
+        bronze_products=[product(1, 1)],
+        bronze_orders=[order(1, 1), order(2, 2, day=date(2024, 5, 1))],
+        bronze_order_items=[line(1, 1), line(2, 2, order=2)],
+    )
+    late = [arriving(bronze_order_items=[line(n + 2, n + 2, order=n)]) for n in (1, 2)]
+    for load in (sales, *late):
+        incremental.refresh_revenue_incrementally(warehouse, load)
+    assert stored_cells(warehouse) == [(3, "Sports", 1, 2), (5, "Sports", 1, 2)]
+
+
 def test_bronze_is_rewritten_only_if_its_source_has_changed(spark, warehouse):
     def load(*rows):
         load_bronze(warehouse, Tables(spark, bronze_orders=rows), [ORDERS.bronze])

@@ -129,6 +129,35 @@ def test_null_keys_are_spread_even_if_no_other_key_is_hot(spark, configure):
     assert dict(flagged.groupBy("known").count().collect()) == {True: 50, False: 29_950}
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_sieve_keeps_every_wanted_key_and_shuffles_only_its_bits(spark):
+    keys = [-(2**63), -1, 0, 63, 64, 2**63 - 1]
+    wanted = spark.createDataFrame([(key,) for key in [*keys, 64, None]], "id bigint")
+    passed = joins.sieved(spark.range(1, 63).union(wanted), wanted, "id")
+    assert rows_of(passed) == [(key,) for key in sorted([*keys, 64])]
+    assert final_plan(passed).count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("fits", [True, False])
+def test_labels_are_exact_and_broadcast_only_if_they_fit(spark, configure, monkeypatch, fits):
+    configure({joins.BROADCAST_SETTING: "1"})
+    if not fits:
+        monkeypatch.setattr(joins, "MAX_PACKED_BYTES", 100)
+    labels = {-(2**63): "a", -1: None, 0: "a", 1: None, 63: "a", 64: "", 2**63 - 1: "b", None: "c"}
+    dimension = spark.createDataFrame(list(labels.items()), "id bigint, label string")
+    facts = spark.range(-130, 130).union(dimension.select("id"))
+    labelled = joins.with_label(facts, dimension, "id", "label")
+    assert ("BroadcastHashJoin" in final_plan(labelled)) == fits
+    assert_same_rows(labelled, facts.join(dimension, "id"))
+
+
+def test_lines_are_not_shuffled_for_their_category(awkward, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    mart = Star.from_bronze(awkward).revenue_mart
+    assert re.findall(r"SortMergeJoin \[(?:greatest\()?(\w+)#", final_plan(mart)) == ["order_id"]
+    assert_same_rows(mart, run_spec(awkward.path, model.REVENUE_MART.name))
+
+
 def test_versions_of_an_id_are_reduced_before_they_are_shuffled(awkward):
     plan = final_plan(Star.from_bronze(awkward).items)
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan)
